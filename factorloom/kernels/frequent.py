@@ -1,0 +1,28 @@
+"""A Misra-Gries summary of the most frequent ids that pass through one task."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+class FrequentIds:
+    """Holds at most `capacity` ids. A count falls short by at most rows / (capacity + 1)."""
+
+    def __init__(self, capacity: int) -> None:
+        self.capacity = capacity
+        self.ids = np.empty(0, dtype=np.int64)
+        self.counts = np.empty(0, dtype=np.int64)
+        self._credits = np.empty(0, dtype=np.int64)
+
+    def add(self, arrivals: np.ndarray) -> None:
+        ids, slots = np.unique(np.concatenate((self.ids, arrivals)), return_inverse=True)
+        held, arrived = slots[: len(self.ids)], slots[len(self.ids) :]
+        counts = np.bincount(arrived, minlength=len(ids))
+        credits = counts.copy()
+        counts[held] += self.counts
+        credits[held] += self._credits
+        if len(ids) > self.capacity:
+            order = np.argpartition(-credits, self.capacity)
+            kept, toll = order[: self.capacity], credits[order[self.capacity]]
+            ids, counts, credits = ids[kept], counts[kept], credits[kept] - toll
+        self.ids, self.counts, self._credits = ids, counts, credits
