@@ -4,32 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 
-from factorloom.kernels.arrays import directions, row_dots
+from factorloom.kernels.arrays import directions
+from factorloom.kernels.centers import refined
 
-_ROWS_PER_STEP = 1024
 _REFINEMENTS = 4
 _ROUNDING_SLACK = 1e-9
 
 
 def choose_centers(sample: np.ndarray, count: int) -> np.ndarray:
-    """At most `count` centers for a shuffled sample, from a few k-means steps."""
-    centers = sample[:count]
-    for _ in range(_REFINEMENTS):
-        cells = nearest_center(sample, centers)
-        sums = np.zeros_like(centers)
-        np.add.at(sums, cells, sample)
-        sizes = np.bincount(cells, minlength=len(centers))
-        centers = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centers
-
-
-def nearest_center(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    half_squares = row_dots(centers, centers) / 2
-    cells = np.empty(len(vectors), dtype=np.intp)
-    for start in range(0, len(vectors), _ROWS_PER_STEP):
-        step = slice(start, start + _ROWS_PER_STEP)
-        cells[step] = (vectors[step] @ centers.T - half_squares).argmax(axis=1)
-    return cells
+    """At most `count` centers for a shuffled sample. Dense regions get more, so cells are even."""
+    return refined(sample, sample[:count], _REFINEMENTS)
 
 
 def only_cell(cells: np.ndarray, count: int) -> np.ndarray:

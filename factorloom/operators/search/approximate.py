@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.kernels.arrays import directions, to_matrix
-from factorloom.kernels.cells import choose_centers, nearest_center, only_cell, shortlist_floors
+from factorloom.kernels.cells import choose_centers, only_cell, shortlist_floors
+from factorloom.kernels.centers import nearest_center
 from factorloom.model import Factors
 from factorloom.operators.search.cells import (
     MOST_CELLS,

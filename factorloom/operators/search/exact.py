@@ -17,13 +17,8 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.vectors import squared_distance
 from factorloom.kernels.arrays import from_matrix, to_matrix
-from factorloom.kernels.cells import (
-    cells_in_reach,
-    choose_centers,
-    most_promising_cell,
-    nearest_center,
-    only_cell,
-)
+from factorloom.kernels.cells import cells_in_reach, choose_centers, most_promising_cell, only_cell
+from factorloom.kernels.centers import nearest_center
 from factorloom.kernels.top_n import MATCHES, arrange_candidates, top_matches
 from factorloom.model import Factors
 from factorloom.operators.search.cells import (

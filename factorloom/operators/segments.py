@@ -1,22 +1,33 @@
-"""Group users of similar taste, so that each group can share one list of items."""
+"""Group users of similar taste by k-means, so that each group can share one list of items.
+
+The quality of k-means hangs on its start. Trying many starts on a sample and running only the best
+of them over all users takes a handful of passes, where Spark ML, which accepts no start, takes some
+twenty for each try.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.concurrency import map_concurrently
-from factorloom.functions.vectors import components, mean_vector, squared_distance
+from factorloom.functions.vectors import mean_vector, squared_distance
+from factorloom.kernels.arrays import to_matrix
+from factorloom.kernels.centers import far_apart, refined, squared_distances
 from factorloom.model import FactorModel, Factors
 from factorloom.operators.recommending import as_arrays, items_for_users
+from factorloom.operators.search.cells import sample_vectors
 from factorloom.settings import LIST_LENGTH
 from factorloom.workspace import checkpoint
 
-Center = list[float]
-
-_STARTS = 3
+_STARTS = 8
+_SAMPLED_PER_SEGMENT = 500
+_STEPS_ON_SAMPLE = 25
+_MOST_PASSES = 100
+_SETTLED_SHARE = 0.98
 
 
 def segment_users(
@@ -28,7 +39,8 @@ def segment_users(
     lowest `user_id`.
     """
     users, rank = model.users, model.rank
-    members = _assign(users, _fill_up(users, _k_means(users, count, seed), count))
+    centers = _settle(users, _best_start(users, count, seed), count)
+    members = _assign(users.keyed("id"), centers, "cluster")
     segments = checkpoint(
         members.groupBy("cluster").agg(
             F.min("id").alias("id"), mean_vector("features", rank).alias("features")
@@ -46,37 +58,57 @@ def segment_users(
     )
 
 
-def _k_means(users: Factors, count: int, seed: int) -> list[Center]:
-    """The centers of the best of a few runs of k-means."""
-    if count == 1 or users.frame.isEmpty():
-        return [[0.0] * users.rank]
-    points = users.frame.select(array_to_vector(F.col("features")).alias("features"))
-    runs = map_concurrently(
-        points.sparkSession,
-        lambda start: KMeans(k=count, seed=seed + start).fit(points),
-        range(_STARTS),
+def _best_start(users: Factors, count: int, seed: int) -> np.ndarray:
+    sample = to_matrix(sample_vectors(users, count * _SAMPLED_PER_SEGMENT)["features"], users.rank)
+    if not len(sample):
+        return np.zeros((1, users.rank))
+    random = np.random.default_rng(seed)
+    starts = (
+        refined(sample, far_apart(sample, count, random), _STEPS_ON_SAMPLE) for _ in range(_STARTS)
     )
-    best = min(runs, key=lambda run: run.summary.trainingCost)
-    return [center.tolist() for center in best.clusterCenters()]
-
-
-def _fill_up(users: Factors, centers: list[Center], count: int) -> list[Center]:
-    """Replace centers that attract nobody, one at a time, by the user who lies furthest out."""
-    while True:
-        outermost = F.max(F.struct("distance", "features")).alias("outermost")
-        clusters = _assign(users, centers).groupBy("cluster").agg(outermost).collect()
-        distance, vector = max((tuple(row.outermost) for row in clusters), default=(0.0, None))
-        if len(clusters) == count or distance == 0:
-            return centers
-        centers = [*(centers[row.cluster] for row in clusters), vector]
-
-
-def _assign(users: Factors, centers: list[Center]) -> DataFrame:
-    """Add the nearest center as `cluster`, and the squared `distance` to it."""
-    options = []
-    for cluster, center in enumerate(centers):
-        gaps = [f"({x} - ({c!r}D))" for x, c in zip(components("features", users.rank), center)]
-        distance = " + ".join(["0D", *(f"{gap} * {gap}" for gap in gaps)])
-        options.append(f"struct({distance} AS distance, {cluster} AS cluster)")
-    nearest = F.expr(f"inline(array(array_min(array({', '.join(options)}))))")
-    return users.frame.select("id", "features", nearest)
+    return min(starts, key=lambda centers: squared_distances(sample, centers).min(axis=1).sum())
+
+
+def _settle(users: Factors, centers: np.ndarray, count: int) -> np.ndarray:
+    """Move the centers to the means of all their users until hardly anyone would change sides."""
+    previous = None
+    for _ in range(count + _MOST_PASSES):
+        members = _assign(users.frame.select("features"), centers, "cluster")
+        compared = members if previous is None else _assign(members, previous, "before")
+        stays = F.lit(False) if previous is None else F.col("cluster") == F.col("before")
+        clusters = (
+            compared.groupBy("cluster")
+            .agg(
+                mean_vector("features", users.rank).alias("mean"),
+                F.max("cluster_distance").alias("reach"),
+                F.count("*").alias("n_users"),
+                F.count_if(stays).alias("n_stay"),
+            )
+            .toArrow()
+            .sort_by("cluster")
+            .to_pydict()
+        )
+        if len(clusters["cluster"]) < count:
+            if not any(clusters["reach"]):
+                break
+            outermost = members.orderBy(F.desc("cluster_distance"), "features").first().features
+            centers, previous = np.vstack([centers[clusters["cluster"]], outermost]), None
+        elif sum(clusters["n_stay"]) >= _SETTLED_SHARE * sum(clusters["n_users"]):
+            return previous
+        else:
+            centers, previous = np.array(clusters["mean"]), centers
+    return centers
+
+
+def _assign(vectors: DataFrame, centers: np.ndarray, name: str) -> DataFrame:
+    """Add the nearest center as `name`, and the squared distance to it as `<name>_distance`."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distances = squared_distances(to_matrix(batch["features"], centers.shape[1]), centers)
+            yield batch.append_column(name, pa.array(distances.argmin(axis=1))).append_column(
+                f"{name}_distance", pa.array(distances.min(axis=1))
+            )
+
+    schema = f"{vectors.schema.toDDL()}, {name} long, {name}_distance double"
+    return vectors.mapInArrow(assign, schema)
