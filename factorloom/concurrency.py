@@ -1,10 +1,10 @@
-"""Run independent Spark actions side by side."""
+"""Run independent Spark actions side by side, so that one fills the gaps between another's stages."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,15 +12,19 @@ from pyspark.sql import SparkSession
 Argument = TypeVar("Argument")
 Result = TypeVar("Result")
 
-# Enough to keep executors busy between the short stages of one fit, without holding the working
-# sets of many fits at once.
-CONCURRENT_ACTIONS = 3
-
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Argument], Result], arguments: Iterable[Argument]
+    spark: SparkSession,
+    action: Callable[[Argument], Result],
+    arguments: Iterable[Argument],
+    at_once: int = 8,
 ) -> list[Result]:
     """Apply `action` to every argument, under the caller's job group and scheduler pool."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), one) for one in arguments]
         return [future.result() for future in started]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of all actions. If one fails, the others still finish before its error is raised."""
+    return map_concurrently(spark, lambda action: action(), actions)

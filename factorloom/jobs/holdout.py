@@ -47,6 +47,8 @@ def run_holdout(
         )
         model = write_model(result, fit(result.read(TRAIN), settings), settings)
         predictions = result.write(PREDICTIONS, predict(read_split(result), model, cold_start))
-        held_out = predictions.where(F.col("split_name") == TEST)
-        write_metrics(result, error_metrics(held_out).first().asDict())
+        metrics = error_metrics(predictions.where(F.col("split_name") == TEST)).first().asDict()
+        if cold_start == "drop":
+            metrics["n_cold"] = result.read(TEST).count() - metrics["n_scored"]
+        write_metrics(result, metrics)
     return result

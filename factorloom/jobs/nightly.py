@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from factorloom.concurrency import run_concurrently
 from factorloom.jobs.loading import QUARANTINE
 from factorloom.model import PAIR, FactorModel
 from factorloom.operators.duplicates import resolve_duplicates
@@ -44,22 +45,32 @@ def run_nightly(
     with `quarantine`, `training`, `recommendations` and `metrics`.
     """
     spark = ratings.sparkSession
-    with Store(spark, f"{output}/results").publish("nightly") as result:
-        rejected = ratings.withColumn("reason", rejection_reason()).dropna(subset="reason")
-        quarantine = result.write(QUARANTINE, rejected)
-        resolved = resolve_duplicates(usable(ratings), duplicates).select(*PAIR, "rating")
-        training = result.write("training", positive_pairs(resolved) if settings.implicit else resolved)
+    rejected = ratings.withColumn("reason", rejection_reason()).dropna(subset="reason")
+    resolved = resolve_duplicates(usable(ratings), duplicates).select(*PAIR, "rating")
+    if settings.implicit:
+        resolved = positive_pairs(resolved)
 
-        published = ModelStore(spark, f"{output}/model").publish(fit(training, settings), settings)
+    with Store(spark, f"{output}/results").publish("nightly") as result:
+        training, n_quarantined, n_rows = run_concurrently(
+            spark,
+            lambda: result.write("training", resolved),
+            lambda: result.write(QUARANTINE, rejected).count(),
+            ratings.count,
+        )
+        fitted = fit(training, settings, unique_pairs=settings.implicit or duplicates != "keep")
+        published = ModelStore(spark, f"{output}/model").publish(fitted, settings)
         model = read_model(published)
-        result.write("recommendations", items_for_users(model, top_n, seen=training))
 
         targets = training.selectExpr(*PAIR, "1D AS rating") if settings.implicit else training
-        errors = error_metrics(predict(targets, model)).first()
+        errors, _ = run_concurrently(
+            spark,
+            lambda: error_metrics(predict(targets, model)).first(),
+            lambda: result.write("recommendations", items_for_users(model, top_n, seen=training)),
+        )
         metrics = {
             "model_version": published.number,
-            "n_rows": ratings.count(),
-            "n_quarantined": quarantine.count(),
+            "n_rows": n_rows,
+            "n_quarantined": n_quarantined,
             "n_train": errors.n_scored,
             "train_rmse": errors.rmse,
         }

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.jobs.nightly import SERVING_SETTINGS
-from factorloom.model import PAIR, FactorModel
-from factorloom.operators.evaluation import rmse
-from factorloom.operators.scoring import predict
+from factorloom.operators.evaluation import compare_models
 from factorloom.operators.selection import best_trial, compare_settings
 from factorloom.operators.splitting import in_last_batches
 from factorloom.operators.training import fit
@@ -21,7 +19,6 @@ from factorloom.settings import FitSettings
 from factorloom.sources.metrics import small_frame
 from factorloom.sources.models import ModelStore, read_model
 from factorloom.sources.store import Store
-from factorloom.workspace import checkpoint
 
 TUNING_SETTINGS = FitSettings(iterations=5)
 RANKS = (5, 10, 20)
@@ -79,29 +76,22 @@ def run_promotion(
     models = ModelStore(spark, f"{output}/model")
     saved = models.load()
     is_newest = in_last_batches(ratings)
-    training = usable(ratings).where(~is_newest)
-    candidate = models.stage(fit(training, settings), settings)
+    candidate = models.stage(fit(usable(ratings).where(~is_newest), settings), settings)
     refit = read_model(candidate)
 
-    compared = usable(ratings).where(is_newest)
-    for model in (saved, refit):
-        compared = predict(compared.select(*PAIR, "rating"), model, "drop")
-    compared = checkpoint(compared.select(*PAIR, "rating"))
-
-    def error_of(model: FactorModel) -> float | None:
-        return predict(compared, model).agg(rmse()).first()[0]
-
-    saved_rmse, refit_rmse = error_of(saved), error_of(refit)
+    newest = usable(ratings).where(is_newest)
+    n_compared, saved_rmse, refit_rmse = compare_models(newest, saved, refit).first()
     refit_wins = refit_rmse is not None and refit_rmse < saved_rmse
     if refit_wins:
         models.promote(candidate)
+    served = compare_models(newest, models.load(), saved if refit_wins else refit).first()
     decision = {
-        "n_train": training.count(),
-        "n_compared": compared.count(),
+        "n_train": refit.items.frame.agg(F.sum("n_rows")).first()[0] or 0,
+        "n_compared": n_compared,
         "saved_rmse": saved_rmse,
         "refit_rmse": refit_rmse,
         "published": "refit" if refit_wins else "saved",
-        "published_rmse": error_of(models.load()),
+        "published_rmse": served.rmse_a,
     }
     with Store(spark, f"{output}/decisions").publish("promotion") as version:
         return version.write("decisions", small_frame(spark, [decision], _DECISION))

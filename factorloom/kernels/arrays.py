@@ -1,7 +1,9 @@
-"""Conversions between Arrow list columns and NumPy arrays."""
+"""Conversions between Arrow list columns and NumPy arrays, and grouping within a batch."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,10 +11,41 @@ import pyarrow.compute as pc
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
+class Groups:
+    """The positions of an array, grouped by value. `keys` are the distinct values, ascending."""
+
+    def __init__(self, values: np.ndarray, ascending: bool = False) -> None:
+        self._order = np.arange(len(values)) if ascending else np.argsort(values)
+        ordered = values[self._order]
+        starts_group = np.ones(len(values), dtype=bool)
+        starts_group[1:] = ordered[1:] != ordered[:-1]
+        self._starts = np.flatnonzero(starts_group)
+        self._sizes = np.diff(self._starts, append=len(values))
+        self.keys = ordered[self._starts]
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Sum one value, or one row of values, per position into one per group."""
+        totals = np.empty((len(self.keys), *values.shape[1:]), dtype=values.dtype)
+        for members, positions in self.by_size():
+            totals[members] = values.take(positions, axis=0).sum(axis=1)
+        return totals
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Turn one value per group into one per position."""
+        spread = np.empty(len(self._order), dtype=values.dtype)
+        spread[self._order] = np.repeat(values, self._sizes)
+        return spread
+
+    def by_size(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size: the groups that have it, and their positions as one row each."""
+        for size in np.unique(self._sizes):
+            members = np.flatnonzero(self._sizes == size)
+            yield members, self._order[self._starts[members, None] + np.arange(size)]
+
+
 def to_matrix(vectors: ArrowColumn, width: int) -> np.ndarray:
     """A column of equally long lists as a double-precision matrix."""
-    values = pc.list_flatten(vectors).to_numpy()
-    return values.astype(np.float64, copy=False).reshape(len(vectors), width)
+    return list_values(vectors).astype(np.float64, copy=False).reshape(len(vectors), width)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
@@ -29,6 +62,11 @@ def list_lengths(lists: ArrowColumn) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
+def list_values(lists: ArrowColumn) -> np.ndarray:
+    """The numbers of all lists, one list after the other."""
+    return pc.list_flatten(lists).to_numpy()
+
+
 def list_field(lists: ArrowColumn, name: str) -> np.ndarray:
     """One field of all structs in a column of lists of structs."""
     return pc.struct_field(pc.list_flatten(lists), name).to_numpy()

@@ -6,14 +6,17 @@ weight * y * y^T over the partners' vectors y) and `rhs` (the sum of target * y)
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 
 from factorloom.kernels.arrays import (
+    Groups,
     from_matrix,
-    list_field,
     list_lengths,
-    offsets_of,
+    list_values,
     row_dots,
     to_matrix,
 )
@@ -22,65 +25,125 @@ SYSTEMS = "id long, n_rows long, gram array<double>, rhs array<double>"
 SOLUTIONS = "id long, n_rows long, features array<double>, explained double, penalties double"
 
 
-def sum_systems(lists: pa.RecordBatch, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
-    """The system of each row's `cells`, whose partners are all among the ascending `ids`."""
-    cells, rank = lists["cells"], vectors.shape[1]
-    lengths = list_lengths(cells)
-    starts = offsets_of(lengths)
-    partners = np.searchsorted(ids, list_field(cells, "partner"))
-    weights, targets = list_field(cells, "weight"), list_field(cells, "target")
-
-    gram = np.empty((len(lists), rank, rank))
-    rhs = np.empty((len(lists), rank))
-    # Lists of equal length stack into one batched matrix product.
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        entries = starts[rows, None] + np.arange(length)
-        stacked = vectors.take(partners[entries], axis=0)
-        gram[rows] = (stacked * weights[entries][:, :, None]).transpose(0, 2, 1) @ stacked
-        rhs[rows] = (targets[entries][:, None, :] @ stacked)[:, 0]
+class CellBatch:
+    """The cells of some ids, given as lists of `partner`, `n_rows`, `weight` and `target` per id.
 
-    upper_rows, upper_columns = np.triu_indices(rank)
-    return pa.record_batch(
-        {
-            "id": lists["id"],
-            "n_rows": lists["n_rows"],
-            "gram": from_matrix(gram[:, upper_rows, upper_columns]),
-            "rhs": from_matrix(rhs),
-        }
-    )
+    With `parts`, only the cells whose `part` is among them count.
+    """
+
+    def __init__(self, lists: pa.RecordBatch, parts: Sequence[int] | None = None) -> None:
+        kept = slice(None) if parts is None else np.isin(list_values(lists["part"]), parts)
+        self.ids = lists["id"].to_numpy()
+        self.rows = np.repeat(np.arange(len(lists)), list_lengths(lists["partner"]))[kept]
+        self.partners = Groups(list_values(lists["partner"])[kept])
+        self.terms = [list_values(lists[name])[kept] for name in ("n_rows", "weight", "target")]
+
+    def own_systems(self, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+        """The whole system of each id. All partners must be among the ascending `ids`."""
+        places = self.partners.spread(np.searchsorted(ids, self.partners.keys))
+        owners = Groups(self.rows, ascending=True)
+        return self._systems(self.ids[owners.keys], owners, places, vectors)
+
+    def partner_systems(self, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+        """This batch's share of each partner's system, given the vectors of its own `ids`."""
+        by_id = np.argsort(ids)
+        places = np.searchsorted(ids, self.ids, sorter=by_id)[self.rows]
+        return self._systems(self.partners.keys, self.partners, places, vectors[by_id])
+
+    def _systems(
+        self, ids: np.ndarray, groups: Groups, places: np.ndarray, vectors: np.ndarray
+    ) -> pa.RecordBatch:
+        n_rows, weights, targets = self.terms
+        upper_rows, upper_columns = np.triu_indices(vectors.shape[1])
+        gram = np.empty((len(ids), len(upper_rows)))
+        rhs = np.empty((len(ids), vectors.shape[1]))
+        counts = np.empty(len(ids), dtype=np.int64)
+        # Groups of equal size stack into one batched matrix product.
+        for members, cells in groups.by_size():
+            stacked = vectors.take(places[cells], axis=0)
+            products = (stacked * weights[cells][:, :, None]).transpose(0, 2, 1) @ stacked
+            gram[members] = products[:, upper_rows, upper_columns]
+            rhs[members] = (targets[cells][:, None, :] @ stacked)[:, 0]
+            counts[members] = n_rows[cells].sum(axis=1)
+        return as_systems(ids, counts, gram, rhs)
+
+
+def add_up(
+    shares: Iterable[pa.RecordBatch], rank: int, most_bytes: float = math.inf
+) -> Iterator[pa.RecordBatch]:
+    """Add the systems of each id. Memory grows with the ids, not with the number of shares.
+
+    Totals that outgrow `most_bytes` are passed on as they are, and the adding starts afresh.
+    """
+    total = None
+    for batch in shares:
+        both = batch if total is None else pa.concat_batches([total, batch.cast(total.schema)])
+        groups = Groups(both["id"].to_numpy())
+        total = as_systems(groups.keys, *map(groups.totals, _terms(both, rank)))
+        if total.nbytes > most_bytes:
+            yield total
+            total = None
+    if total is not None:
+        yield total
+
+
+def gram_of(vectors: np.ndarray) -> np.ndarray:
+    """The upper triangle of the sum of y * y^T over all rows y."""
+    return (vectors.T @ vectors)[np.triu_indices(vectors.shape[1])]
 
 
 def solve_systems(
-    systems: pa.RecordBatch, rank: int, penalty: float, shared_gram: np.ndarray | float
+    systems: pa.RecordBatch,
+    rank: int,
+    penalty: float,
+    shared_gram: np.ndarray | float = 0.0,
+    judged: np.ndarray | None = None,
 ) -> pa.RecordBatch:
     """Solve (gram + shared_gram + penalty * n_rows * I) x = rhs for every row.
 
     Two by-products give the loss of an explicit fit without another pass over the ratings:
     `explained` is how far the squared error lies below the sum of the squared ratings, and
-    `penalties` is the penalty on both vectors of each of the id's ratings.
+    `penalties` is the penalty on both vectors of each of the id's ratings. They describe the
+    vectors in `judged`, by default the solved ones.
     """
     upper_rows, upper_columns = np.triu_indices(rank)
     entry = np.empty((rank, rank), dtype=np.intp)
     entry[upper_rows, upper_columns] = entry[upper_columns, upper_rows] = range(len(upper_rows))
-    triangles = to_matrix(systems["gram"], len(upper_rows))
-    rhs = to_matrix(systems["rhs"], rank)
-    ridge = penalty * systems["n_rows"].to_numpy()
+    n_rows, gram, rhs = _terms(systems, rank)
+    ridge = penalty * n_rows
 
-    matrices = (triangles + shared_gram)[:, entry] + ridge[:, None, None] * np.eye(rank)
+    penalized = gram + shared_gram
+    penalized[:, entry.diagonal()] += ridge[:, None]
+    matrices = penalized.take(entry, axis=1)
     try:
         solved = np.linalg.solve(matrices, rhs[:, :, None])[:, :, 0]
     except np.linalg.LinAlgError:
         # Beside enormous vectors the penalty is lost to rounding; take the shortest solution.
         solved = (np.linalg.pinv(matrices, hermitian=True) @ rhs[:, :, None])[:, :, 0]
 
-    own_penalty = ridge * row_dots(solved, solved)
+    if judged is None:
+        judged, image = solved, rhs
+    else:
+        image = (matrices @ judged[:, :, None])[:, :, 0]
+    own_penalty = ridge * row_dots(judged, judged)
     return pa.record_batch(
         {
             "id": systems["id"],
             "n_rows": systems["n_rows"],
             "features": from_matrix(solved),
-            "explained": row_dots(solved, rhs) + own_penalty,
-            "penalties": own_penalty + penalty * triangles[:, entry.diagonal()].sum(axis=1),
+            "explained": row_dots(judged, 2 * rhs - image) + own_penalty,
+            "penalties": own_penalty + penalty * gram[:, entry.diagonal()].sum(axis=1),
         }
     )
+
+
+def as_systems(
+    ids: np.ndarray | pa.Array, n_rows: np.ndarray, gram: np.ndarray, rhs: np.ndarray
+) -> pa.RecordBatch:
+    columns = {"id": ids, "n_rows": n_rows, "gram": from_matrix(gram), "rhs": from_matrix(rhs)}
+    return pa.record_batch(columns)
+
+
+def _terms(systems: pa.RecordBatch, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    gram = to_matrix(systems["gram"], rank * (rank + 1) // 2)
+    return systems["n_rows"].to_numpy(), gram, to_matrix(systems["rhs"], rank)

@@ -10,11 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from factorloom.kernels.arrays import (
     directions,
     list_lengths,
+    list_values,
     positions_in_runs,
     row_dots,
     to_matrix,
@@ -25,7 +25,8 @@ MATCHES = "id long, top_n long, list_rank int, match_id long, score double"
 _SCORES_PER_STEP = 2**21
 _FEWEST_QUERIES_PER_STEP = 16
 _LEADING_CANDIDATES = 8192
-_BELOW_ANY_SCORE = -2.0
+# Coarse scores are scaled to lie between -1 and 1.
+_BEYOND_ANY_SCORE = 2.0
 
 
 def arrange_candidates(ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
@@ -53,8 +54,8 @@ def top_matches(
 ) -> Iterator[pa.RecordBatch]:
     """Rank candidates for each query (`id`, `features`, `top_n`, `skip`), ties to the lower id.
 
-    `skip` lists candidate ids that the query must not get. With `decimals`, scores are rounded
-    before they are compared.
+    `skip` lists candidate ids that the query must not get, and an optional `floor` is the least
+    score of interest. With `decimals`, scores are rounded before they are compared.
     """
     if len(candidates["ids"]) == 0:
         return
@@ -68,7 +69,9 @@ def _rank(
 ) -> pa.RecordBatch:
     vectors = to_matrix(queries["features"], candidates["vectors"].shape[1])
     wanted = queries["top_n"].to_numpy()
-    rows, columns = _contenders(vectors, wanted, queries["skip"], candidates, decimals)
+    has_floors = "floor" in queries.column_names
+    least = queries["floor"].to_numpy() if has_floors else np.full(len(queries), -np.inf)
+    rows, columns = _contenders(vectors, wanted, least, queries["skip"], candidates, decimals)
 
     match_ids = candidates["ids"][columns]
     scores = row_dots(vectors[rows], candidates["vectors"][columns])
@@ -77,7 +80,7 @@ def _rank(
 
     order = np.lexsort((match_ids, -scores, rows))
     ranks = positions_in_runs(np.diff(rows, prepend=-1) > 0) + 1
-    listed = ranks <= wanted[rows]
+    listed = (ranks <= wanted[rows]) & (scores[order] >= least[rows])
     return pa.record_batch(
         {
             "id": queries["id"].to_numpy()[rows[listed]],
@@ -92,6 +95,7 @@ def _rank(
 def _contenders(
     vectors: np.ndarray,
     wanted: np.ndarray,
+    least: np.ndarray,
     skip: pa.Array,
     candidates: dict[str, np.ndarray],
     decimals: int | None,
@@ -99,9 +103,11 @@ def _contenders(
     """Query row and candidate column, by row, of every pair that may belong to a list."""
     units, lengths = directions(vectors)
     is_zero = lengths == 0
+    full_score = np.where(is_zero, 1.0, lengths * candidates["scale"])
+    coarse_least = np.where(is_zero, -np.inf, least / full_score)
     margin = 2.0**-22 * (vectors.shape[1] + 4)
     if decimals is not None:
-        margin += 10.0**-decimals / np.where(is_zero, np.inf, lengths * candidates["scale"])
+        margin += np.where(is_zero, 0.0, 10.0**-decimals / full_score)
     skip_rows, skip_columns = _skipped(skip, candidates)
     copies_needed = (wanted + list_lengths(skip)).max()
 
@@ -112,8 +118,8 @@ def _contenders(
         scores[:, candidates["copy_no"][:width] >= copies_needed] = -np.inf
         inside = skip_columns < width
         scores[skip_rows[inside], skip_columns[inside]] = -np.inf
-        floors = np.maximum(_nth_best_at_least(scores, wanted) - margin, _BELOW_ANY_SCORE)
-        return scores, floors.astype(np.float32)
+        floors = np.maximum(_nth_best_at_least(scores, wanted), coarse_least) - margin
+        return scores, floors.clip(-_BEYOND_ANY_SCORE, _BEYOND_ANY_SCORE).astype(np.float32)
 
     scores, floors = score_leading(_LEADING_CANDIDATES)
     # No score exceeds the candidate's length, so shorter candidates than the floor are never read.
@@ -125,7 +131,7 @@ def _contenders(
 
 def _skipped(skip: pa.Array, candidates: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     ids, by_id = candidates["ids"], candidates["by_id"]
-    skipped_ids = pc.list_flatten(skip).to_numpy()
+    skipped_ids = list_values(skip)
     rows = np.repeat(np.arange(len(skip)), list_lengths(skip))
     columns = by_id[np.searchsorted(ids, skipped_ids, sorter=by_id).clip(max=len(ids) - 1)]
     present = ids[columns] == skipped_ids

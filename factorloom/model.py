@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from factorloom.settings import broadcast_bytes
 USER = "user"
 ITEM = "item"
 SIDES = (USER, ITEM)
+PARTNER = {USER: ITEM, ITEM: USER}
 PAIR = ["user_id", "item_id"]
 
 
@@ -32,7 +33,6 @@ class Factors:
     frame: DataFrame
     rank: int
     size: int
-    in_memory: tuple[np.ndarray, np.ndarray] | None = None
 
     @classmethod
     def of(cls, frame: DataFrame) -> Factors:
@@ -49,18 +49,12 @@ class Factors:
         return self.n_bytes <= broadcast_bytes(self.frame.sparkSession)
 
     def arrays(self) -> tuple[np.ndarray, np.ndarray]:
-        """Ascending ids and their vectors, ready to broadcast. The table must be within the limit."""
-        if self.in_memory is not None:
-            return self.in_memory
+        """Ascending ids and their vectors, for a broadcast. The table must be within the limit."""
         if not self.fits_broadcast:
             raise ValueError(f"{self.size} vectors of rank {self.rank} are too many to broadcast")
         table = self.frame.select("id", "features").toArrow().sort_by("id")
         return table["id"].to_numpy(), to_matrix(table["features"], self.rank)
 
-    def collected(self) -> Factors:
-        """Compute `arrays` now, and keep them for later calls."""
-        return replace(self, in_memory=self.arrays())
-
     def keyed(self, key: str, features: str = "features") -> DataFrame:
         """The ids and vectors under other column names, ready for a join."""
         return self.frame.select(F.col("id").alias(key), F.col("features").alias(features))

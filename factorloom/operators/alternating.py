@@ -1,25 +1,31 @@
-"""Alternating least squares for the cases that Spark ML's estimator does not cover.
+"""Alternating least squares over DataFrames.
 
-It can start from given vectors, reports the loss of every iteration, works in double precision,
-and copes with a user or item that has more ratings than a task can hold.
+Unlike Spark ML's estimator, it copes with a user or item that has more ratings than a task can
+hold, takes 64-bit ids, can start from given vectors, and reports the loss of every iteration.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.concurrency import map_concurrently
 from factorloom.functions.hashing import random_vector
-from factorloom.model import ITEM, USER, FactorModel, Factors
-from factorloom.operators.least_squares import Layout, lay_out, rating_cells, solve
+from factorloom.kernels.arrays import to_matrix
+from factorloom.kernels.least_squares import SOLUTIONS, SYSTEMS, CellBatch
+from factorloom.kernels.sweep import Items, Sweep
+from factorloom.model import FactorModel, Factors
+from factorloom.operators.least_squares import PART, Layout, solve
 from factorloom.settings import FitSettings
-from factorloom.workspace import checkpoint, persisted
+from factorloom.workspace import checkpoint
+
+_VECTOR_COLUMNS = ["id", "n_rows", "features"]
+_LOSS_TERMS = ["explained", "penalties"]
+_ITEMS_PER_BUCKET = (16, 50_000)
 
 
 @dataclass(frozen=True)
@@ -31,93 +37,163 @@ class Progress:
     rmse: float
 
 
-@dataclass(frozen=True)
-class Fit:
-    """A model whose tables also hold each id's `n_rows`, and how the fit got there."""
+class Convergence:
+    """Follows the loss of an explicit fit of `ratings`, and says when it has settled.
+
+    That is once an iteration lowers it by no more than the share `tolerance`.
+    """
 
-    model: FactorModel
-    progress: list[Progress]
+    def __init__(self, ratings: DataFrame, tolerance: float) -> None:
+        self.tolerance = tolerance
+        self.progress: list[Progress] = []
+        self._n_rows, self._squares = ratings.selectExpr("count(*)", "sum(rating * rating)").first()
 
+    def settled(self, explained: float, penalties: float) -> bool:
+        if not self._n_rows:
+            return True
+        sq_error = max(0.0, self._squares - explained)
+        loss, rmse = sq_error + penalties, math.sqrt(sq_error / self._n_rows)
+        self.progress.append(Progress(len(self.progress) + 1, loss, rmse))
+        return len(self.progress) > 1 and loss >= (1 - self.tolerance) * self.progress[-2].loss
 
-def alternate(
-    ratings: DataFrame,
-    settings: FitSettings,
-    start: Factors | None = None,
-    tolerance: float | None = None,
-) -> Fit:
-    """Solve all items from the users, then all users from the items, `settings.iterations` times.
 
-    Users begin at random, or with `start` at their vector there and at zero if they have none. With
-    `tolerance`, the fit ends once an iteration lowers the loss by no more than that share.
+@dataclass(frozen=True)
+class Run:
+    """One fit.
+
+    With `parts`, it trains only on the ratings whose `part` is among them. Users begin at random,
+    or with `start` at their vector there and at zero if they have none. With `until`, the fit may
+    end before `settings.iterations`.
+    """
+
+    settings: FitSettings
+    parts: Sequence[int] | None = None
+    start: Factors | None = None
+    until: Convergence | None = None
+
+    def __post_init__(self) -> None:
+        rank = self.settings.rank
+        if self.start is not None and self.start.size and self.start.rank != rank:
+            raise ValueError(f"Cannot start a rank-{rank} fit from rank {self.start.rank}")
+        if self.settings.implicit and self.until is not None:
+            raise ValueError("The loss is tracked for explicit ratings only")
+        if self.settings.implicit and self.parts is not None:
+            raise ValueError("An implicit fit adds up all ratings of a pair, and so takes no parts")
+
+    def trains(self) -> Column:
+        """A filter for the ratings that this fit trains on."""
+        return F.lit(True) if self.parts is None else F.col(PART).isin(*self.parts)
+
+    def with_first_vectors(self, users: DataFrame) -> DataFrame:
+        """Add the `features` that each user, given once by `id`, begins with."""
+        rank, seed = self.settings.rank, self.settings.seed
+        if self.start is None:
+            return users.withColumn("features", random_vector("id", rank, seed))
+        features = F.coalesce("features", F.array_repeat(F.lit(0.0), rank))
+        return users.join(self.start.keyed("id"), "id", "left").withColumn("features", features)
+
+
+class UsersInPlace:
+    """The steps of a fit for any number of users and a catalog within the broadcast limit.
+
+    An iteration is a single pass over the users' cached cells. Each task solves its users and sums
+    their shares of the items' systems at once, so neither ratings nor user vectors are shuffled,
+    and a hot item costs no more than any other.
     """
-    if start is not None and start.size and start.rank != settings.rank:
-        raise ValueError(f"Cannot start a rank-{settings.rank} fit from rank {start.rank}")
-    if settings.implicit and tolerance is not None:
-        raise ValueError("The loss is tracked for explicit ratings only")
-
-    n_rows, sum_of_squares = ratings.selectExpr("count(*)", "sum(rating * rating)").first()
-    with ExitStack() as cached:
-        cells = cached.enter_context(persisted(rating_cells(ratings, settings)))
-        n_users, n_items = cells.agg(F.count_distinct("user_id"), F.count_distinct("item_id")).first()
-        by_item = lay_out(cells, ITEM, settings.rank, n_users)
-        by_user = lay_out(cells, USER, settings.rank, n_items)
-        for layout in (by_item, by_user):
-            cached.enter_context(persisted(layout.rows))
-
-        users = Factors(_first_vectors(cells, settings, start), settings.rank, n_users)
-        progress: list[Progress] = []
-        for model, terms in _iterations(by_item, by_user, users, n_items, settings):
-            if not n_rows:
-                break
-            if not settings.implicit:
-                sq_error = max(0.0, sum_of_squares - terms.get["explained"])
-                loss = sq_error + terms.get["penalties"]
-                progress.append(Progress(len(progress) + 1, loss, math.sqrt(sq_error / n_rows)))
-                if _is_stable(progress, tolerance):
-                    break
-        return Fit(_detached(model), progress)
-
-
-def _iterations(
-    by_item: Layout, by_user: Layout, users: Factors, n_items: int, settings: FitSettings
-) -> Iterator[tuple[FactorModel, Observation]]:
-    for _ in range(settings.iterations):
-        items = _computed(Factors(solve(by_item, users, settings), settings.rank, n_items))
-        terms = Observation()
-        solved = solve(by_user, items, settings).observe(
-            terms, F.sum("explained").alias("explained"), F.sum("penalties").alias("penalties")
+
+    def __init__(
+        self, run: Run, by_user: DataFrame, partitions: int, n_users: int, n_items: int
+    ) -> None:
+        self.run = run
+        self._by_user = by_user
+        self._n_users = n_users
+        self._spark = by_user.sparkSession
+        settings = run.settings
+        self._sweep = Sweep(settings.rank, settings.penalty, settings.implicit, run.parts)
+        most, fewest = (math.ceil(n_items / size) for size in _ITEMS_PER_BUCKET)
+        self._buckets = max(1, fewest, min(partitions // 2, most))
+
+    def first_items(self) -> pa.Table:
+        return self._solve_items(self.run.with_first_vectors(self._by_user), None)
+
+    def next_items(self, items: pa.Table) -> tuple[pa.Table, Sequence[float]]:
+        solved = self._solve_items(self._by_user, self._arrays(items))
+        return solved, [float(solved[term].to_numpy().sum()) for term in _LOSS_TERMS]
+
+    def model(self, items: pa.Table) -> FactorModel:
+        sweep, fixed = self._sweep, self._spark.sparkContext.broadcast(self._arrays(items))
+
+        def solve_users(lists: pa.RecordBatch) -> pa.RecordBatch:
+            return sweep.solve_users(CellBatch(lists, sweep.parts), fixed.value)
+
+        solved = self._by_user.mapInArrow(lambda batches: map(solve_users, batches), SOLUTIONS)
+        users = checkpoint(solved.select(*_VECTOR_COLUMNS))
+        catalog = self._spark.createDataFrame(items.select(_VECTOR_COLUMNS)).coalesce(1)
+        return FactorModel(
+            Factors(users, sweep.rank, self._n_users), Factors(catalog, sweep.rank, len(items))
         )
-        users = _computed(users.with_frame(solved))
-        yield FactorModel(users, items), terms
 
+    def _solve_items(self, users: DataFrame, items: Items | None) -> pa.Table:
+        sweep, fixed = self._sweep, self._spark.sparkContext.broadcast(items)
+
+        def solve_bucket(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return sweep.solve_items(shares, fixed.value)
+
+        own_bucket = f"array(pmod(hash(id), {self._buckets}))"
+        bucket = f"explode(if(id IS NULL, sequence(0, {self._buckets - 1}), {own_bucket}))"
+        solved = (
+            users.mapInArrow(lambda lists: sweep.item_shares(lists, fixed.value), SYSTEMS)
+            .selectExpr("*", f"{bucket} AS bucket")
+            .repartitionById(self._buckets, "bucket")
+            .mapInArrow(solve_bucket, SOLUTIONS)
+            .toArrow()
+        )
+        fixed.destroy()
+        return solved.sort_by("id")
 
-def _first_vectors(cells: DataFrame, settings: FitSettings, start: Factors | None) -> DataFrame:
-    ids = cells.select(F.col("user_id").alias("id")).distinct()
-    if start is None:
-        return ids.withColumn("features", random_vector("id", settings.rank, settings.seed))
-    features = F.coalesce("features", F.array_repeat(F.lit(0.0), settings.rank))
-    return ids.join(start.keyed("id"), "id", "left").withColumn("features", features)
+    def _arrays(self, items: pa.Table) -> Items:
+        return items["id"].to_numpy(), to_matrix(items["features"], self._sweep.rank)
 
 
-def _computed(solved: Factors) -> Factors:
-    """Compute a side now, so that the next step's lineage does not reach back through this one."""
-    factors = solved.with_frame(solved.frame.select("id", "n_rows", "features"))
-    if factors.fits_broadcast:
-        return factors.collected()
-    return factors.with_frame(checkpoint(factors.frame))
+class SideBySide:
+    """The steps of a fit of any size: each side is solved from its own layout of the cells."""
 
+    def __init__(
+        self, run: Run, by_item: Layout, by_user: Layout, users: Factors, n_items: int
+    ) -> None:
+        self.run = run
+        self._by_item, self._by_user = by_item, by_user
+        self._first_users, self._n_items = users, n_items
 
-def _detached(model: FactorModel) -> FactorModel:
-    """The model in a form that no longer needs the cached ratings."""
+    def first_items(self) -> Factors:
+        return self._solve(self._by_item, self._first_users, self._n_items)
 
-    def detach(factors: Factors) -> Factors:
-        return factors.with_frame(checkpoint(factors.frame)) if factors.fits_broadcast else factors
+    def next_items(self, items: Factors) -> tuple[Factors, Sequence[float]]:
+        users = self._solve(self._by_user, items, self._first_users.size)
+        loss_terms = users.frame.agg(*map(F.sum, _LOSS_TERMS)).first()
+        return self._solve(self._by_item, users, self._n_items), loss_terms
 
-    spark = model.users.frame.sparkSession
-    return FactorModel(*map_concurrently(spark, detach, [model.users, model.items]))
+    def model(self, items: Factors) -> FactorModel:
+        sides = self._solve(self._by_user, items, self._first_users.size), items
+        return FactorModel(*(one.with_frame(one.frame.select(*_VECTOR_COLUMNS)) for one in sides))
 
+    def _solve(self, layout: Layout, fixed: Factors, size: int) -> Factors:
+        return Factors(checkpoint(solve(layout, fixed, self.run.settings)), fixed.rank, size)
 
-def _is_stable(progress: list[Progress], tolerance: float | None) -> bool:
-    if tolerance is None or len(progress) < 2:
-        return False
-    return progress[-1].loss >= (1 - tolerance) * progress[-2].loss
+
+def alternate(steps: UsersInPlace | SideBySide) -> FactorModel:
+    """Solve all items from the users, then all users from the items, again and again.
+
+    The items stand for the state of the fit, since the users follow from them. The loss of one
+    iteration is a by-product of solving the items of the next.
+    """
+    iterations, until = steps.run.settings.iterations, steps.run.until
+    items = steps.first_items()
+    for _ in range(iterations - 1):
+        following, loss_terms = steps.next_items(items)
+        if until is not None and until.settled(*loss_terms):
+            return steps.model(items)
+        items = following
+    if until is not None:
+        until.settled(*steps.next_items(items)[1])
+    return steps.model(items)

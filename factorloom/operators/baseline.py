@@ -1,4 +1,4 @@
-"""The baseline that a factor model has to beat: the mean rating plus an offset per user and item."""
+"""The baseline that a factor model has to beat: the mean rating plus user and item offsets."""
 
 from __future__ import annotations
 
@@ -10,35 +10,56 @@ from pyspark.sql import functions as F
 from factorloom.model import ITEM, USER, label_sides, vector_bytes
 from factorloom.operators.duplicates import summed_ratings
 from factorloom.operators.joins import RepeatedLookup
-from factorloom.settings import FitSettings
+from factorloom.settings import FitSettings, broadcast_bytes, partitions_for
 from factorloom.workspace import checkpoint, persisted
 
 
 def fit_biases(ratings: DataFrame, settings: FitSettings = FitSettings()) -> DataFrame:
-    """`side`, `id`, `n_rows`, `bias` and `global_mean`, by alternating item and user updates."""
+    """`side`, `id`, `n_rows`, `bias` and `global_mean`, by alternating item and user updates.
+
+    With a catalog within the broadcast limit, which also bounds a user's cells, each user's bias is
+    worked out where their cells lie. An iteration then shuffles nothing but sums per item.
+    """
+    spark = ratings.sparkSession
+    n_rows, mean, n_items = ratings.selectExpr(
+        "count(*)", "avg(rating)", "count(DISTINCT item_id)"
+    ).first()
+    global_mean = F.lit(mean).cast("double")
+    centered = F.col("rating") - F.col("n_rows") * global_mean
+    cells = summed_ratings(ratings).withColumn("rating", centered)
+    item_bytes = vector_bytes(n_items, 1)
+    users_stay = item_bytes <= broadcast_bytes(spark)
+    if users_stay:
+        cells = cells.repartition(partitions_for(spark, n_rows), "user_id")
+        cells = cells.sortWithinPartitions("user_id")
+
     with ExitStack() as cached:
-        cells = cached.enter_context(persisted(summed_ratings(ratings)))
-        mean, n_users, n_items = cells.agg(
-            F.sum("rating") / F.sum("n_rows"),
-            F.count_distinct("user_id"),
-            F.count_distinct("item_id"),
-        ).first()
-        global_mean = F.lit(mean).cast("double")
-        by_user = RepeatedLookup(cells, "user_id", vector_bytes(n_users, 1))
-        by_item = RepeatedLookup(cells, "item_id", vector_bytes(n_items, 1))
-        for layout in (by_user, by_item):
+        cached.enter_context(persisted(cells))
+        by_item = RepeatedLookup(cells, "item_id", item_bytes)
+        by_user = None if users_stay else RepeatedLookup(cells, "user_id")
+        for layout in filter(None, (by_item, by_user)):
             cached.enter_context(persisted(layout.rows))
 
-        def update(side: str, cells_with_partner_bias: DataFrame) -> DataFrame:
-            residual = F.col("rating") - F.col("n_rows") * (global_mean + F.col("bias"))
-            return cells_with_partner_bias.groupBy(F.col(f"{side}_id").alias("id")).agg(
-                F.sum("n_rows").alias("n_rows"),
-                (F.sum(residual) / F.sum("n_rows") / (1 + settings.penalty)).alias("bias"),
-            )
-
         with_user_bias = cells.withColumn("bias", F.lit(0.0))
         for _ in range(settings.iterations):
-            items = update(ITEM, with_user_bias)
-            users = checkpoint(update(USER, by_item.join(items.selectExpr("id AS item_id", "bias"))))
-            with_user_bias = by_user.join(users.selectExpr("id AS user_id", "bias"))
-        return label_sides(users, checkpoint(items)).withColumn("global_mean", global_mean)
+            items = checkpoint(_update(with_user_bias, ITEM, settings))
+            with_item_bias = by_item.join(items.selectExpr("id AS item_id", "bias"))
+            users = _update(with_item_bias, USER, settings)
+            if users_stay:
+                own_bias = F.expr(_bias(settings, "OVER (PARTITION BY user_id)"))
+                with_user_bias = with_item_bias.withColumn("bias", own_bias)
+            else:
+                with_user_bias = by_user.join(users.selectExpr("id AS user_id", "bias"))
+        return label_sides(checkpoint(users), items).withColumn("global_mean", global_mean)
+
+
+def _update(cells: DataFrame, side: str, settings: FitSettings) -> DataFrame:
+    return cells.groupBy(F.col(f"{side}_id").alias("id")).agg(
+        F.sum("n_rows").alias("n_rows"), F.expr(_bias(settings)).alias("bias")
+    )
+
+
+def _bias(settings: FitSettings, window: str = "") -> str:
+    """SQL for an id's bias, from cells with a centered `rating` and the partner's `bias`."""
+    residual = f"sum(rating - n_rows * bias) {window}"
+    return f"{residual} / sum(n_rows) {window} / {1 + settings.penalty!r}D"

@@ -35,9 +35,11 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return greatest_per_key(ratings, PAIR, order, F.count("*").alias("n_rows"))
 
 
-def summed_ratings(ratings: DataFrame) -> DataFrame:
+def summed_ratings(ratings: DataFrame, *apart_by: str) -> DataFrame:
     """Each pair's total as its `rating`, and in `n_rows` how many rows it had."""
-    return ratings.groupBy(*PAIR).agg(F.sum("rating").alias("rating"), F.count("*").alias("n_rows"))
+    return ratings.groupBy(*PAIR, *apart_by).agg(
+        F.sum("rating").alias("rating"), F.count("*").alias("n_rows")
+    )
 
 
 def resolve_duplicates(ratings: DataFrame, policy: str) -> DataFrame:

@@ -1,0 +1,61 @@
+"""Fit with Spark ML's ALS, also where ids are wider than the 32 bits that it takes."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from factorloom.model import ITEM, USER, FactorModel, Factors
+from factorloom.operators.id_index import MOST_INDEXES, IdDictionary
+from factorloom.settings import FitSettings
+
+# Beyond this, the penalty vanishes in single precision and the estimator's solver can fail.
+LARGEST_SAFE_RATING = 1e5
+# Stripes differ a little in length, so not every 32-bit index can be used.
+MOST_IDS = MOST_INDEXES * 9 // 10
+
+# A prime, so that the indexes also spread evenly over the estimator's blocks.
+_STRIPES = 4099
+
+
+def striped_index() -> Column:
+    """A unique 32-bit index for each distinct row of `side` and `id`, the same on any cluster.
+
+    Ids are numbered within stripes by hash. That leaves gaps, but needs no global order.
+    """
+    stripe = F.pmod(F.hash("id"), F.lit(_STRIPES))
+    return F.row_number().over(Window.partitionBy("side", stripe).orderBy("id")) * _STRIPES + stripe
+
+
+@dataclass(frozen=True)
+class Estimator:
+    """Fits ratings that have `user_idx` and `item_idx`, and maps the result back to the ids."""
+
+    dictionary: IdDictionary
+    blocks: int
+
+    def fit(self, indexed: DataFrame, settings: FitSettings, n_rows: Column) -> FactorModel:
+        """`n_rows` gives, for an entry of the dictionary, its number of rows in `indexed`."""
+        fitted = ALS(
+            userCol="user_idx",
+            itemCol="item_idx",
+            rank=settings.rank,
+            maxIter=settings.iterations,
+            regParam=settings.penalty,
+            seed=settings.seed,
+            implicitPrefs=settings.implicit,
+            alpha=settings.confidence,
+            numUserBlocks=self.blocks,
+            numItemBlocks=self.blocks,
+        ).fit(indexed)
+
+        def decode(vectors: DataFrame, side: str) -> Factors:
+            entries = self.dictionary.entries.where(F.col("side") == side)
+            decoded = vectors.toDF("idx", "features").join(entries, "idx")
+            table = decoded.select("id", n_rows.alias("n_rows"), "features")
+            return Factors(table, settings.rank, self.dictionary.sizes[side])
+
+        return FactorModel(decode(fitted.userFactors, USER), decode(fitted.itemFactors, ITEM))

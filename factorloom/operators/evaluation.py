@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.vectors import dot, squared_length
-from factorloom.model import ITEM, USER, FactorModel
-from factorloom.operators.scoring import with_vectors
+from factorloom.model import ITEM, PAIR, USER, FactorModel
+from factorloom.operators.scoring import predict, with_vectors
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 5000
@@ -105,6 +105,16 @@ def error_quantiles(predicted: DataFrame) -> DataFrame:
     )
 
 
+def compare_models(ratings: DataFrame, a: FactorModel, b: FactorModel) -> DataFrame:
+    """One row: `n_compared` ratings that both models can score, and `rmse_a` and `rmse_b` on them."""
+    by_a = predict(ratings, a, "drop").select(*PAIR, "rating", squared_error().alias("sq_error"))
+    return predict(by_a, b, "drop", skewed_like=ratings).agg(
+        F.count("*").alias("n_compared"),
+        F.sqrt(F.avg("sq_error")).alias("rmse_a"),
+        rmse().alias("rmse_b"),
+    )
+
+
 def training_loss(ratings: DataFrame, model: FactorModel, penalty: float) -> DataFrame:
     """One row: the objective of a fit, and its three terms.
 

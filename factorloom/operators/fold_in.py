@@ -2,32 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
-from factorloom.model import ITEM, USER, Factors, vector_bytes
-from factorloom.operators.joins import lookup
+from factorloom.model import ITEM, USER, Factors
+from factorloom.operators.joins import KeySet
 from factorloom.operators.least_squares import solve_side
 from factorloom.operators.scoring import with_vector
 from factorloom.settings import FitSettings
-from factorloom.workspace import checkpoint
 
 
 def of_known_items(ratings: DataFrame, items: Factors) -> DataFrame:
     return with_vector(ratings, items, ITEM, "left_semi")
 
 
-def only_users_of(arrivals: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows of the users who appear in `arrivals`."""
-    touched = checkpoint(arrivals.select("user_id").distinct())
-    n_bytes = vector_bytes(touched.count(), 0)
-    return lambda rows: lookup(rows, touched, ["user_id"], "left_semi", table_bytes=n_bytes)
-
-
 def fold_in(
     ratings: DataFrame, arrivals: DataFrame, items: Factors, settings: FitSettings = FitSettings()
 ) -> DataFrame:
     """New vectors, from all their `ratings`, for the users who rated a known item in `arrivals`."""
-    of_touched_users = only_users_of(of_known_items(arrivals, items))
-    return solve_side(of_touched_users(ratings), USER, items, settings)
+    touched = KeySet(of_known_items(arrivals, items), "user_id")
+    return solve_side(touched.keep(ratings), USER, items, settings)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.model import ITEM, SIDES, USER
+from factorloom.model import ITEM, SIDES, USER, vector_bytes
 from factorloom.operators.joins import lookup
 from factorloom.operators.ordering import number_rows
 
@@ -32,6 +32,11 @@ class IdDictionary:
             sizes[side], n_bytes[side] = measures
         return cls(entries, sizes, n_bytes)
 
+    @classmethod
+    def of_numbers(cls, entries: DataFrame, sizes: Mapping[str, int]) -> IdDictionary:
+        """A dictionary of numeric ids, which have been counted already."""
+        return cls(entries, sizes, {side: vector_bytes(sizes[side], 0) for side in SIDES})
+
     def encode(self, ratings: DataFrame) -> DataFrame:
         """Put `user_idx` and `item_idx` in place of the ids, in the rows that have both."""
         encoded = ratings

@@ -12,31 +12,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from factorloom.settings import broadcast_bytes, task_rows
+from factorloom.model import vector_bytes
+from factorloom.settings import broadcast_bytes, shuffle_width, task_rows
+from factorloom.workspace import checkpoint
 
 SALT = "_salt"
 
 # Only the heaviest keys are salted, which bounds their broadcast. Any other key holds less than
 # 1 / 100,000 of the rows, no more than a task's fair share.
 _MOST_HOT_KEYS = 100_000
-_SAMPLED_PER_TASK = 100
+_SAMPLED_PER_PIECE = 50
+# Pieces of hot keys fall on tasks by hash, so each is kept well below what a task may take.
+_PIECES_PER_TASK = 8
 
 
 class HotKeys:
-    """The keys of `rows` that have more rows than one task should take.
+    """The keys of `rows` that have enough rows to hold up a task.
 
     They are estimated from a sample. The estimate only steers the layout, never the result.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        limit = task_rows(rows.sparkSession)
-        per_task = min(limit, _SAMPLED_PER_TASK)
+        piece_rows = max(1, task_rows(rows.sparkSession) // _PIECES_PER_TASK)
+        sampled = min(piece_rows, _SAMPLED_PER_PIECE)
         heaviest = (
             rows.select(self._hash(rows).alias("_key"))
-            .sample(per_task / limit, seed=0)
+            .sample(sampled / piece_rows, seed=0)
             .groupBy("_key")
-            .agg(F.ceil(F.count("*") / per_task).cast("int").alias("_ways"))
+            .agg(F.ceil(F.count("*") / sampled).cast("int").alias("_ways"))
             .where(F.col("_ways") > 1)
             .orderBy(F.desc("_ways"))
             .limit(_MOST_HOT_KEYS)
@@ -52,8 +56,14 @@ class HotKeys:
         """
         return self._with_salt(rows, F.pmod(F.spark_partition_id(), "_ways"))
 
-    def join(self, salted_rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, salted_rows: DataFrame, table: DataFrame, how: str, table_bytes: int | None
+    ) -> DataFrame:
+        """Join by hash if a task's share of the table is sure to fit, which spares sorting rows."""
+        spark = table.sparkSession
         copies = self._with_salt(table, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
+        if table_bytes is not None and table_bytes <= shuffle_width(spark) * broadcast_bytes(spark):
+            copies = copies.hint("shuffle_hash")
         return salted_rows.join(copies, self.join_keys, how).drop(SALT)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
@@ -96,7 +106,24 @@ def lookup(
     if table_bytes is not None and table_bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = HotKeys(rows if skewed_like is None else skewed_like, keys)
-    return hot.join(hot.salted(rows), table, how)
+    return hot.join(hot.salted(rows), table, how, table_bytes)
+
+
+class KeySet:
+    """The distinct values of one numeric column, counted, for narrowing other tables to them."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self.key = key
+        self.values = checkpoint(rows.select(key).distinct())
+        self._n_bytes = vector_bytes(self.values.count(), 0)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows whose key is in the set."""
+        return lookup(rows, self.values, [self.key], "left_semi", table_bytes=self._n_bytes)
+
+    def prune(self, rows: DataFrame) -> DataFrame:
+        """At least those rows. The others are dropped only if that takes no shuffle."""
+        return self.keep(rows) if self._n_bytes <= broadcast_bytes(rows.sparkSession) else rows
 
 
 class RepeatedLookup:
@@ -105,15 +132,16 @@ class RepeatedLookup:
     When `rows` is persisted, each join moves only the table.
     """
 
-    def __init__(self, rows: DataFrame, key: str, table_bytes: int) -> None:
+    def __init__(self, rows: DataFrame, key: str, table_bytes: int | None = None) -> None:
         self.key = key
         self.rows = rows
+        self._table_bytes = table_bytes
         self._hot = None
-        if table_bytes > broadcast_bytes(rows.sparkSession):
+        if table_bytes is None or table_bytes > broadcast_bytes(rows.sparkSession):
             self._hot = HotKeys(rows, [key])
             self.rows = self._hot.clustered(rows).sortWithinPartitions(*self._hot.join_keys)
 
     def join(self, table: DataFrame) -> DataFrame:
         if self._hot is None:
             return self.rows.join(F.broadcast(table), self.key)
-        return self._hot.join(self.rows, table)
+        return self._hot.join(self.rows, table, "inner", self._table_bytes)

@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.vectors import sum_of_outer_products, sum_of_vectors, triangle_positions
-from factorloom.kernels.least_squares import SOLUTIONS, SYSTEMS, solve_systems, sum_systems
-from factorloom.model import ITEM, PAIR, USER, Factors, vector_bytes
+from factorloom.kernels.least_squares import SOLUTIONS, SYSTEMS, CellBatch, gram_of, solve_systems
+from factorloom.model import PAIR, PARTNER, Factors, vector_bytes
 from factorloom.operators.duplicates import summed_ratings
-from factorloom.operators.joins import HotKeys, RepeatedLookup
+from factorloom.operators.joins import HotKeys, RepeatedLookup, lookup
 from factorloom.operators.scoring import with_vector
 from factorloom.settings import FitSettings, broadcast_bytes, task_rows
 
-_PARTNER = {USER: ITEM, ITEM: USER}
+# An optional integer column of ratings, by which several fits can train on different subsets.
+PART = "part"
 
 Finish = Callable[[pa.RecordBatch], pa.RecordBatch]
 
@@ -36,59 +37,77 @@ def positive_pairs(ratings: DataFrame) -> DataFrame:
     return summed_ratings(ratings).where(F.col("rating") > 0).drop("n_rows")
 
 
-def rating_cells(ratings: DataFrame, settings: FitSettings) -> DataFrame:
-    """One row per pair, with its `n_rows`, `weight` and `target`."""
-    pair = [F.col(key).cast("long") for key in PAIR]
+def rating_cells(
+    ratings: DataFrame, settings: FitSettings, unique_pairs: bool = False
+) -> DataFrame:
+    """One row per pair (and `part`, if there is one) with its `n_rows`, `weight` and `target`."""
+    parts = [PART] if PART in ratings.columns else []
+    if unique_pairs:
+        summed = ratings.withColumn("n_rows", F.lit(1))
+    else:
+        summed = summed_ratings(ratings, *parts)
     if settings.implicit:
         # Weight 1 for every pair is common to all ids, and is added once when solving.
         weight = F.col("rating") * settings.confidence
-        cells = positive_pairs(ratings).select(*pair, F.lit(1).cast("long"), weight, weight + 1)
+        summed = summed.where(F.col("rating") > 0).withColumn("n_rows", F.lit(1))
+        terms = {"weight": weight, "target": weight + 1}
     else:
-        weight = F.col("n_rows").cast("double")
-        cells = summed_ratings(ratings).select(*pair, "n_rows", weight, "rating")
-    return cells.toDF(*PAIR, "n_rows", "weight", "target")
+        terms = {"weight": F.col("n_rows").cast("double"), "target": F.col("rating")}
+    counted = (f"bigint({name}) AS {name}" for name in (*PAIR, "n_rows"))
+    return summed.withColumns(terms).selectExpr(*counted, *terms, *parts)
 
 
-class BroadcastPartners:
-    """Each id's cells in one row, to be met by a broadcast of the partners' vectors.
+def seen_from(cells: DataFrame, side: str) -> DataFrame:
+    """The cells with the ids of `side` as `id`, and those of the other side as `partner`."""
+    return cells.withColumnsRenamed({f"{side}_id": "id", f"{PARTNER[side]}_id": "partner"})
 
-    An id has at most one cell per partner, so the broadcast limit also bounds the longest row.
+
+def cells_per_id(cells: DataFrame) -> DataFrame:
+    """One row per `id`, with every other column as a list.
+
+    An id has at most one cell per partner and part. Callers have checked that the partners are
+    within the broadcast limit, which therefore bounds the longest row.
     """
+    listed = [name for name in cells.columns if name != "id"]
+    grouped = cells.groupBy("id").agg(F.collect_list(F.struct(*listed)).alias("cells"))
+    return grouped.select("id", *(f"cells.{name}" for name in listed))
+
+
+class BroadcastPartners:
+    """Each id's cells in one row, to be met by a broadcast of the partners' vectors."""
 
     def __init__(self, cells: DataFrame) -> None:
-        self.rows = (
-            cells.repartition("id")
-            .groupBy("id")
-            .agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.collect_list(F.struct("partner", "weight", "target")).alias("cells"),
-            )
-        )
+        # Shuffling first spares Spark from building partial lists, which would save it no bytes.
+        self.rows = cells_per_id(cells.repartition("id"))
 
     def map_systems(self, fixed: Factors, finish: Finish, schema: str) -> DataFrame:
         partners = self.rows.sparkSession.sparkContext.broadcast(fixed.arrays())
-        return self.rows.mapInArrow(
-            lambda batches: (finish(sum_systems(batch, *partners.value)) for batch in batches),
-            schema,
-        )
+
+        def finish_lists(lists: pa.RecordBatch) -> pa.RecordBatch:
+            return finish(CellBatch(lists).own_systems(*partners.value))
+
+        return self.rows.mapInArrow(lambda batches: map(finish_lists, batches), schema)
 
 
 class ShuffledPartners:
-    """The cells laid out by partner, for any number of partners.
+    """Cells that are joined with the partners' vectors, for any number of partners.
 
     Every task sums its own share of an id's system, so a hot id is never gathered in one place.
     """
 
-    def __init__(self, cells: DataFrame, partner_bytes: int, n_ids: int) -> None:
-        self._by_partner = RepeatedLookup(cells, "partner", partner_bytes)
-        self.rows = self._by_partner.rows
+    def __init__(
+        self, rows: DataFrame, join: Callable[[DataFrame], DataFrame], skewed_like: DataFrame
+    ) -> None:
+        self.rows = rows
+        self._join = join
         # Among very many ids a task meets each only about once, and a partial system is several
         # times as wide as a vector. Then it is cheaper to shuffle the vectors to the ids first.
-        sparse = 8 * n_ids > task_rows(cells.sparkSession)
-        self._regrouping = HotKeys(cells, ["id"]) if sparse else None
+        n_ids = skewed_like.agg(F.approx_count_distinct("id")).first()[0]
+        sparse = 8 * n_ids > task_rows(rows.sparkSession)
+        self._regrouping = HotKeys(skewed_like, ["id"]) if sparse else None
 
     def map_systems(self, fixed: Factors, finish: Finish, schema: str) -> DataFrame:
-        joined = self._by_partner.join(fixed.keyed("partner", "y"))
+        joined = self._join(fixed.keyed("partner", "y"))
         if self._regrouping is not None:
             joined = self._regrouping.clustered(joined.drop("partner"))
         systems = joined.groupBy("id").agg(
@@ -103,18 +122,19 @@ Layout = BroadcastPartners | ShuffledPartners
 
 
 def lay_out(cells: DataFrame, side: str, rank: int, n_partners: int) -> Layout:
-    """Arrange cells for solving `side`. Every partner in them must have a vector."""
-    cells = cells.withColumnsRenamed({f"{side}_id": "id", f"{_PARTNER[side]}_id": "partner"})
+    """Arrange cached cells for solving `side` again and again. Every partner must have a vector."""
+    cells = seen_from(cells, side)
     partner_bytes = vector_bytes(n_partners, rank)
     if partner_bytes <= broadcast_bytes(cells.sparkSession):
         return BroadcastPartners(cells)
-    return ShuffledPartners(cells, partner_bytes, cells.agg(F.approx_count_distinct("id")).first()[0])
+    by_partner = RepeatedLookup(cells, "partner", partner_bytes)
+    return ShuffledPartners(by_partner.rows, by_partner.join, cells)
 
 
 def solve(layout: Layout, fixed: Factors, settings: FitSettings) -> DataFrame:
     """`id`, `n_rows`, the double-precision `features`, and the terms of the loss."""
-    shared_gram = _gram_of_all(fixed) if settings.implicit else 0.0
-    finish = partial(solve_systems, rank=fixed.rank, penalty=settings.penalty, shared_gram=shared_gram)
+    shared = _gram_of_all(fixed) if settings.implicit else 0.0
+    finish = partial(solve_systems, rank=fixed.rank, penalty=settings.penalty, shared_gram=shared)
     return layout.map_systems(fixed, finish, SOLUTIONS)
 
 
@@ -122,7 +142,7 @@ def solve_side(
     ratings: DataFrame, side: str, fixed: Factors, settings: FitSettings = FitSettings()
 ) -> DataFrame:
     """`id`, `n_rows` and `features` for every id of `side` that has a partner in `fixed`."""
-    layout = _lay_out_known(ratings, side, fixed, settings)
+    layout = _lay_out_once(ratings, side, fixed, settings)
     return solve(layout, fixed, settings).select("id", "n_rows", "features")
 
 
@@ -131,7 +151,7 @@ def system_entries(ratings: DataFrame, side: str, fixed: Factors) -> DataFrame:
 
     The entries of two disjoint sets of ratings add up to those of their union.
     """
-    layout = _lay_out_known(ratings, side, fixed, FitSettings())
+    layout = _lay_out_once(ratings, side, fixed, FitSettings())
     positions = ", ".join(f"({a}, {b})" for a, b in triangle_positions(fixed.rank))
     position = F.expr(f"CAST(array({positions}) AS array<struct<dim_a: int, dim_b: int>>)[entry]")
     return (
@@ -142,16 +162,22 @@ def system_entries(ratings: DataFrame, side: str, fixed: Factors) -> DataFrame:
     )
 
 
-def _lay_out_known(ratings: DataFrame, side: str, fixed: Factors, settings: FitSettings) -> Layout:
+def _lay_out_once(ratings: DataFrame, side: str, fixed: Factors, settings: FitSettings) -> Layout:
+    """Arrange ratings for a single solve, which passes over partners without a vector."""
+    ratings = ratings.select(*PAIR, "rating")
     if fixed.fits_broadcast:
-        ratings = with_vector(ratings, fixed, _PARTNER[side], "left_semi")
-    return lay_out(rating_cells(ratings, settings), side, fixed.rank, fixed.size)
+        known = with_vector(ratings, fixed, PARTNER[side], "left_semi")
+        return BroadcastPartners(seen_from(rating_cells(known, settings), side))
+    # Explicit ratings add up in the systems anyway, so merging repeats is not worth a shuffle.
+    cells = seen_from(rating_cells(ratings, settings, unique_pairs=not settings.implicit), side)
+    raw = seen_from(ratings, side)
+    join = partial(lookup, cells, keys=["partner"], table_bytes=fixed.n_bytes, skewed_like=raw)
+    return ShuffledPartners(cells, join, raw)
 
 
 def _gram_of_all(factors: Factors) -> np.ndarray:
     """The upper triangle of the sum of y * y^T over a whole table."""
     if factors.fits_broadcast:
-        _, vectors = factors.arrays()
-        return (vectors.T @ vectors)[np.triu_indices(factors.rank)]
+        return gram_of(factors.arrays()[1])
     total = factors.frame.agg(sum_of_outer_products("features", factors.rank)).first()[0]
     return np.array(total, dtype=np.float64)

@@ -42,11 +42,6 @@ def matrix_profile(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rows_per_id(ratings: DataFrame) -> DataFrame:
-    """`side`, `id` and `n_rows` for each user and item."""
-    return by_side(ratings).groupBy("side", "id").agg(F.count("*").alias("n_rows"))
-
-
 def activity_per_id(ratings: DataFrame) -> DataFrame:
     """Each user's and item's number of ratings, distinct partners and mean rating."""
     return (

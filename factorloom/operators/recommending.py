@@ -10,9 +10,10 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.concurrency import run_concurrently
 from factorloom.functions.vectors import divided, dot, squared_length
-from factorloom.model import ITEM, PAIR, USER, FactorModel, Factors
-from factorloom.operators.profiling import rows_per_id
+from factorloom.model import ITEM, PAIR, USER, FactorModel, Factors, label_sides
+from factorloom.operators.joins import KeySet
 from factorloom.operators.search import best_matches, near_best_matches
 from factorloom.settings import LIST_LENGTH
 from factorloom.workspace import checkpoint
@@ -103,22 +104,27 @@ def unseen_or_popular(
 
     Popularity is itself a model of rank 1, in which every user's vector is [1].
     """
-    ids = users.select(F.col("user_id").alias("id")).dropna().distinct()
-    known = ids.join(model.users.keyed("id"), "id")
-    strangers = ids.join(model.users.keyed("id"), "id", "left_anti")
+    ids = users.select("user_id").dropna().distinct()
+    known = ids.join(model.users.keyed("user_id"), "user_id")
     popularity = raters_per_item(ratings).selectExpr(
         "item_id AS id", "array(double(n_raters)) AS features"
     )
-    seen = ratings.select(*PAIR).toDF("id", "match_id")
+    asking, strangers, popular = run_concurrently(
+        users.sparkSession,
+        lambda: KeySet(users, "user_id"),
+        lambda: KeySet(ids.join(model.users.keyed("user_id"), "user_id", "left_anti"), "user_id"),
+        lambda: Factors.of(checkpoint(popularity)),
+    )
 
-    def lists(origin: str, queries: DataFrame, items: Factors) -> DataFrame:
-        return best_matches(queries, items, top_n, excluded=seen).selectExpr(
+    def lists(origin: str, queries: DataFrame, items: Factors, rated: DataFrame) -> DataFrame:
+        seen = rated.select(*PAIR).toDF("id", "match_id")
+        return best_matches(queries.toDF("id", "features"), items, top_n, excluded=seen).selectExpr(
             "id AS user_id", "list_rank", f"'{origin}' AS origin", "match_id AS item_id", "score"
         )
 
-    anyone = strangers.withColumn("features", F.array(F.lit(1.0)))
-    popular = lists("popular", anyone, Factors.of(checkpoint(popularity)))
-    return lists("model", known, model.items).unionByName(popular)
+    anyone = strangers.values.withColumn("features", F.array(F.lit(1.0)))
+    by_model = lists("model", known, model.items, asking.prune(ratings))
+    return by_model.unionByName(lists("popular", anyone, popular, strangers.prune(ratings)))
 
 
 def as_arrays(lists: DataFrame) -> DataFrame:
@@ -127,19 +133,12 @@ def as_arrays(lists: DataFrame) -> DataFrame:
     return lists.groupBy("user_id").agg(ranked["item_id"].alias("top_items"))
 
 
-def describe_model(
-    model: FactorModel, ratings: DataFrame, lists: DataFrame | None = None
-) -> DataFrame:
-    """`side`, `id`, `n_rows` among `ratings` and `features`; with `lists`, users' `top_items`."""
-    id_type = dict(ratings.dtypes)["user_id"]
-    described = rows_per_id(ratings).join(model.stacked(), ["side", "id"])
-    if lists is None:
-        return described
-    arrays = as_arrays(lists).selectExpr(f"'{USER}' AS side", "user_id AS id", "top_items")
-    top_items = F.when(F.col("side") == USER, F.coalesce("top_items", F.array()))
-    return described.join(arrays, ["side", "id"], "left").withColumn(
-        "top_items", top_items.cast(f"array<{id_type}>")
-    )
+def with_top_items(model: FactorModel, lists: DataFrame, id_type: str = "long") -> DataFrame:
+    """Both tables of a model as one, with each user's list as `top_items`; null for items."""
+    arrays = as_arrays(lists).withColumnRenamed("user_id", "id")
+    top_items = F.coalesce("top_items", F.array()).cast(f"array<{id_type}>")
+    users = model.users.frame.join(arrays, "id", "left").withColumn("top_items", top_items)
+    return label_sides(users, model.items.frame).withColumn("id", F.col("id").cast(id_type))
 
 
 def _unit_vectors(factors: Factors) -> Factors:

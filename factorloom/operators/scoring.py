@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,8 +69,48 @@ def predict(
     return joined.select(*pairs.columns, prediction.alias("prediction"), cold_side.alias("cold_side"))
 
 
+def predict_by(
+    pairs: DataFrame,
+    models: Sequence[FactorModel],
+    which: str | None = None,
+    *,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Score with several models while joining the pairs only once.
+
+    Each pair is scored by the model at the position in its column `which`, or else once by every
+    model. Adds that position as `model`, and the `prediction`, which is null for a cold pair.
+    """
+    rank = max(model.rank for model in models)
+    bundled = FactorModel(
+        _bundle([model.users for model in models], rank),
+        _bundle([model.items for model in models], rank),
+    )
+    position = which or f"explode(sequence(0, {len(models) - 1}))"
+    return (
+        with_vectors(pairs, bundled, "left", skewed_like)
+        .selectExpr("*", f"{position} AS model")
+        .withColumn("x", F.try_element_at("user_vector", "model"))
+        .withColumn("y", F.try_element_at("item_vector", "model"))
+        .select(*pairs.columns, "model", dot("x", "y", rank).alias("prediction"))
+    )
+
+
 def sorted_predictions(ratings: DataFrame, model: FactorModel) -> DataFrame:
     """All predictions by user descending and item ascending, numbered from 1 in `row_no`."""
     scored = predict(ratings, model, "drop").select("user_id", "item_id", "prediction")
     numbered = number_rows(scored, [F.desc("user_id"), "item_id"], "row_no", start=1)
     return numbered.select("row_no", *scored.columns)
+
+
+def _bundle(tables: Sequence[Factors], rank: int) -> Factors:
+    """One table whose `features` map each table's position to its vector, padded to `rank`."""
+    padded = (
+        table.frame.selectExpr(
+            "id", f"{at} AS at", f"features || array_repeat(0F, {rank - table.rank}) AS features"
+        )
+        for at, table in enumerate(tables)
+    )
+    vectors = F.map_from_entries(F.collect_list(F.struct("at", "features")))
+    bundles = reduce(DataFrame.union, padded).groupBy("id").agg(vectors.alias("features"))
+    return Factors(bundles, rank, sum(table.size for table in tables))

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,7 +18,6 @@ from pyspark.sql.types import StructType
 from factorloom.kernels.arrays import to_lists, to_matrix
 from factorloom.kernels.top_n import MATCHES, arrange_candidates, top_matches
 from factorloom.model import Factors
-from factorloom.operators.joins import lookup
 from factorloom.settings import compute_partitions, task_rows, tile_rows
 from factorloom.workspace import checkpoint
 
@@ -45,8 +43,9 @@ def without_surplus_copies(candidates: Factors, depth: int) -> Factors:
     """Of equal vectors, only the `depth` lowest ids can be among anyone's `depth` best matches."""
     if depth > _DEEPEST_PARTIAL_LIMIT:
         return candidates
-    copy_no = F.row_number().over(Window.partitionBy("features").orderBy("id"))
-    numbered = candidates.keyed("id").withColumn("copy_no", copy_no)
+    # With the hash first, the sort hardly ever has to compare whole vectors.
+    copies = Window.partitionBy(F.xxhash64("features"), "features").orderBy("id")
+    numbered = candidates.keyed("id").withColumn("copy_no", F.row_number().over(copies))
     return Factors.of(checkpoint(numbered.where(F.col("copy_no") <= depth).drop("copy_no")))
 
 
@@ -75,7 +74,8 @@ def match_in_cells(
     """Each query's best matches among the candidates with which it shares a cell.
 
     Both inputs come from `route`, and a pair may share one cell at most. Queries also have `top_n`,
-    `skip` and `floor`, a score below which no match is of interest.
+    `skip` and `floor`, a score below which no match is of interest. `excluded` has pairs of `id`
+    and `match_id`, with the `cell` in which they could meet.
     """
     spark = queries.sparkSession
     queries = queries.withColumn("cell", F.explode("cells")).drop("cells")
@@ -85,21 +85,20 @@ def match_in_cells(
     queries = queries.withColumn("shard", _each_of("shards"))
     candidates = candidates.join(tiling, "cell").withColumn("shard", _one_of("shards"))
     if excluded is not None:
-        places = candidates.select(F.col("id").alias("match_id"), "cell", "shard")
-        queries = with_skips(queries, lookup(excluded, places, ["match_id"]), ["id", "cell", "shard"])
+        placed = excluded.join(tiling, "cell").withColumn("shard", _one_of("shards", "match_id"))
+        queries = with_skips(queries, placed, ["id", "cell", "shard"])
     candidates = candidates.withColumn("slice", _each_of("slices"))
     schema = to_arrow_schema(StructType.fromDDL(MATCHES))
 
     def match_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        arranged = arrange_candidates(offered["id"].to_numpy(), to_matrix(offered["features"], rank))
+        vectors = to_matrix(offered["features"], rank)
+        arranged = arrange_candidates(offered["id"].to_numpy(), vectors)
         batches = [
             matches
             for batch in asking.to_batches()
             for matches in top_matches(batch, arranged, decimals)
         ]
-        found = pa.Table.from_batches(batches, schema)
-        floors = asking["floor"].take(pc.index_in(found["id"], asking["id"]))
-        return found.filter(pc.greater_equal(found["score"], floors))
+        return pa.Table.from_batches(batches, schema)
 
     tile = ["cell", "shard", "slice"]
     asking, offered = (
@@ -109,13 +108,14 @@ def match_in_cells(
             candidates.select(*tile, "id", "features"),
         )
     )
+    return merge_lists(asking.cogroup(offered).applyInArrow(match_tile, MATCHES))
+
+
+def merge_lists(matches: DataFrame) -> DataFrame:
+    """Each query's best matches, from lists that were made of different candidates."""
     best_first = Window.partitionBy("id").orderBy(F.desc("score"), "match_id")
-    return (
-        asking.cogroup(offered)
-        .applyInArrow(match_tile, MATCHES)
-        .withColumn("list_rank", F.row_number().over(best_first))
-        .where(F.col("list_rank") <= F.col("top_n"))
-    )
+    ranked = matches.withColumn("list_rank", F.row_number().over(best_first))
+    return ranked.where(F.col("list_rank") <= F.col("top_n"))
 
 
 def with_skips(queries: DataFrame, excluded: DataFrame, keys: list[str]) -> DataFrame:
@@ -143,8 +143,8 @@ def _tiling(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     return spark.createDataFrame(tiling.toArrow())
 
 
-def _one_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("id"), count)
+def _one_of(count: str, key: str = "id") -> Column:
+    return F.pmod(F.xxhash64(key), count)
 
 
 def _each_of(count: str) -> Column:

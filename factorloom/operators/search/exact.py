@@ -1,8 +1,9 @@
 """The exact best matches of every query. Pairs that are not listed never become rows.
 
-Candidates within the broadcast limit are copied to the tasks that hold the queries. Any more are
-clustered into cells. A first pass over one promising cell tells each query what score it can reach,
-and a second pass sends it only to the cells that could hold something at least as good.
+If either side is within the broadcast limit, it is copied to the tasks that hold the other one.
+Otherwise the candidates are clustered into cells. A first pass over one promising cell tells each
+query what score it can reach, and a second pass sends it only to the cells that could hold
+something at least as good.
 """
 
 from __future__ import annotations
@@ -19,22 +20,27 @@ from factorloom.functions.vectors import squared_distance
 from factorloom.kernels.arrays import from_matrix, to_matrix
 from factorloom.kernels.cells import cells_in_reach, choose_centers, most_promising_cell, only_cell
 from factorloom.kernels.centers import nearest_center
+from factorloom.kernels.running_best import running_best
 from factorloom.kernels.top_n import MATCHES, arrange_candidates, top_matches
 from factorloom.model import Factors
+from factorloom.operators.joins import lookup
 from factorloom.operators.search.cells import (
     MOST_CELLS,
     SAMPLED_PER_CELL,
     match_in_cells,
+    merge_lists,
     route,
     sample_vectors,
     with_skips,
     without_surplus_copies,
 )
-from factorloom.settings import compute_partitions, tile_rows
+from factorloom.settings import compute_partitions, partitions_for, task_rows, tile_rows
 from factorloom.workspace import checkpoint
 
 # Scoring a query against a cell of this share of a tile costs about as much as shuffling it there.
 _CELLS_PER_TILE = 16
+# A list entry is a few numbers, so a task can hold more of them than of other rows.
+_LISTED_PER_TASK_ROW = 3
 
 
 def best_matches(
@@ -56,8 +62,7 @@ def best_matches(
     asking = as_queries(queries, top_n, exclude_self)
     if excluded is not None:
         excluded = excluded.selectExpr("bigint(id) AS id", "bigint(match_id) AS match_id")
-    search = _search_broadcast if candidates.fits_broadcast else _search_cells
-    return search(asking, candidates, excluded, decimals).drop("top_n")
+    return _search(asking, candidates, excluded, decimals).drop("top_n")
 
 
 def as_queries(queries: DataFrame, top_n: int | Column, exclude_self: bool) -> DataFrame:
@@ -70,7 +75,21 @@ def as_queries(queries: DataFrame, top_n: int | Column, exclude_self: bool) -> D
     )
 
 
-def _search_broadcast(
+def _search(
+    queries: DataFrame, candidates: Factors, excluded: DataFrame | None, decimals: int | None
+) -> DataFrame:
+    if candidates.fits_broadcast:
+        return _broadcast_candidates(queries, candidates, excluded, decimals)
+    spark, queries = queries.sparkSession, checkpoint(queries)
+    listed = f"coalesce(sum(least(top_n, {candidates.size})), 0)"
+    n_queries, n_listed = queries.selectExpr("count(*)", listed).first()
+    few = Factors(queries, candidates.rank, n_queries).fits_broadcast
+    if few and n_listed <= _LISTED_PER_TASK_ROW * task_rows(spark):
+        return _broadcast_queries(queries, candidates, excluded, decimals)
+    return _search_cells(queries, candidates, excluded, decimals)
+
+
+def _broadcast_candidates(
     queries: DataFrame, candidates: Factors, excluded: DataFrame | None, decimals: int | None
 ) -> DataFrame:
     spark = queries.sparkSession
@@ -87,15 +106,41 @@ def _search_broadcast(
     return queries.mapInArrow(match, MATCHES)
 
 
+def _broadcast_queries(
+    queries: DataFrame, candidates: Factors, excluded: DataFrame | None, decimals: int | None
+) -> DataFrame:
+    """Every task makes all lists from its own candidates, and the tasks' lists are merged."""
+    spark, per_tile = queries.sparkSession, tile_rows(queries.sparkSession)
+    table = queries.drop("skip").toArrow().sort_by("id").combine_chunks()
+    asking = spark.sparkContext.broadcast(table.to_batches())
+    barred = queries.select("id", F.explode("skip").alias("match_id"))
+    if excluded is not None:
+        barred = barred.union(excluded.join(F.broadcast(queries), "id", "left_semi"))
+    offered = candidates.keyed("id").withColumn("skip", F.array().cast("array<long>"))
+    offered = with_skips(
+        offered.repartition(compute_partitions(spark), "id"), barred.toDF("match_id", "id"), ["id"]
+    )
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if asking.value:
+            yield from running_best(batches, asking.value[0], per_tile, decimals)
+
+    n_tasks = partitions_for(spark, candidates.size, fewest_rows=per_tile // 4)
+    return merge_lists(offered.coalesce(n_tasks).mapInArrow(match, MATCHES))
+
+
 def _search_cells(
     queries: DataFrame, candidates: Factors, excluded: DataFrame | None, decimals: int | None
 ) -> DataFrame:
-    queries = checkpoint(_with_depth(queries, excluded))
+    if excluded is not None:
+        excluded = checkpoint(excluded.distinct())
+    queries = _with_depth(queries, excluded)
     candidates = without_surplus_copies(candidates, queries.agg(F.max("depth")).first()[0] or 0)
-    if candidates.fits_broadcast:
-        return _search_broadcast(queries, candidates, excluded, decimals)
     rank = candidates.rank
     placed, cells = _cluster(candidates)
+    if excluded is not None:
+        places = placed.select(F.col("id").alias("match_id"), F.explode("cells").alias("cell"))
+        excluded = checkpoint(lookup(excluded, places, ["match_id"]))
 
     def first_pass(vectors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
         return most_promising_cell(vectors, batch["depth"].to_numpy(), cells)
@@ -120,7 +165,7 @@ def _with_depth(queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
     if excluded is None:
         return queries.withColumn("depth", depth)
     counted = queries.join(excluded.groupBy("id").count(), "id", "left").fillna({"count": 0})
-    return counted.withColumn("depth", depth + F.col("count")).drop("count")
+    return checkpoint(counted.withColumn("depth", depth + F.col("count")).drop("count"))
 
 
 def _cluster(candidates: Factors) -> tuple[DataFrame, dict[str, np.ndarray]]:

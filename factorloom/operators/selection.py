@@ -1,27 +1,34 @@
-"""Estimate how well fits will predict ratings that they have not seen."""
+"""Estimate how well fits will predict ratings that they have not seen.
+
+The fits of one estimate share a layout of the ratings, and are then all scored in a single pass.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.concurrency import map_concurrently
 from factorloom.functions.hashing import pair_bucket
 from factorloom.model import PAIR, USER, FactorModel
+from factorloom.operators.alternating import Run
 from factorloom.operators.evaluation import rmse
+from factorloom.operators.least_squares import PART
 from factorloom.operators.list_quality import list_overlap
-from factorloom.operators.recommending import describe_model
-from factorloom.operators.scoring import predict
+from factorloom.operators.scoring import predict_by
 from factorloom.operators.splitting import TRAIN, last_batches, split_by_hash
-from factorloom.operators.training import Trainer, trainer
+from factorloom.operators.training import fit_each
 from factorloom.settings import FitSettings
 from factorloom.workspace import checkpoint
 
+_WITHOUT_ROWS = {
+    **dict.fromkeys(["n_train", "n_scored", "n_cold"], 0),
+    **dict.fromkeys(["baseline_rmse", "train_rmse", "test_rmse"]),
+}
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -38,15 +45,13 @@ class Trial:
 
 def compare_settings(ratings: DataFrame, grid: Sequence[FitSettings]) -> list[Trial]:
     """Try all settings on one split by hash."""
+    _require_explicit(*grid)
     split = split_by_hash(ratings).select(
         *PAIR, "rating", (F.col("split_name") == TRAIN).alias("trains")
     )
-    with trainer(split) as train:
-        return map_concurrently(
-            ratings.sparkSession,
-            lambda settings: _run_trial(split, F.col("trains"), train, settings),
-            grid,
-        )
+    models = fit_each(split.where("trains"), [Run(settings) for settings in grid])
+    predicted = predict_by(split, models, skewed_like=ratings)
+    return list(map(Trial, grid, models, _measure(predicted, F.col("trains"), len(models))))
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -61,58 +66,52 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 def backtest(ratings: DataFrame, settings: FitSettings, loads: int) -> dict[int, Trial]:
     """For each of the last `loads` loads that has a past: train on that past, test on the load."""
-    rows = ratings.select(*PAIR, "rating", "batch_id")
-    batch = F.col("batch_id")
-    with trainer(rows) as train:
-        tested = last_batches(rows, loads + 1)[1:]
-        trials = map_concurrently(
-            ratings.sparkSession,
-            lambda load: _run_trial(rows.where(batch <= load), batch < load, train, settings),
-            tested,
-        )
-    return dict(zip(tested, trials))
+    _require_explicit(settings)
+    tested = last_batches(ratings, loads + 1)[1:]
+    if not tested:
+        return {}
+    # Part 0 is the common past, and part n the n-th tested load.
+    loads_reached = sum((F.col("batch_id") >= load).cast("int") for load in tested)
+    rows = ratings.select(*PAIR, "rating", loads_reached.alias(PART))
+    part, model = F.col(PART), F.col("model")
+    runs = [Run(settings, parts=range(at + 1)) for at in range(len(tested))]
+    models = fit_each(rows.where(part < len(tested)), runs)
+    predicted = predict_by(rows, models).where(part <= model + 1)
+    measures = _measure(predicted, part <= model, len(models))
+    return {load: Trial(settings, *trial) for load, *trial in zip(tested, models, measures)}
 
 
 def out_of_fold_predictions(ratings: DataFrame, settings: FitSettings, folds: int) -> DataFrame:
     """Predict every rating from the other folds. All ratings of a pair share a `fold`."""
+    _require_explicit(settings)
     rows = ratings.select(*PAIR, "rating", pair_bucket(folds).alias("fold"))
-    with trainer(rows) as train:
-
-        def predict_fold(fold: int) -> DataFrame:
-            held_out = F.col("fold") == fold
-            model = train(settings, ~held_out)
-            predicted = checkpoint(predict(rows.where(held_out), model).drop("cold_side"))
-            error = predicted.agg(rmse()).first()[0]
-            return predicted.withColumn("fold_rmse", F.lit(error).cast("double"))
-
-        parts = map_concurrently(ratings.sparkSession, predict_fold, range(folds))
-    return reduce(DataFrame.unionByName, parts)
+    others = [[part for part in range(folds) if part != fold] for fold in range(folds)]
+    models = fit_each(rows.withColumnRenamed("fold", PART), [Run(settings, one) for one in others])
+    predicted = checkpoint(predict_by(rows, models, "fold", skewed_like=ratings).drop("model"))
+    errors = dict(predicted.groupBy("fold").agg(rmse()).collect())
+    fold_errors = F.lit([errors.get(fold) for fold in range(folds)]).cast("array<double>")
+    return predicted.withColumn("fold_rmse", fold_errors[F.col("fold")])
 
 
 def seed_sensitivity(ratings: DataFrame, settings: FitSettings) -> DataFrame:
     """The vectors of two fits that differ only in their seed, and how far users' lists agree."""
-    with trainer(ratings.select(*PAIR, "rating")) as train:
-        a, b = map_concurrently(
-            ratings.sparkSession,
-            lambda seed: train(replace(settings, seed=seed), F.lit(True)),
-            [settings.seed, settings.seed + 1],
-        )
+    runs = [Run(settings), Run(replace(settings, seed=settings.seed + 1))]
+    a, b = fit_each(ratings.select(*PAIR, "rating"), runs)
     overlap = list_overlap(a, b).selectExpr(f"'{USER}' AS side", "user_id AS id", "n_common")
     return (
-        describe_model(a, ratings)
+        a.stacked()
         .withColumnRenamed("features", "features_a")
-        .join(b.stacked().withColumnRenamed("features", "features_b"), ["side", "id"])
+        .join(b.stacked().selectExpr("side", "id", "features AS features_b"), ["side", "id"])
         .join(overlap, ["side", "id"], "left")
     )
 
 
-def _run_trial(rows: DataFrame, trains: Column, train: Trainer, settings: FitSettings) -> Trial:
-    """Fit the rows for which `trains` holds and test on the others, measuring in one pass."""
-    model = train(settings, trains)
+def _measure(predicted: DataFrame, trains: Column, n_models: int) -> list[dict[str, float | None]]:
+    """Each model's measures. It was fitted to the rows for which `trains` holds."""
     tests = ~trains & F.isnotnull("prediction")
     test_rating = F.when(tests, F.col("rating"))
     shift = F.avg(test_rating) - F.avg(F.when(trains, F.col("rating")))
-    measures = predict(rows, model).agg(
+    per_model = predicted.groupBy("model").agg(
         F.count_if(trains).alias("n_train"),
         F.count_if(tests).alias("n_scored"),
         F.count_if(~trains & ~tests).alias("n_cold"),
@@ -120,4 +119,10 @@ def _run_trial(rows: DataFrame, trains: Column, train: Trainer, settings: FitSet
         rmse(trains).alias("train_rmse"),
         rmse(tests).alias("test_rmse"),
     )
-    return Trial(settings, model, measures.first().asDict())
+    measured = {row.pop("model"): row for row in per_model.toArrow().to_pylist()}
+    return [measured.get(at, _WITHOUT_ROWS) for at in range(n_models)]
+
+
+def _require_explicit(*grid: FitSettings) -> None:
+    if any(settings.implicit for settings in grid):
+        raise ValueError("An implicit model predicts interest, not ratings; judge it by its lists")

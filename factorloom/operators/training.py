@@ -1,143 +1,187 @@
-"""Fit factor models from a random start.
+"""Fit factor models, in the way that suits the measured shape of the ratings.
 
-Spark ML's ALS does the work where it can. It keeps all ratings of an id in one task, and computes
-in single precision; ratings that rule this out go to `alternating`, which fits the same model.
+Spark ML's ALS does the work where it can. It keeps all ratings of an id in one task, computes in
+single precision and always starts at random. Where that will not do, `alternating` minimizes the
+same loss. Either way the users are solved last, and the fitted tables have the columns `id`,
+`n_rows` (the id's training rows) and `features`.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.model import ITEM, PAIR, USER, FactorModel, Factors
-from factorloom.operators.alternating import alternate
-from factorloom.operators.id_index import MOST_INDEXES, by_side, index_distinct_ids
-from factorloom.operators.least_squares import positive_pairs
-from factorloom.settings import FitSettings, task_rows
+from factorloom.concurrency import map_concurrently
+from factorloom.model import ITEM, PAIR, USER, FactorModel, Factors, vector_bytes
+from factorloom.operators.alternating import Convergence, Run, SideBySide, UsersInPlace, alternate
+from factorloom.operators.estimator import LARGEST_SAFE_RATING, MOST_IDS, Estimator, striped_index
+from factorloom.operators.id_index import IdDictionary, by_side
+from factorloom.operators.least_squares import (
+    PART,
+    cells_per_id,
+    lay_out,
+    positive_pairs,
+    rating_cells,
+    seen_from,
+)
+from factorloom.settings import FitSettings, broadcast_bytes, partitions_for, task_rows
 from factorloom.workspace import checkpoint, persisted
 
-# Beyond this, the penalty vanishes in rounding and the estimator's Cholesky solver can fail.
-_LARGEST_SAFE_RATING = 1e5
-_FEWEST_ROWS_PER_BLOCK = 100_000
-_VECTORS = "id long, features array<float>"
+# How many fits run at once when each of them caches a layout of its own.
+_FITS_AT_ONCE = 3
 
-Trainer = Callable[[FitSettings, Column], FactorModel]
+
+def fit(
+    ratings: DataFrame, settings: FitSettings = FitSettings(), *, unique_pairs: bool = False
+) -> FactorModel:
+    """Fit usable ratings, with ids of up to 64 bits, from a random start. Repeats all count.
+
+    If no pair can occur twice, `unique_pairs` saves the shuffle that would merge them.
+    """
+    return fit_each(ratings.select(*PAIR, "rating"), [Run(settings)], unique_pairs)[0]
+
+
+def refit(
+    ratings: DataFrame,
+    start: Factors,
+    settings: FitSettings = FitSettings(),
+    until: Convergence | None = None,
+) -> FactorModel:
+    """Fit from the user vectors `start`. The result is repeatable, and in double precision."""
+    run = Run(settings, start=start, until=until)
+    return fit_each(ratings.select(*PAIR, "rating"), [run])[0]
+
+
+def fit_each(
+    ratings: DataFrame, runs: Sequence[Run], unique_pairs: bool = False
+) -> list[FactorModel]:
+    """Fit several models side by side, measuring and preparing the ratings only once."""
+    if len({(run.settings.implicit, run.settings.confidence) for run in runs}) != 1:
+        raise ValueError("Give at least one run, and let all runs read the ratings the same way")
+    if runs[0].settings.implicit:
+        summed = ratings if unique_pairs else checkpoint(positive_pairs(ratings))
+        ratings, unique_pairs = summed.where(F.col("rating") > 0), True
+
+    spark, census = ratings.sparkSession, Census.of(ratings, runs)
+    catalog_bytes = vector_bytes(census.n_items, max(run.settings.rank for run in runs))
+    if census.suits_estimator and all(run.start is None and run.until is None for run in runs):
+        return _fit_with_estimator(ratings, runs, census)
+    if catalog_bytes <= broadcast_bytes(spark):
+        models = _fit_users_in_place(ratings, runs, census, unique_pairs)
+    else:
+        fit_one = partial(_fit_side_by_side, ratings, census, unique_pairs)
+        models = map_concurrently(spark, fit_one, runs, _FITS_AT_ONCE)
+    return [one if run.start else _in_single_precision(one) for one, run in zip(models, runs)]
 
 
 @dataclass(frozen=True)
-class MatrixShape:
+class Census:
+    """What one pass over the ratings tells about them.
+
+    `ids` has the `side`, `id` and `rows_per_run` of every user and item.
+    """
+
+    ids: DataFrame
     n_rows: int
     n_users: int
     n_items: int
     most_rows_of_one_id: int
     largest_rating: float
+    fewest_rows_of_a_run: int
 
     @classmethod
-    def of(cls, ids: DataFrame) -> MatrixShape:
-        is_user = F.col("side") == USER
-        measures = ids.agg(
-            F.sum(F.when(is_user, F.col("n_rows"))),
-            F.count_if(is_user),
-            F.count_if(~is_user),
-            F.max("n_rows"),
-            F.max("largest_rating"),
+    def of(cls, ratings: DataFrame, runs: Sequence[Run]) -> Census:
+        others = [name for name in ratings.columns if name not in PAIR]
+        ids = checkpoint(
+            by_side(ratings, *others)
+            .groupBy("side", F.expr("bigint(id) AS id"))
+            .agg(
+                F.expr("count(*) AS n_rows"),
+                F.expr("max(abs(rating)) AS largest_rating"),
+                F.array(*(F.count_if(run.trains()) for run in runs)).alias("rows_per_run"),
+            )
         )
-        return cls(*(value or 0 for value in measures.first()))
-
-    def suits_spark_ml(self, rows_per_task: int) -> bool:
-        return (
-            self.most_rows_of_one_id <= rows_per_task
-            and self.largest_rating <= _LARGEST_SAFE_RATING
-            and max(self.n_users, self.n_items) <= MOST_INDEXES
+        rows_of_runs = ", ".join(f"sum(rows_per_run[{at}]) div 2" for at in range(len(runs)))
+        measures = ids.selectExpr(
+            "sum(n_rows) div 2",
+            f"count_if(side = '{USER}')",
+            f"count_if(side = '{ITEM}')",
+            "max(n_rows)",
+            "max(largest_rating)",
+            f"array_min(array({rows_of_runs}))",
         )
+        return cls(ids, *(value or 0 for value in measures.first()))
 
+    @property
+    def partitions(self) -> int:
+        return partitions_for(self.ids.sparkSession, self.n_rows)
 
-def fit(ratings: DataFrame, settings: FitSettings = FitSettings()) -> FactorModel:
-    """Fit usable ratings, with ids of up to 64 bits. Repeated ratings all count."""
-    with trainer(ratings.select(*PAIR, "rating")) as train:
-        return train(settings, F.lit(True))
-
-
-@contextmanager
-def trainer(ratings: DataFrame) -> Iterator[Trainer]:
-    """Measure, index and cache ratings once for several fits.
-
-    The function that it yields takes the settings, and a filter for the rows to train on. The
-    filter may use any column but the ids.
-    """
-    with persisted(ratings):
-        ids = checkpoint(
-            by_side(ratings, "rating")
-            .groupBy("side", "id")
-            .agg(F.count("*").alias("n_rows"), F.max(F.abs("rating")).alias("largest_rating"))
-        )
-        shape = MatrixShape.of(ids)
-        if not shape.suits_spark_ml(task_rows(ratings.sparkSession)):
-            yield lambda settings, among: _stored_form(alternate(ratings.where(among), settings).model)
-        elif all(dict(ratings.dtypes)[key] == "int" for key in PAIR):
-            yield lambda settings, among: _fit_spark_ml(ratings.where(among), settings, shape)
-        else:
-            yield _trainer_for_wide_ids(ratings, ids, shape)
-
-
-def _trainer_for_wide_ids(ratings: DataFrame, ids: DataFrame, shape: MatrixShape) -> Trainer:
-    dictionary = index_distinct_ids(ids.select("side", "id"))
-    indexed = dictionary.encode(ratings).withColumnsRenamed(
-        {"user_idx": "user_id", "item_idx": "item_id"}
-    )
-
-    def decode(factors: Factors, side: str) -> Factors:
-        decoded = dictionary.decode(factors.keyed("idx"), side)
-        return factors.with_frame(decoded.select("id", "features"))
-
-    def train(settings: FitSettings, among: Column) -> FactorModel:
-        model = _fit_spark_ml(indexed.where(among), settings, shape)
-        return _stored_form(FactorModel(decode(model.users, USER), decode(model.items, ITEM)))
-
-    return train
-
-
-def _fit_spark_ml(ratings: DataFrame, settings: FitSettings, shape: MatrixShape) -> FactorModel:
-    spark = ratings.sparkSession
-    if settings.implicit:
-        ratings = positive_pairs(ratings)
-    if ratings.isEmpty():
-        nothing = Factors(spark.createDataFrame([], _VECTORS), settings.rank, 0)
-        return FactorModel(nothing, nothing)
-
-    blocks = max(
-        math.ceil(shape.n_rows / task_rows(spark)),
-        min(math.ceil(shape.n_rows / _FEWEST_ROWS_PER_BLOCK), spark.sparkContext.defaultParallelism),
-    )
-    fitted = ALS(
-        userCol="user_id",
-        itemCol="item_id",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.penalty,
-        seed=settings.seed,
-        implicitPrefs=settings.implicit,
-        alpha=settings.confidence,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(ratings)
-    return _stored_form(
-        FactorModel(
-            Factors(fitted.userFactors, settings.rank, shape.n_users),
-            Factors(fitted.itemFactors, settings.rank, shape.n_items),
+    @property
+    def suits_estimator(self) -> bool:
+        """No id may outweigh a block, unless it is too small to hold up a task at all."""
+        bearable_rows = max(self.n_rows / self.partitions, task_rows(self.ids.sparkSession) / 8)
+        return (
+            self.fewest_rows_of_a_run > 0
+            and self.most_rows_of_one_id <= bearable_rows
+            and self.largest_rating <= LARGEST_SAFE_RATING
+            and max(self.n_users, self.n_items) <= MOST_IDS
         )
-    )
 
 
-def _stored_form(model: FactorModel) -> FactorModel:
-    """64-bit ids and single-precision vectors, whichever solver made them."""
-    columns = [F.col("id").cast("long"), F.col("features").cast("array<float>")]
-    return FactorModel(
-        *(side.with_frame(side.frame.select(*columns)) for side in (model.users, model.items))
-    )
+def _fit_with_estimator(
+    ratings: DataFrame, runs: Sequence[Run], census: Census
+) -> list[FactorModel]:
+    sizes = {USER: census.n_users, ITEM: census.n_items}
+    if all(dict(ratings.dtypes)[key] == "int" for key in PAIR):
+        dictionary = IdDictionary.of_numbers(census.ids.selectExpr("*", "int(id) AS idx"), sizes)
+        indexed = ratings.withColumnsRenamed({"user_id": "user_idx", "item_id": "item_idx"})
+    else:
+        entries = checkpoint(census.ids.withColumn("idx", striped_index()))
+        dictionary = IdDictionary.of_numbers(entries, sizes)
+        indexed = dictionary.encode(ratings)
+    estimator = Estimator(dictionary, census.partitions)
+
+    def fit_run(at: int) -> FactorModel:
+        run = runs[at]
+        return estimator.fit(indexed.where(run.trains()), run.settings, F.col("rows_per_run")[at])
+
+    with persisted(indexed) if len(runs) > 1 else nullcontext():
+        return map_concurrently(ratings.sparkSession, fit_run, range(len(runs)), _FITS_AT_ONCE)
+
+
+def _fit_users_in_place(
+    ratings: DataFrame, runs: Sequence[Run], census: Census, unique_pairs: bool
+) -> list[FactorModel]:
+    cells = seen_from(rating_cells(ratings, runs[0].settings, unique_pairs), USER)
+    with persisted(cells_per_id(cells.repartition(census.partitions, "id"))) as by_user:
+        sizes = census.partitions, census.n_users, census.n_items
+        steps = [UsersInPlace(run, by_user, *sizes) for run in runs]
+        return map_concurrently(ratings.sparkSession, alternate, steps)
+
+
+def _fit_side_by_side(
+    ratings: DataFrame, census: Census, unique_pairs: bool, run: Run
+) -> FactorModel:
+    rank = run.settings.rank
+    user_ids = census.ids.where(F.col("side") == USER).select("id")
+    users = Factors(run.with_first_vectors(user_ids), rank, census.n_users)
+    cells = rating_cells(ratings.where(run.trains()).drop(PART), run.settings, unique_pairs)
+    with ExitStack() as cached:
+        cached.enter_context(persisted(cells))
+        by_item = lay_out(cells, ITEM, rank, census.n_users)
+        by_user = lay_out(cells, USER, rank, census.n_items)
+        for layout in (by_item, by_user):
+            cached.enter_context(persisted(layout.rows))
+        return alternate(SideBySide(run, by_item, by_user, users, census.n_items))
+
+
+def _in_single_precision(model: FactorModel) -> FactorModel:
+    """After a random start the last digits mean nothing, so they are not worth storing."""
+    single = F.col("features").cast("array<float>")
+    sides = model.users, model.items
+    return FactorModel(*(one.with_frame(one.frame.withColumn("features", single)) for one in sides))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.jobs.upserts import fold_in_load, user_vectors
 from factorloom.model import ITEM, USER
-from factorloom.operators.alternating import alternate
+from factorloom.operators.alternating import Convergence
 from factorloom.operators.baseline import fit_biases
 from factorloom.operators.fold_in import fold_in
 from factorloom.operators.least_squares import solve_side, system_entries
 from factorloom.operators.list_quality import list_changes
 from factorloom.operators.profiling import one_row_per_dim
 from factorloom.operators.splitting import in_last_batches, last_batches
+from factorloom.operators.training import refit
 from factorloom.settings import FitSettings
 from factorloom.sources.metrics import small_frame
 from factorloom.sources.models import ModelStore
@@ -76,19 +77,20 @@ def refresh_changed_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable refit that starts from the saved user vectors."""
     tables = Tables(spark, data_dir)
-    refit = alternate(tables.usable_ratings(), FitSettings(), start=tables.saved_factors(USER))
-    return one_row_per_dim(refit.model.stacked()).select("side", "id", "dim", "n_rows", "factor")
+    model = refit(tables.usable_ratings(), tables.saved_factors(USER))
+    return one_row_per_dim(model.stacked()).select("side", "id", "dim", "n_rows", "factor")
 
 
 def refit_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit from the saved user vectors until the loss settles; report it for every iteration."""
     tables = Tables(spark, data_dir)
-    settings = FitSettings(iterations=MOST_ITERATIONS)
-    refit = alternate(tables.usable_ratings(), settings, tables.saved_factors(USER), STABLE_WITHIN)
-    ModelStore(spark, scratch_path(spark, "model")).publish(refit.model, settings)
+    ratings, settings = tables.usable_ratings(), FitSettings(iterations=MOST_ITERATIONS)
+    convergence = Convergence(ratings, STABLE_WITHIN)
+    model = refit(ratings, tables.saved_factors(USER), settings, until=convergence)
+    ModelStore(spark, scratch_path(spark, "model")).publish(model, settings)
     rows = [
         {"round_no": step.iteration, "loss": step.loss, "train_rmse": step.rmse}
-        for step in refit.progress
+        for step in convergence.progress
     ]
     return small_frame(spark, rows, "round_no int, loss double, train_rmse double")
 

@@ -11,7 +11,7 @@ from factorloom.operators.evaluation import squared_error
 from factorloom.operators.logs import batch_start
 from factorloom.operators.parsing import RATING_COLUMNS
 from factorloom.operators.profiling import one_row_per_dim
-from factorloom.operators.recommending import describe_model
+from factorloom.operators.recommending import with_top_items
 from factorloom.operators.scoring import predict
 from factorloom.settings import BATCH_SECONDS
 from factorloom.sources.metrics import small_frame
@@ -83,7 +83,7 @@ def stream_refit_job(spark: SparkSession, data_dir: str) -> DataFrame:
         schema = "side string, id int, n_rows long, features array<float>, top_items array<int>"
         return small_frame(spark, [], schema)
     lists = job.lists.latest().read(RECOMMENDATIONS)
-    return describe_model(job.models.load(), job.training_rows(), lists)
+    return with_top_items(job.models.load(), lists, "int")
 
 
 def stream_refit_restart(spark: SparkSession, data_dir: str) -> DataFrame:

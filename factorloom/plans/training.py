@@ -13,7 +13,7 @@ from factorloom.jobs.reporting import PREDICTIONS
 from factorloom.operators import selection
 from factorloom.operators.least_squares import positive_pairs
 from factorloom.operators.logs import behavior_ratings
-from factorloom.operators.recommending import describe_model, items_for_users
+from factorloom.operators.recommending import items_for_users, with_top_items
 from factorloom.operators.training import fit
 from factorloom.settings import FitSettings
 from factorloom.sources.metrics import read_metrics, small_frame
@@ -43,24 +43,24 @@ def fit_score_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly run: the published vectors, and ten unrated items for every user."""
     run = run_nightly(Tables(spark, data_dir).read("ratings"), scratch_path(spark, "nightly"))
-    return describe_model(run.model, run.result.read("training"), run.result.read("recommendations"))
+    return with_top_items(run.model, run.result.read("recommendations"))
 
 
 def fit_factors(
     spark: SparkSession, data_dir: str, settings: FitSettings = FitSettings()
 ) -> DataFrame:
     """Factor the rating matrix into user and item vectors, and store them."""
-    ratings = Tables(spark, data_dir).usable_ratings()
-    stored = ModelStore(spark, scratch_path(spark, "model")).publish(fit(ratings, settings), settings)
-    return describe_model(read_model(stored), ratings)
+    model = fit(Tables(spark, data_dir).usable_ratings(), settings)
+    stored = ModelStore(spark, scratch_path(spark, "model")).publish(model, settings)
+    return read_model(stored).stacked()
 
 
 def fit_implicit_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from behavior scores as implicit feedback, and list ten new items for every user."""
     scores = behavior_ratings(Tables(spark, data_dir).read("history_lines"))
     interests = checkpoint(positive_pairs(scores))
-    model = fit(interests, FitSettings(implicit=True))
-    described = describe_model(model, interests, items_for_users(model, seen=interests))
+    model = fit(interests, FitSettings(implicit=True), unique_pairs=True)
+    described = with_top_items(model, items_for_users(model, seen=interests), "int")
     return described.withColumnRenamed("n_rows", "n_positive")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -50,10 +51,22 @@ def tile_rows(spark: SparkSession) -> int:
     return max(1, task_rows(spark) // 32)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def compute_partitions(spark: SparkSession) -> int:
     """How many tasks to use for steps whose cost lies in arithmetic and not in bytes.
 
     Adaptive execution sizes tasks by bytes, and would give such steps far too few.
     """
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_width, spark.sparkContext.defaultParallelism)
+    return max(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+
+
+def partitions_for(spark: SparkSession, n_rows: int, fewest_rows: int = 100_000) -> int:
+    """How many tasks to use for `n_rows` when every further task has a noticeable fixed cost.
+
+    Enough to bound every task, and to fill the cores as long as each still gets `fewest_rows`.
+    """
+    busy = min(math.ceil(n_rows / max(1, fewest_rows)), spark.sparkContext.defaultParallelism)
+    return max(1, busy, math.ceil(n_rows / task_rows(spark)))

@@ -42,8 +42,9 @@ class KeyedTable:
             return
         if self.newest:
             rows = greatest_per_key(rows, self.keys, self.newest)
-        with self.store.publish(label) as version:
-            if len(self._live_versions()) >= self.compact_every:
+        compacts = len(self.store.live_versions()) >= self.compact_every
+        with self.store.publish(label, afresh=compacts) as version:
+            if compacts:
                 version.write("base", self.read())
             version.write("changes", rows)
         self.store.retire_own(keep=2 * self.compact_every)
@@ -77,14 +78,8 @@ class KeyedTable:
         return current.withColumn("outcome", outcome).drop("version", "offered", "stored")
 
     def _written_rows(self) -> DataFrame:
-        live = self._live_versions()
+        live = self.store.live_versions()
         rows = self.store.read("changes", live, with_version=True)
-        if live[0].has("base"):
+        if live[0].starts_afresh:
             rows = rows.unionByName(live[0].read("base").withColumn("version", F.lit("")))
         return rows
-
-    def _live_versions(self) -> list[Version]:
-        """The versions from the latest base on."""
-        versions = self.store.versions()
-        bases = (at for at in reversed(range(len(versions))) if versions[at].has("base"))
-        return versions[next(bases, 0) :]

@@ -6,7 +6,7 @@ marker file names it:
     <root>/version=0000000002.batch-1.9f3c21aa/table=ratings/part-*.parquet
     <root>/_published/0000000002.batch-1.9f3c21aa
 
-Reading the latest version replaces an output; reading all versions appends to it. Nothing is
+Reading the latest version replaces an output; reading all live ones appends to it. Nothing is
 overwritten, so a failed job leaves readers with what they had, and a repeated batch is recognized
 by its label. A store has one writer at a time.
 """
@@ -18,6 +18,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,8 @@ from pyspark.sql.types import StructType
 
 from factorloom.sources.filesystem import Location
 
+_AFRESH = "-afresh"
+
 
 class Version:
     """The tables of one write, and a few `notes` about them."""
@@ -34,6 +37,7 @@ class Version:
         number, self.label, _ = name.split(".")
         self.number = int(number)
         self.name = name
+        self.starts_afresh = name.endswith(_AFRESH)
         self.store = store
         self.folder = f"{store.root}/version={name}"
         self._manifest = manifest
@@ -63,6 +67,12 @@ class Version:
     def read(self, table: str) -> DataFrame:
         return self.store.read(table, [self])
 
+    def count_rows(self, *tables: str) -> dict[str, int]:
+        """The number of rows of each table, from the footers of their files."""
+        labelled = (self.read(table).select(F.lit(table).alias("table")) for table in tables)
+        counted = reduce(DataFrame.union, labelled).groupBy("table").count().collect()
+        return dict.fromkeys(tables, 0) | dict(counted)
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
         rows.write.parquet(self.path(table))
@@ -107,6 +117,12 @@ class Store:
         """The published versions, oldest first."""
         return [Version(self, name) for name in self._marker("").names()]
 
+    def live_versions(self) -> list[Version]:
+        """The versions from the last one on that started afresh."""
+        versions = self.versions()
+        starts = [at for at, version in enumerate(versions) if version.starts_afresh]
+        return versions[max(starts, default=0) :]
+
     def find(self, label: str) -> Version | None:
         """The latest version with this label, if any."""
         return next((one for one in reversed(self.versions()) if one.label == label), None)
@@ -117,8 +133,8 @@ class Store:
     def read(
         self, table: str, versions: Sequence[Version] | None = None, *, with_version: bool = False
     ) -> DataFrame:
-        """A table across `versions`, by default all. `with_version` adds their sortable names."""
-        versions = self._require(self.versions() if versions is None else versions)
+        """A table across `versions`, by default the live ones. `with_version` adds their names."""
+        versions = self._require(self.live_versions() if versions is None else versions)
         schema = versions[-1].schema(table)
         if with_version:
             schema = schema.add("version", "string")
@@ -126,12 +142,15 @@ class Store:
         return reader.parquet(*(one.path(table) for one in versions)).select(*schema.names)
 
     @contextmanager
-    def publish(self, label: str) -> Iterator[Version]:
-        """Start a version, and publish it if the `with` block ends without an error."""
+    def publish(self, label: str, afresh: bool = False) -> Iterator[Version]:
+        """Start a version, and publish it if the `with` block ends without an error.
+
+        With `afresh`, it takes the place of all earlier versions instead of adding to them.
+        """
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"A label takes letters, digits, '_' and '-' only: {label!r}")
         number = max((one.number for one in self.versions()), default=0) + 1
-        name = f"{number:010d}.{label}.{uuid.uuid4().hex[:8]}"
+        name = f"{number:010d}.{label}.{uuid.uuid4().hex[:8]}{_AFRESH if afresh else ''}"
         version = Version(self, name, {"tables": {}, "notes": {}})
         yield version
         version.manifest_file().create(json.dumps(version.manifest))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,21 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _named_lines(spark.read.text(folder, recursiveFileLookup=True))
 
 
+def file_stamps(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each file in or below a folder, with a text that changes when the file does.
+
+    No file is opened. It is the listing that Spark itself holds in order to scan the folder.
+    """
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    stamps = files.selectExpr("path", "concat_ws('@', length, unix_millis(modificationTime))")
+    return dict(stamps.collect())
+
+
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """All lines of exactly these files, even if their names look like patterns."""
+    return _named_lines(spark.read.text([re.sub(r"([\\*?{}\[\]])", r"\\\1", one) for one in paths]))
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of each file that appears in or below a folder, however old the file is."""
     reader = spark.readStream.option("maxFileAge", "36500d")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.concurrency import run_concurrently
 from factorloom.jobs.upserts import current_ratings, user_vectors
 from factorloom.model import USER, FactorModel
-from factorloom.operators.fold_in import of_known_items, only_users_of
+from factorloom.operators.fold_in import of_known_items
+from factorloom.operators.joins import KeySet
 from factorloom.operators.least_squares import solve_side
 from factorloom.operators.validation import usable
 from factorloom.settings import FitSettings
@@ -37,6 +39,10 @@ class FoldInStream(StreamJob):
         arrivals = of_known_items(usable(batch), self.items)
         if self.vectors.has(label) or arrivals.isEmpty():
             return
-        self.ratings.upsert(arrivals, label)
-        their_ratings = self.ratings.read(restrict=only_users_of(arrivals))
+        touched, _ = run_concurrently(
+            self.spark,
+            lambda: KeySet(arrivals, "user_id"),
+            lambda: self.ratings.upsert(arrivals, label),
+        )
+        their_ratings = self.ratings.read(restrict=touched.keep)
         self.vectors.upsert(solve_side(their_ratings, USER, self.items, self.settings), label)

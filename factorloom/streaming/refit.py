@@ -6,17 +6,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.jobs.loading import QUARANTINE, RATINGS, write_parsed_lines
+from factorloom.concurrency import run_concurrently
+from factorloom.jobs.loading import QUARANTINE, RATINGS
 from factorloom.operators.duplicates import resolve_duplicates
-from factorloom.operators.parsing import BEHAVIOR_LOG, RATING_COLUMNS
+from factorloom.operators.parsing import RATING_COLUMNS
 from factorloom.operators.recommending import items_for_users
 from factorloom.operators.training import fit
 from factorloom.settings import LIST_LENGTH, FitSettings
 from factorloom.sources.metrics import write_metrics
 from factorloom.sources.models import ModelStore
-from factorloom.sources.store import Store, Version
-from factorloom.sources.text import read_lines
+from factorloom.sources.store import Store
 from factorloom.streaming.base import KEPT_VERSIONS, StreamJob
+from factorloom.streaming.history import HistoryMirror
 from factorloom.streaming.ingest import MessageLog
 
 RECOMMENDATIONS = "recommendations"
@@ -45,60 +46,68 @@ class RefitStream(StreamJob):
         keep_all_lists: bool = False,
     ) -> None:
         super().__init__(spark, output)
-        self.history_folder = history_folder
         self.settings = settings
         self.top_n = top_n
         self.duplicates = duplicates
         self.remember_messages = remember_messages
         self.keep_all_lists = keep_all_lists
         self.log = MessageLog(spark, f"{self.output}/messages")
-        self.history = Store(spark, f"{self.output}/history")
+        self.history = HistoryMirror(spark, f"{self.output}/history", history_folder)
         self.counts = Store(spark, f"{self.output}/counts")
         self.models = ModelStore(spark, f"{self.output}/model")
         self.lists = Store(spark, f"{self.output}/lists")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        n_accepted = self.log.append(batch, label).read(RATINGS).count()
-        history = self.history.find(label) or self._take_in_history(label)
-        if not self.counts.find(label):
-            self._record_counts(history, n_accepted, label)
-        if not n_accepted:
-            return
-        if not self.models.store.find(label):
-            training = resolve_duplicates(self.training_rows().drop("origin"), self.duplicates)
-            self.models.publish(fit(training, self.settings), self.settings, label)
-            self.models.store.retire_own(KEPT_VERSIONS)
-        if not self.lists.find(label):
-            with self.lists.publish(label) as version:
-                version.write(RECOMMENDATIONS, items_for_users(self.models.load(), self.top_n))
-            if not self.keep_all_lists:
-                self.lists.retire_own(KEPT_VERSIONS)
+        n_accepted, _ = run_concurrently(
+            self.spark,
+            lambda: self.log.append(batch, label).read(RATINGS).count(),
+            lambda: self._take_in_history(label),
+        )
+        run_concurrently(
+            self.spark,
+            lambda: self._record_counts(n_accepted, label),
+            lambda: self._refit(label) if n_accepted else None,
+        )
 
     def training_rows(self) -> DataFrame:
         """The ratings as of the last batch, with their `origin`: 'history' or 'topic'."""
+        from_history = self.history.read().withColumn("origin", F.lit("history"))
+        return from_history.unionByName(self._topic_rows().withColumn("origin", F.lit("topic")))
+
+    def _topic_rows(self) -> DataFrame:
         messages = self.log.store if self.remember_messages else self.log.store.latest()
-        from_topic = messages.read(RATINGS).select(*RATING_COLUMNS, F.lit("topic").alias("origin"))
-        from_history = self.history.latest().read(RATINGS).withColumn("origin", F.lit("history"))
-        return from_history.unionByName(from_topic)
-
-    def _take_in_history(self, label: str) -> Version:
-        """Parse the folder as it stands, so that all steps of the batch see the same lines."""
-        with self.history.publish(label) as version:
-            write_parsed_lines(version, read_lines(self.spark, self.history_folder), BEHAVIOR_LOG)
-        self.history.retire_own(keep=1)
-        return version
-
-    def _record_counts(self, history: Version, n_accepted: int, label: str) -> None:
-        n_history, n_rejected = history.read(RATINGS).count(), history.read(QUARANTINE).count()
+        return messages.read(RATINGS).select(*RATING_COLUMNS)
+
+    def _take_in_history(self, label: str) -> None:
+        """A batch that runs again keeps the history which its finished steps have used."""
+        if not (self.counts.find(label) or self.models.store.find(label)):
+            self.history.refresh(label)
+
+    def _record_counts(self, n_accepted: int, label: str) -> None:
+        if self.counts.find(label):
+            return
+        n_history = self.history.count()
         counts = {
             "n_accepted": n_accepted,
-            "n_history_lines": n_history + n_rejected,
+            "n_history_lines": n_history + self.history.count(QUARANTINE),
             "n_history": n_history,
-            "n_train": self.training_rows().count(),
+            "n_train": n_history + self._topic_rows().count(),
         }
         with self.counts.publish(label) as version:
             write_metrics(version, counts)
 
+    def _refit(self, label: str) -> None:
+        if not self.models.store.find(label):
+            training = resolve_duplicates(self.training_rows().drop("origin"), self.duplicates)
+            model = fit(training, self.settings, unique_pairs=self.duplicates != "keep")
+            self.models.publish(model, self.settings, label)
+            self.models.store.retire_own(KEPT_VERSIONS)
+        if not self.lists.find(label):
+            with self.lists.publish(label) as version:
+                version.write(RECOMMENDATIONS, items_for_users(self.models.load(), self.top_n))
+            if not self.keep_all_lists:
+                self.lists.retire_own(KEPT_VERSIONS)
+
 
 class RestartDrill(RefitStream):
     """A refitting stream that dies at the worst moment, to rehearse a recovery.

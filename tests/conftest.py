@@ -53,9 +53,11 @@ def layout(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]
         yield request.param
 
 
-@pytest.fixture(params=["sample", "odd", "odd-shuffled"])
+@pytest.fixture(
+    params=["odd", *(pytest.param(one, marks=pytest.mark.slow) for one in ("sample", "odd-shuffled"))]
+)
 def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
-    """The sample tables, then the odd ones, then the odd ones laid out as if they were huge."""
+    """The odd tables, then the sample ones, then the odd ones laid out as if they were huge."""
     name, _, shuffled = request.param.partition("-")
     with session_options(spark, TINY_LIMITS if shuffled else {}):
         yield request.getfixturevalue(f"{name}_dir")

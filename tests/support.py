@@ -89,3 +89,9 @@ def assert_same_rows(
         np.testing.assert_allclose(
             actual[name].to_numpy(), expected[name].to_numpy(), tolerance, tolerance, err_msg=name
         )
+
+
+def assert_close(vectors: Mapping[int, np.ndarray], optimal: Mapping[int, np.ndarray]) -> None:
+    assert vectors.keys() == optimal.keys()
+    for key, vector in optimal.items():
+        assert np.linalg.norm(vectors[key] - vector) <= 1e-3 * np.linalg.norm(vector)

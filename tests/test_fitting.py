@@ -8,14 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from factorloom.operators.training import fit
 from factorloom.plans import streams, training
 from factorloom.plans.ingest_sql import PARSE_LENIENT_LINES, PARSE_STRICT_LINES
 from factorloom.plans.preparation_sql import DEDUPE_LATEST
 from factorloom.plans.shared_sql import PARSED_HISTORY, PARSED_MESSAGES
-from factorloom.settings import FitSettings
 from tests import brute_force as brute
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_close, assert_same_rows, run_sql
 
 
 def assert_counts(result, ratings, column="n_rows"):
@@ -25,12 +23,6 @@ def assert_counts(result, ratings, column="n_rows"):
         assert dict(zip(rows.id, rows[column])) == ratings[f"{side}_id"].value_counts().to_dict()
 
 
-def assert_close(vectors, optimal):
-    assert vectors.keys() == optimal.keys()
-    for key, vector in optimal.items():
-        assert np.linalg.norm(vectors[key] - vector) <= 1e-3 * np.linalg.norm(vector)
-
-
 def assert_well_fitted(result, ratings, penalty, column="features"):
     users, items = (brute.vectors_of(result, side, column) for side in ("user", "item"))
     assert_close(users, brute.solve(ratings, "user", items, penalty))
@@ -222,61 +214,3 @@ def test_batch_lists_cover_the_history_of_the_moment_and_that_batch_only(spark,
         logged = lists[lists.batch_end == end]
         assert logged.user_id.value_counts().to_dict() == dict.fromkeys(trained.user_id, 10)
         assert logged.item_id.isin(trained.item_id).all()
-
-
-@pytest.fixture(scope="module")
-def planted():
-    """Half of a 30 by 100 matrix of rank 3, with noise of 0.1."""
-    draw = np.random.default_rng(0)
-    truth = draw.uniform(0.2, 1.5, (30, 3)) @ draw.uniform(0.2, 1.5, (3, 100))
-    users, items = np.nonzero(draw.random(truth.shape) < 0.5)
-    ratings = truth[users, items] + draw.normal(0, 0.1, len(users))
-    return truth, pd.DataFrame({"user_id": users, "item_id": items, "rating": ratings})
-
-
-def fitted_matrix(spark, ratings, settings, partitions=2):
-    model = fit(spark.createDataFrame(ratings).repartition(partitions), settings)
-    users, items = (brute.vectors_of(side.frame.toPandas()) for side in (model.users, model.items))
-    return brute.stacked(users, sorted(users)) @ brute.stacked(items, sorted(items)).T
-
-
-def test_fit_recovers_the_cells_that_it_never_saw(spark, layout, planted):
-    truth, ratings = planted
-    fitted = fitted_matrix(spark, ratings, FitSettings(rank=3))
-    assert np.sqrt(((fitted - truth) ** 2).mean()) < 0.15
-
-
-def test_the_same_seed_gives_the_same_model_on_any_partitioning(spark, layout, planted):
-    settings = FitSettings(iterations=2)
-    one, other = (fitted_matrix(spark, planted[1], settings, partitions) for partitions in (2, 7))
-    np.testing.assert_allclose(one, other, atol=1e-4)
-
-
-def test_a_stronger_penalty_fits_the_training_rows_less_closely(spark, planted):
-    _, ratings = planted
-    errors = [
-        np.abs(fitted[ratings.user_id, ratings.item_id] - ratings.rating).mean()
-        for fitted in (fitted_matrix(spark, ratings, FitSettings(penalty=p)) for p in (0.01, 0.1))
-    ]
-    assert errors[0] < errors[1]
-
-
-def test_a_timestamp_in_the_rating_column_does_not_break_the_fit(spark, planted):
-    ratings = planted[1].copy()
-    ratings.loc[0, "rating"] = 1.7e12
-    assert np.isfinite(fitted_matrix(spark, ratings, FitSettings())).all()
-
-
-def test_confidence_weighs_implicit_interest(spark, layout, planted):
-    _, ratings = planted
-    settings = FitSettings(rank=4, iterations=2, implicit=True, confidence=15.0)
-    model = fit(spark.createDataFrame(ratings), settings)
-    users, items = (brute.vectors_of(side.frame.toPandas()) for side in (model.users, model.items))
-    pairs = brute.positive_pairs(ratings)
-    assert_close(users, brute.solve_implicit(pairs, "user", items, confidence=15.0))
-
-
-@pytest.mark.parametrize("name", ["rank", "iterations", "penalty", "confidence"])
-def test_settings_must_be_positive(name):
-    with pytest.raises(ValueError, match=name):
-        FitSettings(**{name: 0})

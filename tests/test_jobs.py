@@ -77,7 +77,7 @@ def test_an_export_replaces_that_of_an_earlier_run(spark, rating_files, tmp_path
     run_fit_export(spark, f"{rating_files}/a.txt", output, QUICK, user_id=3, top_n=2)
     result = Store(spark, output).latest()
     assert [row[:3] for row in rows_of(result.read("predictions"))] == GRID
-    assert [len(vector) for _, vector in rows_of(result.read("user_factors"))] == [2] * 5
+    assert [(n, len(x)) for _, n, x in rows_of(result.read("user_factors"))] == [(8, 2)] * 5
     assert [row[:3] for row in rows_of(result.read("recommendations"))] == [(3, 1, 7), (3, 2, 6)]
     sizes = metrics_history(result.store).where("metric = 'n_rows'").orderBy("version").collect()
     assert [row.value for row in sizes] == [80, 40]

@@ -30,11 +30,13 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
     assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(empty_dir, STATEMENTS[name]))
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 def test_other_queries_take_empty_tables(spark, empty_dir, name):
     summary_rows = {"tune_rank_and_penalty": 6, "refit_and_promote": 1}

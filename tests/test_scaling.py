@@ -75,7 +75,7 @@ def test_sorted_scores_arrive_in_order(spark, layout, odd_dir):
 
 
 def test_a_hot_user_never_reaches_spark_mls_blocks(skewed, monkeypatch):
-    monkeypatch.delattr("factorloom.operators.training.ALS")
+    monkeypatch.delattr("factorloom.operators.estimator.ALS")
     ratings = skewed.dropna().selectExpr("key AS user_id", "key % 7 AS item_id", "3D AS rating")
     assert fit(ratings, FitSettings(rank=2, iterations=1)).users.frame.count() == 1000
 

@@ -19,6 +19,15 @@ from tests import brute_force as brute
 from tests.support import assert_same_rows, factors, frame, session_options
 
 SMALL_TILES = {BROADCAST_BYTES: "0", TASK_ROWS: "6400"}
+EXACT_SEARCHES = {
+    "broadcast-candidates": {},
+    "broadcast-queries": {
+        BROADCAST_BYTES: "20000",
+        TASK_ROWS: "3200",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "35",
+    },
+    "search-cells": SMALL_TILES,
+}
 
 
 def assert_kernel_is_exact(queries, candidates, top_n, skips, decimals=None):
@@ -82,7 +91,25 @@ def cloud():
     return dict(zip(draw.permutation(3000).tolist(), matrix))
 
 
-@pytest.mark.parametrize("limits", [{}, SMALL_TILES], ids=["broadcast", "cells"])
+@pytest.fixture(params=EXACT_SEARCHES)
+def limits(request, monkeypatch):
+    """The limits that call for each way to search. The test fails if any other way is taken."""
+    for other in EXACT_SEARCHES.keys() - {request.param}:
+        monkeypatch.delattr(f"factorloom.operators.search.exact._{other.replace('-', '_')}")
+    return EXACT_SEARCHES[request.param]
+
+
+def test_exact_search_with_rounded_scores_and_without_self(spark, cloud, limits):
+    queries = dict(list(cloud.items())[:120])
+    with_self = brute.top_lists(queries, cloud, top_n=6, decimals=0)
+    expected = with_self[with_self.id != with_self.match_id].groupby("id").head(5)
+    expected = expected.assign(list_rank=expected.groupby("id").cumcount() + 1)
+    with session_options(spark, limits):
+        asking = factors(spark, queries).frame
+        found = best_matches(asking, factors(spark, cloud), 5, exclude_self=True, decimals=0)
+        assert_same_rows(found, expected, tolerance=0)
+
+
 @pytest.mark.parametrize("longest", [12, 1500])
 def test_exact_search_with_own_lengths_and_exclusions(spark, cloud, limits, longest):
     ids, matrix = np.array(list(cloud)), brute.stacked(cloud, cloud)

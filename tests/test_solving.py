@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from factorloom.operators.alternating import alternate
 from factorloom.operators.least_squares import solve_side
+from factorloom.operators.training import refit
 from factorloom.plans import solving, streams
 from factorloom.plans.preparation_sql import DEDUPE_LATEST
 from factorloom.settings import FitSettings
@@ -126,4 +126,4 @@ def test_a_system_that_is_singular_in_floating_point_still_has_a_solution(spark)
 
 def test_a_start_of_another_rank_is_refused(spark):
     with pytest.raises(ValueError, match="rank"):
-        alternate(frame(spark, [(0, 0, 4.0)], RATINGS), FitSettings(), factors(spark, {0: [1, 2]}))
+        refit(frame(spark, [(0, 0, 4.0)], RATINGS), factors(spark, {0: [1, 2]}))

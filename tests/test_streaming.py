@@ -18,6 +18,7 @@ from factorloom.sources.tables import SCHEMAS, Tables
 from factorloom.sources.text import stream_lines
 from factorloom.sources.topic import archived_messages, from_kafka_records
 from factorloom.streaming.fold_in import FoldInStream
+from factorloom.streaming.history import HistoryMirror
 from factorloom.streaming.ingest import HistoryLoader, LatestRatings, MessageIngest
 from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor
 from factorloom.streaming.refit import RefitStream, RestartDrill
@@ -130,6 +131,32 @@ def test_each_history_file_is_loaded_once(spark, history, tmp_path):
     assert (Path(file_name).name, line) == ("first.log", "not a rating")
 
 
+def test_the_mirror_parses_only_new_files_unless_an_old_one_changed(spark, history, tmp_path):
+    def refreshed(label):
+        mirror = HistoryMirror(spark, str(tmp_path / "out"), str(history))
+        mirror.refresh(label)
+        assert mirror.count() == mirror.read().count()
+        return mirror.store.latest().label, mirror.store.latest().read("ratings").count(), mirror
+
+    assert refreshed("start")[:2] == refreshed("unchanged")[:2] == ("start", 2)
+    (history / "odd [1] {a,b}* 50%.log").write_text("2,1,5\n")
+    (history / "empty.log").touch()
+    assert refreshed("added")[:2] == ("added", 1) and refreshed("added")[2].count() == 3
+    (history / "empty.log").write_text("3,1,5\n")
+    assert refreshed("filled")[2].count() == 4
+    (history / "first.log").write_text("4,1,5\n")
+    label, n_parsed, mirror = refreshed("rewritten")
+    assert (label, n_parsed, mirror.count("quarantine")) == ("rewritten", 3, 0)
+    assert [row[0] for row in rows_of(mirror.read())] == [2, 3, 4]
+
+
+def test_refit_starts_before_the_shipper_has_delivered_anything(spark, send, tmp_path):
+    (tmp_path / "shipped").mkdir()
+    job = RefitStream(spark, str(tmp_path / "out"), str(tmp_path / "shipped"), QUICK)
+    job.catch_up(send({1: "2,1,5,9"}))
+    assert [row[:3] for row in rows_of(job.lists.latest().read("recommendations"))] == [(2, 1, 1)]
+
+
 def test_refit_follows_the_folder_and_skips_batches_without_ratings(spark, send, history, tmp_path):
     job = RefitStream(spark, str(tmp_path / "out"), str(history), QUICK)
     job.catch_up(send({1: "no rating", 2: None}))
