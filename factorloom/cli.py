@@ -23,7 +23,8 @@ from factorloom.plans import all_queries
 from factorloom.session import open_session
 from factorloom.settings import BATCH_SECONDS, LIST_LENGTH, FitSettings
 from factorloom.sources.metrics import METRICS
-from factorloom.sources.models import ModelStore, read_spark_model
+from factorloom.sources.models import ModelStore
+from factorloom.sources.spark_models import SAVED_FORMS, read_spark_model, write_spark_model
 from factorloom.sources.store import Store, Version
 from factorloom.sources.tables import SCHEMAS
 from factorloom.sources.text import read_lines, stream_lines
@@ -31,7 +32,7 @@ from factorloom.sources.topic import archived_messages, kafka_messages
 from factorloom.streaming.base import StreamJob
 from factorloom.streaming.fold_in import FoldInStream
 from factorloom.streaming.ingest import HistoryLoader, LatestRatings, MessageIngest
-from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor
+from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor, TopicHealth
 from factorloom.streaming.refit import RefitStream
 from factorloom.streaming.serving import RequestServer
 
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("factorloom").setLevel(logging.INFO)
     try:
         args.run(open_session(f"factorloom {args.command}"), args)
-    except (ValueError, FileNotFoundError) as problem:
+    except (ValueError, FileNotFoundError, FileExistsError) as problem:
         print(f"factorloom {args.command}: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -97,7 +98,8 @@ def tune(spark: SparkSession, args: Namespace) -> None:
 
 def promote(spark: SparkSession, args: Namespace) -> None:
     """Refit, and replace the model in OUTPUT/model if the refit predicts the last load better."""
-    promotion.run_promotion(_table(spark, "ratings", args.input), args.output, _settings(args)).show()
+    ratings = _table(spark, "ratings", args.input)
+    promotion.run_promotion(ratings, args.output, _settings(args)).show()
 
 
 def recommend(spark: SparkSession, args: Namespace) -> None:
@@ -114,7 +116,13 @@ def recommend(spark: SparkSession, args: Namespace) -> None:
 
 def import_model(spark: SparkSession, args: Namespace) -> None:
     """Publish a model that Spark ML or MLlib saved as the current one of a model folder."""
-    _show(ModelStore(spark, args.output).publish(read_spark_model(spark, args.input), label="import"))
+    model = read_spark_model(spark, args.input)
+    _show(ModelStore(spark, args.output).publish(model, label="import"))
+
+
+def export_model(spark: SparkSession, args: Namespace) -> None:
+    """Save the current model of a model folder so that Spark ML or MLlib can load it."""
+    write_spark_model(ModelStore(spark, args.input).load(), args.output, args.library)
 
 
 def load_history(spark: SparkSession, args: Namespace) -> None:
@@ -156,6 +164,11 @@ def stream_counts(spark: SparkSession, args: Namespace) -> None:
     _follow(DailyCounts(spark, args.output), _messages(spark, args), args)
 
 
+def stream_health(spark: SparkSession, args: Namespace) -> None:
+    """Count the accepted and rejected messages on the topic per hour."""
+    _follow(TopicHealth(spark, args.output), _messages(spark, args), args)
+
+
 def stream_latest(spark: SparkSession, args: Namespace) -> None:
     """Keep each user-item pair's current rating from the topic."""
     _follow(LatestRatings(spark, args.output), _messages(spark, args), args)
@@ -221,6 +234,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--side", choices=(USER, ITEM), default=USER, help="who gets the lists")
     command.add_argument("--id", type=int, help="list for this one user or item only")
     add(import_model)
+    add(export_model).add_argument("--library", choices=SAVED_FORMS, default="ml", help="reader")
     add(load_history)
     add(export_replay)
     add(query).add_argument(
@@ -238,7 +252,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument(
         "--batch-only", action="store_true", help="fit the history plus the current batch only"
     )
-    for run in (stream_ingest, stream_counts, stream_latest):
+    for run in (stream_ingest, stream_counts, stream_health, stream_latest):
         add(run, _topic_options)
     for run in (stream_monitor, stream_fold_in):
         add(run, _stream_options, _model_options)

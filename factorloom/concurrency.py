@@ -1,4 +1,4 @@
-"""Run independent Spark actions side by side, so that one fills the gaps between another's stages."""
+"""Run independent Spark actions side by side, each filling the gaps that the others leave."""
 
 from __future__ import annotations
 
@@ -26,5 +26,5 @@ def map_concurrently(
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """The results of all actions. If one fails, the others still finish before its error is raised."""
+    """The results of all actions. An error is raised only after the others have finished."""
     return map_concurrently(spark, lambda action: action(), actions)

@@ -37,7 +37,7 @@ def write_parsed_lines(
     route: Column | None = None,
     tables: Sequence[str] = (RATINGS,),
 ) -> None:
-    """Write rejected lines to the quarantine, and ratings to the one of `tables` named by `route`."""
+    """Write rejected lines to the quarantine, and ratings to the table that `route` names."""
     route = F.lit(RATINGS) if route is None else route
     version.write_routed(
         parse_lines(lines, line_format),
@@ -92,12 +92,14 @@ def split_ratings(
 
 def read_split(version: Version) -> DataFrame:
     """Both sides of a stored split, told apart by `split_name`."""
-    train, test = (version.read(side).withColumn("split_name", F.lit(side)) for side in (TRAIN, TEST))
+    train, test = (
+        version.read(side).withColumn("split_name", F.lit(side)) for side in (TRAIN, TEST)
+    )
     return train.unionByName(test)
 
 
 def export_for_replay(lines: DataFrame, output: str) -> str:
-    """Publish `::` lines as comma lines that a producer can feed to the topic; return the folder."""
+    """Publish `::` lines as comma lines to feed to the topic, and return their folder."""
     with Store(lines.sparkSession, output).publish("replay") as version:
         append_lines(respell(lines, STRICT_RATINGS, BEHAVIOR_LOG), version.path("lines"))
     return version.path("lines")

@@ -38,7 +38,7 @@ class Factors:
     def of(cls, frame: DataFrame) -> Factors:
         """Measure a table of vectors."""
         size, rank = _shape(frame).first()
-        return cls(frame, rank or 0, size)
+        return cls(_with_long_ids(frame), rank or 0, size)
 
     @property
     def n_bytes(self) -> int:
@@ -78,6 +78,7 @@ class FactorModel:
         if len(ranks) > 1:
             raise ValueError(f"User and item vectors differ in length: {sorted(ranks)}")
         rank = max(ranks, default=0)
+        users, items = _with_long_ids(users), _with_long_ids(items)
         return cls(Factors(users, rank, sizes[USER]), Factors(items, rank, sizes[ITEM]))
 
     @property
@@ -96,5 +97,9 @@ def label_sides(users: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _with_long_ids(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("id", F.expr("bigint(id)"))
+
+
 def _shape(vectors: DataFrame) -> DataFrame:
     return vectors.selectExpr("count(*) AS size", "max(size(features)) AS rank")

@@ -93,6 +93,24 @@ def activity_band_errors(predicted: DataFrame) -> DataFrame:
     )
 
 
+def calibration(predicted: DataFrame, step: float = 0.5) -> DataFrame:
+    """What users really gave, for each `step` of the predicted rating.
+
+    Lists are made of the highest predictions, so it matters whether those in particular hold.
+    """
+    band = F.floor(F.col("prediction") / step) * step
+    return (
+        _scored(predicted)
+        .groupBy(band.alias("predicted_from"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.avg("prediction").alias("mean_prediction"),
+            F.avg("rating").alias("mean_rating"),
+            rmse().alias("rmse"),
+        )
+    )
+
+
 def error_quantiles(predicted: DataFrame) -> DataFrame:
     """Per load, the median and tail of the absolute error, from a sketch of bounded size."""
     sketched = F.percentile_approx(F.abs(error()), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
@@ -106,7 +124,7 @@ def error_quantiles(predicted: DataFrame) -> DataFrame:
 
 
 def compare_models(ratings: DataFrame, a: FactorModel, b: FactorModel) -> DataFrame:
-    """One row: `n_compared` ratings that both models can score, and `rmse_a` and `rmse_b` on them."""
+    """One row: `n_compared` ratings that both models can score, with `rmse_a` and `rmse_b`."""
     by_a = predict(ratings, a, "drop").select(*PAIR, "rating", squared_error().alias("sq_error"))
     return predict(by_a, b, "drop", skewed_like=ratings).agg(
         F.count("*").alias("n_compared"),

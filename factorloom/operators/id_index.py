@@ -28,7 +28,8 @@ class IdDictionary:
     def of(cls, entries: DataFrame) -> IdDictionary:
         entry_bytes = F.octet_length(F.col("id").cast("string")) + _ENTRY_OVERHEAD_BYTES
         sizes, n_bytes = dict.fromkeys(SIDES, 0), dict.fromkeys(SIDES, 0)
-        for side, *measures in entries.groupBy("side").agg(F.count("*"), F.sum(entry_bytes)).collect():
+        per_side = entries.groupBy("side").agg(F.count("*"), F.sum(entry_bytes))
+        for side, *measures in per_side.collect():
             sizes[side], n_bytes[side] = measures
         return cls(entries, sizes, n_bytes)
 

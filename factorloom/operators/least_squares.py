@@ -133,9 +133,7 @@ def lay_out(cells: DataFrame, side: str, rank: int, n_partners: int) -> Layout:
 
 def solve(layout: Layout, fixed: Factors, settings: FitSettings) -> DataFrame:
     """`id`, `n_rows`, the double-precision `features`, and the terms of the loss."""
-    shared = _gram_of_all(fixed) if settings.implicit else 0.0
-    finish = partial(solve_systems, rank=fixed.rank, penalty=settings.penalty, shared_gram=shared)
-    return layout.map_systems(fixed, finish, SOLUTIONS)
+    return layout.map_systems(fixed, _solver(fixed, settings), SOLUTIONS)
 
 
 def solve_side(
@@ -146,22 +144,39 @@ def solve_side(
     return solve(layout, fixed, settings).select("id", "n_rows", "features")
 
 
-def system_entries(ratings: DataFrame, side: str, fixed: Factors) -> DataFrame:
-    """Each id's unpenalized system, as one row per entry of the upper triangle.
+def systems_of(
+    ratings: DataFrame, side: str, fixed: Factors, settings: FitSettings = FitSettings()
+) -> DataFrame:
+    """Each id's system without the penalty: `id`, `n_rows`, `gram` and `rhs`.
 
-    The entries of two disjoint sets of ratings add up to those of their union.
+    The explicit systems of two disjoint sets of ratings add up to those of their union.
     """
-    layout = _lay_out_once(ratings, side, fixed, FitSettings())
-    positions = ", ".join(f"({a}, {b})" for a, b in triangle_positions(fixed.rank))
+    layout = _lay_out_once(ratings, side, fixed, settings)
+    return layout.map_systems(fixed, lambda systems: systems, SYSTEMS)
+
+
+def solve_stored(systems: DataFrame, fixed: Factors, settings: FitSettings) -> DataFrame:
+    """Like `solve`, for systems that have been summed already."""
+    finish = _solver(fixed, settings)
+    return systems.mapInArrow(lambda batches: map(finish, batches), SOLUTIONS)
+
+
+def one_row_per_entry(systems: DataFrame, rank: int) -> DataFrame:
+    """Unfold systems into rows of `dim_a` and `dim_b`, the positions of the upper triangle."""
+    positions = ", ".join(f"({a}, {b})" for a, b in triangle_positions(rank))
     position = F.expr(f"CAST(array({positions}) AS array<struct<dim_a: int, dim_b: int>>)[entry]")
     return (
-        layout.map_systems(fixed, lambda systems: systems, SYSTEMS)
-        .select("id", "n_rows", "rhs", F.posexplode("gram").alias("entry", "gram"))
+        systems.select("id", "n_rows", "rhs", F.posexplode("gram").alias("entry", "gram"))
         .withColumn("position", position)
         .selectExpr("id", "position.*", "n_rows", "gram", "rhs[position.dim_a] AS rhs")
     )
 
 
+def _solver(fixed: Factors, settings: FitSettings) -> Finish:
+    shared = _gram_of_all(fixed) if settings.implicit else 0.0
+    return partial(solve_systems, rank=fixed.rank, penalty=settings.penalty, shared_gram=shared)
+
+
 def _lay_out_once(ratings: DataFrame, side: str, fixed: Factors, settings: FitSettings) -> Layout:
     """Arrange ratings for a single solve, which passes over partners without a vector."""
     ratings = ratings.select(*PAIR, "rating")

@@ -1,4 +1,4 @@
-"""Judge ranked lists: against what users went on to like, across the catalog, against each other."""
+"""Judge ranked lists: by what users went on to like, across the catalog, against each other."""
 
 from __future__ import annotations
 
@@ -13,51 +13,48 @@ from factorloom.operators.recommending import items_for_users, raters_per_item
 from factorloom.settings import LIST_LENGTH
 from factorloom.workspace import checkpoint
 
-LIKED_FROM = 4.0
 # Scores are compared at this precision, so that rounding noise is not reported as a change.
 CHANGE_DECIMALS = 6
 
 
-def ranking_quality(
-    ratings: DataFrame,
-    is_recent: Column,
-    model: FactorModel,
-    top_n: int = LIST_LENGTH,
-    liked_from: float = LIKED_FROM,
-) -> DataFrame:
-    """Precision, recall and NDCG of each user's list of the items they had not rated earlier.
+class RankingTest:
+    """Ratings divided in time, to judge lists by what users went on to like.
 
-    An item is relevant if the user liked it recently and had not rated it earlier.
+    An item is relevant to a user who liked it recently and had not rated it earlier.
     """
-    pairs = checkpoint(
-        ratings.where(~is_recent | (F.col("rating") >= liked_from))
-        .groupBy(*PAIR)
-        .agg(F.bool_and(is_recent).alias("relevant"))
-    )
-    relevant = pairs.where("relevant")
-    wishes = relevant.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("n_relevant"))
-    judged = model.users.with_frame(model.users.keyed("id").join(wishes, "id"))
-    lists = items_for_users(FactorModel(judged, model.items), top_n, pairs.where("NOT relevant"))
-    hits = (
-        lists.join(relevant, PAIR)
-        .groupBy(F.col("user_id").alias("id"))
-        .agg(F.count("*").alias("n_hits"), F.sum(1 / F.log2(F.col("list_rank") + 1)).alias("gain"))
-    )
 
-    ideal_gains = list(accumulate(1 / math.log2(rank + 1) for rank in range(1, top_n + 1)))
-    ideal_gain = F.element_at(F.lit(ideal_gains), F.least("n_relevant", F.lit(top_n)).cast("int"))
-    return (
-        judged.frame.join(hits, "id", "left")
-        .fillna(0, ["n_hits", "gain"])
-        .select(
-            F.col("id").alias("user_id"),
-            "n_relevant",
-            "n_hits",
-            (F.col("n_hits") / top_n).alias(f"precision_at_{top_n}"),
-            (F.col("n_hits") / F.col("n_relevant")).alias(f"recall_at_{top_n}"),
-            (F.col("gain") / ideal_gain).alias(f"ndcg_at_{top_n}"),
+    def __init__(self, ratings: DataFrame, is_recent: Column, is_liked: Column) -> None:
+        pairs = ratings.where(~is_recent | is_liked).groupBy(*PAIR)
+        marked = checkpoint(pairs.agg(F.bool_and(is_recent).alias("relevant")))
+        self._relevant, self._earlier = marked.where("relevant"), marked.where("NOT relevant")
+        per_user = self._relevant.groupBy(F.col("user_id").alias("id"))
+        self._wishes = checkpoint(per_user.agg(F.count("*").alias("n_relevant")))
+
+    def judge(self, model: FactorModel, top_n: int = LIST_LENGTH) -> DataFrame:
+        """Precision, recall and NDCG of each user's list of items they had not rated earlier."""
+        judged = model.users.with_frame(model.users.keyed("id").join(self._wishes, "id"))
+        gain = F.sum(1 / F.log2(F.col("list_rank") + 1))
+        hits = (
+            items_for_users(FactorModel(judged, model.items), top_n, self._earlier)
+            .join(self._relevant, PAIR)
+            .groupBy(F.col("user_id").alias("id"))
+            .agg(F.count("*").alias("n_hits"), gain.alias("gain"))
+        )
+
+        ideal_gains = F.lit(list(accumulate(1 / math.log2(rank + 2) for rank in range(top_n))))
+        ideal_gain = F.element_at(ideal_gains, F.least("n_relevant", F.lit(top_n)).cast("int"))
+        return (
+            judged.frame.join(hits, "id", "left")
+            .fillna(0, ["n_hits", "gain"])
+            .select(
+                F.col("id").alias("user_id"),
+                "n_relevant",
+                "n_hits",
+                (F.col("n_hits") / top_n).alias(f"precision_at_{top_n}"),
+                (F.col("n_hits") / F.col("n_relevant")).alias(f"recall_at_{top_n}"),
+                (F.col("gain") / ideal_gain).alias(f"ndcg_at_{top_n}"),
+            )
         )
-    )
 
 
 def exposure(lists: DataFrame, ratings: DataFrame, items: Factors) -> DataFrame:

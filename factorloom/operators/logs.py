@@ -40,7 +40,7 @@ def counts_per_file(history: DataFrame) -> DataFrame:
 
 
 def union_of_sources(history: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every accepted line and message, with its `origin` and `record_id`. Equal ratings all stay."""
+    """Every accepted line and message, with its `origin` and `record_id`. Repeats all stay."""
 
     def records(parsed: DataFrame, origin: str, record_id: str) -> DataFrame:
         return accepted(parsed).select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from factorloom.concurrency import run_concurrently
 from factorloom.functions.vectors import divided, dot, squared_length
-from factorloom.model import ITEM, PAIR, USER, FactorModel, Factors, label_sides
+from factorloom.model import PAIR, PARTNER, USER, FactorModel, Factors, label_sides
 from factorloom.operators.joins import KeySet
 from factorloom.operators.search import best_matches, near_best_matches
 from factorloom.settings import LIST_LENGTH
@@ -30,8 +30,8 @@ def items_for_users(
     decimals: int | None = None,
 ) -> DataFrame:
     """Every user's best items, leaving out the user-item pairs in `seen`."""
-    excluded = None if seen is None else seen.select("user_id", "item_id").toDF("id", "match_id")
-    lists = best_matches(model.users.frame, model.items, top_n, excluded=excluded, decimals=decimals)
+    rated = None if seen is None else seen.select("user_id", "item_id").toDF("id", "match_id")
+    lists = best_matches(model.users.frame, model.items, top_n, excluded=rated, decimals=decimals)
     return lists.toDF("user_id", "list_rank", "item_id", "score")
 
 
@@ -39,12 +39,14 @@ def users_for_items(
     model: FactorModel, top_n: int | Column = LIST_LENGTH, seen: DataFrame | None = None
 ) -> DataFrame:
     """Every item's most interested users, leaving out the user-item pairs in `seen`."""
-    excluded = None if seen is None else seen.select("item_id", "user_id").toDF("id", "match_id")
-    lists = best_matches(model.items.frame, model.users, top_n, excluded=excluded)
+    rated = None if seen is None else seen.select("item_id", "user_id").toDF("id", "match_id")
+    lists = best_matches(model.items.frame, model.users, top_n, excluded=rated)
     return lists.toDF("item_id", "list_rank", "user_id", "score")
 
 
-def near_best_items(model: FactorModel, top_n: int = LIST_LENGTH, recall: float = 0.97) -> DataFrame:
+def near_best_items(
+    model: FactorModel, top_n: int = LIST_LENGTH, recall: float = 0.97
+) -> DataFrame:
     """Like `items_for_users`, but each user is scored against a shortlist of items only."""
     lists = near_best_matches(model.users, model.items, top_n, recall)
     return lists.toDF("user_id", "list_rank", "item_id", "score")
@@ -52,9 +54,8 @@ def near_best_items(model: FactorModel, top_n: int = LIST_LENGTH, recall: float
 
 def list_for_one(model: FactorModel, side: str, chosen: int, top_n: int = LIST_LENGTH) -> DataFrame:
     """The best partners of one user or item, in a single scan. An unknown id is logged."""
-    own, partners, partner = (
-        (model.users, model.items, ITEM) if side == USER else (model.items, model.users, USER)
-    )
+    own, partners = (model.users, model.items) if side == USER else (model.items, model.users)
+    partner = PARTNER[side]
     found = own.frame.where(F.col("id") == chosen).first()
     if found is None:
         log.warning("The model has no vector for %s %d, so the list is empty", side, chosen)
@@ -76,7 +77,7 @@ def list_for_one(model: FactorModel, side: str, chosen: int, top_n: int = LIST_L
 
 
 def similar(factors: Factors, side: str, top_n: int = LIST_LENGTH) -> DataFrame:
-    """For each vector, the others of highest `cosine`. Zero vectors have no direction to compare."""
+    """Each vector's others of highest `cosine`. Zero vectors, which have none, are left out."""
     units = _unit_vectors(factors)
     lists = best_matches(units.frame, units, top_n, exclude_self=True, decimals=COSINE_DECIMALS)
     return lists.toDF(f"{side}_id", "list_rank", f"similar_{side}_id", "cosine")
@@ -97,23 +98,23 @@ def raters_per_item(ratings: DataFrame) -> DataFrame:
     return ratings.select(*PAIR).distinct().groupBy("item_id").agg(F.count("*").alias("n_raters"))
 
 
+def popularity(ratings: DataFrame) -> Factors:
+    """Item vectors of rank 1 that put items in order of their raters, for a user vector of [1]."""
+    vectors = raters_per_item(ratings).selectExpr("item_id", "array(double(n_raters))")
+    return Factors.of(checkpoint(vectors.toDF("id", "features")))
+
+
 def unseen_or_popular(
     users: DataFrame, ratings: DataFrame, model: FactorModel, top_n: int = LIST_LENGTH
 ) -> DataFrame:
-    """Unrated items for each `user_id`: by the model if it knows them, else by number of raters.
-
-    Popularity is itself a model of rank 1, in which every user's vector is [1].
-    """
+    """Unrated items for each `user_id`: by the model if it knows them, else by popularity."""
     ids = users.select("user_id").dropna().distinct()
     known = ids.join(model.users.keyed("user_id"), "user_id")
-    popularity = raters_per_item(ratings).selectExpr(
-        "item_id AS id", "array(double(n_raters)) AS features"
-    )
     asking, strangers, popular = run_concurrently(
         users.sparkSession,
         lambda: KeySet(users, "user_id"),
         lambda: KeySet(ids.join(model.users.keyed("user_id"), "user_id", "left_anti"), "user_id"),
-        lambda: Factors.of(checkpoint(popularity)),
+        lambda: popularity(ratings),
     )
 
     def lists(origin: str, queries: DataFrame, items: Factors, rated: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ def answer_item_requests(requests: DataFrame, ratings: DataFrame, model: FactorM
     """Each request's `top_n` most interested users who have not rated its item, or why not.
 
     A popular item has both many requests and many raters, so every item is ranked once, as deep as
-    its longest request. Requests then fetch pages of doubling size, which keeps a short request from
-    reading through a long one's list.
+    its longest request. Requests then fetch pages of doubling size, which keeps a short request
+    from reading through a long one's list.
     """
     checked = _checked(requests, model.items, ITEM)
     valid = checked.where("status = 'ok'").select("request_id", "item_id", "top_n")
@@ -44,9 +44,9 @@ def answer_item_requests(requests: DataFrame, ratings: DataFrame, model: FactorM
     audiences = users_for_items(FactorModel(model.users, asked_for), F.col("depth"), seen=ratings)
 
     pages = valid.withColumn("page", F.explode(F.sequence(F.lit(1), _page_of("top_n"))))
-    entries = lookup(pages, audiences.withColumn("page", _page_of("list_rank")), ["item_id", "page"])
-    lists = entries.where("list_rank <= top_n").select("request_id", "list_rank", "user_id", "score")
-    return _with_refusals(lists, checked)
+    paged = audiences.withColumn("page", _page_of("list_rank"))
+    lists = lookup(pages, paged, ["item_id", "page"]).where("list_rank <= top_n")
+    return _with_refusals(lists.select("request_id", "list_rank", "user_id", "score"), checked)
 
 
 def rerank(requests: DataFrame, model: FactorModel) -> DataFrame:
@@ -54,7 +54,7 @@ def rerank(requests: DataFrame, model: FactorModel) -> DataFrame:
     once = requests.select("request_id", "user_id", "candidates").dropDuplicates(["request_id"])
     candidates = F.posexplode(F.array_distinct("candidates")).alias("position", "item_id")
     pairs = once.select("request_id", "user_id", candidates).dropna(subset="item_id")
-    best_first = Window.partitionBy("request_id").orderBy(F.desc_nulls_last("prediction"), "position")
+    best_first = Window.partitionBy("request_id").orderBy(F.desc("prediction"), "position")
     return predict(pairs, model).select(
         "request_id",
         "item_id",
@@ -150,7 +150,8 @@ def _checked(requests: DataFrame, factors: Factors, side: str) -> DataFrame:
         .when(F.isnull(f"{side}_vector"), f"unknown_{side}")
         .otherwise("ok")
     )
-    return with_vector(once, factors, side, "left", skewed_like=requests).withColumn("status", status)
+    known = with_vector(once, factors, side, "left", skewed_like=requests)
+    return known.withColumn("status", status)
 
 
 def _with_refusals(lists: DataFrame, checked: DataFrame) -> DataFrame:

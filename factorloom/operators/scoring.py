@@ -66,7 +66,9 @@ def predict(
         dot("user_vector", "item_vector", model.rank)
     )
     joined = with_vectors(pairs, model, "inner" if cold_start == "drop" else "left", skewed_like)
-    return joined.select(*pairs.columns, prediction.alias("prediction"), cold_side.alias("cold_side"))
+    return joined.select(
+        *pairs.columns, prediction.alias("prediction"), cold_side.alias("cold_side")
+    )
 
 
 def predict_by(

@@ -43,7 +43,7 @@ def near_best_matches(
     exclude_self: bool = False,
     decimals: int | None = None,
 ) -> DataFrame:
-    """Full lists with exact scores, like `best_matches`, holding about `recall` of the true best."""
+    """Full lists with exact scores, like `best_matches`, with about `recall` of the true best."""
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
     rank, full_list = queries.rank, top_n + exclude_self
@@ -62,7 +62,8 @@ def near_best_matches(
     yardstick = to_matrix(sample_vectors(candidates, _SAMPLED_CANDIDATES)["features"], rank)
     asked, found = _true_matches(probes, candidates, top_n, exclude_self, decimals)
     depths = _depths(nearest_center(directions(asked)[0], centers), found, centers, yardstick)
-    floors = shortlist_floors(centers, yardstick, max(full_list, int(np.quantile(depths, recall)) + 1))
+    depth = max(full_list, int(np.quantile(depths, recall)) + 1)
+    floors = shortlist_floors(centers, yardstick, depth)
 
     def home_cell(vectors: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
         return only_cell(nearest_center(directions(vectors)[0], centers), len(centers))

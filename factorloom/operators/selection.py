@@ -8,19 +8,22 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.concurrency import run_concurrently
 from factorloom.functions.hashing import pair_bucket
-from factorloom.model import PAIR, USER, FactorModel
+from factorloom.model import PAIR, USER, FactorModel, Factors
 from factorloom.operators.alternating import Run
 from factorloom.operators.evaluation import rmse
 from factorloom.operators.least_squares import PART
-from factorloom.operators.list_quality import list_overlap
+from factorloom.operators.list_quality import RankingTest, list_overlap
+from factorloom.operators.recommending import popularity
 from factorloom.operators.scoring import predict_by
 from factorloom.operators.splitting import TRAIN, last_batches, split_by_hash
-from factorloom.operators.training import fit_each
+from factorloom.operators.training import fit, fit_each
 from factorloom.settings import FitSettings
 from factorloom.workspace import checkpoint
 
@@ -106,6 +109,34 @@ def seed_sensitivity(ratings: DataFrame, settings: FitSettings) -> DataFrame:
     )
 
 
+def compare_readings(scores: DataFrame, is_recent: Column, settings: FitSettings) -> DataFrame:
+    """Should behavior scores be read as ratings, as signs of interest, or just be counted?
+
+    Each `method` ('explicit', 'implicit', 'popular') makes lists from the earlier scores, and is
+    judged by the mean quality of those lists for the users who went on to new items.
+    """
+    earlier = scores.where(~is_recent)
+    explicit, implicit, popular, test = run_concurrently(
+        scores.sparkSession,
+        lambda: fit(earlier, replace(settings, implicit=False)),
+        lambda: fit(earlier, replace(settings, implicit=True)),
+        lambda: popularity(earlier),
+        lambda: RankingTest(scores, is_recent, F.col("rating") > 0),
+    )
+    # The implicit model knows the fewest users, so all methods are judged on those.
+    judged = implicit.users.frame.selectExpr("id", "array(1D) AS features")
+    known = explicit.users.with_frame(explicit.users.frame.join(judged, "id", "left_semi"))
+    models = {
+        "explicit": FactorModel(known, explicit.items),
+        "implicit": implicit,
+        "popular": FactorModel(Factors(judged, 1, implicit.users.size), popular),
+    }
+    verdicts = (test.judge(one).withColumn("method", F.lit(name)) for name, one in models.items())
+    per_user = reduce(DataFrame.union, verdicts).drop("user_id", "n_relevant", "n_hits")
+    means = [F.avg(name).alias(name) for name in per_user.columns if name != "method"]
+    return per_user.groupBy("method").agg(F.count("*").alias("n_users"), *means)
+
+
 def _measure(predicted: DataFrame, trains: Column, n_models: int) -> list[dict[str, float | None]]:
     """Each model's measures. It was fitted to the rows for which `trains` holds."""
     tests = ~trains & F.isnotnull("prediction")

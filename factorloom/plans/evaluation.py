@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorloom.jobs.reporting import PREDICTIONS, export_predictions, record_errors
 from factorloom.model import PAIR
 from factorloom.operators import evaluation
-from factorloom.operators.list_quality import ranking_quality
+from factorloom.operators.list_quality import RankingTest
 from factorloom.operators.profiling import summarize_factors
 from factorloom.operators.scoring import predict, sorted_predictions
 from factorloom.operators.splitting import in_last_batches
@@ -17,6 +18,7 @@ from factorloom.sources.tables import Tables
 from factorloom.workspace import scratch_path
 
 RECENT_LOADS = 7
+LIKED_FROM = 4.0
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,8 @@ def rates_and_preds_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every rating beside its prediction and squared error, and read the export back."""
     tables = Tables(spark, data_dir)
     output = scratch_path(spark, "export")
-    return export_predictions(tables.usable_ratings(), tables.saved_model(), output).read(PREDICTIONS)
+    export = export_predictions(tables.usable_ratings(), tables.saved_model(), output)
+    return export.read(PREDICTIONS)
 
 
 def scores_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +64,11 @@ def errors_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.activity_band_errors(_predicted(spark, data_dir, "drop"))
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each half star that the saved model predicts, the rating that users really gave."""
+    return evaluation.calibration(_predicted(spark, data_dir, "drop"))
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tail of the saved model's absolute error in each load."""
     return evaluation.error_quantiles(_predicted(spark, data_dir, "drop"))
@@ -77,7 +85,8 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and NDCG of users' top ten, by what they liked in the last seven loads."""
     tables = Tables(spark, data_dir)
     is_recent = in_last_batches(tables.read("ratings"), RECENT_LOADS)
-    return ranking_quality(tables.usable_ratings(), is_recent, tables.saved_model())
+    test = RankingTest(tables.usable_ratings(), is_recent, F.col("rating") >= LIKED_FROM)
+    return test.judge(tables.saved_model())
 
 
 def factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,21 +51,30 @@ FROM (SELECT count(*) AS n, sum(error * error) AS sq_error FROM {SCORED} GROUP B
 GROUP BY band
 """
 
+_PENALTY = """(
+    SELECT 0.01 * coalesce(sum(n * list_dot_product(features::DOUBLE[], features::DOUBLE[])), 0)
+    FROM (SELECT {side}_id, count(*) AS n FROM scored GROUP BY 1)
+    JOIN {side}_factors USING ({side}_id)
+)"""
+
 REGULARIZED_LOSS = f"""
 WITH scored AS {SCORED}
 SELECT *, sq_error + user_penalty + item_penalty AS loss
 FROM (
     SELECT count(*) AS n_rows, coalesce(sum(error * error), 0) AS sq_error,
-        (SELECT 0.01 * coalesce(sum(n * list_dot_product(features::DOUBLE[], features::DOUBLE[])), 0)
-         FROM (SELECT user_id, count(*) AS n FROM scored GROUP BY 1) JOIN user_factors USING (user_id)
-        ) AS user_penalty,
-        (SELECT 0.01 * coalesce(sum(n * list_dot_product(features::DOUBLE[], features::DOUBLE[])), 0)
-         FROM (SELECT item_id, count(*) AS n FROM scored GROUP BY 1) JOIN item_factors USING (item_id)
-        ) AS item_penalty
+           {_PENALTY.format(side="user")} AS user_penalty,
+           {_PENALTY.format(side="item")} AS item_penalty
     FROM scored
 )
 """
 
+PREDICTION_CALIBRATION = f"""
+SELECT floor(prediction * 2) / 2 AS predicted_from, count(*) AS n_rows,
+       avg(prediction) AS mean_prediction, avg(rating) AS mean_rating,
+       sqrt(avg(error * error)) AS rmse
+FROM {SCORED} GROUP BY predicted_from
+"""
+
 _SCORES_OF_NEW_ITEMS = f"""
     SELECT u.user_id, i.item_id, {SCORE} AS score FROM user_factors u, item_factors i
     WHERE NOT EXISTS (FROM earlier e WHERE e.user_id = u.user_id AND e.item_id = i.item_id)

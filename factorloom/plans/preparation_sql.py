@@ -3,7 +3,8 @@
 from factorloom.plans.shared_sql import PARSED_HISTORY, USABLE, trimmed
 
 _PAIR = "PARTITION BY user_id, item_id"
-_IS_LATEST = f"row_number() OVER ({_PAIR} ORDER BY ts DESC NULLS LAST, batch_id DESC, rating DESC) = 1"
+_LATEST_FIRST = "ORDER BY ts DESC NULLS LAST, batch_id DESC, rating DESC"
+_IS_LATEST = f"row_number() OVER ({_PAIR} {_LATEST_FIRST}) = 1"
 
 _RATED_IDS = """(
     SELECT side, id, min(batch_id) AS first_batch
@@ -93,5 +94,6 @@ SELECT 'user' AS side, user_id AS id, count(*) AS n_rows, count(DISTINCT item_id
        avg(rating) AS mean_rating
 FROM {USABLE} GROUP BY user_id
 UNION ALL
-SELECT 'item', item_id, count(*), count(DISTINCT user_id), avg(rating) FROM {USABLE} GROUP BY item_id
+SELECT 'item', item_id, count(*), count(DISTINCT user_id), avg(rating)
+FROM {USABLE} GROUP BY item_id
 """

@@ -8,8 +8,9 @@ from factorloom.jobs.upserts import fold_in_load, user_vectors
 from factorloom.model import ITEM, USER
 from factorloom.operators.alternating import Convergence
 from factorloom.operators.baseline import fit_biases
+from factorloom.operators.explaining import explain_best_item
 from factorloom.operators.fold_in import fold_in
-from factorloom.operators.least_squares import solve_side, system_entries
+from factorloom.operators.least_squares import one_row_per_entry, solve_side, systems_of
 from factorloom.operators.list_quality import list_changes
 from factorloom.operators.profiling import one_row_per_dim
 from factorloom.operators.splitting import in_last_batches, last_batches
@@ -27,8 +28,9 @@ STABLE_WITHIN = 0.001
 def normal_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's least-squares system against the saved item vectors."""
     tables = Tables(spark, data_dir)
-    entries = system_entries(tables.usable_ratings(), USER, tables.saved_factors(ITEM))
-    return entries.withColumnRenamed("id", "user_id")
+    items = tables.saved_factors(ITEM)
+    systems = systems_of(tables.usable_ratings(), USER, items)
+    return one_row_per_entry(systems, items.rank).withColumnRenamed("id", "user_id")
 
 
 def solve_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,12 @@ def solve_implicit_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_top_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's best unrated item, and the three of their ratings that speak for it most."""
+    tables = Tables(spark, data_dir)
+    return explain_best_item(tables.usable_ratings(), tables.saved_factors(ITEM))
+
+
 def fold_in_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve the users of the newest load again, and upsert them into the saved user vectors."""
     tables = Tables(spark, data_dir)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from factorloom.sources.text import append_lines
 from factorloom.streaming.base import REPLAY_DELIVERIES
 from factorloom.streaming.fold_in import FoldInStream
 from factorloom.streaming.ingest import LatestRatings, MessageIngest
-from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor
+from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor, TopicHealth
 from factorloom.streaming.refit import RECOMMENDATIONS, RefitStream, RestartDrill
 from factorloom.streaming.serving import RequestServer
 from factorloom.workspace import scratch_path
@@ -31,7 +29,8 @@ def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message exactly once, as a typed rating or with the reason for its quarantine."""
     job = MessageIngest(spark, scratch_path(spark, "ingest"))
     job.replay(Tables(spark, data_dir).read("topic_messages"), F.col("msg_offset"))
-    return job.log.read().selectExpr("msg_offset", "coalesce(reason, 'ok') AS status", *RATING_COLUMNS)
+    status = "coalesce(reason, 'ok') AS status"
+    return job.log.read().selectExpr("msg_offset", status, *RATING_COLUMNS)
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +40,13 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.counts.read()
 
 
+def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running count of accepted and rejected messages per hour of arrival."""
+    job = TopicHealth(spark, scratch_path(spark, "health"))
+    job.replay(Tables(spark, data_dir).read("topic_messages"), F.unix_seconds("received_at"))
+    return job.table.read()
+
+
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rating of every pair on the topic, in whatever order the messages came."""
     job = LatestRatings(spark, scratch_path(spark, "latest"))
@@ -123,18 +129,19 @@ def stream_refit_batch_lists(
     folder = scratch_path(spark, "shipped")
     output = scratch_path(spark, "refit")
     job = RefitStream(spark, output, folder, remember_messages=False, keep_all_lists=True)
-    unshipped = tables.read("history_lines")
+    unshipped = history = tables.read("history_lines")
     schema = "batch_end long, user_id long, list_rank int, item_id long, score double"
-    logged = {None: small_frame(spark, [], schema)}
+    logged, n_logged = small_frame(spark, [], schema), 0
     for delivery in deliveries(tables.read("topic_messages"), batch_start("received_at"), batches):
         is_shipped = batch_start("shipped_at") <= delivery.until
         append_lines(unshipped.where(is_shipped), folder)
-        unshipped = tables.read("history_lines").where(~is_shipped)
+        unshipped = history.where(~is_shipped)
         job.catch_up(delivery.stream)
-        batch_end = F.lit(delivery.until + BATCH_SECONDS)
-        for version in job.lists.versions()[-1:]:
-            logged.setdefault(version.name, version.read(RECOMMENDATIONS).withColumn("batch_end", batch_end))
-    return reduce(DataFrame.unionByName, logged.values())
+        batch_end = F.lit(delivery.until + BATCH_SECONDS).alias("batch_end")
+        for version in job.lists.versions()[n_logged:]:
+            logged = logged.unionByName(version.read(RECOMMENDATIONS).select(batch_end, "*"))
+            n_logged += 1
+    return logged
 
 
 def _history_folder(tables: Tables) -> str:

@@ -23,6 +23,12 @@ SELECT {EVENT_DAY} AS event_day, count(*) AS n_ratings, sum(rating) AS rating_su
 FROM {PARSED_MESSAGES} WHERE reason IS NULL AND {PLAUSIBLE} GROUP BY event_day
 """
 
+STREAM_TOPIC_HEALTH = f"""
+SELECT epoch(date_trunc('hour', received_at))::BIGINT AS hour_start,
+       coalesce(reason, 'ok') AS status, count(*) AS n_messages
+FROM {PARSED_MESSAGES} GROUP BY hour_start, status
+"""
+
 STREAM_LATEST_RATINGS = f"""
 SELECT user_id, item_id, rating, ts, msg_offset FROM {PARSED_MESSAGES} WHERE reason IS NULL
 QUALIFY row_number() OVER (

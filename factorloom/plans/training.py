@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.functions.clock import DAY
 from factorloom.jobs.fit_export import run_fit_export
 from factorloom.jobs.holdout import run_holdout
 from factorloom.jobs.nightly import SERVING_SETTINGS, run_nightly
 from factorloom.jobs.promotion import run_promotion, run_tuning
 from factorloom.jobs.reporting import PREDICTIONS
+from factorloom.model import PAIR
 from factorloom.operators import selection
 from factorloom.operators.least_squares import positive_pairs
 from factorloom.operators.logs import behavior_ratings
@@ -24,6 +26,7 @@ from factorloom.workspace import checkpoint, scratch_path
 
 FOLDS = 5
 BACKTESTED_LOADS = 3
+HELD_OUT_DAYS = 7
 
 
 def holdout_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +67,15 @@ def fit_implicit_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.withColumnRenamed("n_rows", "n_positive")
 
 
+def compare_feedback_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether explicit, implicit or popularity lists best foresee the last week of behavior."""
+    history = Tables(spark, data_dir).read("history_lines")
+    shipped = F.unix_seconds("shipped_at")
+    is_recent = shipped > (history.agg(F.max(shipped)).first()[0] or 0) - HELD_OUT_DAYS * DAY
+    scores = behavior_ratings(history).select(*PAIR, "rating", is_recent.alias("recent"))
+    return selection.compare_readings(checkpoint(scores), F.col("recent"), FitSettings())
+
+
 def tune_rank_and_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of three ranks and two penalties; the best model is saved."""
     return run_tuning(Tables(spark, data_dir).read("ratings"), scratch_path(spark, "tuning"))

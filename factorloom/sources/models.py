@@ -9,12 +9,8 @@ from pyspark.sql import SparkSession
 from factorloom.concurrency import map_concurrently
 from factorloom.model import FactorModel, Factors
 from factorloom.settings import FitSettings
-from factorloom.sources.filesystem import Location
 from factorloom.sources.store import Store, Version
 
-# Where Spark's ALSModel and its older MatrixFactorizationModel keep user and item vectors.
-_SPARK_MODEL_LAYOUTS = (("userFactors", "itemFactors"), ("data/user", "data/product"))
-
 
 def write_model(
     version: Version, model: FactorModel, settings: FitSettings | None = None
@@ -38,18 +34,6 @@ def read_model(version: Version) -> FactorModel:
     return FactorModel(users, items)
 
 
-def read_spark_model(spark: SparkSession, folder: str) -> FactorModel:
-    """Take over a model that was saved by `pyspark.ml`, `pyspark.mllib` or their JVM forms."""
-    for layout in _SPARK_MODEL_LAYOUTS:
-        if Location(spark, f"{folder}/{layout[0]}").exists():
-            users, items = (
-                spark.read.parquet(f"{folder}/{part}").selectExpr("bigint(id) AS id", "features")
-                for part in layout
-            )
-            return FactorModel.of(users, items)
-    raise FileNotFoundError(f"{folder} holds no model saved by Spark")
-
-
 class ModelStore:
     """All versions of a model, of which one is current.
 

@@ -22,19 +22,25 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output.rstrip("/")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming query whose new or changed rows make up each batch."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, label: str) -> None:
         """Handle one batch. After a failure Spark repeats it, with the same rows and label."""
 
     def start(self, stream: DataFrame, every: float | None = BATCH_SECONDS) -> StreamingQuery:
         """Run a batch `every` so many seconds, or with None until the stream has been caught up."""
-        trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
-        return (
-            stream.writeStream.foreachBatch(lambda batch, no: self.process(batch, f"batch-{no}"))
+        writer = (
+            self.prepare(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
             .option("checkpointLocation", f"{self.output}/_checkpoint")
-            .trigger(**trigger)
-            .start()
         )
+        if every is None:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{every} seconds").start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Resume where the last run stopped, process what has arrived since, and stop."""

@@ -1,7 +1,8 @@
-"""Running totals per day or hour of event time.
+"""Running totals per day or hour.
 
-No rating is too late to count, so these jobs use no watermark. Their tables stay small all the
-same, since only plausible times are counted, and each batch replaces them whole.
+Senders' clocks can be wrong by any amount, and no rating is too late to count, so the totals by
+`ts` use no watermark. Their tables stay small all the same, since only plausible times are counted.
+The topic's own clock is reliable, and totals by `received_at` use Spark's watermarked state.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from factorloom.functions.clock import (
 from factorloom.jobs.loading import RATINGS
 from factorloom.model import FactorModel
 from factorloom.operators.evaluation import squared_error
+from factorloom.operators.logs import parse_messages
 from factorloom.operators.scoring import predict
 from factorloom.operators.validation import usable
+from factorloom.sources.keyed_table import KeyedTable
 from factorloom.sources.store import Store
 from factorloom.streaming.base import KEPT_VERSIONS, StreamJob
 from factorloom.streaming.ingest import MessageLog
+from factorloom.workspace import checkpoint
 
 LATE_AFTER_SECONDS = HOUR
 
@@ -98,3 +102,33 @@ class ErrorMonitor(StreamJob):
     def read(self) -> DataFrame:
         rmse = F.sqrt(F.try_divide("sq_error", "n_scored"))
         return self.sums.read().withColumn("rmse", rmse).drop("sq_error")
+
+
+class TopicHealth(StreamJob):
+    """Count messages per hour of arrival and `status`, to notice a sender that starts to misbehave.
+
+    The topic must be read in order of arrival, give or take `disorder`. Any message older than that
+    is taken to be delivered again, so the state holds only the offsets of that span.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, disorder: str = "1 hour") -> None:
+        super().__init__(spark, output)
+        self.disorder = disorder
+        self.table = KeyedTable(spark, f"{self.output}/health", ["hour_start", "status"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            parse_messages(stream)
+            .selectExpr("msg_offset", "received_at", "coalesce(reason, 'ok') AS status")
+            .withWatermark("received_at", self.disorder)
+            .dropDuplicatesWithinWatermark(["msg_offset"])
+            .groupBy(F.window("received_at", "1 hour"), "status")
+            .count()
+            .selectExpr("unix_seconds(window.start) AS hour_start", "status", "count AS n_messages")
+        )
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        # Spark saves its state while a batch is computed, so even a repeated one must be.
+        changed = checkpoint(batch)
+        if not changed.isEmpty() or not self.table.store.versions():
+            self.table.upsert(changed, label)

@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            # As on a cluster, tasks cannot import the library from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # No result may depend on the session's zone, so the tests use one far from UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -54,7 +56,11 @@ def layout(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]
 
 
 @pytest.fixture(
-    params=["odd", *(pytest.param(one, marks=pytest.mark.slow) for one in ("sample", "odd-shuffled"))]
+    params=[
+        "odd",
+        pytest.param("sample", marks=pytest.mark.slow),
+        pytest.param("odd-shuffled", marks=pytest.mark.slow),
+    ]
 )
 def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """The odd tables, then the sample ones, then the odd ones laid out as if they were huge."""

@@ -1,7 +1,7 @@
 """Small tables full of awkward rows. Everything here is made up for the tests.
 
 One user and one item each hold about a third of the rows, a third of the vectors are copies of one
-another, and the vectors are not round numbers, so that sums depend on their order.
+another, and the vectors use all their digits, so that sums depend on their order.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 LONG, TEXT, TIME = pa.int64(), pa.string(), pa.timestamp("us")
-VECTOR = pa.list_(pa.float32())
+VECTOR, IDS = pa.list_(pa.float32()), pa.list_(LONG)
 COLUMNS = {
     "ratings": dict(user_id=LONG, item_id=LONG, rating=pa.float64(), ts=LONG, batch_id=LONG),
     "rating_lines": dict(line_id=LONG, file_name=TEXT, line=TEXT),
@@ -24,7 +24,7 @@ COLUMNS = {
     "user_factors": dict(user_id=LONG, features=VECTOR),
     "item_factors": dict(item_id=LONG, features=VECTOR),
     "user_requests": dict(
-        request_id=LONG, requested_at=TIME, user_id=LONG, top_n=pa.int32(), candidates=pa.list_(LONG)
+        request_id=LONG, requested_at=TIME, user_id=LONG, top_n=pa.int32(), candidates=IDS
     ),
     "item_requests": dict(request_id=LONG, requested_at=TIME, item_id=LONG, top_n=pa.int32()),
 }
@@ -36,20 +36,23 @@ EPOCH = int(START.replace(tzinfo=UTC).timestamp())
 USERS = [*range(36), -7, 2**31, 2**63 - 1, -(2**63)]
 ITEMS = [*range(100, 146), 0, -3, 2**40, 2**53 + 1]
 LOADS = [-4, 1, 2, 3, 5, 8, 13, 21, 34, 2**33]
+ODD_TIMES = [None, 0, -5, EPOCH * 1000, 2**63 - 1]
 FILES = ["a.log", "A.log", "", "_hidden", "ü/ber 50%.log"]
 LIST_LENGTHS = [None, -1, 0, 1, 3, 10, 10, 10, 33, 2**31 - 1]
 
 # Deliberately corrupted lines; '|' stands for the delimiter.
 ODD_LINES = [
-    *("", " ", "\t", "|||", "user|item|rating|ts", "1|2", "1|2|3", "1|2|3|", "1|2|3|4|", "1|2|3|4|5|6"),
-    *("1||3|4", "|2|3|4", "1|2||4", "1;2;3;4", "1:2:3:4", "1:|2|3|4", "x" * 5000, "1|2|" + "9" * 400),
-    *(" 1|2|3|4", "1| 2 |3|4", "1|2|\t3.5 |4", "1|2|3|4 ", "\x011|2\x1f|3\x00|4", "\x7f1|2|3|4"),
-    *(" 1|2|3|4", "１|2|3|4", "1|2|３|4", "é|2|3|4", "é|2|3|4", "😀|￮|3|4", "￮|😀|3|4"),
-    *("+1|-2|+3|-4", "001|0000000000000000000000002|03.50|004", "-0|2|-0.0|0", "+|2|3|4", "1.0|2|3|4"),
-    *("2147483647|-2147483648|1|9223372036854775807", "2147483648|2|3|4", "1|2|3|9223372036854775808"),
-    *("1|2|3.|4", "1|2|.5|4", "1|2|.|4", "1|2|1e1|4", "1|2|25E-1|4", "1|2|1e|4", "1|2|1e999|4"),
-    *("1|2|NaN|4", "1|2| NaN |4", "1|2|nan|4", "x|2|NaN|4", "1|2|Infinity|4", "1|2|3d|4", "1|2|0x1p1|4"),
-    *("1|2|3|4102444799", "1|2|3|4102444800", "1|2|3|1", "1|2|3|4.5", '"1"|2|3|4', "1|2|1e-999|4"),
+    *("", " ", "\t", "|||", "user|item|rating|ts", "1|2", "1|2|3", "1|2|3|", "1|2|3|4|"),
+    *("1|2|3|4|5|6", "1||3|4", "|2|3|4", "1|2||4", "1;2;3;4", "1:2:3:4", "1:|2|3|4", "x" * 5000),
+    *("1|2|" + "9" * 400, " 1|2|3|4", "1| 2 |3|4", "1|2|\t3.5 |4", "1|2|3|4 "),
+    *("\x011|2\x1f|3\x00|4", "\x7f1|2|3|4", "\xa01|2|3|4", "\uff11|2|3|4", "1|2|\uff13|4"),
+    *("\xe9|2|3|4", "e\u0301|2|3|4", "\U0001f600|\uffee|3|4", "\uffee|\U0001f600|3|4"),
+    *("+1|-2|+3|-4", "001|0000000000000000000000002|03.50|004", "-0|2|-0.0|0", "+|2|3|4"),
+    *("1.0|2|3|4", "2147483647|-2147483648|1|9223372036854775807", "2147483648|2|3|4"),
+    *("1|2|3|9223372036854775808", "1|2|3.|4", "1|2|.5|4", "1|2|.|4", "1|2|1e1|4", "1|2|25E-1|4"),
+    *("1|2|1e|4", "1|2|1e999|4", "1|2|NaN|4", "1|2| NaN |4", "1|2|nan|4", "x|2|NaN|4"),
+    *("1|2|Infinity|4", "1|2|3d|4", "1|2|0x1p1|4", "1|2|3|4102444799", "1|2|3|4102444800"),
+    *("1|2|3|1", "1|2|3|4.5", '"1"|2|3|4', "1|2|1e-999|4"),
 ]
 
 
@@ -101,7 +104,8 @@ def _stars(draw: random.Random, user: int, item: int) -> float:
 
 
 def _moment(draw: random.Random) -> datetime:
-    return START + timedelta(seconds=3 * draw.randrange(60), microseconds=draw.choice([-1, 0, 0, 1]))
+    seconds = 3 * draw.randrange(60)
+    return START + timedelta(seconds=seconds, microseconds=draw.choice([-1, 0, 0, 1]))
 
 
 def _with_copies(draw: random.Random, rows: list[tuple]) -> list[tuple]:
@@ -112,12 +116,13 @@ def _ratings(draw: random.Random) -> list[tuple]:
     rows = []
     for _ in range(900):
         user, item = _skewed(draw, USERS), _skewed(draw, ITEMS)
-        ts = draw.choice([EPOCH + 3 * draw.randrange(60)] * 12 + [None, 0, -5, EPOCH * 1000, 2**63 - 1])
+        ts = draw.choice([EPOCH + 3 * draw.randrange(60)] * 12 + ODD_TIMES)
         rows.append((user, item, _stars(draw, user, item), ts, draw.choice(LOADS)))
     rows += [(1, item, 4.0, EPOCH + 3 * at, 2) for at, item in enumerate([*ITEMS, 900])]
     for load in (LOADS[1], LOADS[-1]):
         rows += [(3, 101, value, EPOCH, load) for value in (None, math.nan, math.inf, -math.inf)]
-        rows += [(None, 777, 3.0, EPOCH, load), (778, None, 3.0, None, load), (None, None, None, 0, load)]
+        rows += [(None, 777, 3.0, EPOCH, load), (778, None, 3.0, None, load)]
+        rows += [(None, None, None, 0, load)]
     rows += [(5, 102, -9.0, EPOCH, 3), (779, 103, 0.0, EPOCH, LOADS[-1]), (4, 104, math.nan, 1, 55)]
     return _with_copies(draw, rows)
 
@@ -128,7 +133,8 @@ def _lines(draw: random.Random, delimiter: str, count: int) -> list[str]:
         user, item = _skewed(draw, USERS[:37]), _skewed(draw, ITEMS[:48])
         ts = EPOCH - draw.choice([0, 3600, 86400]) + 3 * draw.randrange(60)
         lines.append(f"{user}|{item}|{_stars(draw, user, item)}|{ts}")
-    return [line.replace("|", delimiter) for line in lines + lines[:1] * (count // 2) + ODD_LINES * 2]
+    lines += lines[:1] * (count // 2) + ODD_LINES * 2
+    return [line.replace("|", delimiter) for line in lines]
 
 
 def _vectors(draw: random.Random, ids: list[int]) -> list[tuple]:
@@ -142,7 +148,8 @@ def _vectors(draw: random.Random, ids: list[int]) -> list[tuple]:
 
 def _request(draw: random.Random, at: int, ids: list[int]) -> tuple:
     request_id = (at * 37) % 127
-    return request_id, _moment(draw), _skewed(draw, [*ids, 1, 1, None, 555]), draw.choice(LIST_LENGTHS)
+    asked_about = [*ids, 1, 1, None, 555]
+    return request_id, _moment(draw), _skewed(draw, asked_about), draw.choice(LIST_LENGTHS)
 
 
 def _candidates(draw: random.Random) -> list[int | None] | None:

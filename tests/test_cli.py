@@ -26,10 +26,14 @@ COMMANDS = {
     "stream-refit {topic} {out} --history {history} --once " + QUICK: ("lists", "recommendations"),
     "stream-ingest {topic} {out} --stop-after 5": ("messages", "quarantine"),
     "stream-counts {topic} {out} --once": ("counts", "totals"),
+    "stream-health {topic} {out} --once": ("health", "changes"),
     "stream-latest {topic} {out} --once": ("ratings", "changes"),
     "stream-monitor {ratings} {out} --model {model} --once": ("errors", "totals"),
     "stream-fold-in {ratings} {out} --model {model} --once": ("user_factors", "changes"),
-    "stream-serve {requests} {out} --model {model} --ratings {ratings} --once": ("answers", "answers"),
+    "stream-serve {requests} {out} --model {model} --ratings {ratings} --once": (
+        "answers",
+        "answers",
+    ),
 }
 
 
@@ -65,7 +69,9 @@ def test_command_publishes_its_output(spark, run, tmp_path, command):
 def test_an_imported_model_can_be_challenged_by_a_refit(spark, run, tmp_path):
     ratings = spark.range(20).selectExpr("id AS user", "100 AS item", "-50D AS rating")
     ALS(rank=1, maxIter=1, seed=0).fit(ratings).save(f"{tmp_path}/theirs")
-    assert run("import-model {out}/theirs {out}/model") == 0
+    assert run("import-model {out}/theirs {out}/first") == 0
+    assert run("export-model {out}/first {out}/older --library mllib") == 0
+    assert run("import-model {out}/older {out}/model") == 0
     assert run("promote {ratings} {out} --seed 3 " + QUICK) == 0
     candidate = ModelStore(spark, f"{tmp_path}/model").store.find("candidate")
     assert FitSettings(**candidate.notes["settings"]) == FitSettings(2, 1, 0.1, seed=3)

@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, factors, rows_of, run_sql
 def test_error_quantiles(spark, data_dir):
     errors = run_sql(data_dir, f"SELECT batch_id, abs(error) AS error FROM {SCORED}").to_pandas()
     loads = evaluation.approx_error_quantiles(spark, data_dir).collect()
-    assert {load.batch_id: load.n_rows for load in loads} == errors.batch_id.value_counts().to_dict()
+    assert dict(load[:2] for load in loads) == errors.batch_id.value_counts().to_dict()
     for load in loads:
         ordered = np.sort(errors.error[errors.batch_id == load.batch_id])
         for share, estimate in ((0.5, load.p50), (0.9, load.p90), (0.99, load.p99)):
@@ -79,7 +79,8 @@ def test_random_split(spark, data_dir):
 
 
 def test_random_split_follows_its_seed(spark, odd_dir):
-    one, same, other = (rows_of(preparation.random_split(spark, odd_dir, seed)) for seed in (1, 1, 9))
+    splits = (preparation.random_split(spark, odd_dir, seed) for seed in (1, 1, 9))
+    one, same, other = map(rows_of, splits)
     assert one == same != other
 
 

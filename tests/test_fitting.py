@@ -7,13 +7,16 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from factorloom.operators.selection import compare_readings
 from factorloom.plans import streams, training
 from factorloom.plans.ingest_sql import PARSE_LENIENT_LINES, PARSE_STRICT_LINES
 from factorloom.plans.preparation_sql import DEDUPE_LATEST
 from factorloom.plans.shared_sql import PARSED_HISTORY, PARSED_MESSAGES
+from factorloom.settings import FitSettings
 from tests import brute_force as brute
-from tests.support import assert_close, assert_same_rows, run_sql
+from tests.support import assert_close, assert_same_rows, frame, run_sql
 
 
 def assert_counts(result, ratings, column="n_rows"):
@@ -91,6 +94,37 @@ def test_implicit_fit(spark, data_dir):
     assert_lists(result, seen=pairs)
 
 
+def test_popularity_is_judged_on_the_last_week_of_behavior(spark, sample_dir):
+    week = "shipped_at > (SELECT max(shipped_at) FROM history_lines) - INTERVAL 7 DAY"
+    lines = f"SELECT user_id, item_id, rating, {week} AS recent FROM {PARSED_HISTORY}"
+    scores = run_sql(sample_dir, f"{lines} WHERE reason IS NULL").to_pandas()
+    earlier, liked = scores[~scores.recent], scores[scores.recent & (scores.rating > 0)]
+    raters = earlier.groupby("item_id").user_id.nunique()
+    ranked = sorted(raters.index, key=lambda item: (-raters[item], item))
+    precisions = []
+    for user, own in earlier.groupby("user_id"):
+        seen = set(own.item_id)
+        wanted = set(liked.item_id[liked.user_id == user]) - seen
+        if wanted and len(brute.positive_pairs(own)):
+            precisions.append(len(wanted & {*[one for one in ranked if one not in seen][:10]}) / 10)
+    methods = training.compare_feedback_modes(spark, sample_dir).toPandas().set_index("method")
+    assert list(methods.n_users) == [len(precisions)] * 3
+    assert methods.precision_at_10["popular"] == pytest.approx(np.mean(precisions))
+
+
+def test_only_the_implicit_reading_finds_tastes_that_show_in_visits_alone(spark):
+    draw = np.random.default_rng(0)
+    rows = [
+        (user, int(30 * (user % 4) + item), float(draw.integers(1, 9)), at >= 15)
+        for user in range(120)
+        for at, item in enumerate(draw.permutation(30)[:25])
+    ]
+    scores = frame(spark, rows, "user_id int, item_id int, rating double, recent boolean")
+    verdict = compare_readings(scores, F.col("recent"), FitSettings(rank=4))
+    precision = dict(verdict.select("method", "precision_at_10").collect())
+    assert precision["implicit"] > 0.6 > 0.3 > max(precision["explicit"], precision["popular"])
+
+
 def test_holdout_job(spark, data_dir):
     result = training.holdout_rmse_job(spark, data_dir)
     lines = run_sql(data_dir, PARSE_STRICT_LINES).drop_columns("line_id")
@@ -209,7 +243,8 @@ def test_batch_lists_cover_the_history_of_the_moment_and_that_batch_only(spark,
     assert len(ends) == 3 and all(end % 6 == 0 for end in ends)
     for start, end in zip([0, *ends], ends):
         shipped = f"(FROM {PARSED_HISTORY} WHERE epoch(shipped_at) < {end})"
-        sent = f"(FROM {PARSED_MESSAGES} WHERE floor(epoch(received_at)) BETWEEN {start} AND {end - 1})"
+        in_batch = f"floor(epoch(received_at)) BETWEEN {start} AND {end - 1}"
+        sent = f"(FROM {PARSED_MESSAGES} WHERE {in_batch})"
         trained = pd.concat([brute.accepted_ratings(sample_dir, one) for one in (shipped, sent)])
         logged = lists[lists.batch_end == end]
         assert logged.user_id.value_counts().to_dict() == dict.fromkeys(trained.user_id, 10)

@@ -48,7 +48,8 @@ def rating_files(tmp_path):
     folder = tmp_path / "input"
     folder.mkdir()
     (folder / "a.txt").write_text("".join(f"{u}::{i}::{rating}::9\n" for u, i, rating in GRID))
-    (folder / "b.txt").write_text("who::what\n" + "".join(f"{100 + u}::1::3::9\n" for u in range(40)))
+    single_ratings = "".join(f"{100 + user}::1::3::9\n" for user in range(40))
+    (folder / "b.txt").write_text("who::what\n" + single_ratings)
     return str(folder)
 
 
@@ -84,7 +85,7 @@ def test_an_export_replaces_that_of_an_earlier_run(spark, rating_files, tmp_path
 
 
 @pytest.mark.parametrize(("single_file", "n_files"), [(False, 4), (True, 1)])
-def test_predictions_go_to_many_files_unless_one_is_asked_for(spark, tmp_path, single_file, n_files):
+def test_predictions_go_to_one_file_only_on_request(spark, tmp_path, single_file, n_files):
     ratings = grid_in_loads(spark).repartition(4)
     version = export_predictions(ratings, grid_model(spark), str(tmp_path), single_file)
     assert len(list(Path(version.path("predictions")).glob("*.parquet"))) == n_files
@@ -147,13 +148,14 @@ def test_backtest_leaves_out_a_load_without_a_past(spark):
 
 
 def test_indexes_map_back_to_the_ids(spark, layout, tmp_path):
-    rows = [(2**62, -5, 1.0, 0, 1), (3, -5, None, 0, 1), (3, 2**40, 2.0, 0, 1), (None, 8, 1.0, 0, 1)]
-    version = encode_ratings(ratings_table(spark, rows), str(tmp_path))
+    rows = [(2**62, -5, 1.0, 0, 1), (3, -5, None, 0, 1), (3, 2**40, 2.0, 0, 1)]
+    ratings = ratings_table(spark, [*rows, (None, 8, 1.0, 0, 1)])
+    version = encode_ratings(ratings, str(tmp_path))
     dictionary, decoded = IdDictionary.of(version.read("dictionary")), version.read("encoded")
     for side in ("user", "item"):
         decoded = dictionary.decode(decoded.withColumnRenamed(f"{side}_idx", "idx"), side)
         decoded = decoded.withColumnRenamed("id", f"{side}_id")
-    assert set(rows_of(decoded.select("user_id", "item_id", "rating", "ts", "batch_id"))) == {*rows[:3]}
+    assert set(rows_of(decoded.select(*ratings.columns))) == set(rows)
 
 
 def test_extending_a_dictionary_again_adds_nothing(spark, tmp_path):

@@ -16,7 +16,7 @@ from factorloom.plans import (
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
-MODULES = (ingest_sql, preparation_sql, evaluation_sql, recommendation_sql, solving_sql, streams_sql)
+MODULES = ingest_sql, preparation_sql, evaluation_sql, recommendation_sql, solving_sql, streams_sql
 STATEMENTS = {
     name: getattr(module, name.upper())
     for module in MODULES

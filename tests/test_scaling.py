@@ -18,7 +18,8 @@ QUERIES = all_queries()
 @pytest.fixture
 def skewed(spark):
     """30,000 rows. A third are copies with key 0, and a sixth have no key."""
-    with session_options(spark, {**TINY_LIMITS, TASK_ROWS: "500", "spark.sql.shuffle.partitions": "32"}):
+    limits = {**TINY_LIMITS, TASK_ROWS: "500", "spark.sql.shuffle.partitions": "32"}
+    with session_options(spark, limits):
         yield spark.range(30_000, numPartitions=24).selectExpr(
             "int(CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id % 1000 END) AS key"
         )
@@ -103,7 +104,9 @@ def test_scoring_broadcasts_only_within_the_limit_and_stays_in_the_jvm(plan_of,
     assert "Python" not in plan and "Arrow" not in plan
 
 
-@pytest.mark.parametrize("name", ["top_unseen_items", "similar_items", "audience_for_item_requests"])
+@pytest.mark.parametrize(
+    "name", ["top_unseen_items", "similar_items", "audience_for_item_requests"]
+)
 def test_ranking_joins_nothing_to_everything(plan_of, layout, name):
     plan = plan_of(name)
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "SinglePartition"))

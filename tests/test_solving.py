@@ -6,11 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from factorloom.operators.explaining import explain_best_item
 from factorloom.operators.least_squares import solve_side
 from factorloom.operators.training import refit
 from factorloom.plans import solving, streams
 from factorloom.plans.preparation_sql import DEDUPE_LATEST
 from factorloom.settings import FitSettings
+from factorloom.sources.tables import Tables
 from tests import brute_force as brute
 from tests.support import assert_same_rows, factors, frame, run_sql
 
@@ -55,6 +57,31 @@ def test_implicit_users_count_unrated_items_as_disinterest(spark, data_dir):
     assert_same_rows(solving.solve_implicit_users(spark, data_dir), expected)
 
 
+def test_a_reason_is_what_one_rated_item_adds_to_the_score(spark, data_dir):
+    ratings, items = brute.usable_ratings(data_dir), brute.saved_vectors(data_dir, "item")
+    ids, matrix = np.array(list(items)), brute.stacked(items, items)
+    users, rows = brute.solve(ratings, "user", items), []
+    for user, own in ratings[ratings.item_id.isin(ids)].groupby("user_id"):
+        unrated = ~np.isin(ids, own.item_id)
+        ranked, scores = brute.ranking(users[user], ids[unrated], matrix[unrated])
+        for best, score in zip(ranked[:1], scores):
+            design = brute.stacked(items, own.item_id)
+            influence = np.linalg.pinv(np.vstack([design, np.sqrt(0.01 * len(own)) * np.eye(10)]))
+            terms = (own.rating * (items[best] @ influence)[: len(own)]).groupby(own.item_id).sum()
+            reasons = sorted(terms.items(), key=lambda term: (-round(term[1], 11), term[0]))[:3]
+            rows += [(user, best, score, at + 1, *reason) for at, reason in enumerate(reasons)]
+    result = solving.explain_top_item(spark, data_dir)
+    assert_same_rows(result, pd.DataFrame(rows, columns=result.columns))
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_all_reasons_add_up_to_the_score(spark, odd_dir, implicit):
+    tables, settings = Tables(spark, odd_dir), FitSettings(implicit=implicit)
+    reasons = explain_best_item(tables.usable_ratings(), tables.saved_factors("item"), settings, 99)
+    totals = reasons.groupBy("user_id", "score").sum("contribution").collect()
+    assert totals and [row[2] for row in totals] == pytest.approx([row.score for row in totals])
+
+
 def test_fold_in_upserts_only_the_users_of_the_newest_load(spark, data_dir):
     saved, new = brute.saved_vectors(data_dir, "user"), folded_in(data_dir)
     outcomes = dict.fromkeys(saved, "kept")

@@ -7,8 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.mllib.recommendation import ALS as OlderALS
+from pyspark.mllib.recommendation import MatrixFactorizationModel
 from pyspark.sql import functions as F
 
 from factorloom.model import FactorModel
@@ -16,7 +17,8 @@ from factorloom.operators.recommending import items_for_users
 from factorloom.operators.scoring import predict
 from factorloom.settings import FitSettings
 from factorloom.sources.keyed_table import KeyedTable
-from factorloom.sources.models import ModelStore, read_spark_model
+from factorloom.sources.models import ModelStore
+from factorloom.sources.spark_models import read_spark_model, write_spark_model
 from factorloom.sources.store import Store
 from factorloom.workspace import CHECKPOINT_DIR, checkpoint, scratch_path, shared_folder
 from tests.support import factors, frame, rows_of
@@ -45,7 +47,8 @@ def test_the_latest_version_replaces_and_all_versions_append(spark, tmp_path):
 
 
 def test_reading_before_anything_is_published_fails_clearly(spark, tmp_path):
-    for read in (ModelStore(spark, str(tmp_path)).load, KeyedTable(spark, str(tmp_path), ["n"]).read):
+    root = str(tmp_path)
+    for read in (ModelStore(spark, root).load, KeyedTable(spark, root, ["n"]).read):
         with pytest.raises(FileNotFoundError, match="Nothing has been published"):
             read()
 
@@ -140,13 +143,33 @@ def test_a_model_saved_by_spark_ml_gives_the_same_predictions_and_lists(spark, t
 
 
 def test_a_model_saved_by_mllib_gives_the_same_predictions(spark, tmp_path):
-    theirs = OlderALS.train(spark.sparkContext.parallelize(RATINGS, 2), rank=3, iterations=2, seed=1)
+    ratings = spark.sparkContext.parallelize(RATINGS, 2)
+    theirs = OlderALS.train(ratings, rank=3, iterations=2, seed=1)
     theirs.save(spark.sparkContext, str(tmp_path / "model"))
     ours = read_spark_model(spark, str(tmp_path / "model"))
     predicted = predict(frame(spark, [(2, 7)], "user_id int, item_id int"), ours).first()
     assert predicted.prediction == pytest.approx(theirs.predict(2, 7))
 
 
+def test_both_of_sparks_classes_load_an_exported_model(spark, tmp_path):
+    model = model_of(spark, 0.5, 2.0)
+    for library in ("ml", "mllib"):
+        write_spark_model(model, str(tmp_path / library), library)
+    pairs = frame(spark, [(2, 9)], "user_id int, item_id int")
+    assert rows_of(ALSModel.load(str(tmp_path / "ml")).transform(pairs)) == [(2, 9, 4.25)]
+    older = MatrixFactorizationModel.load(spark.sparkContext, str(tmp_path / "mllib"))
+    assert older.recommendProducts(2, 10) == [(2, 9, 4.25)]
+
+
+def test_an_export_refuses_wide_ids_and_occupied_folders(spark, tmp_path):
+    wide = FactorModel(factors(spark, {1: [1]}), factors(spark, {2**31: [1]}))
+    with pytest.raises(ValueError, match=f"item {2**31}"):
+        write_spark_model(wide, str(tmp_path))
+    (tmp_path / "notes.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        write_spark_model(model_of(spark, 1.0), str(tmp_path))
+
+
 def test_scratch_work_goes_to_the_folder_that_the_session_names(spark):
     named = Path(spark.conf.get(CHECKPOINT_DIR))
     before = set(named.glob("*/rdd-*"))

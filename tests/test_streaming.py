@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ from factorloom.sources.topic import archived_messages, from_kafka_records
 from factorloom.streaming.fold_in import FoldInStream
 from factorloom.streaming.history import HistoryMirror
 from factorloom.streaming.ingest import HistoryLoader, LatestRatings, MessageIngest
-from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor
+from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor, TopicHealth
 from factorloom.streaming.refit import RefitStream, RestartDrill
 from factorloom.streaming.serving import RequestServer
 from tests.support import assert_same_rows, frame, rows_of, run_sql
@@ -46,7 +46,8 @@ def run_in_disorder(spark, odd_dir, tmp_path):
 
         rows, inbox = pq.read_table(f"{odd_dir}/{table}.parquet"), tmp_path / "inbox"
         inbox.mkdir()
-        for at, part in enumerate(np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)):
+        shuffled = np.random.default_rng(0).permutation(len(rows))
+        for at, part in enumerate(np.array_split(shuffled, 3)):
             pq.write_table(rows.take(part), inbox / f"{at}.parquet")
             job = EveryBatchTwice(spark, str(tmp_path / "out"), *arguments)
             job.catch_up(spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox)))
@@ -59,9 +60,9 @@ def run_in_disorder(spark, odd_dir, tmp_path):
 def send(spark, tmp_path):
     """Add messages, given by offset, to an archived topic, and return the stream of it."""
 
-    def add(values):
-        rows = [(offset, NOON, value) for offset, value in values.items()]
-        frame(spark, rows, SCHEMAS["topic_messages"]).write.mode("append").parquet(f"{tmp_path}/topic")
+    def add(values, received_at=NOON):
+        rows = [(offset, received_at, value) for offset, value in values.items()]
+        frame(spark, rows, SCHEMAS["topic_messages"]).write.parquet(f"{tmp_path}/topic", "append")
         return archived_messages(spark, f"{tmp_path}/topic")
 
     return add
@@ -88,6 +89,23 @@ def test_daily_counts(run_in_disorder, odd_dir):
     assert_same_rows(result, run_sql(odd_dir, streams_sql.STREAM_DAILY_COUNTS))
 
 
+def test_topic_health_counts_a_message_once_however_late_it_comes_again(spark, send, tmp_path):
+    class DiesAfterItsBatch(TopicHealth):
+        def process(self, batch, label):
+            super().process(batch, label)
+            raise InterruptedError("killed")
+
+    evening = NOON + timedelta(hours=6)
+    with pytest.raises(Exception, match="killed"):
+        DiesAfterItsBatch(spark, f"{tmp_path}/out").catch_up(send({1: "1,1,1", 2: "no rating"}))
+    job = TopicHealth(spark, f"{tmp_path}/out")
+    job.catch_up(send({3: "1,1,1"}, evening))
+    send({1: "1,1,1"})
+    job.catch_up(send({3: "1,1,1", 4: "1,1,1"}, evening))
+    first, last = int(NOON.timestamp()), int(evening.timestamp())
+    assert rows_of(job.table.read()) == [(first, "arity", 1), (first, "ok", 1), (last, "ok", 2)]
+
+
 def test_latest_ratings(run_in_disorder, odd_dir):
     result = run_in_disorder("topic_messages", LatestRatings).table.read()
     assert_same_rows(result, run_sql(odd_dir, streams_sql.STREAM_LATEST_RATINGS))
@@ -99,7 +117,8 @@ def test_error_monitor(run_in_disorder, odd_dir, tables):
 
 
 def test_requests_are_answered_once(run_in_disorder, odd_dir, tables):
-    job = run_in_disorder("user_requests", RequestServer, tables.saved_model(), tables.read("ratings"))
+    model, ratings = tables.saved_model(), tables.read("ratings")
+    job = run_in_disorder("user_requests", RequestServer, model, ratings)
     assert_same_rows(job.read(), run_sql(odd_dir, streams_sql.STREAM_SERVE_REQUESTS))
 
 
