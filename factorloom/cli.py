@@ -8,6 +8,7 @@ from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.jobs import loading, promotion
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("factorloom").setLevel(logging.INFO)
     try:
         args.run(open_session(f"factorloom {args.command}"), args)
-    except (ValueError, FileNotFoundError, FileExistsError) as problem:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as problem:
         print(f"factorloom {args.command}: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -189,9 +190,9 @@ def stream_fold_in(spark: SparkSession, args: Namespace) -> None:
 
 def stream_serve(spark: SparkSession, args: Namespace) -> None:
     """Answer a growing table of user requests."""
-    model, ratings = ModelStore(spark, args.model).load(), _table(spark, "ratings", args.ratings)
-    requests = spark.readStream.schema(SCHEMAS["user_requests"]).parquet(args.input)
-    _follow(RequestServer(spark, args.output, model, ratings), requests, args)
+    model = ModelStore(spark, args.model).load()
+    job = RequestServer(spark, args.output, model, lambda: _table(spark, "ratings", args.ratings))
+    _follow(job, spark.readStream.schema(SCHEMAS["user_requests"]).parquet(args.input), args)
 
 
 def build_parser() -> ArgumentParser:
@@ -332,11 +333,10 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
-    running = job.start(stream, None if args.once else args.every)
-    try:
-        running.awaitTermination(args.stop_after)
-    finally:
-        running.stop()
+    if args.once:
+        job.catch_up(stream)
+    else:
+        job.run(stream, args.every, args.stop_after)
 
 
 def _publish(rows: DataFrame, output: str, table: str) -> None:

@@ -20,8 +20,9 @@ def current_ratings(spark: SparkSession, root: str) -> KeyedTable:
 def user_vectors(saved: Factors, root: str) -> KeyedTable:
     """A copy of a model's user vectors that takes upserts. Unsolved users have `n_rows` 0."""
     table = KeyedTable(saved.frame.sparkSession, root, ["id"])
-    copy = saved.frame.selectExpr("id", "0L AS n_rows", "CAST(features AS array<double>)")
-    table.upsert(copy, "saved-model")
+    if not table.store.versions():
+        copy = saved.frame.selectExpr("id", "0L AS n_rows", "CAST(features AS array<double>)")
+        table.upsert(copy, "saved-model")
     return table
 
 

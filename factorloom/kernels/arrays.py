@@ -43,6 +43,18 @@ class Groups:
             yield members, self._order[self._starts[members, None] + np.arange(size)]
 
 
+def in_tiles(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have `n_rows`."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= n_rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def to_matrix(vectors: ArrowColumn, width: int) -> np.ndarray:
     """A column of equally long lists as a double-precision matrix."""
     return list_values(vectors).astype(np.float64, copy=False).reshape(len(vectors), width)

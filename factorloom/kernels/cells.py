@@ -7,8 +7,8 @@ import numpy as np
 from factorloom.kernels.arrays import directions
 from factorloom.kernels.centers import refined
 
+ROUNDING_SLACK = 1e-9
 _REFINEMENTS = 4
-_ROUNDING_SLACK = 1e-9
 
 
 def choose_centers(sample: np.ndarray, count: int) -> np.ndarray:
@@ -38,15 +38,7 @@ def cells_in_reach(
     zero query all scores tie, and only the cells that hold the lowest ids matter.
     """
     lengths = directions(queries)[1][:, None]
-    slack = _ROUNDING_SLACK * (cells["radii"] + directions(cells["centers"])[1])
+    slack = ROUNDING_SLACK * (cells["radii"] + directions(cells["centers"])[1])
     ceilings = queries @ cells["centers"].T + lengths * (cells["radii"] + slack)
     id_order = np.argsort(np.argsort(cells["lowest_ids"]))
     return np.where(lengths > 0, ceilings >= floors[:, None], id_order < depths[:, None])
-
-
-def shortlist_floors(centers: np.ndarray, sample: np.ndarray, depth: int) -> np.ndarray:
-    """For each center, a score that its `depth` best vectors of the sample reach."""
-    if depth > len(sample):
-        return np.full(len(centers), -np.inf)
-    floors = np.array([np.partition(sample @ center, -depth)[-depth] for center in centers])
-    return floors - _ROUNDING_SLACK * np.abs(sample).max()

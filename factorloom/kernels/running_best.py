@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from factorloom.kernels.arrays import (
+    in_tiles,
     list_lengths,
     list_values,
     positions_in_runs,
@@ -31,7 +32,7 @@ def running_best(
     floors = np.full(len(queries), -np.inf)
     held: list[pa.RecordBatch] = []
     n_merged = 0
-    for tile in _tiles(candidates, tile_rows):
+    for tile in in_tiles(candidates, tile_rows):
         vectors = to_matrix(tile["features"], len(tile["features"][0]))
         asking = queries.append_column("skip", _skips_per_query(tile, query_ids))
         asking = asking.append_column("floor", pa.array(floors))
@@ -44,17 +45,6 @@ def running_best(
     yield from held
 
 
-def _tiles(batches: Batches, n_rows: int) -> Batches:
-    waiting: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= n_rows:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def _skips_per_query(tile: pa.RecordBatch, query_ids: np.ndarray) -> pa.ListArray:
     queries = np.searchsorted(query_ids, list_values(tile["skip"]))
     skipped = np.repeat(tile["id"].to_numpy(), list_lengths(tile["skip"]))

@@ -128,7 +128,7 @@ class UsersInPlace:
 
         solved = self._by_user.mapInArrow(lambda batches: map(solve_users, batches), SOLUTIONS)
         users = checkpoint(solved.select(*_VECTOR_COLUMNS))
-        catalog = self._spark.createDataFrame(items.select(_VECTOR_COLUMNS)).coalesce(1)
+        catalog = self._spark.createDataFrame(items.select(_VECTOR_COLUMNS))
         return FactorModel(
             Factors(users, sweep.rank, self._n_users), Factors(catalog, sweep.rank, len(items))
         )

@@ -31,7 +31,10 @@ def items_for_users(
 ) -> DataFrame:
     """Every user's best items, leaving out the user-item pairs in `seen`."""
     rated = None if seen is None else seen.select("user_id", "item_id").toDF("id", "match_id")
-    lists = best_matches(model.users.frame, model.items, top_n, excluded=rated, decimals=decimals)
+    users = model.users
+    lists = best_matches(
+        users.frame, model.items, top_n, excluded=rated, decimals=decimals, n_queries=users.size
+    )
     return lists.toDF("user_id", "list_rank", "item_id", "score")
 
 
@@ -40,7 +43,8 @@ def users_for_items(
 ) -> DataFrame:
     """Every item's most interested users, leaving out the user-item pairs in `seen`."""
     rated = None if seen is None else seen.select("item_id", "user_id").toDF("id", "match_id")
-    lists = best_matches(model.items.frame, model.users, top_n, excluded=rated)
+    items = model.items
+    lists = best_matches(items.frame, model.users, top_n, excluded=rated, n_queries=items.size)
     return lists.toDF("item_id", "list_rank", "user_id", "score")
 
 
@@ -79,7 +83,9 @@ def list_for_one(model: FactorModel, side: str, chosen: int, top_n: int = LIST_L
 def similar(factors: Factors, side: str, top_n: int = LIST_LENGTH) -> DataFrame:
     """Each vector's others of highest `cosine`. Zero vectors, which have none, are left out."""
     units = _unit_vectors(factors)
-    lists = best_matches(units.frame, units, top_n, exclude_self=True, decimals=COSINE_DECIMALS)
+    lists = best_matches(
+        units.frame, units, top_n, exclude_self=True, decimals=COSINE_DECIMALS, n_queries=units.size
+    )
     return lists.toDF(f"{side}_id", "list_rank", f"similar_{side}_id", "cosine")
 
 

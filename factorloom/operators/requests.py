@@ -72,14 +72,16 @@ def answer_as_of(requests: DataFrame, ratings: DataFrame, model: FactorModel) ->
     asks = requests.select(
         "request_id", "user_id", _top_n(), F.unix_seconds("requested_at").alias("asked_at")
     )
-    asks = checkpoint(asks.where("user_id IS NOT NULL AND top_n >= 1").distinct())
-    spans = asks.groupBy("user_id").agg(
-        F.min("asked_at").alias("first_asked"),
-        F.max("asked_at").alias("last_asked"),
-        F.max("top_n").alias("longest"),
-        F.count("*").alias("n_requests"),
+    asks = asks.where("user_id IS NOT NULL AND top_n >= 1")
+    spans = checkpoint(
+        asks.groupBy("user_id").agg(
+            F.min("asked_at").alias("first_asked"),
+            F.max("asked_at").alias("last_asked"),
+            F.max("top_n").alias("longest"),
+            F.ceil(F.count("*") / tile_rows(asks.sparkSession)).alias("n_slices"),
+        )
     )
-    span_bytes = vector_bytes(asks.count(), len(spans.columns))
+    span_bytes = vector_bytes(spans.count(), len(spans.columns))
     sightings = checkpoint(
         lookup(ratings, spans, ["user_id"], table_bytes=span_bytes)
         .where("ts <= last_asked")
@@ -87,7 +89,8 @@ def answer_as_of(requests: DataFrame, ratings: DataFrame, model: FactorModel) ->
         .agg(F.min("ts").alias("seen_at"), F.expr("bool_or(ts <= first_asked) AS seen_by_all"))
     )
     rankings = _rank_once_per_user(spans, sightings, model)
-    return _walk(lookup(asks, spans, ["user_id"], table_bytes=span_bytes), rankings)
+    counted = lookup(asks.distinct(), spans, ["user_id"], table_bytes=span_bytes, skewed_like=asks)
+    return _walk(counted, spans, rankings)
 
 
 def _rank_once_per_user(spans: DataFrame, sightings: DataFrame, model: FactorModel) -> DataFrame:
@@ -105,17 +108,21 @@ def _rank_once_per_user(spans: DataFrame, sightings: DataFrame, model: FactorMod
     )
 
 
-def _walk(asks: DataFrame, rankings: DataFrame) -> DataFrame:
+def _walk(asks: DataFrame, spans: DataFrame, rankings: DataFrame) -> DataFrame:
     """Meet slices of a user's requests with pages of their ranking, both of bounded size."""
-    spark = asks.sparkSession
-    size = tile_rows(spark)
-    slice_no = F.pmod(F.xxhash64("request_id"), F.ceil(F.col("n_requests") / size))
-    slices = asks.groupBy("user_id", slice_no.alias("slice")).agg(
-        F.collect_list(F.struct("request_id", "top_n", "asked_at")).alias("requests")
+    spark, keys = asks.sparkSession, ["user_id", "slice"]
+    slices = (
+        asks.withColumn("slice", F.pmod(F.xxhash64("request_id"), "n_slices"))
+        .repartition(compute_partitions(spark), *keys)
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("request_id", "top_n", "asked_at")).alias("requests"))
     )
     entry = F.struct("list_rank", "item_id", "score", "seen_at")
-    pages = rankings.groupBy("user_id", F.floor(F.col("list_rank") / size).alias("page")).agg(
-        F.sort_array(F.collect_list(entry)).alias("entries")
+    pages = (
+        rankings.groupBy("user_id", F.floor(F.col("list_rank") / tile_rows(spark)))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .join(spans, "user_id")
+        .selectExpr("user_id", "entries", "explode(sequence(0, n_slices - 1)) AS slice")
     )
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +131,7 @@ def _walk(asks: DataFrame, rankings: DataFrame) -> DataFrame:
 
     best_first = Window.partitionBy("request_id").orderBy(F.desc("score"), "item_id")
     return (
-        slices.join(pages, "user_id")
-        .repartition(compute_partitions(spark), "user_id", "slice", "page")
+        slices.join(pages, keys)
         .mapInArrow(answer, ANSWERS)
         .withColumn("list_rank", F.row_number().over(best_first))
         .where("list_rank <= top_n")

@@ -72,29 +72,32 @@ def predict(
 
 
 def predict_by(
-    pairs: DataFrame,
-    models: Sequence[FactorModel],
-    which: str | None = None,
-    *,
-    skewed_like: DataFrame | None = None,
+    pairs: DataFrame, models: Sequence[FactorModel], which: str | None = None
 ) -> DataFrame:
-    """Score with several models while joining the pairs only once.
+    """Score with several models, shuffling the pairs no more often than one model would.
 
     Each pair is scored by the model at the position in its column `which`, or else once by every
-    model. Adds that position as `model`, and the `prediction`, which is null for a cold pair.
+    model. Adds the `prediction`, which is null for a cold pair, and that position as `model`.
     """
+    if all(side.fits_broadcast for model in models for side in (model.users, model.items)):
+        scored = (
+            predict(pairs.where(F.col(which) == at) if which else pairs, model)
+            .drop("cold_side")
+            .withColumn("model", F.lit(at))
+            for at, model in enumerate(models)
+        )
+        return reduce(DataFrame.union, scored)
+
     rank = max(model.rank for model in models)
-    bundled = FactorModel(
-        _bundle([model.users for model in models], rank),
-        _bundle([model.items for model in models], rank),
-    )
+    users = _bundle([model.users for model in models], rank)
+    items = _bundle([model.items for model in models], rank)
     position = which or f"explode(sequence(0, {len(models) - 1}))"
     return (
-        with_vectors(pairs, bundled, "left", skewed_like)
+        with_vectors(pairs, FactorModel(users, items), "left")
         .selectExpr("*", f"{position} AS model")
         .withColumn("x", F.try_element_at("user_vector", "model"))
         .withColumn("y", F.try_element_at("item_vector", "model"))
-        .select(*pairs.columns, "model", dot("x", "y", rank).alias("prediction"))
+        .select(*pairs.columns, dot("x", "y", rank).alias("prediction"), "model")
     )
 
 

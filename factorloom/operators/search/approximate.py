@@ -9,6 +9,7 @@ matches.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.kernels.arrays import directions, to_matrix
-from factorloom.kernels.cells import choose_centers, only_cell, shortlist_floors
-from factorloom.kernels.centers import nearest_center
+from factorloom.kernels.arrays import directions, in_tiles, to_matrix
+from factorloom.kernels.cells import choose_centers, only_cell
+from factorloom.kernels.shortlists import Shortlists
+from factorloom.kernels.top_n import MATCHES
 from factorloom.model import Factors
 from factorloom.operators.search.cells import (
     MOST_CELLS,
@@ -29,6 +31,7 @@ from factorloom.operators.search.cells import (
     without_surplus_copies,
 )
 from factorloom.operators.search.exact import as_queries, best_matches
+from factorloom.settings import compute_partitions, tile_rows
 
 _CALIBRATION_QUERIES = 512
 _SAMPLED_CANDIDATES = 65_536
@@ -46,55 +49,55 @@ def near_best_matches(
     """Full lists with exact scores, like `best_matches`, with about `recall` of the true best."""
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
-    rank, full_list = queries.rank, top_n + exclude_self
+    spark, rank, full_list = queries.frame.sparkSession, queries.rank, top_n + exclude_self
     candidates = without_surplus_copies(candidates, full_list)
     # Routing a query costs one product per cell, and its shortlist shrinks as cells are added.
     count = min(2 * math.isqrt(candidates.size), queries.size // SAMPLED_PER_CELL, MOST_CELLS)
     sample = sample_vectors(queries, _CALIBRATION_QUERIES + count * SAMPLED_PER_CELL)
     sample = sample.filter(to_matrix(sample["features"], rank).any(axis=1))
+    exactly = partial(best_matches, top_n=top_n, exclude_self=exclude_self, decimals=decimals)
     if not count or len(sample) <= _CALIBRATION_QUERIES:
-        return best_matches(
-            queries.frame, candidates, top_n, exclude_self=exclude_self, decimals=decimals
-        )
+        return exactly(queries.frame, candidates, n_queries=queries.size)
 
     probes, others = sample[:_CALIBRATION_QUERIES], sample[_CALIBRATION_QUERIES:]
     centers = choose_centers(directions(to_matrix(others["features"], rank))[0], count)
     yardstick = to_matrix(sample_vectors(candidates, _SAMPLED_CANDIDATES)["features"], rank)
-    asked, found = _true_matches(probes, candidates, top_n, exclude_self, decimals)
-    depths = _depths(nearest_center(directions(asked)[0], centers), found, centers, yardstick)
-    depth = max(full_list, int(np.quantile(depths, recall)) + 1)
-    floors = shortlist_floors(centers, yardstick, depth)
+    truth = exactly(spark.createDataFrame(probes), candidates, n_queries=len(probes))
+    true_pairs = _vectors_of(truth, probes, candidates)
+    shortlists = Shortlists.calibrated(centers, yardstick, true_pairs, recall, full_list)
 
-    def home_cell(vectors: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
-        return only_cell(nearest_center(directions(vectors)[0], centers), len(centers))
+    is_small = candidates.fits_broadcast and candidates.size <= tile_rows(spark)
+    match = _match_in_place if is_small else _match_where_they_meet
+    asking = as_queries(queries.frame, top_n, exclude_self)
+    return match(asking, candidates, shortlists, decimals).drop("top_n")
 
-    def shortlists(vectors: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
-        return vectors @ centers.T >= floors
 
-    asking = as_queries(queries.frame, top_n, exclude_self).withColumn("floor", F.lit(-math.inf))
-    offered = route(candidates.keyed("id"), rank, shortlists)
-    matches = match_in_cells(route(asking, rank, home_cell), offered, rank, decimals=decimals)
-    return matches.drop("top_n")
+def _match_in_place(
+    queries: DataFrame, candidates: Factors, shortlists: Shortlists, decimals: int | None
+) -> DataFrame:
+    """With few candidates, every task can afford to draw up all shortlists for itself."""
+    spark = queries.sparkSession
+    offered, per_tile = spark.sparkContext.broadcast(candidates.arrays()), tile_rows(spark)
+    return queries.repartition(compute_partitions(spark), "id").mapInArrow(
+        lambda batches: shortlists.match(in_tiles(batches, per_tile), *offered.value, decimals),
+        MATCHES,
+    )
+
+
+def _match_where_they_meet(
+    queries: DataFrame, candidates: Factors, shortlists: Shortlists, decimals: int | None
+) -> DataFrame:
+    rank, count = candidates.rank, len(shortlists.centers)
+    queries = queries.withColumn("floor", F.lit(-math.inf))
+    asking = route(queries, rank, lambda vectors, _: only_cell(shortlists.homes(vectors), count))
+    offered = route(candidates.keyed("id"), rank, lambda vectors, _: shortlists.holding(vectors))
+    return match_in_cells(asking, offered, rank, decimals=decimals)
 
 
-def _true_matches(
-    probes: pa.Table, candidates: Factors, top_n: int, exclude_self: bool, decimals: int | None
+def _vectors_of(
+    matches: DataFrame, probes: pa.Table, candidates: Factors
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The query's and the match's vector for each of the `top_n` exact matches of each probe."""
-    asking = candidates.frame.sparkSession.createDataFrame(probes)
-    matches = best_matches(asking, candidates, top_n, exclude_self=exclude_self, decimals=decimals)
+    """The query's and the match's vector for each entry of the probes' lists."""
     found = candidates.keyed("match_id").join(F.broadcast(matches), "match_id").toArrow()
     asked = probes["features"].take(pc.index_in(found["id"], probes["id"]))
     return to_matrix(asked, candidates.rank), to_matrix(found["features"], candidates.rank)
-
-
-def _depths(
-    cells: np.ndarray, matches: np.ndarray, centers: np.ndarray, yardstick: np.ndarray
-) -> np.ndarray:
-    """How many vectors of `yardstick` come before each match in the shortlist of its query."""
-    depths = np.empty(len(cells), dtype=np.int64)
-    for cell in np.unique(cells):
-        here = cells == cell
-        descending = np.sort(yardstick @ -centers[cell])
-        depths[here] = np.searchsorted(descending, matches[here] @ -centers[cell], "right")
-    return depths

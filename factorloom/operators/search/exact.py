@@ -41,6 +41,8 @@ from factorloom.workspace import checkpoint
 _CELLS_PER_TILE = 16
 # A list entry is a few numbers, so a task can hold more of them than of other rows.
 _LISTED_PER_TASK_ROW = 3
+# Reading a query and writing its list take about as long as so many dot products.
+_QUERY_COST_IN_SCORES = 2000
 
 
 def best_matches(
@@ -51,18 +53,24 @@ def best_matches(
     excluded: DataFrame | None = None,
     exclude_self: bool = False,
     decimals: int | None = None,
+    n_queries: float = math.inf,
 ) -> DataFrame:
     """`id`, `list_rank`, `match_id` and `score` of each query's best candidates.
 
     `queries` has unique `id`s and their `features`; `top_n` is at least 1 and may differ from query
     to query. Scores are dot products in double precision, rounded to `decimals` if given, and ties
     go to the lower `match_id`. Pairs of `id` and `match_id` in `excluded` are passed over, and a
-    list is short only if no other candidate is left.
+    list is short only if no other candidate is left. If known, `n_queries` keeps a small search
+    from being spread over many tasks.
     """
     asking = as_queries(queries, top_n, exclude_self)
     if excluded is not None:
         excluded = excluded.selectExpr("bigint(id) AS id", "bigint(match_id) AS match_id")
-    return _search(asking, candidates, excluded, decimals).drop("top_n")
+    if not candidates.fits_broadcast:
+        return _search_many(asking, candidates, excluded, decimals).drop("top_n")
+    n_scores = n_queries * (candidates.size + _QUERY_COST_IN_SCORES)
+    asking = asking.repartition(compute_partitions(queries.sparkSession, n_scores), "id")
+    return _broadcast_candidates(asking, candidates, excluded, decimals).drop("top_n")
 
 
 def as_queries(queries: DataFrame, top_n: int | Column, exclude_self: bool) -> DataFrame:
@@ -75,11 +83,9 @@ def as_queries(queries: DataFrame, top_n: int | Column, exclude_self: bool) -> D
     )
 
 
-def _search(
+def _search_many(
     queries: DataFrame, candidates: Factors, excluded: DataFrame | None, decimals: int | None
 ) -> DataFrame:
-    if candidates.fits_broadcast:
-        return _broadcast_candidates(queries, candidates, excluded, decimals)
     spark, queries = queries.sparkSession, checkpoint(queries)
     listed = f"coalesce(sum(least(top_n, {candidates.size})), 0)"
     n_queries, n_listed = queries.selectExpr("count(*)", listed).first()
@@ -94,7 +100,6 @@ def _broadcast_candidates(
 ) -> DataFrame:
     spark = queries.sparkSession
     arranged = spark.sparkContext.broadcast(arrange_candidates(*candidates.arrays()))
-    queries = queries.repartition(compute_partitions(spark), "id")
     if excluded is not None:
         relevant = excluded.join(F.broadcast(candidates.keyed("match_id")), "match_id", "left_semi")
         queries = with_skips(queries, relevant, ["id"])

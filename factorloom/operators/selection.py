@@ -25,7 +25,7 @@ from factorloom.operators.scoring import predict_by
 from factorloom.operators.splitting import TRAIN, last_batches, split_by_hash
 from factorloom.operators.training import fit, fit_each
 from factorloom.settings import FitSettings
-from factorloom.workspace import checkpoint
+from factorloom.workspace import checkpoint, persisted
 
 _WITHOUT_ROWS = {
     **dict.fromkeys(["n_train", "n_scored", "n_cold"], 0),
@@ -52,9 +52,10 @@ def compare_settings(ratings: DataFrame, grid: Sequence[FitSettings]) -> list[Tr
     split = split_by_hash(ratings).select(
         *PAIR, "rating", (F.col("split_name") == TRAIN).alias("trains")
     )
-    models = fit_each(split.where("trains"), [Run(settings) for settings in grid])
-    predicted = predict_by(split, models, skewed_like=ratings)
-    return list(map(Trial, grid, models, _measure(predicted, F.col("trains"), len(models))))
+    with persisted(split):
+        models = fit_each(split.where("trains"), [Run(settings) for settings in grid])
+        measures = _measure(predict_by(split, models), F.col("trains"), len(models))
+    return list(map(Trial, grid, models, measures))
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
@@ -88,9 +89,10 @@ def out_of_fold_predictions(ratings: DataFrame, settings: FitSettings, folds: in
     """Predict every rating from the other folds. All ratings of a pair share a `fold`."""
     _require_explicit(settings)
     rows = ratings.select(*PAIR, "rating", pair_bucket(folds).alias("fold"))
-    others = [[part for part in range(folds) if part != fold] for fold in range(folds)]
-    models = fit_each(rows.withColumnRenamed("fold", PART), [Run(settings, one) for one in others])
-    predicted = checkpoint(predict_by(rows, models, "fold", skewed_like=ratings).drop("model"))
+    runs = [Run(settings, [part for part in range(folds) if part != fold]) for fold in range(folds)]
+    with persisted(rows):
+        models = fit_each(rows.withColumnRenamed("fold", PART), runs)
+        predicted = checkpoint(predict_by(rows, models, "fold").drop("model"))
     errors = dict(predicted.groupBy("fold").agg(rmse()).collect())
     fold_errors = F.lit([errors.get(fold) for fold in range(folds)]).cast("array<double>")
     return predicted.withColumn("fold_rmse", fold_errors[F.col("fold")])

@@ -9,7 +9,7 @@ same loss. Either way the users are solved last, and the fitted tables have the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack, nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -76,7 +76,10 @@ def fit_each(
     else:
         fit_one = partial(_fit_side_by_side, ratings, census, unique_pairs)
         models = map_concurrently(spark, fit_one, runs, _FITS_AT_ONCE)
-    return [one if run.start else _in_single_precision(one) for one, run in zip(models, runs)]
+    return [
+        _in_single_precision(model) if run.start is None else model
+        for model, run in zip(models, runs)
+    ]
 
 
 @dataclass(frozen=True)
@@ -93,6 +96,7 @@ class Census:
     most_rows_of_one_id: int
     largest_rating: float
     fewest_rows_of_a_run: int
+    n_wide_ids: int
 
     @classmethod
     def of(cls, ratings: DataFrame, runs: Sequence[Run]) -> Census:
@@ -114,6 +118,7 @@ class Census:
             "max(n_rows)",
             "max(largest_rating)",
             f"array_min(array({rows_of_runs}))",
+            f"count_if(id NOT BETWEEN {-(2**31)} AND {2**31 - 1})",
         )
         return cls(ids, *(value or 0 for value in measures.first()))
 
@@ -137,7 +142,7 @@ def _fit_with_estimator(
     ratings: DataFrame, runs: Sequence[Run], census: Census
 ) -> list[FactorModel]:
     sizes = {USER: census.n_users, ITEM: census.n_items}
-    if all(dict(ratings.dtypes)[key] == "int" for key in PAIR):
+    if not census.n_wide_ids:
         dictionary = IdDictionary.of_numbers(census.ids.selectExpr("*", "int(id) AS idx"), sizes)
         indexed = ratings.withColumnsRenamed({"user_id": "user_idx", "item_id": "item_idx"})
     else:
@@ -150,8 +155,7 @@ def _fit_with_estimator(
         run = runs[at]
         return estimator.fit(indexed.where(run.trains()), run.settings, F.col("rows_per_run")[at])
 
-    with persisted(indexed) if len(runs) > 1 else nullcontext():
-        return map_concurrently(ratings.sparkSession, fit_run, range(len(runs)), _FITS_AT_ONCE)
+    return map_concurrently(ratings.sparkSession, fit_run, range(len(runs)), _FITS_AT_ONCE)
 
 
 def _fit_users_in_place(

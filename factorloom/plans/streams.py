@@ -75,7 +75,7 @@ def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's best items among those that its user had not rated by then."""
     tables = Tables(spark, data_dir)
     output = scratch_path(spark, "serving")
-    job = RequestServer(spark, output, tables.saved_model(), tables.read("ratings"))
+    job = RequestServer(spark, output, tables.saved_model(), lambda: tables.read("ratings"))
     job.replay(tables.read("user_requests").drop("candidates"), F.unix_seconds("requested_at"))
     return job.read()
 

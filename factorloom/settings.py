@@ -13,6 +13,10 @@ BATCH_SECONDS = 6
 BROADCAST_BYTES = "spark.factorloom.broadcastBytes"
 TASK_ROWS = "spark.factorloom.taskRows"
 
+_FEWEST_SCORES_PER_TASK = 8_000_000
+# Even the smallest input is divided, so that it runs the same plan as a large one.
+_FEWEST_TASKS = 2
+
 
 @dataclass(frozen=True)
 class FitSettings:
@@ -55,12 +59,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def compute_partitions(spark: SparkSession) -> int:
-    """How many tasks to use for steps whose cost lies in arithmetic and not in bytes.
+def compute_partitions(spark: SparkSession, n_scores: float = math.inf) -> int:
+    """How many tasks to use for computing at most `n_scores` dot products.
 
     Adaptive execution sizes tasks by bytes, and would give such steps far too few.
     """
-    return max(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    most = max(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    return max(_FEWEST_TASKS, math.ceil(min(most, n_scores / _FEWEST_SCORES_PER_TASK)))
 
 
 def partitions_for(spark: SparkSession, n_rows: int, fewest_rows: int = 100_000) -> int:
@@ -69,4 +74,4 @@ def partitions_for(spark: SparkSession, n_rows: int, fewest_rows: int = 100_000)
     Enough to bound every task, and to fill the cores as long as each still gets `fewest_rows`.
     """
     busy = min(math.ceil(n_rows / max(1, fewest_rows)), spark.sparkContext.defaultParallelism)
-    return max(1, busy, math.ceil(n_rows / task_rows(spark)))
+    return max(_FEWEST_TASKS, busy, math.ceil(n_rows / task_rows(spark)))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from factorloom.sources.tables import SCHEMAS
 
-# Kafka numbers each partition's records on their own; the low bits of `msg_offset` tell them apart.
-_PARTITION_BITS = 16
+# Kafka numbers each partition's records on their own; the top bits of `msg_offset` tell them apart.
+OFFSET_BITS = 52
 
 
 def kafka_messages(spark: SparkSession, brokers: str, topic: str, **options: str) -> DataFrame:
@@ -19,8 +19,11 @@ def kafka_messages(spark: SparkSession, brokers: str, topic: str, **options: str
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Keep each record's position, time and text. Its key is dropped."""
+    number = F.col("partition").cast("long")
+    too_many = F.raise_error(f"A topic may have at most {2 ** (64 - OFFSET_BITS)} partitions")
+    partition = F.when(number < 2 ** (64 - OFFSET_BITS), number).otherwise(too_many)
     return records.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("msg_offset"),
+        (F.shiftleft(partition, OFFSET_BITS) + F.col("offset")).alias("msg_offset"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("msg_value"),
     )

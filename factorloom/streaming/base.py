@@ -13,6 +13,10 @@ from factorloom.sources.replay import deliveries
 REPLAY_DELIVERIES = 2
 # How many versions of a replaced table a running stream keeps, for readers that are still at one.
 KEPT_VERSIONS = 10
+# A table that every batch reads whole is rewritten once it is scattered over so many versions.
+MOST_LIVE_VERSIONS = 64
+
+_POLL_SECONDS = 0.05
 
 
 class StreamJob(ABC):
@@ -42,6 +46,19 @@ class StreamJob(ABC):
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{every} seconds").start()
 
+    def run(
+        self, stream: DataFrame, every: float = BATCH_SECONDS, seconds: float | None = None
+    ) -> None:
+        """Follow the stream for good, or for `seconds` and the rest of the batch under way."""
+        running = self.start(stream, every)
+        try:
+            running.awaitTermination(seconds)
+            finished = _last_report(running)
+            while running.status["isTriggerActive"] and _last_report(running) == finished:
+                running.awaitTermination(_POLL_SECONDS)
+        finally:
+            running.stop()
+
     def catch_up(self, stream: DataFrame) -> None:
         """Resume where the last run stopped, process what has arrived since, and stop."""
         self.start(stream, every=None).awaitTermination()
@@ -50,3 +67,8 @@ class StreamJob(ABC):
         """Feed a recorded table to the job in `count` deliveries, stopping after each."""
         for delivery in deliveries(recorded, arrival, count):
             self.catch_up(delivery.stream)
+
+
+def _last_report(running: StreamingQuery) -> str | None:
+    progress = running.lastProgress
+    return None if progress is None else progress.timestamp

@@ -19,7 +19,8 @@ class FoldInStream(StreamJob):
     """After each batch of typed ratings, solve its users again against the fixed item vectors.
 
     Only each pair's latest rating counts. Stored ratings are narrowed to the batch's users before
-    any shuffle, and only those users' vectors are written.
+    any shuffle, and only those users' vectors are written. They are valid for this model's items
+    only, so another model needs another `output`.
     """
 
     def __init__(

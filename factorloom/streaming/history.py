@@ -8,8 +8,7 @@ from factorloom.jobs.loading import QUARANTINE, RATINGS, write_parsed_lines
 from factorloom.operators.parsing import BEHAVIOR_LOG
 from factorloom.sources.store import Store
 from factorloom.sources.text import file_stamps, read_files
-
-_MOST_ADDITIONS = 64
+from factorloom.streaming.base import MOST_LIVE_VERSIONS
 
 
 class HistoryMirror:
@@ -32,7 +31,7 @@ class HistoryMirror:
         known = {path: stamp for one in live for path, stamp in one.notes["files"].items()}
         if live and files == known:
             return
-        extends = known.items() <= files.items() and len(live) <= _MOST_ADDITIONS
+        extends = known.items() <= files.items() and len(live) <= MOST_LIVE_VERSIONS
         if extends:
             files = {path: stamp for path, stamp in files.items() if path not in known}
         with self.store.publish(label, afresh=not extends) as version:

@@ -37,6 +37,16 @@ class MessageLog:
             version.write_routed(parse_messages(fresh), unless_rejected(RATINGS), tables)
         return version
 
+    def compact(self, most_versions: int) -> None:
+        """Rewrite the log as one version if it has more, for a job that reads all of it often."""
+        live = self.store.live_versions()
+        if len(live) > most_versions:
+            with self.store.publish("compaction", afresh=True) as version:
+                for table in (RATINGS, QUARANTINE):
+                    version.write(table, self.store.read(table, live))
+                version.notes.update(live[-1].notes)
+            self.store.retire_own(keep=1)
+
     def read(self) -> DataFrame:
         """Both tables as one; `reason` is null for an accepted message."""
         ratings, quarantine = self.store.read(RATINGS), self.store.read(QUARANTINE)

@@ -27,6 +27,7 @@ from factorloom.sources.keyed_table import KeyedTable
 from factorloom.sources.store import Store
 from factorloom.streaming.base import KEPT_VERSIONS, StreamJob
 from factorloom.streaming.ingest import MessageLog
+from factorloom.streaming.redelivery import thin_out_copies
 from factorloom.workspace import checkpoint
 
 LATE_AFTER_SECONDS = HOUR
@@ -118,7 +119,7 @@ class TopicHealth(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            parse_messages(stream)
+            parse_messages(thin_out_copies(stream))
             .selectExpr("msg_offset", "received_at", "coalesce(reason, 'ok') AS status")
             .withWatermark("received_at", self.disorder)
             .dropDuplicatesWithinWatermark(["msg_offset"])

@@ -1,22 +1,24 @@
 """Recognize records that a stream delivers more than once.
 
-A record may come again at any time, so no watermark could ever release it from a state store. What
-the job has already written serves as the record instead. Keys mostly rise with arrival, so a batch
-is compared only with the latest versions that reach into its range, and usually with none.
+Where records come in any order, no watermark could ever release one from a state store. What the
+job has already written serves as the record instead. Keys mostly rise with arrival, so a batch is
+compared only with the latest versions that reach into its range, and usually with none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import takewhile
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.sources.store import Version
+from factorloom.sources.topic import OFFSET_BITS
 
-_HIGHEST = "highest_key_so_far"
+_HIGHEST = "highest_keys_so_far"
 
 
 def first_deliveries(
@@ -24,14 +26,39 @@ def first_deliveries(
 ) -> DataFrame:
     """The distinct rows whose integer `key` is in none of the `tables` of an earlier version.
 
-    The caller must write each of them to one of those tables in `version`.
+    The caller must write each of them to one of those tables in `version`. Ranges are kept for each
+    value of the key's 12 top bits, since every partition of a topic advances at its own pace.
     """
-    lowest, highest = (end or 0 for end in batch.agg(F.min(key), F.max(key)).first())
-    newest_first = version.store.versions()[::-1]
-    version.notes[_HIGHEST] = max([highest, *(one.notes[_HIGHEST] for one in newest_first[:1])])
-    overlapping = list(takewhile(lambda one: one.notes[_HIGHEST] >= lowest, newest_first))
+    lane = F.expr(f"string(shiftright({key}, {OFFSET_BITS})) AS lane")
+    spans = batch.groupBy(lane).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+    newest_first = version.store.live_versions()[::-1]
+    highest = dict(newest_first[0].notes[_HIGHEST]) if newest_first else {}
+    for span in spans:
+        highest[span.lane] = max(span.high, highest.get(span.lane, span.high))
+    version.notes[_HIGHEST] = highest
+
+    def reaches_batch(earlier: Version) -> bool:
+        reached = earlier.notes[_HIGHEST]
+        return any(span.lane in reached and reached[span.lane] >= span.low for span in spans)
+
+    overlapping = list(takewhile(reaches_batch, newest_first))
     if not overlapping:
         return batch.distinct()
     written = (version.store.read(table, overlapping).select(key) for table in tables)
-    known = reduce(DataFrame.union, written).where(F.col(key).between(lowest, highest))
+    in_range = F.col(key).between(min(one.low for one in spans), max(one.high for one in spans))
+    known = reduce(DataFrame.union, written).where(in_range)
     return batch.distinct().join(known, key, "left_anti").select(*batch.columns)
+
+
+def thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    Spark's streaming deduplication has no map-side step, and sends all copies to the same task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema)

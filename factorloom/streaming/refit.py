@@ -16,7 +16,7 @@ from factorloom.settings import LIST_LENGTH, FitSettings
 from factorloom.sources.metrics import write_metrics
 from factorloom.sources.models import ModelStore
 from factorloom.sources.store import Store
-from factorloom.streaming.base import KEPT_VERSIONS, StreamJob
+from factorloom.streaming.base import KEPT_VERSIONS, MOST_LIVE_VERSIONS, StreamJob
 from factorloom.streaming.history import HistoryMirror
 from factorloom.streaming.ingest import MessageLog
 
@@ -60,7 +60,7 @@ class RefitStream(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         n_accepted, _ = run_concurrently(
             self.spark,
-            lambda: self.log.append(batch, label).read(RATINGS).count(),
+            lambda: self._take_in_messages(batch, label),
             lambda: self._take_in_history(label),
         )
         run_concurrently(
@@ -78,6 +78,11 @@ class RefitStream(StreamJob):
         messages = self.log.store if self.remember_messages else self.log.store.latest()
         return messages.read(RATINGS).select(*RATING_COLUMNS)
 
+    def _take_in_messages(self, batch: DataFrame, label: str) -> int:
+        if self.remember_messages and not self.log.store.find(label):
+            self.log.compact(MOST_LIVE_VERSIONS)
+        return self.log.append(batch, label).read(RATINGS).count()
+
     def _take_in_history(self, label: str) -> None:
         """A batch that runs again keeps the history which its finished steps have used."""
         if not (self.counts.find(label) or self.models.store.find(label)):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.model import FactorModel
@@ -13,14 +15,21 @@ from factorloom.streaming.redelivery import first_deliveries
 
 
 class RequestServer(StreamJob):
-    """Append one answer per request, leaving out what its user had rated by then."""
+    """Append one answer per request, leaving out what its user had rated by then.
+
+    `read_ratings` is called for every batch, so that ratings count as soon as they are stored.
+    """
 
     def __init__(
-        self, spark: SparkSession, output: str, model: FactorModel, ratings: DataFrame
+        self,
+        spark: SparkSession,
+        output: str,
+        model: FactorModel,
+        read_ratings: Callable[[], DataFrame],
     ) -> None:
         super().__init__(spark, output)
         self.model = model
-        self.ratings = usable(ratings)
+        self.read_ratings = read_ratings
         self.store = Store(spark, f"{self.output}/answers")
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -30,7 +39,7 @@ class RequestServer(StreamJob):
         with self.store.publish(label) as version:
             fresh = first_deliveries(requests, "request_id", version, ["requests"])
             taken = version.write("requests", fresh)
-            version.write("answers", answer_as_of(taken, self.ratings, self.model))
+            version.write("answers", answer_as_of(taken, usable(self.read_ratings()), self.model))
 
     def read(self) -> DataFrame:
         return self.store.read("answers")

@@ -41,6 +41,16 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Forget all cached blocks and shuffle output, as if every executor had been replaced."""
+    context = spark.sparkContext._jsc
+    spark.catalog.clearCache()
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -87,6 +87,7 @@ def test_replay_export_prints_its_folder(spark, run, capsys):
     [
         ("holdout {files} {out} --rank 0", "rank must be above 0"),
         ("fit-export {files} {out} --fail-on-bad-lines", "part-"),
+        ("holdout {out}/nowhere {out}", "Path does not exist"),
         ("recommend {out} {out}", "Nothing has been published"),
         ("import-model {out} {out}", "holds no model"),
     ],

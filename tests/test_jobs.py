@@ -191,3 +191,13 @@ def test_folding_in_a_load_again_changes_nothing(spark, tmp_path):
         states.append((len(vectors.store.versions()), rows_of(vectors.read())))
     assert states[0] == states[1]
     assert [vector[0] for *_, vector in states[0][1]] == pytest.approx([1, 2, 3, 4, 5], rel=0.05)
+
+
+def test_saved_vectors_do_not_come_back_after_their_version_has_been_retired(spark, tmp_path):
+    saved = grid_model(spark).users
+    vectors = user_vectors(saved, str(tmp_path))
+    vectors.compact_every = 1
+    for label in ("one", "two"):
+        vectors.upsert(frame(spark, [(0, 1, [7.0])], vectors.read().schema.toDDL()), label)
+    assert not vectors.has("saved-model")
+    assert rows_of(user_vectors(saved, str(tmp_path)).read())[:2] == [(0, 1, [7.0]), (1, 0, [2.0])]

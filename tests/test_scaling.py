@@ -10,7 +10,7 @@ from factorloom.operators.ordering import number_rows, running_totals
 from factorloom.operators.training import fit
 from factorloom.plans import all_queries
 from factorloom.settings import TASK_ROWS, FitSettings
-from tests.support import TINY_LIMITS, factors, rows_of, session_options
+from tests.support import TINY_LIMITS, factors, lose_executors, rows_of, session_options
 
 QUERIES = all_queries()
 
@@ -61,6 +61,13 @@ def test_numbering_spreads_equal_rows_and_delivers_them_in_order(skewed):
     assert largest_share(numbered) < 0.12
 
 
+def test_row_numbers_stay_the_same_when_executors_are_lost(spark, skewed):
+    numbered = number_rows(skewed.dropna().withColumn("noise", F.rand()), ["key"], "row_no")
+    before = numbered.collect()
+    lose_executors(spark)
+    assert numbered.collect() == before
+
+
 def test_running_totals_carry_across_ranges(skewed):
     counts = skewed.dropna().groupBy("key").count()
     total, expected = 0, []

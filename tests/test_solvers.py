@@ -12,7 +12,7 @@ from factorloom.operators.alternating import Convergence, Run
 from factorloom.operators.training import fit, fit_each
 from factorloom.settings import TASK_ROWS, FitSettings
 from tests import brute_force as brute
-from tests.support import TINY_LIMITS, assert_close, session_options
+from tests.support import TINY_LIMITS, assert_close, lose_executors, session_options
 
 # The limits under which the planted matrix calls for each solver.
 SOLVERS = {
@@ -83,6 +83,14 @@ def test_the_same_seed_gives_the_same_model_on_any_partitioning(spark, solver, s
     assert np.abs(one - fitted_matrix(spark, skewed, replace(settings, seed=1))).max() > 0.01
 
 
+def test_a_model_outlives_the_executors_that_fitted_it(spark, solver, skewed):
+    model = fit(spark.createDataFrame(skewed), FitSettings(rank=2, iterations=2))
+    before = vectors(model)
+    lose_executors(spark)
+    for side, kept in zip(vectors(model), before):
+        assert_close(side, kept)
+
+
 def test_confidence_weighs_implicit_interest(spark, solver, skewed):
     ratings = skewed.assign(rating=skewed.rating - 1)
     pairs = brute.positive_pairs(ratings)

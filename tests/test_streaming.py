@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from factorloom.sources.text import stream_lines
 from factorloom.sources.topic import archived_messages, from_kafka_records
 from factorloom.streaming.fold_in import FoldInStream
 from factorloom.streaming.history import HistoryMirror
-from factorloom.streaming.ingest import HistoryLoader, LatestRatings, MessageIngest
+from factorloom.streaming.ingest import HistoryLoader, LatestRatings, MessageIngest, MessageLog
 from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor, TopicHealth
 from factorloom.streaming.refit import RefitStream, RestartDrill
 from factorloom.streaming.serving import RequestServer
@@ -117,11 +118,23 @@ def test_error_monitor(run_in_disorder, odd_dir, tables):
 
 
 def test_requests_are_answered_once(run_in_disorder, odd_dir, tables):
-    model, ratings = tables.saved_model(), tables.read("ratings")
-    job = run_in_disorder("user_requests", RequestServer, model, ratings)
+    model = tables.saved_model()
+    job = run_in_disorder("user_requests", RequestServer, model, lambda: tables.read("ratings"))
     assert_same_rows(job.read(), run_sql(odd_dir, streams_sql.STREAM_SERVE_REQUESTS))
 
 
+def test_a_running_server_sees_ratings_that_were_stored_after_its_start(spark, tables, tmp_path):
+    rated = []
+    job = RequestServer(
+        spark, str(tmp_path), tables.saved_model(), lambda: frame(spark, rated, SCHEMAS["ratings"])
+    )
+    for number in (1, 2):
+        request = frame(spark, [(number, NOON, 5, 1, [])], SCHEMAS["user_requests"])
+        job.process(request, f"batch-{number}")
+        rated.append((5, rows_of(job.read())[-1][2], 4.0, 1, 1))
+    assert rated[0] != rated[1]
+
+
 def test_fold_in(spark, run_in_disorder, odd_dir, tables):
     vectors = run_in_disorder("ratings", FoldInStream, tables.saved_model()).vectors.read()
     in_order = streams.stream_fold_in(spark, odd_dir).toDF("id", "dim", "n_rows", "factor")
@@ -193,6 +206,18 @@ def test_refit_follows_the_folder_and_skips_batches_without_ratings(spark, send,
     assert {row[0] for row in rows_of(job.lists.latest().read("recommendations"))} == {1, 2, 3, 4}
 
 
+def test_a_long_refit_stream_compacts_its_log_and_still_knows_old_messages(
+    spark, send, history, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("factorloom.streaming.refit.MOST_LIVE_VERSIONS", 1)
+    job = RefitStream(spark, str(tmp_path / "out"), str(history), QUICK)
+    for messages in ({1: "2,1,5,9"}, {2: "no rating"}, {1: "2,1,5,9", 2: "no rating", 3: "3,1,5"}):
+        job.catch_up(send(messages))
+    assert [version.label for version in job.log.store.versions()] == ["compaction", "batch-2"]
+    assert [row[0] for row in rows_of(job.log.read())] == [1, 2, 3]
+    assert job.models.load().users.frame.count() == 3
+
+
 def test_a_batch_that_runs_again_adds_no_rows_and_no_model(spark, send, history, tmp_path):
     output, seen = str(tmp_path / "out"), []
 
@@ -217,7 +242,7 @@ def test_a_batch_that_failed_halfway_is_finished_after_a_restart(
     job = RefitStream(spark, str(tmp_path / "out"), str(history), QUICK)
     job.catch_up(send({1: "2,1,5,9"}))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
-        patch.setattr("factorloom.streaming.refit.fit", lambda *_: 1 / 0)
+        patch.setattr("factorloom.streaming.refit.fit", lambda *_, **__: 1 / 0)
         job.catch_up(send({2: "3,1,5,9"}))
     assert job.models.load().users.frame.count() == 2
 
@@ -239,6 +264,18 @@ def test_a_running_stream_takes_messages_as_they_come(spark, send, tmp_path):
     assert [row[0] for row in rows_of(job.log.read())] == [1, 2]
 
 
+def test_a_timed_stop_lets_the_batch_under_way_finish(spark, send, tmp_path):
+    class Slow(MessageIngest):
+        def process(self, batch, label):
+            time.sleep(4)
+            super().process(batch, label)
+
+    job = Slow(spark, str(tmp_path / "out"))
+    job.run(send({1: "1,1,1"}), seconds=3)
+    assert job.log.read().count() == 1 and not spark.streams.active
+    assert (tmp_path / "out" / "_checkpoint" / "commits" / "0").exists()
+
+
 def test_kafka_records_of_different_partitions_stay_apart(spark):
     records = frame(
         spark,
@@ -247,4 +284,18 @@ def test_kafka_records_of_different_partitions_stay_apart(spark):
     )
     messages = from_kafka_records(records)
     assert messages.dtypes == frame(spark, [], SCHEMAS["topic_messages"]).dtypes
-    assert [row[2] for row in rows_of(messages.distinct())] == ["1,2,3", "1,2,3", None]
+    assert [row[2] for row in rows_of(messages.distinct())] == ["1,2,3", None, "1,2,3"]
+
+
+def test_a_lagging_partition_does_not_make_every_batch_read_the_log(spark, tmp_path, monkeypatch):
+    def records(*positions):
+        rows = [(b"1,2,3", partition, offset, NOON) for partition, offset in positions]
+        schema = "value binary, partition int, offset long, timestamp timestamp"
+        return from_kafka_records(frame(spark, rows, schema))
+
+    log = MessageLog(spark, str(tmp_path))
+    log.append(records((0, 900), (4095, 5)), "first")
+    with monkeypatch.context() as patch:
+        patch.setattr(log.store, "read", None)
+        log.append(records((0, 901), (4095, 6)), "second")
+    assert log.append(records((0, 902), (4095, 5)), "third").read("ratings").count() == 1
