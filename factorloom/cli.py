@@ -20,6 +20,7 @@ from factorloom.operators import recommending
 from factorloom.operators.duplicates import DUPLICATE_POLICIES
 from factorloom.operators.scoring import COLD_START_POLICIES
 from factorloom.operators.splitting import TRAIN_PERCENT
+from factorloom.operators.validation import usable
 from factorloom.plans import all_queries
 from factorloom.session import open_session
 from factorloom.settings import BATCH_SECONDS, LIST_LENGTH, FitSettings
@@ -106,12 +107,13 @@ def promote(spark: SparkSession, args: Namespace) -> None:
 def recommend(spark: SparkSession, args: Namespace) -> None:
     """Publish ranked lists from the current model of the model folder INPUT."""
     model = ModelStore(spark, args.input).load()
+    seen = None if args.without is None else usable(_table(spark, "ratings", args.without))
     if args.id is not None:
         lists = recommending.list_for_one(model, args.side, args.id, args.top_n)
     elif args.side == USER:
-        lists = recommending.items_for_users(model, args.top_n)
+        lists = recommending.items_for_users(model, args.top_n, seen)
     else:
-        lists = recommending.users_for_items(model, args.top_n)
+        lists = recommending.users_for_items(model, args.top_n, seen)
     _publish(lists, args.output, "recommendations")
 
 
@@ -151,6 +153,7 @@ def stream_refit(spark: SparkSession, args: Namespace) -> None:
         top_n=args.top_n,
         duplicates=args.duplicates,
         remember_messages=not args.batch_only,
+        warm_iterations=args.warm_iterations,
     )
     _follow(job, _messages(spark, args), args)
 
@@ -233,7 +236,9 @@ def build_parser() -> ArgumentParser:
     add(promote, _fit_options(SERVING_SETTINGS))
     command = add(recommend, _list_options)
     command.add_argument("--side", choices=(USER, ITEM), default=USER, help="who gets the lists")
-    command.add_argument("--id", type=int, help="list for this one user or item only")
+    scope = command.add_mutually_exclusive_group()
+    scope.add_argument("--id", type=int, help="list for this one user or item only")
+    scope.add_argument("--without", metavar="RATINGS", help="leave out the pairs of this table")
     add(import_model)
     add(export_model).add_argument("--library", choices=SAVED_FORMS, default="ml", help="reader")
     add(load_history)
@@ -253,6 +258,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument(
         "--batch-only", action="store_true", help="fit the history plus the current batch only"
     )
+    command.add_argument(
+        "--warm-iterations", type=int, help="go on from the last model, with so many iterations"
+    )
     for run in (stream_ingest, stream_counts, stream_health, stream_latest):
         add(run, _topic_options)
     for run in (stream_monitor, stream_fold_in):

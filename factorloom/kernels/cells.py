@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from factorloom.kernels.arrays import directions
-from factorloom.kernels.centers import refined
+from factorloom.kernels.centers import nearest_center, refined
 
 ROUNDING_SLACK = 1e-9
 _REFINEMENTS = 4
@@ -21,12 +21,21 @@ def only_cell(cells: np.ndarray, count: int) -> np.ndarray:
     return cells[:, None] == np.arange(count)
 
 
-def most_promising_cell(
+def place(vectors: np.ndarray, centers: np.ndarray, long_above: float) -> np.ndarray:
+    """Mask of each vector's cell: that of its nearest center, or a last one if it is very long."""
+    is_long = directions(vectors)[1] > long_above
+    cells = np.where(is_long, len(centers), nearest_center(vectors, centers))
+    return only_cell(cells, len(centers) + 1)
+
+
+def promising_cells(
     queries: np.ndarray, depths: np.ndarray, cells: dict[str, np.ndarray]
 ) -> np.ndarray:
-    """Mask of the cell whose center scores best, among those large enough to fill the list."""
+    """Mask of the long vectors' cell, and of the best-scoring one that can fill the list."""
     scores = np.where(cells["sizes"] >= depths[:, None], queries @ cells["centers"].T, -np.inf)
-    return only_cell(scores.argmax(axis=1), scores.shape[1])
+    mask = only_cell(scores.argmax(axis=1), scores.shape[1])
+    mask[:, -1] = True
+    return mask
 
 
 def cells_in_reach(
@@ -34,11 +43,25 @@ def cells_in_reach(
 ) -> np.ndarray:
     """Mask of the cells that could hold a match which scores at least the query's floor.
 
-    A vector within `radius` of `center` scores at most query . center + |query| * radius. For a
-    zero query all scores tie, and only the cells that hold the lowest ids matter.
+    For a zero query all scores tie, and only the cells that hold the lowest ids matter.
     """
-    lengths = directions(queries)[1][:, None]
-    slack = ROUNDING_SLACK * (cells["radii"] + directions(cells["centers"])[1])
-    ceilings = queries @ cells["centers"].T + lengths * (cells["radii"] + slack)
+    units, lengths = directions(queries)
+    reachable = lengths[:, None] * ceilings(units, cells) >= floors[:, None]
     id_order = np.argsort(np.argsort(cells["lowest_ids"]))
-    return np.where(lengths > 0, ceilings >= floors[:, None], id_order < depths[:, None])
+    return np.where(lengths[:, None] > 0, reachable, id_order < depths[:, None])
+
+
+def ceilings(units: np.ndarray, cells: dict[str, np.ndarray]) -> np.ndarray:
+    """The most that each unit vector u can score in each cell.
+
+    A vector within `radius` of `center` scores at most u . center + radius. If it is no longer than
+    m and at least `gap` away from m * u, it also scores at most m - gap^2 / 2m, which is the closer
+    bound where all vectors are about equally long.
+    """
+    along, offsets = units @ cells["centers"].T, directions(cells["centers"])[1]
+    radii, longest = cells["radii"], cells["longest"]
+    extent = offsets + radii
+    squares = longest**2 - 2 * longest * along + offsets**2 - ROUNDING_SLACK * extent**2
+    gaps = (np.sqrt(squares.clip(min=0)) - radii).clip(0, 2 * longest)
+    on_sphere = longest - gaps**2 / (2 * np.where(longest > 0, longest, 1.0))
+    return np.minimum(along + radii, on_sphere) + ROUNDING_SLACK * extent

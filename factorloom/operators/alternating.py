@@ -25,7 +25,9 @@ from factorloom.workspace import checkpoint
 
 _VECTOR_COLUMNS = ["id", "n_rows", "features"]
 _LOSS_TERMS = ["explained", "penalties"]
-_ITEMS_PER_BUCKET = (16, 50_000)
+# The items of one bucket are solved by one task, which holds all their systems.
+_FEWEST_ITEMS_PER_BUCKET = 16
+_MOST_ITEMS_PER_BUCKET = 50_000
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,8 @@ class UsersInPlace:
         self._spark = by_user.sparkSession
         settings = run.settings
         self._sweep = Sweep(settings.rank, settings.penalty, settings.implicit, run.parts)
-        most, fewest = (math.ceil(n_items / size) for size in _ITEMS_PER_BUCKET)
-        self._buckets = max(1, fewest, min(partitions // 2, most))
+        worthwhile = min(partitions // 2, n_items // _FEWEST_ITEMS_PER_BUCKET)
+        self._buckets = 1 + max(worthwhile, n_items // _MOST_ITEMS_PER_BUCKET)
 
     def first_items(self) -> pa.Table:
         return self._solve_items(self.run.with_first_vectors(self._by_user), None)
@@ -134,11 +136,13 @@ class UsersInPlace:
         )
 
     def _solve_items(self, users: DataFrame, items: Items | None) -> pa.Table:
+        """One pass. The solved items are fetched, to be broadcast in the next one."""
         sweep, fixed = self._sweep, self._spark.sparkContext.broadcast(items)
 
         def solve_bucket(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return sweep.solve_items(shares, fixed.value)
 
+        # The term that all systems have in common has no id, and goes to every bucket.
         own_bucket = f"array(pmod(hash(id), {self._buckets}))"
         bucket = f"explode(if(id IS NULL, sequence(0, {self._buckets - 1}), {own_bucket}))"
         solved = (

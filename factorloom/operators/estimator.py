@@ -21,6 +21,14 @@ MOST_IDS = MOST_INDEXES * 9 // 10
 _STRIPES = 4099
 
 
+def scrambled_index(key: str) -> Column:
+    """A unique index for an id of 32 bits, on which Spark's hash is one-to-one.
+
+    The estimator forms blocks by remainder, so ids that follow a pattern would crowd into a few.
+    """
+    return F.hash(F.col(key).cast("int"))
+
+
 def striped_index() -> Column:
     """A unique 32-bit index for each distinct row of `side` and `id`, the same on any cluster.
 

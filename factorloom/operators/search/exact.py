@@ -1,7 +1,7 @@
 """The exact best matches of every query. Pairs that are not listed never become rows.
 
 If either side is within the broadcast limit, it is copied to the tasks that hold the other one.
-Otherwise the candidates are clustered into cells. A first pass over one promising cell tells each
+Otherwise the candidates are clustered into cells. A first pass over two promising cells tells each
 query what score it can reach, and a second pass sends it only to the cells that could hold
 something at least as good.
 """
@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.vectors import squared_distance
-from factorloom.kernels.arrays import from_matrix, to_matrix
-from factorloom.kernels.cells import cells_in_reach, choose_centers, most_promising_cell, only_cell
-from factorloom.kernels.centers import nearest_center
+from factorloom.functions.vectors import squared_distance, squared_length
+from factorloom.kernels.arrays import directions, from_matrix, to_matrix
+from factorloom.kernels.cells import cells_in_reach, choose_centers, place, promising_cells
 from factorloom.kernels.running_best import running_best
 from factorloom.kernels.top_n import MATCHES, arrange_candidates, top_matches
 from factorloom.model import Factors
@@ -44,6 +43,8 @@ _LISTED_PER_TASK_ROW = 3
 # Reading a query and writing its list take about as long as so many dot products.
 _QUERY_COST_IN_SCORES = 2000
 
+_EMPTY_CELL = {"sizes": 0, "radii": 0.0, "longest": 0.0, "lowest_ids": 2**63 - 1}
+
 
 def best_matches(
     queries: DataFrame,
@@ -141,6 +142,8 @@ def _search_cells(
         excluded = checkpoint(excluded.distinct())
     queries = _with_depth(queries, excluded)
     candidates = without_surplus_copies(candidates, queries.agg(F.max("depth")).first()[0] or 0)
+    if not candidates.size:
+        return _broadcast_candidates(queries, candidates, None, decimals)
     rank = candidates.rank
     placed, cells = _cluster(candidates)
     if excluded is not None:
@@ -148,7 +151,7 @@ def _search_cells(
         excluded = checkpoint(lookup(excluded, places, ["match_id"]))
 
     def first_pass(vectors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        return most_promising_cell(vectors, batch["depth"].to_numpy(), cells)
+        return promising_cells(vectors, batch["depth"].to_numpy(), cells)
 
     def second_pass(vectors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
         return cells_in_reach(vectors, batch["depth"].to_numpy(), batch["floor"].to_numpy(), cells)
@@ -174,17 +177,18 @@ def _with_depth(queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
 
 
 def _cluster(candidates: Factors) -> tuple[DataFrame, dict[str, np.ndarray]]:
-    """Put each candidate in the cell of its nearest center, and measure the cells."""
+    """Put each candidate in a cell, and measure the cells.
+
+    The longest vectors, which win most lists, get a cell of their own around the origin.
+    """
     spark, rank = candidates.frame.sparkSession, candidates.rank
-    count = min(math.ceil(candidates.size * _CELLS_PER_TILE / tile_rows(spark)), MOST_CELLS)
-    sample = sample_vectors(candidates, count * SAMPLED_PER_CELL)
-    centers = choose_centers(to_matrix(sample["features"], rank), count)
-    placed = route(
-        candidates.keyed("id"),
-        rank,
-        lambda vectors, _: only_cell(nearest_center(vectors, centers), len(centers)),
-    )
+    count = min(math.ceil(candidates.size * _CELLS_PER_TILE / tile_rows(spark)), MOST_CELLS - 1)
+    sample = to_matrix(sample_vectors(candidates, count * SAMPLED_PER_CELL)["features"], rank)
+    chosen = choose_centers(sample, count)
+    long_above = np.quantile(directions(sample)[1], 1 - 1 / (count + 1))
+    placed = route(candidates.keyed("id"), rank, lambda found, _: place(found, chosen, long_above))
 
+    centers = np.vstack([chosen, np.zeros(rank)])
     center_rows = pa.table({"cell": np.arange(len(centers)), "center": from_matrix(centers)})
     extents = (
         placed.withColumn("cell", F.explode("cells"))
@@ -193,12 +197,13 @@ def _cluster(candidates: Factors) -> tuple[DataFrame, dict[str, np.ndarray]]:
         .agg(
             F.count("*").alias("sizes"),
             F.sqrt(F.max(squared_distance("features", "center", rank))).alias("radii"),
+            F.sqrt(F.max(squared_length("features", rank))).alias("longest"),
             F.min("id").alias("lowest_ids"),
         )
         .toArrow()
     )
     cells = {"centers": centers}
-    for name, if_empty in {"sizes": 0, "radii": 0.0, "lowest_ids": np.iinfo(np.int64).max}.items():
+    for name, if_empty in _EMPTY_CELL.items():
         cells[name] = np.full(len(centers), if_empty)
         cells[name][extents["cell"].to_numpy()] = extents[name].to_numpy()
     return placed, cells

@@ -17,9 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import map_concurrently
-from factorloom.model import ITEM, PAIR, USER, FactorModel, Factors, vector_bytes
+from factorloom.model import ITEM, PAIR, SIDES, USER, FactorModel, Factors, vector_bytes
 from factorloom.operators.alternating import Convergence, Run, SideBySide, UsersInPlace, alternate
-from factorloom.operators.estimator import LARGEST_SAFE_RATING, MOST_IDS, Estimator, striped_index
+from factorloom.operators.estimator import (
+    LARGEST_SAFE_RATING,
+    MOST_IDS,
+    Estimator,
+    scrambled_index,
+    striped_index,
+)
 from factorloom.operators.id_index import IdDictionary, by_side
 from factorloom.operators.least_squares import (
     PART,
@@ -142,13 +148,14 @@ def _fit_with_estimator(
     ratings: DataFrame, runs: Sequence[Run], census: Census
 ) -> list[FactorModel]:
     sizes = {USER: census.n_users, ITEM: census.n_items}
-    if not census.n_wide_ids:
-        dictionary = IdDictionary.of_numbers(census.ids.selectExpr("*", "int(id) AS idx"), sizes)
-        indexed = ratings.withColumnsRenamed({"user_id": "user_idx", "item_id": "item_idx"})
-    else:
+    if census.n_wide_ids:
         entries = checkpoint(census.ids.withColumn("idx", striped_index()))
         dictionary = IdDictionary.of_numbers(entries, sizes)
         indexed = dictionary.encode(ratings)
+    else:
+        entries = census.ids.withColumn("idx", scrambled_index("id"))
+        dictionary = IdDictionary.of_numbers(entries, sizes)
+        indexed = ratings.withColumns({f"{one}_idx": scrambled_index(f"{one}_id") for one in SIDES})
     estimator = Estimator(dictionary, census.partitions)
 
     def fit_run(at: int) -> FactorModel:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from factorloom.jobs.loading import QUARANTINE, RATINGS
 from factorloom.operators.duplicates import resolve_duplicates
 from factorloom.operators.parsing import RATING_COLUMNS
 from factorloom.operators.recommending import items_for_users
-from factorloom.operators.training import fit
+from factorloom.operators.training import fit, refit
 from factorloom.settings import LIST_LENGTH, FitSettings
 from factorloom.sources.metrics import write_metrics
 from factorloom.sources.models import ModelStore
@@ -31,6 +33,7 @@ class RefitStream(StreamJob):
 
     With `remember_messages`, all messages so far are trained on. Without it, only the current
     batch is, and earlier ones count once the log shipper has put them into the folder.
+    With `warm_iterations`, every fit but the first runs only so many, from the last model's users.
     """
 
     def __init__(
@@ -44,6 +47,7 @@ class RefitStream(StreamJob):
         duplicates: str = "keep",
         remember_messages: bool = True,
         keep_all_lists: bool = False,
+        warm_iterations: int | None = None,
     ) -> None:
         super().__init__(spark, output)
         self.settings = settings
@@ -51,6 +55,7 @@ class RefitStream(StreamJob):
         self.duplicates = duplicates
         self.remember_messages = remember_messages
         self.keep_all_lists = keep_all_lists
+        self.warm_iterations = warm_iterations
         self.log = MessageLog(spark, f"{self.output}/messages")
         self.history = HistoryMirror(spark, f"{self.output}/history", history_folder)
         self.counts = Store(spark, f"{self.output}/counts")
@@ -103,9 +108,7 @@ class RefitStream(StreamJob):
 
     def _refit(self, label: str) -> None:
         if not self.models.store.find(label):
-            training = resolve_duplicates(self.training_rows().drop("origin"), self.duplicates)
-            model = fit(training, self.settings, unique_pairs=self.duplicates != "keep")
-            self.models.publish(model, self.settings, label)
+            self._publish_model(label)
             self.models.store.retire_own(KEPT_VERSIONS)
         if not self.lists.find(label):
             with self.lists.publish(label) as version:
@@ -113,6 +116,16 @@ class RefitStream(StreamJob):
             if not self.keep_all_lists:
                 self.lists.retire_own(KEPT_VERSIONS)
 
+    def _publish_model(self, label: str) -> None:
+        training = resolve_duplicates(self.training_rows().drop("origin"), self.duplicates)
+        settings = self.settings
+        if self.warm_iterations is not None and self.models.store.versions():
+            settings = replace(settings, iterations=self.warm_iterations)
+            model = refit(training, self.models.load().users, settings)
+        else:
+            model = fit(training, settings, unique_pairs=self.duplicates != "keep")
+        self.models.publish(model, settings, label)
+
 
 class RestartDrill(RefitStream):
     """A refitting stream that dies at the worst moment, to rehearse a recovery.

@@ -6,11 +6,13 @@ import pytest
 from pyspark.ml.recommendation import ALS
 
 from factorloom.cli import main
+from factorloom.plans.recommendation_sql import TOP_UNSEEN_ITEMS
 from factorloom.settings import FitSettings
 from factorloom.sources.models import ModelStore
 from factorloom.sources.store import Store
 from factorloom.sources.tables import Tables
 from factorloom.sources.text import append_lines
+from tests.support import assert_same_rows, run_sql
 
 QUICK = "--rank 2 --iterations 1"
 COMMANDS = {
@@ -66,6 +68,12 @@ def test_command_publishes_its_output(spark, run, tmp_path, command):
     assert not spark.streams.active
 
 
+def test_recommend_can_leave_out_rated_items(spark, run, inputs, tmp_path):
+    assert run("recommend {model} {out} --without {ratings}") == 0
+    listed = Store(spark, str(tmp_path)).latest().read("recommendations")
+    assert_same_rows(listed, run_sql(inputs["tables"], TOP_UNSEEN_ITEMS))
+
+
 def test_an_imported_model_can_be_challenged_by_a_refit(spark, run, tmp_path):
     ratings = spark.range(20).selectExpr("id AS user", "100 AS item", "-50D AS rating")
     ALS(rank=1, maxIter=1, seed=0).fit(ratings).save(f"{tmp_path}/theirs")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.operators.estimator import scrambled_index, striped_index
 from factorloom.operators.joins import HotKeys, lookup
 from factorloom.operators.ordering import number_rows, running_totals
 from factorloom.operators.training import fit
@@ -88,6 +89,14 @@ def test_a_hot_user_never_reaches_spark_mls_blocks(skewed, monkeypatch):
     assert fit(ratings, FitSettings(rank=2, iterations=1)).users.frame.count() == 1000
 
 
+@pytest.mark.parametrize("index", [lambda: scrambled_index("id"), striped_index])
+def test_patterned_ids_get_unique_indexes_that_fill_all_blocks(spark, index):
+    ids = spark.range(-(2**31), 2**31, 8000).selectExpr("'user' AS side", "id")
+    indexes = ids.select(index().alias("idx")).distinct()
+    sizes = [row[1] for row in indexes.groupBy(F.expr("pmod(idx, 10)")).count().collect()]
+    assert sum(sizes) == ids.count() and max(sizes) < 0.11 * sum(sizes)
+
+
 def test_vectors_beyond_the_limit_cannot_be_collected(spark):
     with session_options(spark, TINY_LIMITS), pytest.raises(ValueError, match="too many"):
         factors(spark, {1: [1.0]}).arrays()

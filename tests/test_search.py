@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
+from factorloom.kernels.arrays import directions
+from factorloom.kernels.cells import ceilings
 from factorloom.kernels.top_n import arrange_candidates, top_matches
 from factorloom.operators.search import best_matches, near_best_matches
 from factorloom.plans import recommendation
@@ -81,6 +83,22 @@ def test_kernel_on_many_candidates_that_differ_below_single_precision(spread_of_
     assert_kernel_is_exact(queries, candidates, draw.choice([1, 10, 25], len(queries)), skips)
 
 
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+@given(st.data(), st.integers(1, 3), st.integers(1, 3), st.booleans())
+def test_nothing_in_a_cell_scores_above_its_ceiling(data, rank, size, on_sphere):
+    numbers = st.sampled_from([0.0, 1.0, -1.0]) | st.floats(-1e6, 1e6, width=32)
+    members, others = (data.draw(arrays(float, (size, rank), elements=numbers)) for _ in range(2))
+    members = directions(members)[0] if on_sphere else members
+    center = data.draw(st.sampled_from([members.mean(axis=0), others[0], np.zeros(rank)]))
+    cell = {
+        "centers": center[None],
+        "radii": np.linalg.norm(members - center, axis=1).max(keepdims=True),
+        "longest": np.linalg.norm(members, axis=1).max(keepdims=True),
+    }
+    units, lengths = directions(np.vstack([members, -members, others]))
+    assert (units @ members.T <= ceilings(units, cell))[lengths > 0].all()
+
+
 @pytest.fixture(scope="module")
 def cloud():
     """3,000 vectors in clusters. A third are copies of one vector, and some are zero."""

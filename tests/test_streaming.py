@@ -24,7 +24,8 @@ from factorloom.streaming.ingest import HistoryLoader, LatestRatings, MessageIng
 from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor, TopicHealth
 from factorloom.streaming.refit import RefitStream, RestartDrill
 from factorloom.streaming.serving import RequestServer
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests import brute_force as brute
+from tests.support import assert_close, assert_same_rows, frame, rows_of, run_sql
 
 QUICK = FitSettings(rank=2, iterations=1)
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
@@ -206,6 +207,16 @@ def test_refit_follows_the_folder_and_skips_batches_without_ratings(spark, send,
     assert {row[0] for row in rows_of(job.lists.latest().read("recommendations"))} == {1, 2, 3, 4}
 
 
+def test_a_warm_refit_goes_on_from_the_last_model(spark, send, history, tmp_path):
+    job = RefitStream(spark, f"{tmp_path}/out", str(history), FitSettings(2, 2), warm_iterations=1)
+    job.catch_up(send({1: "2,1,5,9"}))
+    start = brute.vectors_of(job.models.load().users.frame.toPandas()) | {3: np.zeros(2)}
+    job.catch_up(send({2: "3,2,1,9"}))
+    expected = brute.solve(job.training_rows().toPandas(), "item", start)
+    assert_close(brute.vectors_of(job.models.load().items.frame.toPandas()), expected)
+    assert job.models.settings().iterations == 1
+
+
 def test_a_long_refit_stream_compacts_its_log_and_still_knows_old_messages(
     spark, send, history, tmp_path, monkeypatch
 ):
