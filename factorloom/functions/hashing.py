@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ def pair_bucket(buckets: int) -> Column:
 
 
 def random_vector(key: str, rank: int, seed: int) -> Column:
-    """A pseudo-random vector for each value of `key`, non-negative and of about unit length."""
-    scale = math.sqrt(3 / rank) / 2**63
-    return array_of(
-        f"shiftrightunsigned(xxhash64({key}, {seed}L, {dim}), 1) * {scale:e}" for dim in range(rank)
-    )
+    """A pseudo-random vector for each value of `key`, of numbers above 0 and at most 1."""
+    draws = (f"shiftrightunsigned(xxhash64({key}, {seed}L, {dim}), 1)" for dim in range(rank))
+    return array_of(f"({draw} + 1D) / {2**63}D" for draw in draws)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.hashing import random_vector
+from factorloom.functions.vectors import divided, squared_length
 from factorloom.kernels.arrays import to_matrix
 from factorloom.kernels.least_squares import SOLUTIONS, SYSTEMS, CellBatch
 from factorloom.kernels.sweep import Items, Sweep
@@ -90,7 +91,11 @@ class Run:
         """Add the `features` that each user, given once by `id`, begins with."""
         rank, seed = self.settings.rank, self.settings.seed
         if self.start is None:
-            return users.withColumn("features", random_vector("id", rank, seed))
+            return (
+                users.withColumn("drawn", random_vector("id", rank, seed))
+                .withColumn("length", F.sqrt(squared_length("drawn", rank)))
+                .select(*users.columns, divided("drawn", "length", rank).alias("features"))
+            )
         features = F.coalesce("features", F.array_repeat(F.lit(0.0), rank))
         return users.join(self.start.keyed("id"), "id", "left").withColumn("features", features)
 

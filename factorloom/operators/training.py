@@ -75,7 +75,7 @@ def fit_each(
 
     spark, census = ratings.sparkSession, Census.of(ratings, runs)
     catalog_bytes = vector_bytes(census.n_items, max(run.settings.rank for run in runs))
-    if census.suits_estimator and all(run.start is None and run.until is None for run in runs):
+    if census.suits_estimator and all(map(_is_ordinary, runs)):
         return _fit_with_estimator(ratings, runs, census)
     if catalog_bytes <= broadcast_bytes(spark):
         models = _fit_users_in_place(ratings, runs, census, unique_pairs)
@@ -144,6 +144,11 @@ class Census:
         )
 
 
+def _is_ordinary(run: Run) -> bool:
+    """Rank 1 is not: the estimator starts it at +1 or -1 per id, and often stays stuck there."""
+    return run.start is None and run.until is None and run.settings.rank > 1
+
+
 def _fit_with_estimator(
     ratings: DataFrame, runs: Sequence[Run], census: Census
 ) -> list[FactorModel]:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 LIST_LENGTH = 10
 BATCH_SECONDS = 6
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES = "spark.factorloom.broadcastBytes"
 TASK_ROWS = "spark.factorloom.taskRows"
 
@@ -56,7 +57,7 @@ def tile_rows(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_WIDTH))
 
 
 def compute_partitions(spark: SparkSession, n_scores: float = math.inf) -> int:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.functions.clock import (
     HOUR,
@@ -23,6 +24,7 @@ from factorloom.operators.evaluation import squared_error
 from factorloom.operators.logs import parse_messages
 from factorloom.operators.scoring import predict
 from factorloom.operators.validation import usable
+from factorloom.settings import BATCH_SECONDS, SHUFFLE_WIDTH, shuffle_width
 from factorloom.sources.keyed_table import KeyedTable
 from factorloom.sources.store import Store
 from factorloom.streaming.base import KEPT_VERSIONS, StreamJob
@@ -117,6 +119,15 @@ class TopicHealth(StreamJob):
         self.disorder = disorder
         self.table = KeyedTable(spark, f"{self.output}/health", ["hour_start", "status"])
 
+    def start(self, stream: DataFrame, every: float | None = BATCH_SECONDS) -> StreamingQuery:
+        """Keep at most one partition of state per core, as each writes files in every batch."""
+        spark, width = stream.sparkSession, shuffle_width(stream.sparkSession)
+        spark.conf.set(SHUFFLE_WIDTH, min(width, spark.sparkContext.defaultParallelism))
+        try:
+            return super().start(stream, every)
+        finally:
+            spark.conf.set(SHUFFLE_WIDTH, width)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             parse_messages(thin_out_copies(stream))

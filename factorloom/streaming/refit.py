@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from factorloom.concurrency import run_concurrently
 from factorloom.jobs.loading import QUARANTINE, RATINGS
+from factorloom.model import Factors
 from factorloom.operators.duplicates import resolve_duplicates
 from factorloom.operators.parsing import RATING_COLUMNS
 from factorloom.operators.recommending import items_for_users
@@ -118,14 +119,21 @@ class RefitStream(StreamJob):
 
     def _publish_model(self, label: str) -> None:
         training = resolve_duplicates(self.training_rows().drop("origin"), self.duplicates)
-        settings = self.settings
-        if self.warm_iterations is not None and self.models.store.versions():
-            settings = replace(settings, iterations=self.warm_iterations)
-            model = refit(training, self.models.load().users, settings)
-        else:
+        settings, start = self.settings, self._warm_start()
+        if start is None:
             model = fit(training, settings, unique_pairs=self.duplicates != "keep")
+        else:
+            settings = replace(settings, iterations=self.warm_iterations)
+            model = refit(training, start, settings)
         self.models.publish(model, settings, label)
 
+    def _warm_start(self) -> Factors | None:
+        """A fit never leaves the dimensions that its start spans, so a tiny model will not do."""
+        if self.warm_iterations is None or not self.models.store.versions():
+            return None
+        last, rank = self.models.load(), self.settings.rank
+        return last.users if last.rank == rank <= min(last.users.size, last.items.size) else None
+
 
 class RestartDrill(RefitStream):
     """A refitting stream that dies at the worst moment, to rehearse a recovery.

@@ -17,7 +17,7 @@ from factorloom.jobs.reporting import export_predictions, record_errors
 from factorloom.jobs.upserts import current_ratings, fold_in_load, user_vectors
 from factorloom.model import FactorModel
 from factorloom.operators.id_index import IdDictionary
-from factorloom.operators.selection import backtest, out_of_fold_predictions
+from factorloom.operators.selection import backtest, compare_settings, out_of_fold_predictions
 from factorloom.settings import FitSettings
 from factorloom.sources.metrics import metrics_history, read_metrics
 from factorloom.sources.models import ModelStore
@@ -134,6 +134,12 @@ def test_tuning_saves_the_best_model_with_its_settings(spark, tmp_path):
     assert ModelStore(spark, f"{tmp_path}/model").settings() == FitSettings(1, 2, 0.001)
 
 
+def test_a_short_fit_of_rank_one_beats_the_mean_from_any_seed(spark):
+    grid = [FitSettings(1, 2, 0.001, seed) for seed in range(8)]
+    trials = compare_settings(grid_in_loads(spark), grid)
+    assert all(one.measures["test_rmse"] < one.measures["baseline_rmse"] for one in trials)
+
+
 def test_a_folds_ratings_do_not_reach_its_own_predictions(spark):
     before = out_of_fold_predictions(grid_in_loads(spark), QUICK, folds=2)
     changed = before.selectExpr("user_id", "item_id", "if(fold = 0, 50, rating) AS rating")

@@ -13,7 +13,7 @@ import pytest
 from factorloom.operators.parsing import RATING_COLUMNS
 from factorloom.operators.profiling import one_row_per_dim
 from factorloom.plans import streams, streams_sql
-from factorloom.settings import FitSettings
+from factorloom.settings import SHUFFLE_WIDTH, FitSettings
 from factorloom.sources.metrics import read_metrics
 from factorloom.sources.tables import SCHEMAS, Tables
 from factorloom.sources.text import stream_lines
@@ -25,7 +25,7 @@ from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor, TopicHeal
 from factorloom.streaming.refit import RefitStream, RestartDrill
 from factorloom.streaming.serving import RequestServer
 from tests import brute_force as brute
-from tests.support import assert_close, assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_close, assert_same_rows, frame, rows_of, run_sql, session_options
 
 QUICK = FitSettings(rank=2, iterations=1)
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
@@ -108,6 +108,14 @@ def test_topic_health_counts_a_message_once_however_late_it_comes_again(spark, s
     assert rows_of(job.table.read()) == [(first, "arity", 1), (first, "ok", 1), (last, "ok", 2)]
 
 
+def test_topic_health_sizes_its_state_by_cores_and_leaves_the_session_alone(spark, send, tmp_path):
+    with session_options(spark, {SHUFFLE_WIDTH: "5000"}):
+        TopicHealth(spark, f"{tmp_path}/out").catch_up(send({1: "1,1,1"}))
+        assert spark.conf.get(SHUFFLE_WIDTH) == "5000"
+    partitions = list(tmp_path.glob("out/_checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_latest_ratings(run_in_disorder, odd_dir):
     result = run_in_disorder("topic_messages", LatestRatings).table.read()
     assert_same_rows(result, run_sql(odd_dir, streams_sql.STREAM_LATEST_RATINGS))
@@ -217,6 +225,13 @@ def test_a_warm_refit_goes_on_from_the_last_model(spark, send, history, tmp_path
     assert job.models.settings().iterations == 1
 
 
+def test_a_model_with_fewer_users_than_dimensions_is_no_warm_start(spark, send, history, tmp_path):
+    job = RefitStream(spark, f"{tmp_path}/out", str(history), FitSettings(3, 2), warm_iterations=1)
+    for offset in (1, 2):
+        job.catch_up(send({offset: "2,1,5,9"}))
+    assert job.models.settings().iterations == 2
+
+
 def test_a_long_refit_stream_compacts_its_log_and_still_knows_old_messages(
     spark, send, history, tmp_path, monkeypatch
 ):
