@@ -2,7 +2,7 @@
 
 The trees judge each node by the density of its subtree, the words in its attributes, its depth and
 its siblings. A pass over the tree then makes the likeliest choice in which no text is kept inside
-an element that is dropped.
+an element that is dropped, and no element is kept without any of its text.
 """
 
 from __future__ import annotations

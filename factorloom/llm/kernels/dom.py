@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from factorloom.kernels.arrays import offsets_of
 from factorloom.llm.kernels import html_terms as terms
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -43,7 +44,7 @@ class Forest:
 
     def below(self, values: np.ndarray) -> np.ndarray:
         """The sum over each node's subtree."""
-        sums = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
+        sums = offsets_of(values)
         return sums[self.ends] - sums[:-1]
 
     def above(self, values: np.ndarray) -> np.ndarray:

@@ -6,19 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from factorloom.kernels.arrays import positions_in_runs
+from factorloom.kernels.arrays import offsets_of, positions_in_runs
 from factorloom.llm.kernels import html_terms as terms
 from factorloom.llm.kernels.dom import Forest
 from factorloom.llm.kernels.runs import changes
 
 _ARTICLE, _CONTENT = terms.CUE_BITS["article"], terms.CUE_BITS["content"]
+_FEWEST_STORY_CHARS = 250
 
 
 def node_features(forest: Forest) -> np.ndarray:
     """A matrix with one row per feature and one column per node."""
     measures = _Measures(forest)
-    groups = (measures.density, measures.naming, measures.siblings, measures.position)
-    return np.array([feature for group in groups for feature in group()], dtype=np.float32)
+    own = (*measures.density(), *measures.naming(), *measures.siblings())
+    return np.array([*own, *measures.position(), *measures.enclosure()], dtype=np.float32)
 
 
 class _Measures:
@@ -74,6 +75,10 @@ class _Measures:
         in_furniture = forest.above(besides_header & ~self.on_trunk)
         yield in_furniture
         yield forest.below(forest.chars * (in_furniture > 0)) / self.chars
+        # Prose that precedes the core hints that the core is a long thread of comments.
+        prose_before = offsets_of((forest.chars - forest.link_chars) * (in_furniture == 0))
+        for nodes in (self.branch, self.core):
+            yield prose_before[nodes] - prose_before[self.root]
         yield forest.above(self.is_furniture & self.on_trunk)
         for kind in (terms.TITLE, terms.HEADING, terms.PARAGRAPH, terms.QUOTE):
             yield forest.above(forest.kinds == kind)
@@ -104,12 +109,14 @@ class _Measures:
         widens = self.n_blocks[forest.parents] > self.n_blocks
         height = forest.above(widens)
         yield height[self.core] - height[self.fork]
-        blocks_before = np.concatenate(([0], np.cumsum(forest.kinds == terms.TEXT)))
+        blocks_before = offsets_of(forest.kinds == terms.TEXT)
         yield blocks_before[:-1] - blocks_before[self.core]
         yield blocks_before[:-1] - blocks_before[self.root]
         yield blocks_before[forest.ends[self.root]] - blocks_before[forest.ends]
         yield self.chars[self.fork] / self.chars[self.root]
 
+    def enclosure(self) -> Iterator[np.ndarray]:
+        forest = self.forest
         for marked in (forest.cues & _ARTICLE > 0, forest.cues & _CONTENT > 0, self.n_titles > 0):
             around_core = forest.nearest(marked)[self.core]
             yield np.where(marked[around_core], forest.holds(around_core, forest.nodes), -1)
@@ -117,10 +124,19 @@ class _Measures:
         is_title = (forest.kinds == terms.TITLE) & (forest.nodes < forest.ends[self.core])
         title = forest.best_of_page(is_title * forest.nodes)
         yield np.where(is_title[title], np.sign(forest.ends - 1 - title), 0)
+        # A second guess at the article: the least element with the title and some prose after it.
+        prose_before = offsets_of(forest.chars - forest.link_chars)
+        follows_title = prose_before[forest.ends] - prose_before[forest.ends[title]]
+        story = forest.nearest(follows_title >= _FEWEST_STORY_CHARS)[title]
+        in_story = np.where(is_title[title], forest.holds(story, forest.nodes), -1)
+        yield in_story
+        yield np.where(in_story == 0, self.n_blocks[story], 0)
 
         trunk_child = np.full(len(forest.nodes), -2)
         np.maximum.at(trunk_child, forest.parents[self.on_trunk], forest.sorts[self.on_trunk])
-        yield forest.sorts[self.branch] == trunk_child[self.fork]
+        like_trunk = forest.sorts[self.branch] == trunk_child[self.fork]
+        yield like_trunk
+        yield like_trunk * (forest.cues[self.branch] & (_ARTICLE | _CONTENT))
 
     def _prose(self) -> np.ndarray:
         """The unlinked text of each element's own blocks, weighted by what surrounds them."""

@@ -28,7 +28,7 @@ ENDS = {
 }
 
 # The kinds of node that the model tells apart. Any other element is a box.
-TEXT, BOX, PARAGRAPH, TITLE, HEADING, LIST, ITEM, TABLE, CELL, QUOTE = range(10)
+TEXT, BOX, PARAGRAPH, TITLE, HEADING, LIST, ITEM, TABLE, CELL, QUOTE, SECTION = range(11)
 _KIND_TAGS = {
     PARAGRAPH: "p",
     TITLE: "h1",
@@ -38,6 +38,7 @@ _KIND_TAGS = {
     TABLE: "table tbody tfoot thead tr",
     CELL: "td th",
     QUOTE: "blockquote caption figcaption figure pre",
+    SECTION: "section",
 }
 KINDS = {tag: kind for kind, tags in _KIND_TAGS.items() for tag in tags.split()}
 
@@ -45,12 +46,12 @@ KINDS = {tag: kind for kind, tags in _KIND_TAGS.items() for tag in tags.split()}
 CUE_WORDS = {
     "article": "article blogpost entry hentry post prose story",
     "content": "body content copy main primary text",
-    "header": "banner head header logo masthead top topbar",
+    "header": "head header logo masthead top topbar",
     "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination",
     "footer": "bottom colophon contentinfo copyright foot footer imprint legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
-    "advert": "ad ads adsbygoogle adv advert advertisement advertising promo sponsor sponsored",
+    "advert": "ad ads adsbygoogle adv advert advertisement banner promo sponsor sponsored",
     "form": "fieldset form label login newsletter search signup subscribe",
     "comment": "comment commentlist comments discussion replies reply respond responses thread",
     "social": "follow share sharing social tags",
@@ -61,6 +62,8 @@ FURNITURE = ALL_CUES & ~(CUE_BITS["article"] | CUE_BITS["content"])
 LINKED, HIDDEN = ALL_CUES + 1, 2 * (ALL_CUES + 1)
 
 _WORD_BITS = {word: CUE_BITS[cue] for cue, words in CUE_WORDS.items() for word in words.split()}
+# Within longer names, such as `margin-top`, these words tell a direction and not a part.
+_ONLY_BY_THEMSELVES = ("top", "bottom", "side")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -73,8 +76,9 @@ def describe(tag: str, attribute_text: str) -> tuple[int, str]:
     names = " ".join([tag, *(attributes.get(name, "") for name in _NAMING_ATTRIBUTES)])
     flags = 0
     if tag not in ("html", "head", "body"):
-        for word in _NAME_WORD.findall(names):
-            flags |= _WORD_BITS.get(word.lower(), 0)
+        for word in map(str.lower, _NAME_WORD.findall(names)):
+            if word not in _ONLY_BY_THEMSELVES or word in names.lower().split():
+                flags |= _WORD_BITS.get(word, 0)
         if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
             flags |= HIDDEN
     flags |= HIDDEN * (tag in UNSEEN) | LINKED * (tag == "a" and "href" in attributes)

@@ -37,13 +37,20 @@ def main_texts(trees: BoostedTrees, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def consistent_choice(forest: Forest, margins: np.ndarray) -> np.ndarray:
-    """The likeliest set of nodes that holds the parent of each of its nodes.
+    """The likeliest set of nodes in which an element is kept exactly if a child of it is.
 
-    From the leaves up, a node is worth its own log-odds plus whatever its children are worth above
-    nothing. It is kept if it and all of its ancestors are worth more than nothing.
+    From the leaves up, a node is worth its own log-odds, plus what its best child is worth, plus
+    whatever its other children are worth above nothing. Those are the children that it keeps.
     """
     worth, parents = margins.tolist(), forest.parents.tolist()
-    for node in reversed(range(len(worth))):
-        if worth[node] > 0 and parents[node] != node:
-            worth[parents[node]] += worth[node]
-    return forest.above(np.array(worth) <= 0) == 0
+    best_children: dict[int, int] = {}
+    for node, parent in reversed(list(enumerate(parents))):
+        if node in best_children:
+            worth[node] += min(worth[best_children[node]], 0)
+        if parent != node:
+            worth[parent] += max(worth[node], 0)
+            if worth[node] >= worth[best_children.get(parent, node)]:
+                best_children[parent] = node
+    is_dropped = np.array(worth) <= 0
+    is_dropped[list(best_children.values())] = False
+    return forest.above(is_dropped) == 0

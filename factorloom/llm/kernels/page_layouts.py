@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import random
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
@@ -23,6 +23,7 @@ _OWN_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
+_PARAGRAPH_TAGS = (["p"], [], ["div"], ["p", "div", "div"])
 
 
 def lay_out_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,13 +42,13 @@ class _Layout:
         self._random = random.Random(seed)
         self._named = self._random.choice((0, 0.6, 1, 1, 1))
         self._by_tag = self._random.choice((0, 0.5, 1))
-        self._paragraph_tag = self._random.choices(("p", "div", ""), (8, 1, 1))[0]
+        self._paragraph_tags = self._random.choices(_PARAGRAPH_TAGS, (12, 2, 2, 1))[0]
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
         above = self._some(0.5, self._masthead, self._menu, self._notice, self._advert)
         before = self._some(0.15, self._menu, self._advert, self._notice)
-        column = before + self._article() + self._after_article()
+        column = before + (self._article() + self._after_article() if self._chance(0.97) else "")
         if self._chance(0.5):
             column = self._part("content", column)
         columns = [column, *(self._sidebar() for _ in range(self._random.choice((0, 0, 1, 1, 2))))]
@@ -63,19 +64,16 @@ class _Layout:
     def _article(self) -> str:
         title = ""
         if self._chance(0.9):
-            title = _tag(self._random.choices(("h1", "h2"), (6, 1))[0], self._main(1, 14))
+            title = _tag(self._random.choices(("h1", "h2", "div"), (12, 2, 1))[0], self._main(1, 14))
             if self._chance(0.2):
                 title += _tag(self._random.choice(("p", "div")), self._main(3, 40))
             if self._chance(0.25):
                 title = self._part("header", title)
         longest = self._random.choice((15, 60, 120, 300))
         if self._chance(0.15):
-            opening = self._random.choice(("section", "div", f'div class="{self._word()}"'))
-            sections = (
-                _tag("h2", self._main(1, 8)) if self._chance(0.7) else ""
-                for _ in range(self._random.randint(2, 5))
-            )
-            body = _each(opening, [heading + self._flow(6, longest) for heading in sections])
+            title, body = self._sections(title, longest)
+            if not title and self._chance(0.5):
+                return body
         else:
             body = self._flow(30, longest)
         if self._chance(0.4):
@@ -83,7 +81,20 @@ class _Layout:
         body += self._some(0.12 * self._named, self._share, self._footer, self._comments, self._form)
         if self._chance(0.1):
             return title + self._part("article", body)
-        return self._part("article", title + body) if self._chance(0.92) else title + body
+        cue = self._random.choices(("article", "content"), (4, 1))[0]
+        return self._part(cue, title + body) if self._chance(0.92) else title + body
+
+    def _sections(self, title: str, longest: int) -> tuple[str, str]:
+        """A body in several boxes of one sort, the first of which may take in the title."""
+        sections = [
+            self._some(0.7, lambda: _tag("h2", self._main(1, 8)))
+            + (self._other_content() if number and self._chance(0.2) else self._flow(6, longest))
+            for number in range(self._random.randint(2, 5))
+        ]
+        if self._chance(0.3):
+            title, sections[0] = "", title + sections[0]
+        opening = self._random.choice(("section", self._opening("article", may_use_tag=False)))
+        return title, "".join(_tag(opening, one) + self._some(0.2, self._advert) for one in sections)
 
     def _flow(self, most_blocks: int, longest: int) -> str:
         """Paragraphs, with other content and some furniture between them."""
@@ -132,6 +143,9 @@ class _Layout:
         return self._part("notice", self._blurb(60))
 
     def _advert(self) -> str:
+        if self._named and self._chance(0.15):
+            name = self._random.choice(CUE_WORDS["advert"].split())
+            return _tag(f'p class="{name}"', self._words(1, 40))
         return self._part("advert", self._blurb(40))
 
     def _form(self) -> str:
@@ -157,12 +171,13 @@ class _Layout:
 
     def _comments(self) -> str:
         author_tag = self._random.choice(("b", "div", "p", "h4", 'a href="/"', None))
+        said_in = self._random.choice(("p", "p", "div", ""))
         reply = self._links(1, 1) if self._chance(0.4) else ""
 
         def comment() -> str:
             author = _tag(author_tag, self._words(1, 5)) if author_tag else ""
             said = [self._words(5, 150) for _ in range(self._size(1, 2))]
-            return author + _each("p", said) + reply
+            return f"{author} {_each(said_in, said)} {reply}"
 
         thread = self._records("comment", [comment() for _ in range(self._size(1, 10))])
         return self._part("comment", self._heading() + thread + self._some(0.2, self._form))
@@ -190,14 +205,16 @@ class _Layout:
         return self._random.choice((" ", " | ", "<br>")).join(links)
 
     def _paragraph(self, text: str) -> str:
-        return _tag(self._paragraph_tag, text) if self._paragraph_tag else f"{text}<br><br>"
+        for tag in self._paragraph_tags:
+            text = _tag(tag, text)
+        return text if self._paragraph_tags else f"{text}<br><br>"
 
     def _main(self, fewest: int, most: int) -> str:
         """A block of the main text, now and then with a link in it."""
         self.main_blocks.append(self._words(fewest, most))
         words = self.main_blocks[-1].split()
         if self._chance(0.15):
-            n_linked = self._size(1, 8)
+            n_linked = self._size(1, 40)
             words[:n_linked] = [_tag('a href="/"', " ".join(words[:n_linked]))]
         return " ".join(words)
 
@@ -218,10 +235,10 @@ class _Layout:
         if may_use_tag and cue in _OWN_TAGS and self._chance(self._by_tag):
             return _OWN_TAGS[cue]
         name = self._random.choice(CUE_WORDS[cue].split())
-        qualifier = self._random.choices(("", "post-", "main-", "top-"), (20, 1, 1, 0.3))[0]
+        qualifier = self._random.choices(("", "post-", "main-"), (20, 1, 1))[0]
         return f'div class="{qualifier}{name}"'
 
-    def _some(self, chance: float, *makers) -> str:
+    def _some(self, chance: float, *makers: Callable[[], str]) -> str:
         parts = [make() for make in makers if self._chance(chance)]
         self._random.shuffle(parts)
         return "".join(parts)
