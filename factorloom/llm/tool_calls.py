@@ -65,11 +65,13 @@ def format_chats(messages: DataFrame, turns_per_part: int = 256) -> DataFrame:
 
     `chat` is the JSON array of the messages in order, in which repeated rows count once. A long
     conversation goes on in a further `part` every `turns_per_part` turns, which bounds every row and
-    task. A call and its result are always in the same part.
+    task. A call and its result are always in the same part. Messages without a turn make up a
+    part of their own, whose number is null.
     """
     entry = F.struct("order", "message", "role", F.isnotnull("problem").alias("has_problem"))
+    part = F.expr(f"nullif(order.turn, {_LAST_TURN}) DIV {turns_per_part}")
     return (
-        messages.groupBy("conv_id", F.expr(f"order.turn DIV {turns_per_part}").alias("part"))
+        messages.groupBy("conv_id", part.alias("part"))
         .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
         .select(
             "conv_id",
