@@ -34,8 +34,9 @@ def connected_components(links: DataFrame, level: int = 0) -> DataFrame:
 
     # Each link goes to the task of one of its ends, by a draw that differs from level to level.
     meeting_place = F.least(*(F.xxhash64(end, F.lit(level)) for end in disputes.columns))
-    merged = connected_components(disputes.distinct().repartition(meeting_place), level + 1)
-    merged = merged.toDF("component", "merged")
+    # Sorted, they give a task that is run again the same labels as the first time.
+    dealt = disputes.distinct().repartition(meeting_place).sortWithinPartitions(*disputes.columns)
+    merged = connected_components(dealt, level + 1).toDF("component", "merged")
     return lookup(
         found, merged, ["component"], "left", table_bytes=n_disputes * _LINK_BYTES
     ).select("node", F.coalesce("merged", "component").alias("component"))
