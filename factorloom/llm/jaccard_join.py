@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from factorloom.llm.components import connected_components
 from factorloom.llm.corpus import identified_texts
 from factorloom.llm.kernels.overlaps import link_tile
-from factorloom.llm.kernels.shingles import CLASS_SHIFT, MOST_BUCKETS, ShingleExchange, take_census
+from factorloom.llm.kernels.shingles import (
+    CLASS_SHIFT,
+    MOST_BUCKETS,
+    ShingleExchange,
+    cut_prefixes,
+    take_census,
+)
 from factorloom.llm.prefix_sums import with_prefix_sums
 from factorloom.operators.joins import lookup
 from factorloom.settings import compute_partitions, task_rows
@@ -35,7 +41,7 @@ _ROUTE_BYTES = 80
 _CENSUS = (
     "doc_id long, n_shingles long, digest array<long>, frequent array<struct<tag:int,count:long>>"
 )
-_PACKET = "bucket int, doc_ids array<long>, lengths array<int>, tags array<int>"
+_PACKET = "bucket int, doc_ids array<long>, lengths array<int>"
 
 
 def jaccard_join(
@@ -63,7 +69,7 @@ def jaccard_join(
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
     )
 
-    prefixes = _prefixes(_shared_columns(texts, census, width), sets, percent)
+    prefixes = _prefixes(texts, sets, _plan_exchange(census, width), percent)
     routes = _routes(_in_blocks(prefixes, block_rows), percent)
     linked = _multiply_tiles(texts, routes, width, percent)
 
@@ -86,10 +92,9 @@ def jaccard_join(
     )
 
 
-def _shared_columns(texts: DataFrame, census: DataFrame, width: int) -> DataFrame:
-    """(doc_id, columns): the columns that a document has in common with any other, rarest first."""
-    spark = texts.sparkSession
-    bucket_entries = max(1, task_rows(spark) // 2)
+def _plan_exchange(census: DataFrame, width: int) -> ShingleExchange:
+    """Enough buckets to bound each, and the hottest shingles. Both only steer the layout."""
+    bucket_entries = max(1, task_rows(census.sparkSession) // 2)
     n_entries = census.agg(F.sum("n_shingles")).first()[0] or 0
     hot = (
         census.select(F.inline("frequent"))
@@ -100,31 +105,27 @@ def _shared_columns(texts: DataFrame, census: DataFrame, width: int) -> DataFram
         .limit(_MOST_HOT_TAGS)
         .toArrow()
     )
-    exchange = ShingleExchange(width, min(n_entries // bucket_entries + 1, MOST_BUCKETS), hot)
-    return (
-        texts.mapInArrow(exchange.send, _PACKET)
-        .groupBy("bucket")
-        .applyInArrow(lambda packets: exchange.answer(packets), "doc_id long, columns array<long>")
-        # A bucket answers each document once, so there is nothing to combine before this shuffle.
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("columns")).alias("columns"))
-    )
+    return ShingleExchange(width, min(n_entries // bucket_entries + 1, MOST_BUCKETS), hot)
 
 
-def _prefixes(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that can have a link, each with the shared columns of its `prefix`.
-
-    A link needs an overlap of at least k = size * percent / 100. Its rarest common column is
-    therefore not among the last k - 1 columns of either set.
-    """
-    least_overlap = F.expr(f"(n_shingles * {percent} + 99) DIV 100")
-    length = (F.size("columns") - least_overlap + 1).cast("int")
-    prefix = F.slice(F.sort_array("columns"), 1, length)
+def _prefixes(
+    texts: DataFrame, sets: DataFrame, exchange: ShingleExchange, percent: int
+) -> DataFrame:
+    """The sets that can have a link, each with the shared columns of its `prefix`, rarest first."""
+    answers = (
+        texts.mapInArrow(exchange.send, f"{_PACKET}, values array<int>")
+        .groupBy("bucket")
+        .applyInArrow(lambda packets: exchange.answer(packets), f"{_PACKET}, values array<long>")
+    )
+    home = exchange.home_of(F.col("doc_id")).cast("int")
     return checkpoint(
-        shared.join(sets, "doc_id")
-        .where(length > 0)
-        .select("doc_id", "n_shingles", "n_copies", prefix.alias("prefix"))
+        sets.select(home.alias("bucket"), "doc_id", "n_shingles", "n_copies")
+        .groupBy("bucket")
+        .cogroup(answers.groupBy("bucket"))
+        .applyInArrow(
+            lambda residents, packets: cut_prefixes(percent, residents, packets),
+            "doc_id long, n_shingles long, n_copies long, prefix array<long>",
+        )
     )
 
 

@@ -7,12 +7,20 @@ shingles that are confused this way only look more frequent than they are, which
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from factorloom.kernels.arrays import from_matrix, in_tiles, list_values, offsets_of, to_lists
+from factorloom.kernels.arrays import (
+    from_matrix,
+    in_tiles,
+    list_values,
+    offsets_of,
+    positions_in_runs,
+    to_lists,
+)
 from factorloom.llm.kernels.runs import SortedKeys, changes, run_totals, tally_runs
 from factorloom.llm.kernels.words import GOLDEN, Words, in_slices, mix, span_hashes
 
@@ -23,6 +31,10 @@ MOST_BUCKETS = 2**24
 _HOT_CLASS = 64
 _LOCALLY_FREQUENT = 4
 _PACKED_ENTRIES = 2**20
+# A multiplicative congruential generator, which breaks up patterns in ids without overflowing.
+_PRIME, _MULTIPLIER = 2**31 - 1, 742_938_285
+
+Ids = TypeVar("Ids")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +74,7 @@ def take_census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 class ShingleExchange:
     """Sends every shingle to the bucket that counts it, packed with the others that go there.
 
-    Hot tags are counted already. Their entries go to the bucket of their document instead, so that
+    Hot tags are counted already. Their entries go to the home of their document instead, so that
     no bucket receives all documents of a common phrase.
     """
 
@@ -72,25 +84,17 @@ class ShingleExchange:
         self._hot = SortedKeys(_spread(hot["tag"].to_numpy()))
         self._hot_classes = _HOT_CLASS + _frequency_class(hot["count"].to_numpy())
 
+    def home_of(self, doc_ids: Ids) -> Ids:
+        """The bucket that gathers a document's answers, for an array or a column of ids alike."""
+        return (doc_ids % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % self._n_buckets
+
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in in_tiles(map(self._entries, in_slices(batches)), _PACKED_ENTRIES):
-            order = np.argsort(entries["bucket"].to_numpy(), kind="stable")
-            buckets, doc_ids, tags = (column.to_numpy()[order] for column in entries.columns)
-            packets = np.flatnonzero(changes(buckets))
-            runs = np.flatnonzero(changes(buckets, doc_ids))
-            n_runs = np.diff(np.searchsorted(runs, packets), append=len(runs))
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[packets].astype(np.int32),
-                    "doc_ids": to_lists(n_runs, doc_ids[runs]),
-                    "lengths": to_lists(n_runs, np.diff(runs, append=len(tags)).astype(np.int32)),
-                    "tags": to_lists(np.diff(packets, append=len(tags)), tags),
-                }
-            )
+            yield self._pack(*(column.to_numpy() for column in entries.columns))
 
     def answer(self, packets: pa.Table) -> pa.Table:
-        """For each document, those of its columns in one bucket that are not its own alone."""
-        tags = list_values(packets["tags"])
+        """Send the columns of one bucket that several documents share to those documents' homes."""
+        doc_ids, tags = _unpack(packets)
         coded = pc.dictionary_encode(pa.array(tags))
         distinct, index = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         counts = np.bincount(index)
@@ -100,20 +104,56 @@ class ShingleExchange:
 
         shared = np.flatnonzero(((counts > 1) | (hot >= 0))[index])
         columns = (places | distinct.view(np.uint32))[index[shared]]
-        doc_ids = np.repeat(list_values(packets["doc_ids"]), list_values(packets["lengths"]))[shared]
-        firsts = np.flatnonzero(changes(doc_ids))
-        lists = to_lists(np.diff(firsts, append=len(columns)), columns)
-        return pa.table({"doc_id": doc_ids[firsts], "columns": lists})
+        return pa.table(self._pack(self.home_of(doc_ids[shared]), doc_ids[shared], columns))
 
     def _entries(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         shingles, offsets = shingle_sets(batch["text"], self._width)
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))
         tags = shingles.astype(np.int32)
         is_hot = self._hot.find(_spread(tags)) >= 0
-        shingles[is_hot] = _spread(doc_ids[is_hot])
-        buckets = (shingles >> 32) * np.uint64(self._n_buckets) >> 32
-        narrow = buckets.astype(np.min_scalar_type(self._n_buckets))
-        return pa.record_batch({"bucket": narrow, "doc_id": doc_ids, "tag": tags})
+        buckets = ((shingles >> 32) * np.uint64(self._n_buckets) >> 32).astype(np.int32)
+        buckets[is_hot] = self.home_of(doc_ids[is_hot])
+        return pa.record_batch({"bucket": buckets, "doc_id": doc_ids, "tag": tags})
+
+    def _pack(self, buckets: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        """One row per bucket: its `values`, and the `lengths` of the runs of each of `doc_ids`."""
+        order = np.argsort(buckets.astype(np.min_scalar_type(self._n_buckets)), kind="stable")
+        buckets, doc_ids = buckets[order], doc_ids[order]
+        packets, runs = np.flatnonzero(changes(buckets)), np.flatnonzero(changes(buckets, doc_ids))
+        n_runs = np.diff(np.searchsorted(runs, packets), append=len(runs))
+        return pa.record_batch(
+            {
+                "bucket": buckets[packets].astype(np.int32),
+                "doc_ids": to_lists(n_runs, doc_ids[runs]),
+                "lengths": to_lists(n_runs, np.diff(runs, append=len(order)).astype(np.int32)),
+                "values": to_lists(np.diff(packets, append=len(order)), values[order]),
+            }
+        )
+
+
+def cut_prefixes(percent: int, sets: pa.Table, answers: pa.Table) -> pa.Table:
+    """Those of a home's `sets` that can have a link, each with the shared columns of its `prefix`.
+
+    A link needs an overlap of at least k = size * percent / 100. Its rarest common column is
+    therefore not among the last k - 1 columns of either set.
+    """
+    sets = sets.drop_columns("bucket")
+    doc_ids, columns = _unpack(answers)
+    rows = pc.index_in(doc_ids, sets["doc_id"]).fill_null(len(sets)).to_numpy()
+    least_overlaps = -(-percent * sets["n_shingles"].to_numpy() // 100)
+    lengths = np.bincount(rows, minlength=len(sets) + 1)[:-1] - least_overlaps + 1
+
+    wanted = np.append(lengths, 0)
+    entries = np.flatnonzero(wanted[rows] > 0)
+    entries = entries[np.lexsort((columns[entries], rows[entries]))]
+    entries = entries[positions_in_runs(changes(rows[entries])) < wanted[rows[entries]]]
+    prefixes = to_lists(lengths[lengths > 0], columns[entries])
+    return sets.filter(lengths > 0).append_column("prefix", prefixes)
+
+
+def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    doc_ids = np.repeat(list_values(packets["doc_ids"]), list_values(packets["lengths"]))
+    return doc_ids, list_values(packets["values"])
 
 
 def _spread(numbers: np.ndarray) -> np.ndarray:
