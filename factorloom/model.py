@@ -59,6 +59,10 @@ class Factors:
         """The ids and vectors under other column names, ready for a join."""
         return self.frame.select(F.col("id").alias(key), F.col("features").alias(features))
 
+    def as_floats(self) -> Factors:
+        floats = F.col("features").cast("array<float>")
+        return self.with_frame(self.frame.withColumn("features", floats))
+
     def with_frame(self, frame: DataFrame) -> Factors:
         """The same bounds for `frame`, which must not have more rows than this table."""
         return Factors(frame, self.rank, self.size)

@@ -1,9 +1,9 @@
-"""Fit factor models, in the way that suits the measured shape of the ratings.
+"""Fit factor models by alternating least squares.
 
-Spark ML's ALS does the work where it can. It keeps all ratings of an id in one task, computes in
-single precision and always starts at random. Where that will not do, `alternating` minimizes the
-same loss. Either way the users are solved last, and the fitted tables have the columns `id`,
-`n_rows` (the id's training rows) and `features`.
+There is one algorithm, whose start depends on the ids and the seed alone. The size of the catalog
+only decides how its sums are laid out, so the model is the same on any cluster, up to rounding. The
+users are solved last, and the fitted tables have the columns `id`, `n_rows` (the id's training
+rows) and `features`.
 """
 
 from __future__ import annotations
@@ -17,16 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.concurrency import map_concurrently
-from factorloom.model import ITEM, PAIR, SIDES, USER, FactorModel, Factors, vector_bytes
+from factorloom.model import ITEM, PAIR, USER, FactorModel, Factors, vector_bytes
 from factorloom.operators.alternating import Convergence, Run, SideBySide, UsersInPlace, alternate
-from factorloom.operators.estimator import (
-    LARGEST_SAFE_RATING,
-    MOST_IDS,
-    Estimator,
-    scrambled_index,
-    striped_index,
-)
-from factorloom.operators.id_index import IdDictionary, by_side
+from factorloom.operators.id_index import by_side
 from factorloom.operators.least_squares import (
     PART,
     cells_per_id,
@@ -35,7 +28,7 @@ from factorloom.operators.least_squares import (
     rating_cells,
     seen_from,
 )
-from factorloom.settings import FitSettings, broadcast_bytes, partitions_for, task_rows
+from factorloom.settings import FitSettings, broadcast_bytes, partitions_for
 from factorloom.workspace import checkpoint, persisted
 
 # How many fits run at once when each of them caches a layout of its own.
@@ -73,118 +66,52 @@ def fit_each(
         summed = ratings if unique_pairs else checkpoint(positive_pairs(ratings))
         ratings, unique_pairs = summed.where(F.col("rating") > 0), True
 
-    spark, census = ratings.sparkSession, Census.of(ratings, runs)
+    spark, census = ratings.sparkSession, Census.of(ratings)
     catalog_bytes = vector_bytes(census.n_items, max(run.settings.rank for run in runs))
-    if census.suits_estimator and all(map(_is_ordinary, runs)):
-        return _fit_with_estimator(ratings, runs, census)
     if catalog_bytes <= broadcast_bytes(spark):
         models = _fit_users_in_place(ratings, runs, census, unique_pairs)
     else:
         fit_one = partial(_fit_side_by_side, ratings, census, unique_pairs)
         models = map_concurrently(spark, fit_one, runs, _FITS_AT_ONCE)
+    # After a random start the last digits mean nothing, so they are not worth storing.
     return [
-        _in_single_precision(model) if run.start is None else model
+        model if run.start else FactorModel(model.users.as_floats(), model.items.as_floats())
         for model, run in zip(models, runs)
     ]
 
 
 @dataclass(frozen=True)
 class Census:
-    """What one pass over the ratings tells about them.
-
-    `ids` has the `side`, `id` and `rows_per_run` of every user and item.
-    """
-
-    ids: DataFrame
     n_rows: int
     n_users: int
     n_items: int
-    most_rows_of_one_id: int
-    largest_rating: float
-    fewest_rows_of_a_run: int
-    n_wide_ids: int
 
     @classmethod
-    def of(cls, ratings: DataFrame, runs: Sequence[Run]) -> Census:
-        others = [name for name in ratings.columns if name not in PAIR]
-        ids = checkpoint(
-            by_side(ratings, *others)
-            .groupBy("side", F.expr("bigint(id) AS id"))
-            .agg(
-                F.expr("count(*) AS n_rows"),
-                F.expr("max(abs(rating)) AS largest_rating"),
-                F.array(*(F.count_if(run.trains()) for run in runs)).alias("rows_per_run"),
-            )
-        )
-        rows_of_runs = ", ".join(f"sum(rows_per_run[{at}]) div 2" for at in range(len(runs)))
+    def of(cls, ratings: DataFrame) -> Census:
+        ids = by_side(ratings).groupBy("side", "id").count()
         measures = ids.selectExpr(
-            "sum(n_rows) div 2",
-            f"count_if(side = '{USER}')",
-            f"count_if(side = '{ITEM}')",
-            "max(n_rows)",
-            "max(largest_rating)",
-            f"array_min(array({rows_of_runs}))",
-            f"count_if(id NOT BETWEEN {-(2**31)} AND {2**31 - 1})",
-        )
-        return cls(ids, *(value or 0 for value in measures.first()))
-
-    @property
-    def partitions(self) -> int:
-        return partitions_for(self.ids.sparkSession, self.n_rows)
-
-    @property
-    def suits_estimator(self) -> bool:
-        """No id may outweigh a block, unless it is too small to hold up a task at all."""
-        bearable_rows = max(self.n_rows / self.partitions, task_rows(self.ids.sparkSession) / 8)
-        return (
-            self.fewest_rows_of_a_run > 0
-            and self.most_rows_of_one_id <= bearable_rows
-            and self.largest_rating <= LARGEST_SAFE_RATING
-            and max(self.n_users, self.n_items) <= MOST_IDS
+            "sum(count) div 2", f"count_if(side = '{USER}')", f"count_if(side = '{ITEM}')"
         )
-
-
-def _is_ordinary(run: Run) -> bool:
-    """Rank 1 is not: the estimator starts it at +1 or -1 per id, and often stays stuck there."""
-    return run.start is None and run.until is None and run.settings.rank > 1
-
-
-def _fit_with_estimator(
-    ratings: DataFrame, runs: Sequence[Run], census: Census
-) -> list[FactorModel]:
-    sizes = {USER: census.n_users, ITEM: census.n_items}
-    if census.n_wide_ids:
-        entries = checkpoint(census.ids.withColumn("idx", striped_index()))
-        dictionary = IdDictionary.of_numbers(entries, sizes)
-        indexed = dictionary.encode(ratings)
-    else:
-        entries = census.ids.withColumn("idx", scrambled_index("id"))
-        dictionary = IdDictionary.of_numbers(entries, sizes)
-        indexed = ratings.withColumns({f"{one}_idx": scrambled_index(f"{one}_id") for one in SIDES})
-    estimator = Estimator(dictionary, census.partitions)
-
-    def fit_run(at: int) -> FactorModel:
-        run = runs[at]
-        return estimator.fit(indexed.where(run.trains()), run.settings, F.col("rows_per_run")[at])
-
-    return map_concurrently(ratings.sparkSession, fit_run, range(len(runs)), _FITS_AT_ONCE)
+        return cls(*(value or 0 for value in measures.first()))
 
 
 def _fit_users_in_place(
     ratings: DataFrame, runs: Sequence[Run], census: Census, unique_pairs: bool
 ) -> list[FactorModel]:
+    spark = ratings.sparkSession
+    partitions = partitions_for(spark, census.n_rows)
     cells = seen_from(rating_cells(ratings, runs[0].settings, unique_pairs), USER)
-    with persisted(cells_per_id(cells.repartition(census.partitions, "id"))) as by_user:
-        sizes = census.partitions, census.n_users, census.n_items
+    with persisted(cells_per_id(cells.repartition(partitions, "id"))) as by_user:
+        sizes = partitions, census.n_users, census.n_items
         steps = [UsersInPlace(run, by_user, *sizes) for run in runs]
-        return map_concurrently(ratings.sparkSession, alternate, steps)
+        return map_concurrently(spark, alternate, steps)
 
 
 def _fit_side_by_side(
     ratings: DataFrame, census: Census, unique_pairs: bool, run: Run
 ) -> FactorModel:
     rank = run.settings.rank
-    user_ids = census.ids.where(F.col("side") == USER).select("id")
+    user_ids = checkpoint(ratings.selectExpr("bigint(user_id) AS id").distinct())
     users = Factors(run.with_first_vectors(user_ids), rank, census.n_users)
     cells = rating_cells(ratings.where(run.trains()).drop(PART), run.settings, unique_pairs)
     with ExitStack() as cached:
@@ -194,10 +121,3 @@ def _fit_side_by_side(
         for layout in (by_item, by_user):
             cached.enter_context(persisted(layout.rows))
         return alternate(SideBySide(run, by_item, by_user, users, census.n_items))
-
-
-def _in_single_precision(model: FactorModel) -> FactorModel:
-    """After a random start the last digits mean nothing, so they are not worth storing."""
-    single = F.col("features").cast("array<float>")
-    sides = model.users, model.items
-    return FactorModel(*(one.with_frame(one.frame.withColumn("features", single)) for one in sides))

@@ -1,4 +1,4 @@
-"""All three ways to fit give the same kind of model, and each is chosen for its kind of data."""
+"""Fitting gives the same model in every layout."""
 
 from __future__ import annotations
 
@@ -16,7 +16,6 @@ from tests.support import TINY_LIMITS, assert_close, lose_executors, session_opt
 
 # The limits under which the planted matrix calls for each solver.
 SOLVERS = {
-    "Estimator": {},
     "UsersInPlace": {TASK_ROWS: "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"},
     "SideBySide": TINY_LIMITS,
 }
@@ -83,6 +82,15 @@ def test_the_same_seed_gives_the_same_model_on_any_partitioning(spark, solver, s
     assert np.abs(one - fitted_matrix(spark, skewed, replace(settings, seed=1))).max() > 0.01
 
 
+@pytest.mark.parametrize("implicit", [False, True])
+def test_size_limits_do_not_change_the_model(spark, skewed, implicit):
+    settings = FitSettings(implicit=implicit)
+    usual = fitted_matrix(spark, skewed, settings)
+    for limits in SOLVERS.values():
+        with session_options(spark, limits):
+            np.testing.assert_allclose(fitted_matrix(spark, skewed, settings), usual, atol=1e-4)
+
+
 def test_a_model_outlives_the_executors_that_fitted_it(spark, solver, skewed):
     model = fit(spark.createDataFrame(skewed), FitSettings(rank=2, iterations=2))
     before = vectors(model)
@@ -95,7 +103,7 @@ def test_confidence_weighs_implicit_interest(spark, solver, skewed):
     ratings = skewed.assign(rating=skewed.rating - 1)
     pairs = brute.positive_pairs(ratings)
     settings = FitSettings(rank=4, iterations=1, implicit=True, confidence=15.0)
-    with session_options(spark, {} if solver == "Estimator" else {TASK_ROWS: "50"}):
+    with session_options(spark, {TASK_ROWS: "50"}):
         first, second = fit_each(
             spark.createDataFrame(ratings), [Run(settings), Run(replace(settings, iterations=2))]
         )
