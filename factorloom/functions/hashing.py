@@ -17,6 +17,11 @@ def pair_bucket(buckets: int) -> Column:
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % buckets).cast("int")
 
 
+def random_share(*keys: Column | str) -> Column:
+    """A pseudo-random number above 0 and at most 1 for each combination of `keys`."""
+    return (F.shiftrightunsigned(F.xxhash64(*keys), 11) + 1) / 2**53
+
+
 def random_vector(key: str, rank: int, seed: int) -> Column:
     """A pseudo-random vector for each value of `key`, of numbers above 0 and at most 1."""
     draws = (f"shiftrightunsigned(xxhash64({key}, {seed}L, {dim}), 1)" for dim in range(rank))

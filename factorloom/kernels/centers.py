@@ -1,4 +1,4 @@
-"""Starting centers for a clustering, taken from a sample, and the nearest center of a vector."""
+"""Starting centers for a clustering, and the nearest center of a vector."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from factorloom.kernels.arrays import row_dots
 
 _ROWS_PER_STEP = 1024
 _DRAWS_PER_CENTER = 4
+_STARTS, _STEPS_PER_START = 32, 15
 
 
 def nearest_center(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -25,24 +26,36 @@ def squared_distances(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.column_stack([np.square(vectors - center).sum(axis=1) for center in centers])
 
 
-def refined(sample: np.ndarray, centers: np.ndarray, steps: int) -> np.ndarray:
-    """Move centers to the means of their vectors. A center without any is dropped."""
+def refined(
+    points: np.ndarray, centers: np.ndarray, steps: int, weights: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """Move centers to the weighted means of their points. A center without any is dropped."""
     for _ in range(steps):
-        nearest = nearest_center(sample, centers)
-        sizes = np.bincount(nearest)
-        sums = np.column_stack([np.bincount(nearest, column) for column in sample.T])
+        nearest = nearest_center(points, centers)
+        sizes = np.bincount(nearest, np.broadcast_to(weights, len(points)))
+        sums = np.column_stack([np.bincount(nearest, column * weights) for column in points.T])
         centers = sums[sizes > 0] / sizes[sizes > 0, None]
     return centers
 
 
-def far_apart(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Up to `count` distinct vectors of the sample, chosen by greedy k-means++."""
-    chosen = [random.integers(len(sample))]
-    gaps = squared_distances(sample, sample[chosen])[:, 0]
+def best_clustering(points: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Up to `count` centers for a few weighted points: the best of many runs of k-means."""
+    random = np.random.default_rng(seed)
+    starts = (_far_apart(points, weights, count, random) for _ in range(_STARTS))
+    results = (refined(points, start, _STEPS_PER_START, weights) for start in starts)
+    return min(results, key=lambda found: weights @ squared_distances(points, found).min(axis=1))
+
+
+def _far_apart(
+    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> np.ndarray:
+    """Up to `count` distinct points, chosen by greedy k-means++."""
+    chosen = [random.choice(len(points), p=weights / weights.sum())]
+    gaps = squared_distances(points, points[chosen])[:, 0]
     while len(chosen) < count and gaps.any():
-        drawn = random.choice(len(sample), _DRAWS_PER_CENTER, p=gaps / gaps.sum())
-        outcomes = np.minimum(gaps[:, None], squared_distances(sample, sample[drawn]))
-        best = outcomes.sum(axis=0).argmin()
+        drawn = random.choice(len(points), _DRAWS_PER_CENTER, p=weights * gaps / (weights @ gaps))
+        outcomes = np.minimum(gaps[:, None], squared_distances(points, points[drawn]))
+        best = (weights @ outcomes).argmin()
         chosen.append(drawn[best])
         gaps = outcomes[:, best]
-    return sample[chosen]
+    return points[chosen]

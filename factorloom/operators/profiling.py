@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.kernels.frequent import FrequentIds
-from factorloom.model import PAIR, SIDES, FactorModel
+from factorloom.model import PAIR, FactorModel
 from factorloom.operators.duplicates import summed_ratings
 from factorloom.operators.id_index import by_side
 from factorloom.operators.ordering import running_totals
-from factorloom.workspace import checkpoint
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
-_TRACKED_IDS = 8192
 
 
 def matrix_profile(ratings: DataFrame) -> DataFrame:
@@ -92,35 +86,16 @@ def matrix_growth(ratings: DataFrame) -> DataFrame:
 
 
 def heaviest_ids(ratings: DataFrame, count: int) -> DataFrame:
-    """The `count` users and items with the most rows, without shuffling the ratings.
+    """The `count` users and items with the most rows. `est_rows` is exact.
 
-    Each task passes on a summary of fixed size, so `est_rows` falls short by less than 1 / 8192 of
-    `n_total`. Spark's `approx_top_k` would leave the list short where few ids stand out.
+    Tasks count their own ids before the shuffle, which in the JVM costs less than any sketch that
+    would have to pass every rating to Python.
     """
-    sides, capacity = SIDES, max(_TRACKED_IDS, count)
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = {side: FrequentIds(capacity) for side in sides}
-        n_rows = 0
-        for batch in batches:
-            n_rows += len(batch)
-            for side, summary in summaries.items():
-                summary.add(batch[f"{side}_id"].to_numpy())
-        if n_rows:
-            for side, summary in summaries.items():
-                row = [[side], [n_rows], [summary.ids], [summary.counts]]
-                yield pa.record_batch(row, ["side", "n_rows", "id", "counted"])
-
-    schema = "side string, n_rows long, id array<long>, counted array<long>"
-    summaries = checkpoint(ratings.select(*PAIR).mapInArrow(summarize, schema))
-    totals = summaries.groupBy("side").agg(F.sum("n_rows").alias("n_total"))
+    counts = by_side(ratings).groupBy("side", "id").agg(F.count("*").alias("est_rows"))
     heaviest_first = Window.partitionBy("side").orderBy(F.desc("est_rows"), "id")
     return (
-        summaries.select("side", F.inline(F.arrays_zip("id", "counted")))
-        .groupBy("side", "id")
-        .agg(F.sum("counted").alias("est_rows"))
-        .withColumn("list_rank", F.row_number().over(heaviest_first))
+        counts.withColumn("list_rank", F.row_number().over(heaviest_first))
         .where(F.col("list_rank") <= count)
-        .join(totals, "side")
+        .join(counts.groupBy("side").agg(F.sum("est_rows").alias("n_total")), "side")
         .select("side", "list_rank", "id", "est_rows", "n_total")
     )

@@ -1,12 +1,13 @@
 """Group users of similar taste by k-means, so that each group can share one list of items.
 
-The quality of k-means hangs on its start. Trying many starts on a sample and running only the best
-of them over all users takes a handful of passes, where Spark ML, which accepts no start, takes some
-twenty for each try.
+The quality of k-means hangs on its start. As in k-means|| (Bahmani et al., 2012), a few passes over
+all users draw candidates by their distance from those drawn before, so that even a handful of
+distant users is found. The best of many clusterings of these weighted candidates starts the passes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,20 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.vectors import mean_vector, squared_distance
+from factorloom.functions.hashing import random_share
+from factorloom.functions.vectors import components, mean_vector, squared_distance
 from factorloom.kernels.arrays import to_matrix
-from factorloom.kernels.centers import far_apart, refined, squared_distances
+from factorloom.kernels.centers import best_clustering, squared_distances
 from factorloom.model import FactorModel, Factors
 from factorloom.operators.recommending import as_arrays, items_for_users
-from factorloom.operators.search.cells import sample_vectors
 from factorloom.settings import LIST_LENGTH
 from factorloom.workspace import checkpoint
 
-_STARTS = 8
-_SAMPLED_PER_SEGMENT = 500
-_STEPS_ON_SAMPLE = 25
-_MOST_PASSES = 100
+_DRAWING_PASSES = 4
+_DRAWN_PER_SEGMENT = 5
 _SETTLED_SHARE = 0.98
+_SETTLED_GAIN = 0.001
 
 
 def segment_users(
@@ -39,7 +39,7 @@ def segment_users(
     lowest `user_id`.
     """
     users, rank = model.users, model.rank
-    centers = _settle(users, _best_start(users, count, seed), count)
+    centers = _settle(users, _start(users, count, seed), count)
     members = _assign(users.keyed("id"), centers, "cluster")
     segments = checkpoint(
         members.groupBy("cluster").agg(
@@ -58,21 +58,34 @@ def segment_users(
     )
 
 
-def _best_start(users: Factors, count: int, seed: int) -> np.ndarray:
-    sample = to_matrix(sample_vectors(users, count * _SAMPLED_PER_SEGMENT)["features"], users.rank)
-    if not len(sample):
-        return np.zeros((1, users.rank))
-    random = np.random.default_rng(seed)
-    starts = (
-        refined(sample, far_apart(sample, count, random), _STEPS_ON_SAMPLE) for _ in range(_STARTS)
+def _start(users: Factors, count: int, seed: int) -> np.ndarray:
+    candidates = np.zeros((1, users.rank))
+    for number in range(_DRAWING_PASSES):
+        # The highest of these lots are a sample with chances in proportion to the distances.
+        lot = F.log(random_share("id", F.lit(seed), F.lit(number))) / F.col("distance")
+        drawn = _among_many(users, candidates).where("distance > 0").orderBy(lot.desc())
+        vectors = drawn.limit(count * _DRAWN_PER_SEGMENT).toArrow()["features"]
+        candidates = np.vstack([candidates, to_matrix(vectors, users.rank)])
+    groups = (
+        _among_many(users, candidates)
+        .groupBy("nearest")
+        .agg(mean_vector("features", users.rank).alias("mean"), F.count("*").alias("n_users"))
+        .toArrow()
+        .sort_by("nearest")
     )
-    return min(starts, key=lambda centers: squared_distances(sample, centers).min(axis=1).sum())
+    if not len(groups):
+        return candidates
+    means, weights = to_matrix(groups["mean"], users.rank), groups["n_users"].to_numpy()
+    return best_clustering(means, weights, count, seed)
 
 
 def _settle(users: Factors, centers: np.ndarray, count: int) -> np.ndarray:
-    """Move the centers to the means of all their users until hardly anyone would change sides."""
-    previous = None
-    for _ in range(count + _MOST_PASSES):
+    """Move the centers to the means of all their users until cost and segments hardly change.
+
+    Every pass lowers the cost, so this ends without a limit on their number.
+    """
+    previous, previous_cost = None, math.inf
+    while True:
         members = _assign(users.frame.select("features"), centers, "cluster")
         compared = members if previous is None else _assign(members, previous, "before")
         stays = F.lit(False) if previous is None else F.col("cluster") == F.col("before")
@@ -80,7 +93,7 @@ def _settle(users: Factors, centers: np.ndarray, count: int) -> np.ndarray:
             compared.groupBy("cluster")
             .agg(
                 mean_vector("features", users.rank).alias("mean"),
-                F.max("cluster_distance").alias("reach"),
+                F.sum("cluster_distance").alias("cost"),
                 F.count("*").alias("n_users"),
                 F.count_if(stays).alias("n_stay"),
             )
@@ -88,27 +101,50 @@ def _settle(users: Factors, centers: np.ndarray, count: int) -> np.ndarray:
             .sort_by("cluster")
             .to_pydict()
         )
+        cost = sum(clusters["cost"])
+        if not cost:
+            return centers
         if len(clusters["cluster"]) < count:
-            if not any(clusters["reach"]):
-                break
             outermost = members.orderBy(F.desc("cluster_distance"), "features").first().features
             centers, previous = np.vstack([centers[clusters["cluster"]], outermost]), None
-        elif sum(clusters["n_stay"]) >= _SETTLED_SHARE * sum(clusters["n_users"]):
+        elif (
+            sum(clusters["n_stay"]) >= _SETTLED_SHARE * sum(clusters["n_users"])
+            and cost >= (1 - _SETTLED_GAIN) * previous_cost
+        ):
             return previous
         else:
-            centers, previous = np.array(clusters["mean"]), centers
-    return centers
+            centers, previous, previous_cost = np.array(clusters["mean"]), centers, cost
 
 
 def _assign(vectors: DataFrame, centers: np.ndarray, name: str) -> DataFrame:
     """Add the nearest center as `name`, and the squared distance to it as `<name>_distance`."""
+    numbers = components("features", centers.shape[1])
+    unpacked = {f"_x{dim}": F.expr(f"coalesce({number}, 0D)") for dim, number in enumerate(numbers)}
+    distances = (
+        " + ".join(["0D", *(f"pow({x} - ({value!r}D), 2)" for x, value in zip(unpacked, center))])
+        for center in centers.tolist()
+    )
+    return (
+        vectors.withColumns(unpacked)
+        .withColumn("_distances", F.expr(f"array({', '.join(distances)})"))
+        .selectExpr(
+            *vectors.columns,
+            f"array_position(_distances, array_min(_distances)) - 1 AS {name}",
+            f"array_min(_distances) AS {name}_distance",
+        )
+    )
+
+
+def _among_many(users: Factors, candidates: np.ndarray) -> DataFrame:
+    """Add the `nearest` and its `distance`, for more candidates than an expression can hold."""
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distances = squared_distances(to_matrix(batch["features"], centers.shape[1]), centers)
-            yield batch.append_column(name, pa.array(distances.argmin(axis=1))).append_column(
-                f"{name}_distance", pa.array(distances.min(axis=1))
+            vectors = to_matrix(batch["features"], candidates.shape[1])
+            distances = squared_distances(vectors, candidates)
+            yield batch.append_column("nearest", pa.array(distances.argmin(axis=1))).append_column(
+                "distance", pa.array(distances.min(axis=1))
             )
 
-    schema = f"{vectors.schema.toDDL()}, {name} long, {name}_distance double"
-    return vectors.mapInArrow(assign, schema)
+    vectors = users.keyed("id")
+    return vectors.mapInArrow(measure, f"{vectors.schema.toDDL()}, nearest long, distance double")

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from factorloom.session import open_session
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import TINY_LIMITS, session_options
+from tests.support import TINY_LIMITS, session_options, slow
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -55,13 +57,7 @@ def layout(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]
         yield request.param
 
 
-@pytest.fixture(
-    params=[
-        "odd",
-        pytest.param("sample", marks=pytest.mark.slow),
-        pytest.param("odd-shuffled", marks=pytest.mark.slow),
-    ]
-)
+@pytest.fixture(params=["odd", slow("sample"), slow("odd-shuffled")])
 def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """The odd tables, then the sample ones, then the odd ones laid out as if they were huge."""
     name, _, shuffled = request.param.partition("-")

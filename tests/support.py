@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +27,16 @@ TINY_LIMITS = {
 }
 
 
+def slow(tables: str):
+    return pytest.param(tables, marks=pytest.mark.slow)
+
+
+# For laws of quality, which only tables of some size can break.
+on_sample_tables = pytest.mark.parametrize(
+    "data_dir", ["sample", slow("odd"), slow("odd-shuffled")], indirect=True
+)
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in options}

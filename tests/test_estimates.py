@@ -5,14 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from factorloom.kernels.frequent import FrequentIds
 from factorloom.model import FactorModel
 from factorloom.operators.profiling import heaviest_ids
 from factorloom.operators.segments import segment_users
 from factorloom.plans import evaluation, preparation, recommendation
 from factorloom.plans.shared_sql import SCORED, USABLE
 from tests import brute_force as brute
-from tests.support import assert_same_rows, factors, rows_of, run_sql
+from tests.support import assert_same_rows, factors, on_sample_tables, rows_of, run_sql
 
 
 def test_error_quantiles(spark, data_dir):
@@ -57,17 +56,6 @@ def test_heavy_ids_fill_the_list_when_only_one_id_stands_out(spark):
     assert {row.est_rows for row in listed[1:]} == {1}
 
 
-def test_summary_undercounts_by_no_more_than_its_bound():
-    arrivals = np.random.default_rng(0).zipf(1.2, 50_000)
-    summary = FrequentIds(capacity=50)
-    for batch in np.array_split(arrivals, 400):
-        summary.add(batch)
-    counted = dict(zip(summary.ids, summary.counts))
-    assert len(counted) == 50
-    for key, count in zip(*np.unique(arrivals, return_counts=True)):
-        assert 0 <= count - counted.get(key, 0) <= len(arrivals) / 51
-
-
 def test_random_split(spark, data_dir):
     split = preparation.random_split(spark, data_dir)
     assert_same_rows(split.drop("split_name"), run_sql(data_dir, f"FROM {USABLE}"))
@@ -94,6 +82,7 @@ def converged_k_means(points, count, seed):
     return distances.min(axis=1).sum()
 
 
+@on_sample_tables
 def test_user_segments(spark, data_dir):
     users, items = (brute.saved_vectors(data_dir, side) for side in ("user", "item"))
     result = recommendation.user_segments(spark, data_dir).toPandas()
@@ -119,3 +108,14 @@ def test_segments_when_nearly_all_users_are_copies(spark, n_distinct):
     users = {key: [0.1 * max(0, n_distinct - 1 - key), 0.3] for key in range(500)}
     model = FactorModel(factors(spark, users), factors(spark, {1: [1, 1]}))
     assert segment_users(model, 10).select("segment_id").distinct().count() == min(n_distinct, 10)
+
+
+def test_a_few_distant_users_among_very_many_get_segments_of_their_own(spark):
+    points = np.random.default_rng(0).normal(size=(100_000, 10))
+    points[:5] *= 300
+    model = FactorModel(factors(spark, dict(enumerate(points))), factors(spark, {1: points[0]}))
+    result = segment_users(model, 10).toPandas().sort_values("user_id")
+    means = [points[result.segment_id == one].mean(axis=0) for one in result.segment_id.unique()]
+    to_nearest = np.min([((points - mean) ** 2).sum(axis=1) for mean in means], axis=0)
+    assert (result.sq_distance <= to_nearest + 1e-9).mean() >= 0.97
+    assert result.sq_distance.sum() <= 1.05 * converged_k_means(points[5:], 5, seed=0)
