@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from factorloom.kernels.arrays import directions
+from factorloom.kernels.arrays import directions, positions_in_runs, to_lists, to_matrix
 from factorloom.kernels.centers import nearest_center, refined
+from factorloom.kernels.top_n import arrange_candidates, top_matches
 
 ROUNDING_SLACK = 1e-9
+# A row travels once to each district that it visits, with one bit for each of its cells there.
+CELLS_PER_DISTRICT = 16
+VISITS = "visits array<struct<district: long, cells: long>>"
+
 _REFINEMENTS = 4
 
 
@@ -21,6 +27,36 @@ def only_cell(cells: np.ndarray, count: int) -> np.ndarray:
     return cells[:, None] == np.arange(count)
 
 
+def as_visits(
+    mask: np.ndarray, per_district: int = CELLS_PER_DISTRICT, first_district: int = 0
+) -> pa.ListArray:
+    """A row-by-cell mask as one list of visits per row."""
+    rows, cells = np.nonzero(mask)
+    districts, bits = np.divmod(cells, per_district)
+    firsts = np.flatnonzero(np.diff(rows * mask.shape[1] + districts, prepend=-1))
+    fields = [first_district + districts[firsts], np.bitwise_or.reduceat(1 << bits, firsts)]
+    visits = pa.StructArray.from_arrays(fields, ["district", "cells"])
+    return to_lists(np.bincount(rows[firsts], minlength=len(mask)), visits)
+
+
+def match_district(
+    asking: pa.Table, offered: pa.Table, rank: int, decimals: int | None, schema: pa.Schema
+) -> pa.Table:
+    """Each query's best matches among the candidates that share one of its `cells`."""
+    ids, vectors = offered["id"].to_numpy(), to_matrix(offered["features"], rank)
+    n_listed = np.minimum(asking["top_n"].to_numpy(), len(offered)).sum()
+    found = schema.empty_table()
+    for bit in 1 << np.arange(CELLS_PER_DISTRICT):
+        here = offered["cells"].to_numpy() & bit > 0
+        arranged = arrange_candidates(ids[here], vectors[here])
+        batches = asking.filter(asking["cells"].to_numpy() & bit > 0).to_batches()
+        lists = [one for batch in batches for one in top_matches(batch, arranged, decimals)]
+        found = pa.concat_tables([found, pa.Table.from_batches(lists, schema)])
+        if len(found) > 2 * n_listed:
+            found = _merged(found)
+    return _merged(found) if len(found) > n_listed else found
+
+
 def place(vectors: np.ndarray, centers: np.ndarray, long_above: float) -> np.ndarray:
     """Mask of each vector's cell: that of its nearest center, or a last one if it is very long."""
     is_long = directions(vectors)[1] > long_above
@@ -65,3 +101,10 @@ def ceilings(units: np.ndarray, cells: dict[str, np.ndarray]) -> np.ndarray:
     gaps = (np.sqrt(squares.clip(min=0)) - radii).clip(0, 2 * longest)
     on_sphere = longest - gaps**2 / (2 * np.where(longest > 0, longest, 1.0))
     return np.minimum(along + radii, on_sphere) + ROUNDING_SLACK * extent
+
+
+def _merged(lists: pa.Table) -> pa.Table:
+    lists = lists.sort_by([("id", "ascending"), ("score", "descending"), ("match_id", "ascending")])
+    ids = lists["id"].to_numpy()
+    places = positions_in_runs(np.append(True, ids[1:] != ids[:-1]))
+    return lists.filter(places < lists["top_n"].to_numpy())

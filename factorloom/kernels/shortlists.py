@@ -1,70 +1,79 @@
-"""Shortlists of candidates, each shared by the queries that point towards one center."""
+"""Divide a cell of queries by direction, and give each part a shortlist of its candidates."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from factorloom.kernels.arrays import directions, to_matrix
-from factorloom.kernels.cells import ROUNDING_SLACK
+from factorloom.kernels.arrays import directions, list_values, to_matrix
+from factorloom.kernels.cells import ROUNDING_SLACK, as_visits, choose_centers, only_cell
 from factorloom.kernels.centers import nearest_center
-from factorloom.kernels.top_n import arrange_candidates, top_matches
 
+# The shares of a cell's candidates that a shortlist can be cut to.
+SHARES = 2 ** (-np.arange(64) / 4)
+DIVISION = (
+    "cell long, centers array<double>, floors array<double>, "
+    "pair array<long>, home array<long>, cut array<long>"
+)
 
-class Shortlists(NamedTuple):
-    """A candidate is on a center's shortlist if it scores at least that center's floor."""
+_ROWS_PER_STEP = 2048
 
-    centers: np.ndarray
-    floors: np.ndarray
 
-    @classmethod
-    def calibrated(
-        cls,
-        centers: np.ndarray,
-        sample: np.ndarray,
-        true_pairs: tuple[np.ndarray, np.ndarray],
-        recall: float,
-        shortest: int,
-    ) -> Shortlists:
-        """Lists just deep enough into a `sample` of candidates to hold `recall` of `true_pairs`."""
-        queries, matches = true_pairs
-        homes = nearest_center(directions(queries)[0], centers)
-        depths = np.empty(len(homes), dtype=np.int64)
-        for cell in np.unique(homes):
-            descending = np.sort(sample @ -centers[cell])
-            here = homes == cell
-            depths[here] = np.searchsorted(descending, matches[here] @ -centers[cell], "right")
-        depth = max(shortest, int(np.quantile(depths, recall)) + 1)
-        if depth > len(sample):
-            return cls(centers, np.full(len(centers), -np.inf))
-        floors = np.array([np.partition(sample @ center, -depth)[-depth] for center in centers])
-        return cls(centers, floors - ROUNDING_SLACK * np.abs(sample).max())
+class Divider(NamedTuple):
+    """Makes up to `n_parts` parts of each cell, with shortlists of at least `shortest` candidates.
 
-    def homes(self, queries: np.ndarray) -> np.ndarray:
-        """The cell of each query."""
-        return nearest_center(directions(queries)[0], self.centers)
+    A query belongs to the part with the nearest center. A candidate is on the shortlist of every
+    part against whose center it scores at least that part's floor.
+    """
 
-    def holding(self, candidates: np.ndarray) -> np.ndarray:
-        """A candidate-by-cell mask of the shortlists that each candidate is on."""
-        return candidates @ self.centers.T >= self.floors
+    rank: int
+    n_parts: int
+    shortest: int
 
-    def match(
-        self,
-        queries: Iterator[pa.RecordBatch],
-        ids: np.ndarray,
-        vectors: np.ndarray,
-        decimals: int | None,
-    ) -> Iterator[pa.RecordBatch]:
-        """Rank its shortlist for each query, given all candidates."""
-        arranged = {}
-        for batch in queries:
-            homes = self.homes(to_matrix(batch["features"], vectors.shape[1]))
-            for cell in np.unique(homes):
-                if cell not in arranged:
-                    listed = vectors @ self.centers[cell] >= self.floors[cell]
-                    arranged[cell] = arrange_candidates(ids[listed], vectors[listed])
-                asking = batch.take(np.flatnonzero(homes == cell))
-                yield from top_matches(asking, arranged[cell], decimals)
+    def divide(self, sample: pa.Table, pairs: pa.Table) -> pa.Table:
+        """Centers, and floors for each of the `SHARES`, from a sample of one cell's rows.
+
+        For each of its true `pairs` of a query and a match, it also tells the query's new cell and
+        the last of those cuts that the match survives.
+        """
+        cell = sample["cell"][0].as_py() if len(sample) else pairs["cell"][0].as_py()
+        vectors, is_query = to_matrix(sample["features"], self.rank), sample["is_query"].to_numpy()
+        order = np.argsort(sample["draw"].to_numpy()[is_query])
+        units = directions(vectors[is_query][order] if len(order) else np.ones((1, self.rank)))[0]
+        centers, offered = choose_centers(units, self.n_parts), vectors[~is_query]
+
+        depths = np.maximum(np.ceil(SHARES * len(offered)).astype(np.int64), self.shortest)
+        is_cut = depths < len(offered)
+        floors = np.full((len(SHARES), len(centers)), -np.inf)
+        for part, center in enumerate(centers):
+            floors[is_cut, part] = np.sort(offered @ center)[-depths[is_cut]]
+        floors -= ROUNDING_SLACK * np.abs(offered).max(initial=0)
+
+        homes = nearest_center(directions(to_matrix(pairs["features"], self.rank))[0], centers)
+        scores = (to_matrix(pairs["match"], self.rank) * centers[homes]).sum(axis=1)
+        lists = {
+            "centers": centers.ravel(),
+            "floors": floors.ravel(),
+            "pair": pairs["pair"].to_numpy(),
+            "home": cell * self.n_parts + homes,
+            "cut": (scores >= floors[:, homes]).sum(axis=0) - 1,
+        }
+        return pa.table({"cell": [cell]} | {name: [values] for name, values in lists.items()})
+
+    def route(self, rows: pa.Table, division: pa.Table, cut: int, per_district: int) -> pa.Table:
+        """Append to rows of one cell their `visits` to its parts, `per_district` to a district."""
+        centers = list_values(division["centers"]).reshape(-1, self.rank)
+        floors = list_values(division["floors"]).reshape(len(SHARES), -1)[cut]
+        first_district = division["cell"][0].as_py() * self.n_parts
+        visits = []
+        for step in rows.to_batches(_ROWS_PER_STEP):
+            vectors = to_matrix(step["features"], self.rank)
+            is_query = step["is_query"].to_numpy(zero_copy_only=False)
+            homes = nearest_center(directions(vectors[is_query])[0], centers)
+            mask = np.empty((len(step), len(centers)), dtype=bool)
+            mask[is_query] = only_cell(homes, len(centers))
+            mask[~is_query] = vectors[~is_query] @ centers.T >= floors
+            visits.append(as_visits(mask, per_district, first_district))
+        return rows.append_column("visits", pa.chunked_array(visits))

@@ -1,40 +1,44 @@
 """Nearly best matches, at a fraction of the cost of scoring every pair.
 
 Queries that point the same way form a cell and share a shortlist: the candidates that score best
-against the cell's center. The length of the shortlists is not a guess. A few hundred queries are
-answered exactly, and the lists are made as long as it takes to hold the wanted share of their
-matches.
+against the cell's center. Cells are divided level by level, each in its own task, so their number
+keeps up with the table and the shortlists stay about equally long. That length is not a guess. A
+few hundred queries are answered exactly, and the lists are made as long as it takes to hold the
+wanted share of their matches.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.kernels.arrays import directions, in_tiles, to_matrix
-from factorloom.kernels.cells import choose_centers, only_cell
-from factorloom.kernels.shortlists import Shortlists
-from factorloom.kernels.top_n import MATCHES
-from factorloom.model import Factors
+from factorloom.functions.hashing import random_share
+from factorloom.functions.vectors import squared_length
+from factorloom.kernels.cells import CELLS_PER_DISTRICT, VISITS
+from factorloom.kernels.shortlists import DIVISION, SHARES, Divider
+from factorloom.model import Factors, vector_bytes
+from factorloom.operators.joins import lookup
 from factorloom.operators.search.cells import (
-    MOST_CELLS,
     SAMPLED_PER_CELL,
+    each_of,
     match_in_cells,
-    route,
-    sample_vectors,
+    one_of,
     without_surplus_copies,
 )
 from factorloom.operators.search.exact import as_queries, best_matches
 from factorloom.settings import compute_partitions, tile_rows
+from factorloom.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 _CALIBRATION_QUERIES = 512
-_SAMPLED_CANDIDATES = 65_536
+_SAMPLED_CANDIDATES = 32_768
+_MOST_CANDIDATES_PER_CELL = 256
 
 
 def near_best_matches(
@@ -47,57 +51,103 @@ def near_best_matches(
     decimals: int | None = None,
 ) -> DataFrame:
     """Full lists with exact scores, like `best_matches`, with about `recall` of the true best."""
+    asking, offered = shortlist(queries, candidates, top_n, recall, exclude_self)
+    return match_in_cells(asking, offered, queries.rank, decimals=decimals).drop("top_n")
+
+
+def shortlist(
+    queries: Factors, candidates: Factors, top_n: int, recall: float, exclude_self: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The queries and the candidates, each with its `visits` to the cells in which they meet."""
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
-    spark, rank, full_list = queries.frame.sparkSession, queries.rank, top_n + exclude_self
+    spark, full_list = queries.frame.sparkSession, top_n + exclude_self
     candidates = without_surplus_copies(candidates, full_list)
+    pairs = _true_pairs(queries, candidates, top_n, exclude_self)
+    n_pairs = len(pairs)
+
     # Routing a query costs one product per cell, and its shortlist shrinks as cells are added.
-    count = min(2 * math.isqrt(candidates.size), queries.size // SAMPLED_PER_CELL, MOST_CELLS)
-    sample = sample_vectors(queries, _CALIBRATION_QUERIES + count * SAMPLED_PER_CELL)
-    sample = sample.filter(to_matrix(sample["features"], rank).any(axis=1))
-    exactly = partial(best_matches, top_n=top_n, exclude_self=exclude_self, decimals=decimals)
-    if not count or len(sample) <= _CALIBRATION_QUERIES:
-        return exactly(queries.frame, candidates, n_queries=queries.size)
-
-    probes, others = sample[:_CALIBRATION_QUERIES], sample[_CALIBRATION_QUERIES:]
-    centers = choose_centers(directions(to_matrix(others["features"], rank))[0], count)
-    yardstick = to_matrix(sample_vectors(candidates, _SAMPLED_CANDIDATES)["features"], rank)
-    truth = exactly(spark.createDataFrame(probes), candidates, n_queries=len(probes))
-    true_pairs = _vectors_of(truth, probes, candidates)
-    shortlists = Shortlists.calibrated(centers, yardstick, true_pairs, recall, full_list)
-
-    is_small = candidates.fits_broadcast and candidates.size <= tile_rows(spark)
-    match = _match_in_place if is_small else _match_where_they_meet
-    asking = as_queries(queries.frame, top_n, exclude_self)
-    return match(asking, candidates, shortlists, decimals).drop("top_n")
-
-
-def _match_in_place(
-    queries: DataFrame, candidates: Factors, shortlists: Shortlists, decimals: int | None
-) -> DataFrame:
-    """With few candidates, every task can afford to draw up all shortlists for itself."""
-    spark = queries.sparkSession
-    offered, per_tile = spark.sparkContext.broadcast(candidates.arrays()), tile_rows(spark)
-    return queries.repartition(compute_partitions(spark), "id").mapInArrow(
-        lambda batches: shortlists.match(in_tiles(batches, per_tile), *offered.value, decimals),
-        MATCHES,
+    worthwhile = max(2 * math.isqrt(candidates.size), candidates.size // _MOST_CANDIDATES_PER_CELL)
+    n_cells = max(2, min(worthwhile, queries.size // SAMPLED_PER_CELL))
+    n_levels = math.ceil(math.log(n_cells, max(CELLS_PER_DISTRICT, tile_rows(spark) // 32)))
+    divider = Divider(queries.rank, math.ceil(n_cells ** (1 / n_levels)), full_list)
+
+    rows = (
+        as_queries(queries.frame, top_n, exclude_self)
+        .unionByName(candidates.keyed("id"), allowMissingColumns=True)
+        .withColumns({"is_query": F.isnotnull("top_n"), "cell": F.lit(0).cast("long")})
+    )
+    for level in range(1, n_levels + 1):
+        per_district = CELLS_PER_DISTRICT if level == n_levels else 1
+        n_kept = math.ceil(n_pairs * recall ** (level / n_levels))
+        routed, pairs = _divide(rows, pairs, divider, n_kept, per_district)
+        rows = routed.drop("cell").withColumn("cell", F.explode("visits.district")).drop("visits")
+    asking = routed.where("is_query").withColumn("floor", F.lit(-math.inf))
+    return asking, routed.where("NOT is_query")
+
+
+def _divide(
+    rows: DataFrame, pairs: pa.Table, divider: Divider, n_kept: int, per_district: int
+) -> tuple[DataFrame, pa.Table]:
+    """Route all rows to the parts of their cell, such that `n_kept` true pairs still meet."""
+    spark = rows.sparkSession
+    steers = F.col("is_query") & (squared_length("features", divider.rank) > 0)
+    sizes = checkpoint(
+        rows.groupBy("cell")
+        .agg(
+            F.count_if(steers).alias("n_steering"),
+            F.count_if(~F.col("is_query")).alias("n_candidates"),
+            F.ceil(4 * F.count("*") / tile_rows(spark)).alias("slices"),
+            F.bool_or("is_query").alias("is_asked"),
+        )
+        .where("is_asked")
+    )
+    sized = lookup(rows, sizes, ["cell"], table_bytes=vector_bytes(sizes.count(), 4))
+    quota = F.when(steers, divider.n_parts * SAMPLED_PER_CELL / F.col("n_steering")).when(
+        ~F.col("is_query"), (_SAMPLED_CANDIDATES + divider.shortest) / F.col("n_candidates")
     )
+    sample = sized.withColumn("draw", random_share("id", "cell")).where(F.col("draw") <= quota)
+    divisions = checkpoint(
+        sample.repartition(compute_partitions(spark), "cell")
+        .groupBy("cell")
+        .cogroup(spark.createDataFrame(pairs).groupBy("cell"))
+        .applyInArrow(lambda some, true_pairs: divider.divide(some, true_pairs), DIVISION)
+    )
+
+    fates = divisions.select(F.inline(F.arrays_zip("pair", "home", "cut")))
+    fates = fates.toArrow().sort_by("pair")
+    cuts = fates["cut"].to_numpy()
+    cut = int(np.sort(cuts)[-n_kept]) if n_kept else len(SHARES) - 1
+    log.info("Shortlists keep %.3g%% of the candidates of their cell", 100 * SHARES[cut])
+    moved = pairs.drop_columns("cell").append_column("cell", fates["home"]).filter(cuts >= cut)
+
+    sliced = sized.select(*rows.columns, one_of("slices").alias("slice"))
+    copies = divisions.join(sizes, "cell").withColumn("slice", each_of("slices"))
+    routed = (
+        sliced.repartition(compute_partitions(spark), "cell", "slice")
+        .groupBy("cell", "slice")
+        .cogroup(copies.select("cell", "slice", "centers", "floors").groupBy("cell", "slice"))
+        .applyInArrow(
+            lambda some, division: divider.route(some, division, cut, per_district),
+            f"{sliced.schema.toNullable().toDDL()}, {VISITS}",
+        )
+    )
+    return checkpoint(routed.drop("slice")), moved
 
 
-def _match_where_they_meet(
-    queries: DataFrame, candidates: Factors, shortlists: Shortlists, decimals: int | None
-) -> DataFrame:
-    rank, count = candidates.rank, len(shortlists.centers)
-    queries = queries.withColumn("floor", F.lit(-math.inf))
-    asking = route(queries, rank, lambda vectors, _: only_cell(shortlists.homes(vectors), count))
-    offered = route(candidates.keyed("id"), rank, lambda vectors, _: shortlists.holding(vectors))
-    return match_in_cells(asking, offered, rank, decimals=decimals)
-
-
-def _vectors_of(
-    matches: DataFrame, probes: pa.Table, candidates: Factors
-) -> tuple[np.ndarray, np.ndarray]:
-    """The query's and the match's vector for each entry of the probes' lists."""
-    found = candidates.keyed("match_id").join(F.broadcast(matches), "match_id").toArrow()
-    asked = probes["features"].take(pc.index_in(found["id"], probes["id"]))
-    return to_matrix(asked, candidates.rank), to_matrix(found["features"], candidates.rank)
+def _true_pairs(queries: Factors, candidates: Factors, top_n: int, exclude_self: bool) -> pa.Table:
+    """The `features` of some queries and each `match` of their exact lists, numbered by `pair`."""
+    probes = checkpoint(
+        queries.keyed("id")
+        .where(squared_length("features", queries.rank) > 0)
+        .orderBy(F.xxhash64("id"))
+        .limit(_CALIBRATION_QUERIES)
+    )
+    lists = best_matches(
+        probes, candidates, top_n, exclude_self=exclude_self, n_queries=_CALIBRATION_QUERIES
+    )
+    found = candidates.keyed("match_id", "match").join(
+        F.broadcast(lists.join(F.broadcast(probes), "id")), "match_id"
+    )
+    pairs = found.select("features", "match", F.lit(0).cast("long").alias("cell")).toArrow()
+    return pairs.append_column("pair", pa.array(np.arange(len(pairs))))

@@ -1,12 +1,14 @@
 """Send queries and candidates to cells, and match them only where they meet.
 
-A crowded cell is cut into tiles: its candidates into shards and its queries into slices, so that no
-task holds more than `tile_rows` of either, however the vectors are distributed.
+Consecutive cells form a district, to which a row is shuffled once however many of its cells it
+visits. A crowded district is cut into tiles: its candidates into shards and its queries into
+slices, so that no task holds more than `tile_rows` of either, however the vectors are distributed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from factorloom.kernels.arrays import to_lists, to_matrix
-from factorloom.kernels.top_n import MATCHES, arrange_candidates, top_matches
-from factorloom.model import Factors
+from factorloom.kernels.arrays import to_matrix
+from factorloom.kernels.cells import VISITS, as_visits, match_district
+from factorloom.kernels.top_n import MATCHES
+from factorloom.model import Factors, vector_bytes
+from factorloom.operators.joins import lookup
 from factorloom.settings import compute_partitions, task_rows, tile_rows
 from factorloom.workspace import checkpoint
 
-MOST_CELLS = 4096
 SAMPLED_PER_CELL = 16
 
 _ROWS_PER_STEP = 2048
@@ -50,18 +53,17 @@ def without_surplus_copies(candidates: Factors, depth: int) -> Factors:
 
 
 def route(rows: DataFrame, rank: int, rule: Rule) -> DataFrame:
-    """Add `cells`: those for which `rule` marks the row in a row-by-cell mask."""
+    """Add `visits` to the cells for which `rule` marks the row in a row-by-cell mask."""
 
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_PER_STEP):
                 step = batch.slice(start, _ROWS_PER_STEP)
                 mask = rule(to_matrix(step["features"], rank), step)
-                cells = (np.flatnonzero(mask) % mask.shape[1]).astype(np.int32)
-                yield step.append_column("cells", to_lists(np.count_nonzero(mask, axis=1), cells))
+                yield step.append_column("visits", as_visits(mask))
 
     spread = rows.repartition(compute_partitions(rows.sparkSession), "id")
-    return checkpoint(spread.mapInArrow(add_cells, f"{rows.schema.toDDL()}, cells array<int>"))
+    return checkpoint(spread.mapInArrow(add_visits, f"{rows.schema.toDDL()}, {VISITS}"))
 
 
 def match_in_cells(
@@ -73,40 +75,33 @@ def match_in_cells(
 ) -> DataFrame:
     """Each query's best matches among the candidates with which it shares a cell.
 
-    Both inputs come from `route`, and a pair may share one cell at most. Queries also have `top_n`,
+    Both inputs have `visits`, and a pair may share one cell at most. Queries also have `top_n`,
     `skip` and `floor`, a score below which no match is of interest. `excluded` has pairs of `id`
-    and `match_id`, with the `cell` in which they could meet.
+    and `match_id`, with the `district` in which they could meet.
     """
     spark = queries.sparkSession
-    queries = queries.withColumn("cell", F.explode("cells")).drop("cells")
-    candidates = candidates.select("id", "features", F.explode("cells").alias("cell"))
-    tiling = F.broadcast(_tiling(queries, candidates))
-    queries = queries.join(tiling, "cell").withColumn("slice", _one_of("slices"))
-    queries = queries.withColumn("shard", _each_of("shards"))
-    candidates = candidates.join(tiling, "cell").withColumn("shard", _one_of("shards"))
+    queries = queries.select("id", "features", "top_n", "skip", "floor", F.inline("visits"))
+    candidates = candidates.select("id", "features", F.inline("visits"))
+    tiling = checkpoint(_tiling(queries, candidates))
+    tiling_bytes = vector_bytes(tiling.count(), 2)
+    tiled = partial(lookup, table=tiling, keys=["district"], table_bytes=tiling_bytes)
+    queries = tiled(queries).withColumn("slice", one_of("slices"))
+    queries = queries.withColumn("shard", each_of("shards"))
+    candidates = tiled(candidates).withColumn("shard", one_of("shards"))
     if excluded is not None:
-        placed = excluded.join(tiling, "cell").withColumn("shard", _one_of("shards", "match_id"))
-        queries = with_skips(queries, placed, ["id", "cell", "shard"])
-    candidates = candidates.withColumn("slice", _each_of("slices"))
+        placed = tiled(excluded).withColumn("shard", one_of("shards", "match_id"))
+        queries = with_skips(queries, placed, ["id", "district", "shard"])
+    candidates = candidates.withColumn("slice", each_of("slices"))
     schema = to_arrow_schema(StructType.fromDDL(MATCHES))
 
     def match_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        vectors = to_matrix(offered["features"], rank)
-        arranged = arrange_candidates(offered["id"].to_numpy(), vectors)
-        batches = [
-            matches
-            for batch in asking.to_batches()
-            for matches in top_matches(batch, arranged, decimals)
-        ]
-        return pa.Table.from_batches(batches, schema)
-
-    tile = ["cell", "shard", "slice"]
+        return match_district(asking, offered, rank, decimals, schema)
+
+    tile = ["district", "shard", "slice"]
     asking, offered = (
-        side.repartition(compute_partitions(spark), *tile).groupBy(*tile)
-        for side in (
-            queries.select(*tile, "id", "features", "top_n", "skip", "floor"),
-            candidates.select(*tile, "id", "features"),
-        )
+        side.drop("shards", "slices").repartition(compute_partitions(spark), *tile).groupBy(*tile)
+        # Both sides may stem from one table, and Spark tells their columns apart only once renamed.
+        for side in (queries.toDF(*queries.columns), candidates.toDF(*candidates.columns))
     )
     return merge_lists(asking.cogroup(offered).applyInArrow(match_tile, MATCHES))
 
@@ -132,20 +127,19 @@ def with_skips(queries: DataFrame, excluded: DataFrame, keys: list[str]) -> Data
 
 
 def _tiling(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The numbers of `slices` and `shards` of each cell: at most `MOST_CELLS` rows."""
+    """The numbers of `slices` and `shards` of each district."""
     spark = queries.sparkSession
     per_tile = tile_rows(spark)
     longest_output = F.sum(F.least("top_n", F.lit(per_tile)))
     slices = F.ceil(F.greatest(F.count("*") / per_tile, longest_output / task_rows(spark)))
     shards = F.ceil(F.count("*") / per_tile)
-    sliced = queries.groupBy("cell").agg(slices.alias("slices"))
-    tiling = sliced.join(candidates.groupBy("cell").agg(shards.alias("shards")), "cell")
-    return spark.createDataFrame(tiling.toArrow())
+    sliced = queries.groupBy("district").agg(slices.alias("slices"))
+    return sliced.join(candidates.groupBy("district").agg(shards.alias("shards")), "district")
 
 
-def _one_of(count: str, key: str = "id") -> Column:
+def one_of(count: str, key: str = "id") -> Column:
     return F.pmod(F.xxhash64(key), count)
 
 
-def _each_of(count: str) -> Column:
+def each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

@@ -3,7 +3,7 @@
 If either side is within the broadcast limit, it is copied to the tasks that hold the other one.
 Otherwise the candidates are clustered into cells. A first pass over two promising cells tells each
 query what score it can reach, and a second pass sends it only to the cells that could hold
-something at least as good.
+something at least as good. A query is copied at most once per tile's worth of candidates.
 """
 
 from __future__ import annotations
@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.vectors import squared_distance, squared_length
 from factorloom.kernels.arrays import directions, from_matrix, to_matrix
-from factorloom.kernels.cells import cells_in_reach, choose_centers, place, promising_cells
+from factorloom.kernels.cells import (
+    CELLS_PER_DISTRICT,
+    cells_in_reach,
+    choose_centers,
+    place,
+    promising_cells,
+)
 from factorloom.kernels.running_best import running_best
 from factorloom.kernels.top_n import MATCHES, arrange_candidates, top_matches
 from factorloom.model import Factors
 from factorloom.operators.joins import lookup
 from factorloom.operators.search.cells import (
-    MOST_CELLS,
     SAMPLED_PER_CELL,
     match_in_cells,
     merge_lists,
@@ -36,8 +41,8 @@ from factorloom.operators.search.cells import (
 from factorloom.settings import compute_partitions, partitions_for, task_rows, tile_rows
 from factorloom.workspace import checkpoint
 
-# Scoring a query against a cell of this share of a tile costs about as much as shuffling it there.
-_CELLS_PER_TILE = 16
+# Every task gets all centers. Beyond so many, cells grow and are cut into shards instead.
+_MOST_CELLS = 4096
 # A list entry is a few numbers, so a task can hold more of them than of other rows.
 _LISTED_PER_TASK_ROW = 3
 # Reading a query and writing its list take about as long as so many dot products.
@@ -147,7 +152,7 @@ def _search_cells(
     rank = candidates.rank
     placed, cells = _cluster(candidates)
     if excluded is not None:
-        places = placed.select(F.col("id").alias("match_id"), F.explode("cells").alias("cell"))
+        places = placed.select(F.col("id").alias("match_id"), F.inline("visits")).drop("cells")
         excluded = checkpoint(lookup(excluded, places, ["match_id"]))
 
     def first_pass(vectors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
@@ -182,7 +187,7 @@ def _cluster(candidates: Factors) -> tuple[DataFrame, dict[str, np.ndarray]]:
     The longest vectors, which win most lists, get a cell of their own around the origin.
     """
     spark, rank = candidates.frame.sparkSession, candidates.rank
-    count = min(math.ceil(candidates.size * _CELLS_PER_TILE / tile_rows(spark)), MOST_CELLS - 1)
+    count = min(math.ceil(candidates.size * CELLS_PER_DISTRICT / tile_rows(spark)), _MOST_CELLS)
     sample = to_matrix(sample_vectors(candidates, count * SAMPLED_PER_CELL)["features"], rank)
     chosen = choose_centers(sample, count)
     long_above = np.quantile(directions(sample)[1], 1 - 1 / (count + 1))
@@ -191,7 +196,8 @@ def _cluster(candidates: Factors) -> tuple[DataFrame, dict[str, np.ndarray]]:
     centers = np.vstack([chosen, np.zeros(rank)])
     center_rows = pa.table({"cell": np.arange(len(centers)), "center": from_matrix(centers)})
     extents = (
-        placed.withColumn("cell", F.explode("cells"))
+        placed.select("id", "features", F.inline("visits"))
+        .withColumn("cell", F.expr(f"district * {CELLS_PER_DISTRICT} + bit_count(cells - 1)"))
         .join(F.broadcast(spark.createDataFrame(center_rows)), "cell")
         .groupBy("cell")
         .agg(

@@ -12,13 +12,15 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from factorloom.kernels.arrays import directions
-from factorloom.kernels.cells import ceilings
+from factorloom.kernels.cells import as_visits, ceilings
 from factorloom.kernels.top_n import arrange_candidates, top_matches
 from factorloom.operators.search import best_matches, near_best_matches
+from factorloom.operators.search.approximate import shortlist
+from factorloom.operators.search.cells import match_in_cells
 from factorloom.plans import recommendation
 from factorloom.settings import BROADCAST_BYTES, TASK_ROWS
 from tests import brute_force as brute
-from tests.support import assert_same_rows, factors, frame, session_options
+from tests.support import assert_same_rows, factors, frame, on_sample_tables, session_options
 
 SMALL_TILES = {BROADCAST_BYTES: "0", TASK_ROWS: "6400"}
 EXACT_SEARCHES = {
@@ -99,6 +101,13 @@ def test_nothing_in_a_cell_scores_above_its_ceiling(data, rank, size, on_sphere)
     assert (units @ members.T <= ceilings(units, cell))[lengths > 0].all()
 
 
+def test_a_row_visits_a_district_once_however_many_of_its_cells_it_needs():
+    mask = np.zeros((3, 40), dtype=bool)
+    mask[0], mask[2, [17, 19]] = True, True
+    visits = [[tuple(one.values()) for one in row] for row in as_visits(mask).to_pylist()]
+    assert visits == [[(0, 0xFFFF), (1, 0xFFFF), (2, 0xFF)], [], [(1, 0b1010)]]
+
+
 @pytest.fixture(scope="module")
 def cloud():
     """3,000 vectors in clusters. A third are copies of one vector, and some are zero."""
@@ -178,11 +187,39 @@ def test_approximate_search_reaches_the_recall_asked_for(spark, cloud, limits, r
         assert recall_of(near_best_matches(table, table, 10, recall), cloud, cloud) > recall - 0.03
 
 
+def test_the_share_of_pairs_scored_falls_as_the_table_grows_and_recall_stays(spark):
+    shares = []
+    for size in (2_000, 40_000):
+        matrix = directions(np.random.default_rng(3).normal(size=(size, 6)))[0]
+        table = factors(spark, dict(enumerate(matrix)))
+        asking, offered = shortlist(table, table, 10, recall=0.9)
+        asked, listed = (
+            side.select(F.inline("visits")).groupBy("district", "cells").count()
+            for side in (asking, offered)
+        )
+        met = asked.toDF("district", "home", "n").join(listed, "district").where("home & cells > 0")
+        shares.append(met.selectExpr("sum(n * count)").first()[0] / size**2)
+
+        lists = match_in_cells(asking, offered, 6).where("id < 1000").toPandas()
+        tenth_best = np.sort(matrix[:1000] @ matrix.T)[:, -10]
+        assert len(lists) == 10_000 and (lists.score >= tenth_best[lists.id] - 1e-9).mean() > 0.87
+    assert shares[1] < shares[0] / 3 < 0.02
+
+
+def test_zero_queries_get_full_lists_from_a_short_shortlist(spark, cloud):
+    queries = dict.fromkeys(range(50), np.zeros(6))
+    asking, offered = shortlist(factors(spark, queries), factors(spark, cloud), 10, recall=0.9)
+    assert offered.where("size(visits) > 0").count() <= 20
+    assert recall_of(match_in_cells(asking, offered, 6).drop("top_n"), queries, cloud) == 1
+
+
+@on_sample_tables
 def test_nearly_best_items(spark, data_dir):
     users, items = (brute.saved_vectors(data_dir, side) for side in ("user", "item"))
     assert recall_of(recommendation.approx_top_items(spark, data_dir), users, items) > 0.94
 
 
+@on_sample_tables
 def test_look_alike_users(spark, data_dir):
     users = brute.saved_vectors(data_dir, "user")
     lists = recommendation.approx_similar_users(spark, data_dir)
