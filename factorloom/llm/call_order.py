@@ -18,7 +18,7 @@ _NEEDED = ["conv_id", "needed"]
 
 
 def order_calls(calls: DataFrame) -> DataFrame:
-    """Add `place`, `in_cycle` and `lacks_need` to unique (conv_id, call_id) with `turn` and `needs`.
+    """Add `place`, `in_cycle` and `lacks_need` to unique calls that have a `turn` and `needs`.
 
     A need that would close a cycle is ignored, and at least one call of each cycle is marked.
     """

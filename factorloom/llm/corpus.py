@@ -43,5 +43,6 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     repeated = checkpoint(counts.where(F.col("count") > 1).select("doc_id"))
     if not (n_repeated := repeated.count()):
         return documents
-    repeats = lookup(documents, repeated, ["doc_id"], "left_semi", table_bytes=n_repeated * _ID_BYTES)
+    id_bytes = n_repeated * _ID_BYTES
+    repeats = lookup(documents, repeated, ["doc_id"], "left_semi", table_bytes=id_bytes)
     return without_documents(documents, repeated).unionByName(repeats.dropDuplicates(["doc_id"]))

@@ -19,11 +19,13 @@ from factorloom.llm.kernels.alignment import MATCH, align_candidates, find_seeds
 from factorloom.operators.joins import lookup
 from factorloom.workspace import checkpoint
 
-# The filter never exceeds 16 MiB. Beyond a million seeds it only lets more false hits reach the join.
+# The filter never exceeds 16 MiB. Beyond a million seeds, more false hits go on to the exact join.
 _MOST_FILTER_BITS = 2**27
 _FILTER_BITS_PER_SEED = 128
 _ROW_BYTES = 64
-_ALIGNED = "doc_id long, item_id long, score long, similarity double, start_word long, end_word long"
+_ALIGNED = (
+    "doc_id long, item_id long, score long, similarity double, start_word long, end_word long"
+)
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,8 @@ def _distinctive_seeds(items: DataFrame, settings: MatchSettings, n_bytes: int)
     seeds = items.select(
         "item", F.size("words").alias("n_words"), F.posexplode("seeds").alias("place", "seed")
     )
-    spread = items.select(F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("seed").count()
+    once_per_item = items.select(F.explode(F.array_distinct("seeds")).alias("seed"))
+    spread = once_per_item.groupBy("seed").count()
     of_item = Window.partitionBy("item")
     return (
         lookup(seeds, spread, ["seed"], table_bytes=n_bytes)
@@ -149,7 +152,7 @@ def _rare_seeds(
 
 
 def _candidates(hits: DataFrame, seeds: DataFrame, items: DataFrame, n_bytes: int) -> DataFrame:
-    """For each document, the items that several seeds point to, and where their copies would start."""
+    """For each document, the items that several seeds point to, and where copies would start."""
     band = F.floor((F.col("at") - F.col("place")) / F.col("n_words"))
     # Chance alone gives a long item more hits, but an excerpt of it must still get through.
     fewest_seeds = F.expr("least(greatest(2, n_seeds DIV 16), 6, n_seeds)")

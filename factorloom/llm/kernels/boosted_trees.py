@@ -37,7 +37,8 @@ class BoostedTrees:
             sizes = np.abs(errors) + 0.2 * np.abs(errors).mean() + 1e-12
             odds = np.minimum(1, _ROWS_PER_TREE * sizes / sizes.sum())
             drawn = np.flatnonzero(random.random(len(labels)) < odds)
-            self._grow(tree, edges, bins[:, drawn], (errors / odds)[drawn], (curvatures / odds)[drawn])
+            errors, curvatures = errors[drawn] / odds[drawn], curvatures[drawn] / odds[drawn]
+            self._grow(tree, edges, bins.take(drawn, axis=1), errors, curvatures)
             margins += self._answers(tree, features)
 
     def margins(self, features: np.ndarray) -> np.ndarray:

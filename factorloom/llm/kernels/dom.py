@@ -72,7 +72,7 @@ class Forest:
 
 
 class _Open(NamedTuple):
-    """An open element: the node of the block it is or is in, and that block's place in the stack."""
+    """An open element, with the node and the place in the stack of the block it is or is in."""
 
     tag: str
     node: int

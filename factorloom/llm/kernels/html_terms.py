@@ -72,7 +72,8 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 def describe(tag: str, attribute_text: str) -> tuple[int, str]:
     """The flags of an element, and the signature that it shares with others of its sort."""
-    attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
+    found = _ATTRIBUTE.findall(attribute_text)
+    attributes = {name.lower(): "".join(value) for name, *value in found}
     names = " ".join([tag, *(attributes.get(name, "") for name in _NAMING_ATTRIBUTES)])
     flags = 0
     if tag not in ("html", "head", "body"):

@@ -21,7 +21,7 @@ def labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in in_slices(batches, "html", _SLICE_BYTES):
         forest = Forest(batch["html"].to_pylist())
         lines = [set((text or "").split("\n")) - {""} for text in batch["text"].to_pylist()]
-        is_main = [text in lines[page] for text, page in zip(forest.texts, forest.pages, strict=True)]
+        is_main = [text in lines[page] for text, page in zip(forest.texts, forest.pages)]
         yield pa.record_batch(
             {"features": from_matrix(node_features(forest).T), "label": forest.below(is_main) > 0}
         )

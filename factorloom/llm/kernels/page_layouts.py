@@ -64,7 +64,8 @@ class _Layout:
     def _article(self) -> str:
         title = ""
         if self._chance(0.9):
-            title = _tag(self._random.choices(("h1", "h2", "div"), (12, 2, 1))[0], self._main(1, 14))
+            [title_tag] = self._random.choices(("h1", "h2", "div"), (12, 2, 1))
+            title = _tag(title_tag, self._main(1, 14))
             if self._chance(0.2):
                 title += _tag(self._random.choice(("p", "div")), self._main(3, 40))
             if self._chance(0.25):
@@ -78,7 +79,8 @@ class _Layout:
             body = self._flow(30, longest)
         if self._chance(0.4):
             body = self._part(self._random.choice(("article", "content")), body, may_use_tag=False)
-        body += self._some(0.12 * self._named, self._share, self._footer, self._comments, self._form)
+        appendages = (self._share, self._footer, self._comments, self._form)
+        body += self._some(0.12 * self._named, *appendages)
         if self._chance(0.1):
             return title + self._part("article", body)
         cue = self._random.choices(("article", "content"), (4, 1))[0]
@@ -94,7 +96,8 @@ class _Layout:
         if self._chance(0.3):
             title, sections[0] = "", title + sections[0]
         opening = self._random.choice(("section", self._opening("article", may_use_tag=False)))
-        return title, "".join(_tag(opening, one) + self._some(0.2, self._advert) for one in sections)
+        boxes = (_tag(opening, one) + self._some(0.2, self._advert) for one in sections)
+        return title, "".join(boxes)
 
     def _flow(self, most_blocks: int, longest: int) -> str:
         """Paragraphs, with other content and some furniture between them."""

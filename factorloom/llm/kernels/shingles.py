@@ -24,7 +24,7 @@ from factorloom.kernels.arrays import (
 from factorloom.llm.kernels.runs import SortedKeys, changes, run_totals, tally_runs
 from factorloom.llm.kernels.words import GOLDEN, Words, in_slices, mix, span_hashes
 
-# A column of the incidence matrix is one number: its frequency class, bucket and tag, in this order.
+# A column of the incidence matrix is one number, made of its frequency class, bucket and tag.
 CLASS_SHIFT = 56
 MOST_BUCKETS = 2**24
 

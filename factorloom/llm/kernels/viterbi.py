@@ -72,7 +72,7 @@ class PieceCodec:
         for end, column in enumerate(columns, start=1):
             owners = np.concatenate((owners, words))
             starts = np.concatenate((starts, np.full(n_words, end - 1)))
-            hashes = extended(np.concatenate((hashes, np.zeros(n_words, np.uint64))), column[owners])
+            hashes = extended(np.append(hashes, np.zeros(n_words, np.uint64)), column[owners])
             is_prefix, pieces = table.probe(hashes)
 
             # One row of options per width of the last piece. Row 0 is the byte by itself.

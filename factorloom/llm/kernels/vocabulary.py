@@ -1,4 +1,4 @@
-"""Words as the symbols of a network. Frequent words have their own, the rest one per word ending."""
+"""Words as the symbols of a network. Frequent words have their own, the rest one per ending."""
 
 from __future__ import annotations
 
@@ -22,7 +22,8 @@ def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each lower-cased word, and their offsets. Its low bits tell its last two bytes."""
     words = Words(pc.utf8_lower(texts))
     last = words.starts + words.lengths - 1
-    endings = words.data[last].astype(np.uint64) << 8 | words.data[np.maximum(last - 1, words.starts)]
+    second_last = np.maximum(last - 1, words.starts)
+    endings = words.data[last].astype(np.uint64) << 8 | words.data[second_last]
     low_bits = np.uint64(N_ENDINGS - 1)
     return words.hashes & ~low_bits | mix(endings) & low_bits, words.offsets
 

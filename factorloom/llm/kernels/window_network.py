@@ -58,7 +58,7 @@ class WindowNetwork:
     def log_probabilities(
         self, contexts: np.ndarray, targets: np.ndarray, gradient: WindowNetwork | None = None
     ) -> np.ndarray:
-        """Of each target given its row of neighbors. `gradient` receives that of minus their sum."""
+        """Of each target given its row of neighbors. `gradient` gets that of minus their sum."""
         order = np.argsort((targets // _SIDE).astype(np.uint8), kind="stable")
         contexts, (groups, members) = contexts.take(order, axis=0), np.divmod(targets[order], _SIDE)
         ends = offsets_of(np.bincount(groups)).tolist()

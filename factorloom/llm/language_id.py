@@ -67,7 +67,7 @@ def language_of(text: Column | str, model: LanguageCode, least_lead: float = 0.2
 
 
 def _snippets(seed: int) -> Column:
-    """Pieces of `text` that hold a letter. One starts at the first letter, so there is always one."""
+    """Pieces of `text` that hold a letter. One starts at the first letter, so there is one."""
 
     def snippet(n_chars: Column, number: Column) -> Column:
         room = F.greatest(F.length("text") - n_chars, F.lit(0)) + 1

@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of corpus tables, each a function of a session and that folder."""
+"""Ready-made queries, each a function of a session and a folder of corpus tables."""
 
 from __future__ import annotations
 

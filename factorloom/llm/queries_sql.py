@@ -1,4 +1,4 @@
-"""DuckDB statements of the results that SQL can state. They compare every pair, so keep inputs small."""
+"""What some of the `queries` return, stated for DuckDB by comparing every pair."""
 
 EMBEDDING_NEIGHBORS = """
 WITH vectors AS (

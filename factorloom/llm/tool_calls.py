@@ -53,7 +53,8 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         F.col("role").eqNullSafe(RESULT_ROLE).alias("is_result"),
         F.col("turn").alias("own_turn"),
     )
-    fields = ("arguments", "content", F.col("call_id").alias("id"), "name", "needs", "problem", "role")
+    call_id = F.col("call_id").alias("id")
+    fields = ("arguments", "content", call_id, "name", "needs", "problem", "role")
     message = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
     return messages.select(
         "conv_id", order.alias("order"), "role", "problem", message.alias("message")
@@ -64,8 +65,8 @@ def format_chats(messages: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """(conv_id, part, n_messages, n_calls, n_problems, chat) from linked messages.
 
     `chat` is the JSON array of the messages in order, in which repeated rows count once. A long
-    conversation goes on in a further `part` every `turns_per_part` turns, which bounds every row and
-    task. A call and its result are always in the same part. Messages without a turn make up a
+    conversation goes on in a further `part` every `turns_per_part` turns, which bounds every row
+    and task. A call and its result are always in the same part. Messages without a turn make up a
     part of their own, whose number is null.
     """
     entry = F.struct("order", "message", "role", F.isnotnull("problem").alias("has_problem"))

@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from factorloom.llm.decontamination import MatchSettings, find_contamination
 from factorloom.llm.kernels.alignment import smith_waterman
 from factorloom.llm.queries import benchmark_copies
-from tests.llm.texts import WORDLESS, documents_of, edited, prose, run_corpus_sql, with_clashing_columns
+from tests.llm.texts import (
+    WORDLESS,
+    documents_of,
+    edited,
+    prose,
+    run_corpus_sql,
+    with_clashing_columns,
+)
 from tests.support import frame, rows_of
 
 ITEM = prose(1, 40)
@@ -29,7 +36,8 @@ def best_local_score(item, passage):
     for word in item:
         row = [0]
         for at, other in enumerate(passage):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[at] - 1))
+            gain = 2 if word == other else -1
+            row.append(max(0, above[at] + gain, above[at + 1] - 1, row[at] - 1))
         best, above = max(best, *row), row
     return best
 

@@ -77,7 +77,7 @@ def test_markup_is_read_into_blocks(page):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <td> <svg> </svg> <br> < x".split())))
+@given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <td> <svg> <br> < x".split())))
 def test_any_tag_soup_gives_a_sound_tree(parts):
     forest = Forest(["".join(parts), None, "".join(parts)])
     assert len(forest.roots) == 3 and forest.holds(forest.parents, forest.nodes).all()

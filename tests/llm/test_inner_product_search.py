@@ -44,7 +44,8 @@ def cloud():
 
 @pytest.mark.parametrize(("block_rows", "skip_own"), [(None, True), (60, True), (60, False)])
 def test_lists_are_exact_in_any_layout(spark, cloud, block_rows, skip_own):
-    found = top_inner_products(table(spark, cloud[::10]), table(spark, cloud), 7, skip_own, block_rows)
+    queries, candidates = table(spark, cloud[::10]), table(spark, cloud)
+    found = top_inner_products(queries, candidates, 7, skip_own, block_rows)
     assert rows_of(found) == score_every_pair(cloud[::10], cloud, 7, skip_own)
 
 
@@ -82,7 +83,8 @@ def test_the_bounds_spare_most_products(monkeypatch):
         "_exact_products",
         lambda *pairs: n_completed.append(len(pairs[1])) or complete(*pairs),
     )
-    pruned_products.search_block(5, True, block[:50].append_column("floor", [[-np.inf] * 50]), block)
+    queries = block[:50].append_column("floor", [[-np.inf] * 50])
+    pruned_products.search_block(5, True, queries, block)
     assert sum(n_completed) < 0.03 * 50 * 20_000
 
 

@@ -84,7 +84,8 @@ def test_small_blocks_hot_shingles_and_lost_executors_change_nothing(spark, text
 
 def test_repeated_rows_count_once_and_rows_without_an_id_not_at_all(spark, texts):
     documents = documents_of(spark, texts).select("doc_id", "text")
-    odd = documents.union(documents.where("doc_id < 99")).union(documents.selectExpr("NULL", "text"))
+    nameless = documents.selectExpr("NULL", "text")
+    odd = documents.union(documents.where("doc_id < 99")).union(nameless)
     assert rows_of(jaccard_join(odd)) == compare_all_pairs(texts)
 
 

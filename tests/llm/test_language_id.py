@@ -55,7 +55,8 @@ def test_a_bit_that_a_language_distrusts_counts_less_against_it():
 
 def test_unseen_texts_of_eight_languages_are_recognized(spark, model):
     langs = [lang for lang in SYLLABLES for _ in range(10)]
-    found = identified(spark, model, [prose(100 + at, 12, lang).upper() for at, lang in enumerate(langs)])
+    texts = [prose(100 + at, 12, lang).upper() for at, lang in enumerate(langs)]
+    found = identified(spark, model, texts)
     assert [one.lang_pred for one in found] == langs
     assert all(0.5 < one.score <= 1 and not one.ambiguous for one in found)
 

@@ -40,7 +40,8 @@ def network():
 
 def test_the_probabilities_of_all_symbols_add_up_to_one(network):
     contexts = np.tile([5, 900, 4000, N_SYMBOLS], (N_SYMBOLS, 1))
-    assert np.exp(network.log_probabilities(contexts, np.arange(N_SYMBOLS))).sum() == pytest.approx(1)
+    chances = np.exp(network.log_probabilities(contexts, np.arange(N_SYMBOLS)))
+    assert chances.sum() == pytest.approx(1)
 
 
 def test_the_gradient_matches_finite_differences(network):

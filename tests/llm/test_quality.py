@@ -24,7 +24,8 @@ def shouted(seed, n_words):
 
 
 def scores(documents, model, metadata=()):
-    return [row[1] for row in rows_of(documents.select("doc_id", quality_of("text", model, metadata)))]
+    scored = documents.select("doc_id", quality_of("text", model, metadata))
+    return [row[1] for row in rows_of(scored)]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,10 @@ def test_the_sum_of_squares_equals_the_sum_over_all_pairs():
     expected = [
         machine.bias[0]
         + sum(machine.weights[one] * row[one] for one in row)
-        + sum(machine.factors[a] @ machine.factors[b] * row[a] * row[b] for a, b in combinations(row, 2))
+        + sum(
+            machine.factors[a] @ machine.factors[b] * row[a] * row[b]
+            for a, b in combinations(row, 2)
+        )
         for row in rows
     ]
     assert machine.margins(batch) == pytest.approx(expected)
@@ -61,7 +65,8 @@ def test_it_learns_what_no_weight_per_feature_could(spark):
 
 
 def test_unseen_prose_and_junk_are_told_apart(spark, model):
-    good, again, junk = scores(documents_of(spark, [prose(900, 90)] * 2 + [shouted(901, 90)]), model)
+    texts = [prose(900, 90), prose(900, 90), shouted(901, 90)]
+    good, again, junk = scores(documents_of(spark, texts), model)
     assert junk < 0.1 < 0.9 < good == again <= 1
 
 
@@ -84,6 +89,7 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_
     flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
     labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     read_table(spark, sample_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
-    found = document_quality(spark, str(tmp_path)).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = document_quality(spark, str(tmp_path)).where("held_out")
+    found = held_out.join(labels, "doc_id").toPandas()
     assert (found.predicted == (found.score >= 0.3)).all()
     assert (found.predicted == found.quality).groupby(found.quality).mean().min() > 0.9

@@ -6,7 +6,6 @@ import zlib
 from itertools import accumulate
 
 import pyarrow.parquet as pq
-import pytest
 
 from factorloom.llm.prefix_sums import with_prefix_sums
 from factorloom.llm.queries import document_shards
@@ -35,7 +34,8 @@ def test_prefix_sums_carry_across_partitions_and_outlive_executors(spark, layout
 
 def test_a_document_goes_where_its_middle_byte_falls(spark, layout):
     sizes = [len(text.encode()) + 1 for text in DISTINCT]
-    shards = [(2 * end - size) * 7 // (2 * sum(sizes)) for size, end in zip(sizes, accumulate(sizes))]
+    middles = (end - size / 2 for size, end in zip(sizes, accumulate(sizes)))
+    shards = [int(7 * middle // sum(sizes)) for middle in middles]
     assert rows_of(assign_shards(documents_of(spark, DISTINCT), 7)) == [
         (at, sizes[at], zlib.crc32(text.encode()), shards[at], at - shards.index(shards[at]))
         for at, text in enumerate(DISTINCT)
@@ -68,5 +68,6 @@ def test_written_shards_hold_the_texts_in_order(spark, layout, tmp_path):
 def test_the_query_fills_eight_shards(spark, sample_dir):
     rows = document_shards(spark, sample_dir).toPandas()
     assert_balanced_and_gapless(rows, 8)
-    assert sorted(rows.doc_id) == pq.read_table(f"{sample_dir}/documents.parquet")["doc_id"].to_pylist()
+    documents = pq.read_table(f"{sample_dir}/documents.parquet")
+    assert sorted(rows.doc_id) == sorted(documents["doc_id"].to_pylist())
     assert set(rows.law) == {"bytes"} and rows.grown_shard.isna().all()

@@ -83,7 +83,8 @@ def test_equal_calls_are_written_alike_however_they_were_spelled(spark):
         row
         for conv_id, text in enumerate(spellings)
         for row in conversation(
-            [result("a", {"z": [1], "n": None}), ("user", 'say "é"\n'), ("tool_call", text)], conv_id
+            [result("a", {"z": [1], "n": None}), ("user", 'say "é"\n'), ("tool_call", text)],
+            conv_id,
         )
     ]
     expected = [
@@ -97,7 +98,8 @@ def test_equal_calls_are_written_alike_however_they_were_spelled(spark):
 
 def test_every_call_follows_the_results_it_needs_and_precedes_its_own(spark, layout):
     draw = random.Random(0)
-    needs = {f"c{at}": [f"c{one}" for one in draw.sample(range(at), min(at, 2))] for at in range(12)}
+    names = [f"c{at}" for at in range(12)]
+    needs = {name: draw.sample(names[:at], min(at, 2)) for at, name in enumerate(names)}
     messages = [message for one in needs for message in (call(one, *needs[one]), result(one))]
     rows = [row for conv_id in range(5) for row in conversation(draw.sample(messages, 24), conv_id)]
     for *_, n_problems, chat in chats_of(spark, rows):

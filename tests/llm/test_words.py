@@ -25,7 +25,8 @@ def test_grams_have_equal_hashes_exactly_if_their_words_are_equal(texts, width):
 
 
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
-    words = ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8, *("a" * at + "b" + "a" * (99 - at) for at in range(100))]
+    words = ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
+    words += ["a" * at + "b" + "a" * (99 - at) for at in range(100)]
     assert len(set(Words(pa.array(words)).hashes)) == len(words)
 
 

@@ -46,7 +46,8 @@ def edited(text: str, every: int, mark: str = "x") -> str:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("taken") for name in _TAKEN_NAMES if name not in rows.columns})
+    names = (name for name in _TAKEN_NAMES if name not in rows.columns)
+    return rows.withColumns(dict.fromkeys(names, F.lit("taken")))
 
 
 def documents_of(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
