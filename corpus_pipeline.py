@@ -27,7 +27,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that score low under a model of the `labels`. Without labels, only blank ones go."""
+    """Drop texts that score low under a model of the `labels`; without any, only blank ones."""
     model = fit_quality(docs, read_table(spark, sf_dir, "labels"), quality_metadata())
     return docs.where(quality_of("text", model, quality_metadata()) >= LEAST_QUALITY)
 
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written to the shared folder and read again."""
+    """Apply all stages to `documents`. Each result is written to the shared folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
     folder = scratch_path(spark, "corpus")
     for name, stage in STAGES:
