@@ -11,7 +11,8 @@ from dataclasses import fields
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.jobs import loading, promotion
+from factorloom.functions.clock import DAY
+from factorloom.jobs import loading, promotion, reporting
 from factorloom.jobs.fit_export import SAMPLE_USER, run_fit_export
 from factorloom.jobs.holdout import HOLDOUT_SETTINGS, run_holdout
 from factorloom.jobs.nightly import SERVING_SETTINGS, run_nightly
@@ -26,8 +27,9 @@ from factorloom.session import open_session
 from factorloom.settings import BATCH_SECONDS, LIST_LENGTH, FitSettings
 from factorloom.sources.metrics import METRICS
 from factorloom.sources.models import ModelStore
+from factorloom.sources.result_folder import replace_result
 from factorloom.sources.spark_models import SAVED_FORMS, read_spark_model, write_spark_model
-from factorloom.sources.store import Store, Version
+from factorloom.sources.table_set import TableSet
 from factorloom.sources.tables import SCHEMAS
 from factorloom.sources.text import read_lines, stream_lines
 from factorloom.sources.topic import archived_messages, kafka_messages
@@ -36,7 +38,8 @@ from factorloom.streaming.fold_in import FoldInStream
 from factorloom.streaming.ingest import HistoryLoader, LatestRatings, MessageIngest
 from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor, TopicHealth
 from factorloom.streaming.refit import RefitStream
-from factorloom.streaming.serving import RequestServer
+from factorloom.streaming.serving import RatedItems, RequestServer
+from factorloom.streaming.uptake import ListUptake, requests_and_messages
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -88,7 +91,7 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
     run = run_nightly(
         ratings, args.output, _settings(args), duplicates=args.duplicates, top_n=args.top_n
     )
-    _show(run.result, METRICS)
+    _show(run.result, "recommendations")
 
 
 def tune(spark: SparkSession, args: Namespace) -> None:
@@ -117,6 +120,19 @@ def recommend(spark: SparkSession, args: Namespace) -> None:
     _publish(lists, args.output, "recommendations")
 
 
+def export_scores(spark: SparkSession, args: Namespace) -> None:
+    """Export a table of ratings with a model's predictions, and the vectors behind them."""
+    ratings = usable(_table(spark, "ratings", args.input))
+    model = ModelStore(spark, args.model).load()
+    _show(reporting.export_scores_and_vectors(ratings, model, args.output))
+
+
+def prune(spark: SparkSession, args: Namespace) -> None:
+    """Keep the ratings of the users and items that have enough ratings among each other."""
+    ratings = _table(spark, "ratings", args.input)
+    _show(loading.prune_ratings(ratings, args.output, args.least_partners))
+
+
 def import_model(spark: SparkSession, args: Namespace) -> None:
     """Publish a model that Spark ML or MLlib saved as the current one of a model folder."""
     model = read_spark_model(spark, args.input)
@@ -154,6 +170,7 @@ def stream_refit(spark: SparkSession, args: Namespace) -> None:
         duplicates=args.duplicates,
         remember_messages=not args.batch_only,
         warm_iterations=args.warm_iterations,
+        export_folder=args.export,
     )
     _follow(job, _messages(spark, args), args)
 
@@ -179,23 +196,38 @@ def stream_latest(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream_monitor(spark: SparkSession, args: Namespace) -> None:
-    """Track a model's hourly error on a growing table of ratings."""
-    job = ErrorMonitor(spark, args.output, ModelStore(spark, args.model).load())
-    _follow(job, spark.readStream.schema(SCHEMAS["ratings"]).parquet(args.input), args)
+    """Track the current model's hourly error on a growing table of ratings."""
+    job = ErrorMonitor(spark, args.output, ModelStore(spark, args.model))
+    _follow(job, _growing_table(spark, "ratings", args.input), args)
 
 
 def stream_fold_in(spark: SparkSession, args: Namespace) -> None:
     """Keep a model's user vectors fresh from a growing table of ratings."""
     models = ModelStore(spark, args.model)
     job = FoldInStream(spark, args.output, models.load(), models.settings())
-    _follow(job, spark.readStream.schema(SCHEMAS["ratings"]).parquet(args.input), args)
+    _follow(job, _growing_table(spark, "ratings", args.input), args)
 
 
 def stream_serve(spark: SparkSession, args: Namespace) -> None:
-    """Answer a growing table of user requests."""
-    model = ModelStore(spark, args.model).load()
-    job = RequestServer(spark, args.output, model, lambda: _table(spark, "ratings", args.ratings))
-    _follow(job, spark.readStream.schema(SCHEMAS["user_requests"]).parquet(args.input), args)
+    """Answer a growing table of user requests, always from the model that was published last."""
+    rated, indexing = None, None
+    if args.ratings is not None:
+        rated = RatedItems(spark, f"{args.output}/rated")
+        rated.catch_up(_growing_table(spark, "ratings", args.ratings))
+        indexing = rated.start(_growing_table(spark, "ratings", args.ratings), args.every)
+    try:
+        job = RequestServer(spark, args.output, ModelStore(spark, args.model), rated)
+        _follow(job, _growing_table(spark, "user_requests", args.input), args)
+    finally:
+        if indexing is not None:
+            indexing.stop()
+
+
+def stream_uptake(spark: SparkSession, args: Namespace) -> None:
+    """Count which recommendations users act on soon after their request."""
+    job = ListUptake(spark, args.output, ModelStore(spark, args.model).load(), args.window)
+    requests = _growing_table(spark, "user_requests", args.requests)
+    _follow(job, requests_and_messages(requests, _messages(spark, args)), args)
 
 
 def build_parser() -> ArgumentParser:
@@ -239,6 +271,8 @@ def build_parser() -> ArgumentParser:
     scope = command.add_mutually_exclusive_group()
     scope.add_argument("--id", type=int, help="list for this one user or item only")
     scope.add_argument("--without", metavar="RATINGS", help="leave out the pairs of this table")
+    add(export_scores, _model_options)
+    add(prune).add_argument("--least-partners", type=int, default=FitSettings.rank, help="per id")
     add(import_model)
     add(export_model).add_argument("--library", choices=SAVED_FORMS, default="ml", help="reader")
     add(load_history)
@@ -261,12 +295,16 @@ def build_parser() -> ArgumentParser:
     command.add_argument(
         "--warm-iterations", type=int, help="go on from the last model, with so many iterations"
     )
+    command.add_argument("--export", metavar="FOLDER", help="also keep the model here for Spark ML")
     for run in (stream_ingest, stream_counts, stream_health, stream_latest):
         add(run, _topic_options)
     for run in (stream_monitor, stream_fold_in):
         add(run, _stream_options, _model_options)
     command = add(stream_serve, _stream_options, _model_options)
-    command.add_argument("--ratings", required=True, help="table of what users have rated")
+    command.add_argument("--ratings", help="growing table of ratings whose items to leave out")
+    command = add(stream_uptake, _topic_options, _model_options)
+    command.add_argument("--requests", required=True, help="growing table of user requests")
+    command.add_argument("--window", type=int, default=DAY, help="seconds in which actions count")
     return parser
 
 
@@ -324,6 +362,10 @@ def _topic_options(command: ArgumentParser) -> None:
     command.add_argument(
         "--brokers", help="read INPUT as a Kafka topic here, not as a folder of archived messages"
     )
+    command.add_argument(
+        "--starting-offsets", default="earliest", help="where in Kafka a new stream begins"
+    )
+    command.add_argument("--max-offsets-per-trigger", type=int, help="Kafka messages per batch")
 
 
 def _settings(args: Namespace) -> FitSettings:
@@ -334,9 +376,15 @@ def _table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def _growing_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.brokers:
-        return kafka_messages(spark, args.brokers, args.input)
+        return kafka_messages(
+            spark, args.brokers, args.input, args.starting_offsets, args.max_offsets_per_trigger
+        )
     return archived_messages(spark, args.input)
 
 
@@ -348,13 +396,13 @@ def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
 
 
 def _publish(rows: DataFrame, output: str, table: str) -> None:
-    with Store(rows.sparkSession, output).publish(table) as version:
-        version.write(table, rows)
-    _show(version, table)
+    with replace_result(rows.sparkSession, output) as result:
+        result.write(table, rows)
+    _show(result, table)
 
 
-def _show(version: Version, *tables: str) -> None:
+def _show(result: TableSet, *tables: str) -> None:
     for table in tables:
         print(table)
-        version.read(table).show(truncate=False)
-    print(f"Published {version.folder}")
+        result.read(table).show(truncate=False)
+    print(f"Published {result.folder}")

@@ -13,7 +13,8 @@ from factorloom.operators.training import fit
 from factorloom.settings import LIST_LENGTH, FitSettings
 from factorloom.sources.metrics import write_metrics
 from factorloom.sources.models import write_model
-from factorloom.sources.store import Store, Version
+from factorloom.sources.result_folder import replace_result
+from factorloom.sources.table_set import TableSet
 from factorloom.sources.text import read_lines
 
 SAMPLE_USER = 2
@@ -29,14 +30,14 @@ def run_fit_export(
     top_n: int = LIST_LENGTH,
     single_file: bool = False,
     fail_on_bad_lines: bool = False,
-) -> Version:
+) -> TableSet:
     """Read lenient `::` files, fit all of them and publish the result in place of an earlier one.
 
     Publishes `ratings`, `quarantine`, `user_factors`, `item_factors`, `predictions`, one user's
     `recommendations`, and `metrics`. The MSE is measured on the training rows, so it shows how
     closely the model fits, not how well it predicts.
     """
-    with Store(spark, output).publish("fit-export") as result:
+    with replace_result(spark, output) as result:
         lines = read_lines(spark, source)
         write_parsed_lines(result, lines, LENIENT_RATINGS, fail_on_bad_lines=fail_on_bad_lines)
         ratings = result.read(RATINGS)
@@ -44,5 +45,5 @@ def run_fit_export(
         predictions = write_predictions(result, ratings, model, single_file)
         result.write("recommendations", list_for_one(model, USER, user_id, top_n))
         measures = predictions.selectExpr("count(*) AS n_rows", "avg(sq_error) AS mse")
-        write_metrics(result, measures.first().asDict())
+        write_metrics(result, measures.first().asDict(), "fit-export")
     return result

@@ -50,5 +50,5 @@ def run_holdout(
         metrics = error_metrics(predictions.where(F.col("split_name") == TEST)).first().asDict()
         if cold_start == "drop":
             metrics["n_cold"] = result.read(TEST).count() - metrics["n_scored"]
-        write_metrics(result, metrics)
+        write_metrics(result, metrics, f"holdout-{result.number}")
     return result

@@ -15,9 +15,12 @@ from factorloom.operators.parsing import (
     parse_lines,
     respell,
 )
+from factorloom.operators.pruning import dense_core
 from factorloom.operators.splitting import TEST, TRAIN, TRAIN_PERCENT, random_side
-from factorloom.operators.validation import rejection_reason
+from factorloom.operators.validation import rejection_reason, usable
+from factorloom.sources.result_folder import replace_result
 from factorloom.sources.store import Store, Version
+from factorloom.sources.table_set import TableSet
 from factorloom.sources.text import append_lines
 
 RATINGS = "ratings"
@@ -29,7 +32,7 @@ class BadLineError(ValueError):
 
 
 def write_parsed_lines(
-    version: Version,
+    result: TableSet,
     lines: DataFrame,
     line_format: LineFormat,
     *,
@@ -39,12 +42,12 @@ def write_parsed_lines(
 ) -> None:
     """Write rejected lines to the quarantine, and ratings to the table that `route` names."""
     route = F.lit(RATINGS) if route is None else route
-    version.write_routed(
+    result.write_routed(
         parse_lines(lines, line_format),
         unless_rejected(route),
         {**dict.fromkeys(tables, RATING_COLUMNS), QUARANTINE: [*lines.columns, "reason"]},
     )
-    if fail_on_bad_lines and (bad := version.read(QUARANTINE).first()):
+    if fail_on_bad_lines and (bad := result.read(QUARANTINE).first()):
         raise BadLineError(f"{bad.file_name}: {bad.reason}: {bad.line!r}")
 
 
@@ -98,8 +101,15 @@ def read_split(version: Version) -> DataFrame:
     return train.unionByName(test)
 
 
+def prune_ratings(ratings: DataFrame, output: str, least_partners: int) -> TableSet:
+    """Replace `ratings` in `output` by the usable rows whose ids all have enough partners."""
+    with replace_result(ratings.sparkSession, output) as result:
+        result.write(RATINGS, dense_core(usable(ratings), least_partners))
+    return result
+
+
 def export_for_replay(lines: DataFrame, output: str) -> str:
-    """Publish `::` lines as comma lines to feed to the topic, and return their folder."""
-    with Store(lines.sparkSession, output).publish("replay") as version:
-        append_lines(respell(lines, STRICT_RATINGS, BEHAVIOR_LOG), version.path("lines"))
-    return version.path("lines")
+    """Replace the comma lines in `output` that can be fed to the topic, and return their folder."""
+    with replace_result(lines.sparkSession, output) as result:
+        append_lines(respell(lines, STRICT_RATINGS, BEHAVIOR_LOG), result.path("lines"))
+    return result.path("lines")

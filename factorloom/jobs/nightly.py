@@ -19,7 +19,10 @@ from factorloom.operators.validation import rejection_reason, usable
 from factorloom.settings import LIST_LENGTH, FitSettings
 from factorloom.sources.metrics import write_metrics
 from factorloom.sources.models import ModelStore, read_model
-from factorloom.sources.store import Store, Version
+from factorloom.sources.result_folder import replace_result
+from factorloom.sources.store import Store
+from factorloom.sources.table_set import TableSet
+from factorloom.workspace import checkpoint
 
 # On held-out star ratings this penalty predicts clearly better than 0.01, which overfits.
 SERVING_SETTINGS = FitSettings(penalty=0.1)
@@ -28,7 +31,7 @@ SERVING_SETTINGS = FitSettings(penalty=0.1)
 @dataclass(frozen=True)
 class NightlyRun:
     model: FactorModel
-    result: Version
+    result: TableSet
 
 
 def run_nightly(
@@ -41,8 +44,8 @@ def run_nightly(
 ) -> NightlyRun:
     """Check the ratings, fit and publish a model, and list every user's best unrated items.
 
-    The model becomes the current one in `<output>/model`. `<output>/results` gets a new version
-    with `quarantine`, `training`, `recommendations` and `metrics`.
+    The model becomes the current one in `<output>/model`. `recommendations` and `quarantine`
+    replace those in `<output>/results`, and the run's measures are added to `<output>/metrics`.
     """
     spark = ratings.sparkSession
     rejected = ratings.withColumn("reason", rejection_reason()).dropna(subset="reason")
@@ -50,10 +53,10 @@ def run_nightly(
     if settings.implicit:
         resolved = positive_pairs(resolved)
 
-    with Store(spark, f"{output}/results").publish("nightly") as result:
+    with replace_result(spark, f"{output}/results") as result:
         training, n_quarantined, n_rows = run_concurrently(
             spark,
-            lambda: result.write("training", resolved),
+            lambda: checkpoint(resolved),
             lambda: result.write(QUARANTINE, rejected).count(),
             ratings.count,
         )
@@ -67,12 +70,14 @@ def run_nightly(
             lambda: error_metrics(predict(targets, model)).first(),
             lambda: result.write("recommendations", items_for_users(model, top_n, seen=training)),
         )
-        metrics = {
-            "model_version": published.number,
-            "n_rows": n_rows,
-            "n_quarantined": n_quarantined,
-            "n_train": errors.n_scored,
-            "train_rmse": errors.rmse,
-        }
-        write_metrics(result, metrics)
+
+    metrics = {
+        "model_version": published.number,
+        "n_rows": n_rows,
+        "n_quarantined": n_quarantined,
+        "n_train": errors.n_scored,
+        "train_rmse": errors.rmse,
+    }
+    with Store(spark, f"{output}/metrics").append("nightly") as history:
+        write_metrics(history, metrics, f"nightly-{published.number}")
     return NightlyRun(model, result)

@@ -8,13 +8,16 @@ from factorloom.model import PAIR, FactorModel
 from factorloom.operators.evaluation import error_metrics, squared_error
 from factorloom.operators.scoring import predict
 from factorloom.sources.metrics import METRICS
+from factorloom.sources.models import write_model
+from factorloom.sources.result_folder import replace_result
 from factorloom.sources.store import Store, Version
+from factorloom.sources.table_set import TableSet
 
 PREDICTIONS = "predictions"
 
 
 def write_predictions(
-    version: Version, ratings: DataFrame, model: FactorModel, single_file: bool = False
+    result: TableSet, ratings: DataFrame, model: FactorModel, single_file: bool = False
 ) -> DataFrame:
     """Write each scorable rating beside its `prediction` and `sq_error`, and read them back.
 
@@ -23,16 +26,28 @@ def write_predictions(
     """
     scored = predict(ratings.select(*PAIR, "rating"), model, "drop").drop("cold_side")
     rows = scored.withColumn("sq_error", squared_error())
-    return version.write(PREDICTIONS, rows.repartition(1) if single_file else rows)
+    return result.write(PREDICTIONS, rows.repartition(1) if single_file else rows)
 
 
 def export_predictions(
     ratings: DataFrame, model: FactorModel, output: str, single_file: bool = False
-) -> Version:
-    """Publish `predictions` in place of any earlier export."""
-    with Store(ratings.sparkSession, output).publish("export") as version:
-        write_predictions(version, ratings, model, single_file)
-    return version
+) -> TableSet:
+    """Put `predictions` in place of any earlier export."""
+    with replace_result(ratings.sparkSession, output) as result:
+        write_predictions(result, ratings, model, single_file)
+    return result
+
+
+def export_scores_and_vectors(ratings: DataFrame, model: FactorModel, output: str) -> TableSet:
+    """Put `predictions`, and the factor tables of their ids, in place of any earlier export."""
+    with replace_result(ratings.sparkSession, output) as result:
+        scored = write_predictions(result, ratings, model)
+        users, items = (
+            side.with_frame(side.frame.join(scored.select(key).distinct().toDF("id"), "id"))
+            for side, key in zip((model.users, model.items), PAIR)
+        )
+        write_model(result, FactorModel(users, items))
+    return result
 
 
 def record_errors(ratings: DataFrame, model: FactorModel, output: str) -> Version:

@@ -1,14 +1,15 @@
-"""Bring a model up to date for the users who just rated something, without a refit."""
+"""Bring a model up to date with newer ratings, without a refit."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from factorloom.model import ITEM, USER, Factors
+from factorloom.model import ITEM, USER, FactorModel, Factors
 from factorloom.operators.joins import KeySet
 from factorloom.operators.least_squares import solve_side
 from factorloom.operators.scoring import with_vector
 from factorloom.settings import FitSettings
+from factorloom.workspace import checkpoint
 
 
 def of_known_items(ratings: DataFrame, items: Factors) -> DataFrame:
@@ -21,3 +22,19 @@ def fold_in(
     """New vectors, from all their `ratings`, for the users who rated a known item in `arrivals`."""
     touched = KeySet(of_known_items(arrivals, items), "user_id")
     return solve_side(touched.keep(ratings), USER, items, settings)
+
+
+def refreshed_model(
+    ratings: DataFrame, users: Factors, settings: FitSettings = FitSettings()
+) -> FactorModel:
+    """Solve the items from `users` and then all users from those items, in single precision.
+
+    Unlike in a refit, ratings whose partner has no vector yet are passed over.
+    """
+
+    def solved(side: str, partners: Factors) -> Factors:
+        vectors = checkpoint(solve_side(ratings, side, partners, settings))
+        return Factors(vectors, partners.rank, vectors.count()).as_floats()
+
+    items = solved(ITEM, users)
+    return FactorModel(solved(USER, items), items)

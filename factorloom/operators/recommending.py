@@ -134,10 +134,10 @@ def unseen_or_popular(
     return by_model.unionByName(lists("popular", anyone, popular, strangers.prune(ratings)))
 
 
-def as_arrays(lists: DataFrame) -> DataFrame:
-    """One row per user, with the items of a list of fixed length in `top_items`, best first."""
+def as_arrays(lists: DataFrame, owner: str = "user_id") -> DataFrame:
+    """One row per owner, with the items of a list of fixed length in `top_items`, best first."""
     ranked = F.sort_array(F.collect_list(F.struct("list_rank", "item_id")))
-    return lists.groupBy("user_id").agg(ranked["item_id"].alias("top_items"))
+    return lists.groupBy(owner).agg(ranked["item_id"].alias("top_items"))
 
 
 def with_top_items(model: FactorModel, lists: DataFrame, id_type: str = "long") -> DataFrame:

@@ -20,13 +20,15 @@ from factorloom.workspace import checkpoint
 _NEVER = 2**63 - 1
 
 
-def answer_user_requests(requests: DataFrame, model: FactorModel) -> DataFrame:
+def answer_user_requests(
+    requests: DataFrame, model: FactorModel, decimals: int | None = None
+) -> DataFrame:
     """Each request's `top_n` best items, or one row of rank 0 whose `status` says why not."""
     checked = _checked(requests, model.users, USER)
     asking = checked.where("status = 'ok'").selectExpr(
         "request_id AS id", "user_vector AS features", "top_n"
     )
-    lists = best_matches(asking, model.items, F.col("top_n"))
+    lists = best_matches(asking, model.items, F.col("top_n"), decimals=decimals)
     return _with_refusals(lists.toDF("request_id", "list_rank", "item_id", "score"), checked)
 
 
@@ -63,7 +65,9 @@ def rerank(requests: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
-def answer_as_of(requests: DataFrame, ratings: DataFrame, model: FactorModel) -> DataFrame:
+def answer_as_of(
+    requests: DataFrame, ratings: DataFrame, model: FactorModel, decimals: int | None = None
+) -> DataFrame:
     """Each request's best items among those that its user had not rated by `requested_at`.
 
     A user's requests are never paired with their ratings. Their items are ranked once, deep enough
@@ -88,12 +92,14 @@ def answer_as_of(requests: DataFrame, ratings: DataFrame, model: FactorModel) ->
         .groupBy(*PAIR)
         .agg(F.min("ts").alias("seen_at"), F.expr("bool_or(ts <= first_asked) AS seen_by_all"))
     )
-    rankings = _rank_once_per_user(spans, sightings, model)
+    rankings = _rank_once_per_user(spans, sightings, model, decimals)
     counted = lookup(asks.distinct(), spans, ["user_id"], table_bytes=span_bytes, skewed_like=asks)
     return _walk(counted, spans, rankings)
 
 
-def _rank_once_per_user(spans: DataFrame, sightings: DataFrame, model: FactorModel) -> DataFrame:
+def _rank_once_per_user(
+    spans: DataFrame, sightings: DataFrame, model: FactorModel, decimals: int | None
+) -> DataFrame:
     """Ranked items with `seen_at`, long enough even if all that get seen meanwhile come first."""
     meanwhile = sightings.where("NOT seen_by_all").drop("seen_by_all")
     depths = spans.join(meanwhile.groupBy("user_id").count(), "user_id", "left").selectExpr(
@@ -101,7 +107,7 @@ def _rank_once_per_user(spans: DataFrame, sightings: DataFrame, model: FactorMod
     )
     asking = model.users.with_frame(model.users.keyed("id").join(depths, "id"))
     rankings = items_for_users(
-        FactorModel(asking, model.items), F.col("depth"), seen=sightings.where("seen_by_all")
+        FactorModel(asking, model.items), F.col("depth"), sightings.where("seen_by_all"), decimals
     )
     return rankings.join(meanwhile, PAIR, "left").withColumn(
         "seen_at", F.coalesce("seen_at", F.lit(_NEVER))

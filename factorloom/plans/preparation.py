@@ -12,13 +12,21 @@ from factorloom.jobs.dictionaries import (
     encode_ratings,
     ratings_with_text_ids,
 )
-from factorloom.jobs.loading import QUARANTINE, RATINGS, check_ratings, read_split, split_ratings
+from factorloom.jobs.loading import (
+    QUARANTINE,
+    RATINGS,
+    check_ratings,
+    prune_ratings,
+    read_split,
+    split_ratings,
+)
 from factorloom.jobs.upserts import current_ratings
 from factorloom.model import PAIR
 from factorloom.operators import profiling
 from factorloom.operators.duplicates import latest_ratings, summed_ratings
 from factorloom.operators.logs import behavior_ratings
 from factorloom.operators.splitting import in_last_batches, split_by_hash
+from factorloom.settings import FitSettings
 from factorloom.sources.tables import Tables
 from factorloom.workspace import scratch_path
 
@@ -54,6 +62,15 @@ def merge_rating_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read_outcomes()
 
 
+def prune_thin_ratings(
+    spark: SparkSession, data_dir: str, least_partners: int = FitSettings.rank
+) -> DataFrame:
+    """Store the ratings that are dense enough to determine every factor, and count them by id."""
+    ratings = Tables(spark, data_dir).read("ratings")
+    kept = prune_ratings(ratings, scratch_path(spark, "pruned"), least_partners).read(RATINGS)
+    return profiling.activity_per_id(kept).select("side", "id", "n_partners", "n_rows")
+
+
 def random_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Store a random 80% of the ratings for training and the rest for testing."""
     ratings = Tables(spark, data_dir).usable_ratings()

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.operators.evaluation import squared_error
-from factorloom.operators.logs import batch_start
+from factorloom.functions.clock import DAY
+from factorloom.model import USER
+from factorloom.operators.fold_in import refreshed_model
 from factorloom.operators.parsing import RATING_COLUMNS
 from factorloom.operators.profiling import one_row_per_dim
 from factorloom.operators.recommending import with_top_items
-from factorloom.operators.scoring import predict
-from factorloom.settings import BATCH_SECONDS
+from factorloom.plans.inputs import shipped_history
+from factorloom.settings import LIST_LENGTH
 from factorloom.sources.metrics import small_frame
-from factorloom.sources.replay import deliveries
+from factorloom.sources.models import ModelStore
+from factorloom.sources.replay import Replay
+from factorloom.sources.store import Store
 from factorloom.sources.tables import Tables
 from factorloom.sources.text import append_lines
-from factorloom.streaming.base import REPLAY_DELIVERIES
 from factorloom.streaming.fold_in import FoldInStream
 from factorloom.streaming.ingest import LatestRatings, MessageIngest
 from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor, TopicHealth
-from factorloom.streaming.refit import RECOMMENDATIONS, RefitStream, RestartDrill
-from factorloom.streaming.serving import RequestServer
+from factorloom.streaming.refit import RECOMMENDATIONS, RefitStream
+from factorloom.streaming.serving import RatedItems, RequestServer
+from factorloom.streaming.uptake import ListUptake, requests_and_messages
 from factorloom.workspace import scratch_path
 
+SERVED_DECIMALS = 6
+
 
 def stream_ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message exactly once, as a typed rating or with the reason for its quarantine."""
@@ -43,8 +50,8 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of accepted and rejected messages per hour of arrival."""
     job = TopicHealth(spark, scratch_path(spark, "health"))
-    job.replay(Tables(spark, data_dir).read("topic_messages"), F.unix_seconds("received_at"))
-    return job.table.read()
+    job.replay(Tables(spark, data_dir).read("topic_messages"), F.col("msg_offset"))
+    return job.counts.read()
 
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +64,7 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's error and cold starts per hour of incoming ratings."""
     tables = Tables(spark, data_dir)
-    job = ErrorMonitor(spark, scratch_path(spark, "monitor"), tables.saved_model())
+    job = ErrorMonitor(spark, scratch_path(spark, "monitor"), _with_saved_model(tables))
     job.replay(tables.read("ratings"), F.col("batch_id"))
     return job.read()
 
@@ -74,16 +81,51 @@ def stream_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's best items among those that its user had not rated by then."""
     tables = Tables(spark, data_dir)
-    output = scratch_path(spark, "serving")
-    job = RequestServer(spark, output, tables.saved_model(), lambda: tables.read("ratings"))
+    rated = RatedItems(spark, scratch_path(spark, "rated"))
+    rated.process(tables.read("ratings"), "all-loads")
+    job = RequestServer(spark, scratch_path(spark, "serving"), _with_saved_model(tables), rated)
     job.replay(tables.read("user_requests").drop("candidates"), F.unix_seconds("requested_at"))
-    return job.read()
+    return job.read().select("request_id", "list_rank", "item_id", "score")
+
+
+def stream_serve_newest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's ten items, from one running stream for which a new model appears every day."""
+    tables = Tables(spark, data_dir)
+    ratings, users = tables.usable_ratings(), tables.saved_factors(USER)
+    requests = tables.read("user_requests").drop("candidates")
+    requests = requests.withColumn("top_n", F.lit(LIST_LENGTH))
+    replay = Replay(requests, F.unix_seconds("requested_at"))
+    models = ModelStore(spark, scratch_path(spark, "model"))
+    job = RequestServer(spark, scratch_path(spark, "serving"), models, decimals=SERVED_DECIMALS)
+    running = job.start(replay.stream, every=0)
+    try:
+        for day in replay.intervals(DAY):
+            model = refreshed_model(ratings.where(F.col("ts") < day.start), users)
+            models.publish(model, label=datetime.fromtimestamp(day.start, UTC).date().isoformat())
+            replay.release(day[-1])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    if not job.store.versions():
+        schema = "request_id long, list_rank int, model_day date, item_id long, score double"
+        return small_frame(spark, [], schema)
+    model_day = F.col("model_label").cast("date").alias("model_day")
+    return job.read().select("request_id", "list_rank", model_day, "item_id", "score")
+
+
+def stream_list_uptake(spark: SparkSession, data_dir: str, window_seconds: int = DAY) -> DataFrame:
+    """For each served list, how much its user did within a day, and on which of its items."""
+    tables = Tables(spark, data_dir)
+    job = ListUptake(spark, scratch_path(spark, "uptake"), tables.saved_model(), window_seconds)
+    both = requests_and_messages(tables.read("user_requests"), tables.read("topic_messages"))
+    job.replay(both, F.col("time"))
+    return job.outcomes.read()
 
 
 def stream_refit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit after every batch; the last published vectors, and ten items for every user."""
     tables = Tables(spark, data_dir)
-    job = RefitStream(spark, scratch_path(spark, "refit"), _history_folder(tables))
+    job = RefitStream(spark, scratch_path(spark, "refit"), shipped_history(tables))
     job.replay(tables.read("topic_messages"), F.col("msg_offset"))
     if not job.lists.versions():
         schema = "side string, id int, n_rows long, features array<float>, top_items array<int>"
@@ -92,60 +134,34 @@ def stream_refit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_top_items(job.models.load(), lists, "int")
 
 
-def stream_refit_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kill the refitting stream midway and restart it; what each user was finally trained on."""
-    tables = Tables(spark, data_dir)
-    output, history = scratch_path(spark, "refit"), _history_folder(tables)
-    job = RefitStream(spark, output, history)
-    replayed = deliveries(tables.read("topic_messages"), F.col("msg_offset"), REPLAY_DELIVERIES)
-    for number, delivery in enumerate(replayed):
-        if number == 0:
-            RestartDrill(spark, output, history).catch_up(delivery.stream)
-        job.catch_up(delivery.stream)
-    if not job.lists.versions():
-        schema = "user_id int, n_history long, n_stream long, rating_sum double, mse double"
-        return small_frame(spark, [], schema)
-    return (
-        predict(job.training_rows(), job.models.load(), "drop")
-        .groupBy("user_id")
-        .agg(
-            F.count_if(F.col("origin") == "history").alias("n_history"),
-            F.count_if(F.col("origin") == "topic").alias("n_stream"),
-            F.sum("rating").alias("rating_sum"),
-            F.avg(squared_error()).alias("mse"),
-        )
-    )
-
-
-def stream_refit_batch_lists(
-    spark: SparkSession, data_dir: str, batches: int = REPLAY_DELIVERIES
-) -> DataFrame:
-    """Users' ten items after each batch, fitted to the history of that moment plus that batch.
-
-    A refit outlasts the 6-second trigger, so a batch holds all the intervals that passed meanwhile.
-    The replay covers the whole topic in `batches` such batches; `batch_end` is in epoch seconds.
+def stream_refit_daily_lists(spark: SparkSession, data_dir: str, seconds: int = DAY) -> DataFrame:
+    """Users' ten items after each day's messages, fitted to the history by then plus only those.
+
+    Every interval between two multiples of `seconds` that has an accepted message gets its own fit,
+    and `batch_end` is its end in epoch seconds.
     """
     tables = Tables(spark, data_dir)
-    folder = scratch_path(spark, "shipped")
-    output = scratch_path(spark, "refit")
-    job = RefitStream(spark, output, folder, remember_messages=False, keep_all_lists=True)
+    folder, log = scratch_path(spark, "shipped"), Store(spark, scratch_path(spark, "lists"))
+    job = RefitStream(spark, scratch_path(spark, "refit"), folder, remember_messages=False)
     unshipped = history = tables.read("history_lines")
-    schema = "batch_end long, user_id long, list_rank int, item_id long, score double"
-    logged, n_logged = small_frame(spark, [], schema), 0
-    for delivery in deliveries(tables.read("topic_messages"), batch_start("received_at"), batches):
-        is_shipped = batch_start("shipped_at") <= delivery.until
+    replay = Replay(tables.read("topic_messages"), F.unix_seconds("received_at"))
+    for interval in replay.intervals(seconds):
+        is_shipped = F.unix_seconds("shipped_at") < interval.stop
         append_lines(unshipped.where(is_shipped), folder)
         unshipped = history.where(~is_shipped)
-        job.catch_up(delivery.stream)
-        batch_end = F.lit(delivery.until + BATCH_SECONDS).alias("batch_end")
-        for version in job.lists.versions()[n_logged:]:
-            logged = logged.unionByName(version.read(RECOMMENDATIONS).select(batch_end, "*"))
-            n_logged += 1
-    return logged
-
-
-def _history_folder(tables: Tables) -> str:
-    """The archived history lines as the folder of text files that the stream reads."""
-    folder = scratch_path(tables.spark, "shipped")
-    append_lines(tables.read("history_lines"), folder)
-    return folder
+        replay.release(interval[-1])
+        job.catch_up(replay.stream)
+        if job.lists.versions() and not log.find((lists := job.lists.latest()).label):
+            batch_end = F.lit(interval.stop).cast("long").alias("batch_end")
+            with log.append(lists.label) as version:
+                version.write(RECOMMENDATIONS, lists.read(RECOMMENDATIONS).select(batch_end, "*"))
+    if not log.versions():
+        schema = "batch_end long, user_id long, list_rank int, item_id long, score double"
+        return small_frame(spark, [], schema)
+    return log.read(RECOMMENDATIONS)
+
+
+def _with_saved_model(tables: Tables) -> ModelStore:
+    models = ModelStore(tables.spark, scratch_path(tables.spark, "model"))
+    models.publish(tables.saved_model(), label="saved")
+    return models

@@ -57,3 +57,18 @@ STREAM_SERVE_REQUESTS = f"""
 SELECT request_id, list_rank, item_id, score
 FROM {numbered(_SCORES_UNSEEN_AT_REQUEST, "request_id", "score DESC, item_id")} WHERE list_rank <= n
 """
+
+_ALL_SCORES = f"SELECT u.user_id, i.item_id, {SCORE} AS score FROM user_factors u, item_factors i"
+
+STREAM_LIST_UPTAKE = f"""
+SELECT q.request_id, q.user_id, count(a.msg_offset) AS n_actions,
+       count(DISTINCT l.item_id) AS n_hits, min(l.list_rank) AS best_rank
+FROM (SELECT DISTINCT request_id, requested_at, user_id FROM user_requests) q
+JOIN user_factors u ON u.user_id = q.user_id
+LEFT JOIN (FROM {PARSED_MESSAGES} WHERE reason IS NULL) a
+    ON a.user_id = q.user_id
+   AND a.received_at > q.requested_at AND a.received_at <= q.requested_at + INTERVAL 24 HOUR
+LEFT JOIN (FROM {numbered(_ALL_SCORES, "user_id", "score DESC, item_id")} WHERE list_rank <= 10) l
+    ON l.user_id = a.user_id AND l.item_id = a.item_id
+GROUP BY q.request_id, q.user_id
+"""

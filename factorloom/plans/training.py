@@ -17,11 +17,11 @@ from factorloom.operators.least_squares import positive_pairs
 from factorloom.operators.logs import behavior_ratings
 from factorloom.operators.recommending import items_for_users, with_top_items
 from factorloom.operators.training import fit
+from factorloom.plans.inputs import rating_files
 from factorloom.settings import FitSettings
 from factorloom.sources.metrics import read_metrics, small_frame
 from factorloom.sources.models import ModelStore, read_model
 from factorloom.sources.tables import Tables
-from factorloom.sources.text import append_lines
 from factorloom.workspace import checkpoint, scratch_path
 
 FOLDS = 5
@@ -31,14 +31,16 @@ HELD_OUT_DAYS = 7
 
 def holdout_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 80% of the rating files; every rating with its prediction, and the held-out RMSE."""
-    result = run_holdout(spark, _rating_files(spark, data_dir), scratch_path(spark, "holdout"))
+    source = rating_files(Tables(spark, data_dir))
+    result = run_holdout(spark, source, scratch_path(spark, "holdout"))
     test_rmse = F.lit(read_metrics(result)["rmse"]).cast("double")
     return result.read(PREDICTIONS).drop("cold_side").withColumn("test_rmse", test_rmse)
 
 
 def fit_score_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all rating files and export the result; every rating with its prediction, and the MSE."""
-    result = run_fit_export(spark, _rating_files(spark, data_dir), scratch_path(spark, "export"))
+    source = rating_files(Tables(spark, data_dir))
+    result = run_fit_export(spark, source, scratch_path(spark, "export"))
     mse = F.lit(read_metrics(result)["mse"]).cast("double")
     return result.read(PREDICTIONS).drop("sq_error").withColumn("mse", mse)
 
@@ -111,10 +113,3 @@ def refit_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each user's top ten depends on the random start of the fit."""
     return selection.seed_sensitivity(Tables(spark, data_dir).usable_ratings(), FitSettings())
-
-
-def _rating_files(spark: SparkSession, data_dir: str) -> str:
-    """The archived rating lines as the folder of text files that the jobs read."""
-    folder = scratch_path(spark, "rating-files")
-    append_lines(Tables(spark, data_dir).read("rating_lines"), folder)
-    return folder

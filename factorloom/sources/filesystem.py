@@ -16,6 +16,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def absolute(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -45,5 +48,11 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: Location) -> None:
+        """Give it a new path on the same file system. It is an error if that path is taken."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.absolute()} to {target.absolute()}")
+
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -2,68 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.operators.duplicates import greatest_per_key
-from factorloom.sources.store import Store
+from factorloom.operators.joins import KeySet
+from factorloom.settings import task_rows
+from factorloom.sources.filesystem import Location
+from factorloom.sources.store import Store, Version
+
+CHANGES = "changes"
+
+_MOST_BUCKETS = 2**16
+_BUCKETS_PER_TASK = 8
 
 
 class KeyedTable:
     """Upserts write only their own rows; readers pick the current row of each key.
 
     The current row is the greatest by the `newest` columns, and among equals the one written last.
-    After `compact_every` upserts, the table so far is folded into one base, so a reader never
-    merges more than that many writes.
+    Writes are merged in tiers, so a reader has few to look at. Each is divided into buckets of
+    bounded size by its first key, an integer, so reading some values of that key costs as much in a
+    large table as in a small one.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: Sequence[str],
-        newest: Sequence[str] = (),
-        compact_every: int = 32,
+        self, spark: SparkSession, root: str, keys: Sequence[str], newest: Sequence[str] = ()
     ) -> None:
         self.store = Store(spark, root)
         self.keys = list(keys)
         self.newest = list(newest)
-        self.compact_every = compact_every
 
     def has(self, label: str) -> bool:
-        """Whether the upsert with this label has been applied."""
+        """Whether a recent upsert had this label."""
         return self.store.find(label) is not None
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Apply `rows` once per label. Without `newest` columns, their keys must be unique."""
         if self.has(label):
             return
+        n_rows = rows.count()
         if self.newest:
             rows = greatest_per_key(rows, self.keys, self.newest)
-        compacts = len(self.store.live_versions()) >= self.compact_every
-        with self.store.publish(label, afresh=compacts) as version:
-            if compacts:
-                version.write("base", self.read())
-            version.write("changes", rows)
-        self.store.retire_own(keep=2 * self.compact_every)
-
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. `restrict` may drop whole keys before the rows are shuffled."""
-        rows = self._written_rows()
-        if restrict is not None:
-            rows = restrict(rows)
-        return greatest_per_key(rows, self.keys, [*self.newest, "version"]).drop("version")
+        with self.store.append(label, self._merge) as version:
+            self._write(version, rows, n_rows)
+
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """The current rows, or `only` those whose first key is in a set."""
+        versions = self.store.require_versions()
+        if only is None:
+            return self._current(self.store.read(CHANGES, versions, with_version=True))
+        folders = self._folders_of(only, versions)
+        rows = self.store.read(CHANGES, versions, with_version=True, folders=folders)
+        return self._current(only.keep(rows).select(*rows.columns))
 
     def read_outcomes(self, untouched: str = "untouched") -> DataFrame:
         """The current rows, with the `outcome` of the last upsert for each key.
 
         It is 'inserted', 'updated', 'stale' (the stored row was newer) or `untouched`.
         """
-        is_last = F.col("version") == self.store.latest().name
+        versions = self.store.require_versions()
+        is_last = F.col("version") == versions[-1].name
         current = greatest_per_key(
-            self._written_rows(),
+            self.store.read(CHANGES, versions, with_version=True),
             self.keys,
             [*self.newest, "version"],
             F.bool_or(is_last).alias("offered"),
@@ -77,9 +80,29 @@ class KeyedTable:
         )
         return current.withColumn("outcome", outcome).drop("version", "offered", "stored")
 
-    def _written_rows(self) -> DataFrame:
-        live = self.store.live_versions()
-        rows = self.store.read("changes", live, with_version=True)
-        if live[0].starts_afresh:
-            rows = rows.unionByName(live[0].read("base").withColumn("version", F.lit("")))
-        return rows
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, self.keys, [*self.newest, "version"]).drop("version")
+
+    def _merge(self, merged: Version, parts: Sequence[Version]) -> None:
+        rows = self.store.read(CHANGES, parts, with_version=True)
+        self._write(merged, self._current(rows), rows.count())
+
+    def _write(self, version: Version, rows: DataFrame, most_rows: int) -> None:
+        """The number of buckets is a power of two, so a key's finest bucket tells its others."""
+        n_filled = most_rows * _BUCKETS_PER_TASK // task_rows(version.spark)
+        version.notes["n_buckets"] = n_buckets = min(2 ** n_filled.bit_length(), _MOST_BUCKETS)
+        version.write(CHANGES, rows, self._bucket(n_buckets))
+
+    def _folders_of(self, keys: KeySet, versions: Sequence[Version]) -> list[str]:
+        finest = max(version.notes["n_buckets"] for version in versions)
+        buckets = [row[0] for row in keys.values.select(self._bucket(finest)).distinct().collect()]
+        folders = []
+        for version in versions:
+            path, n_buckets = version.path(CHANGES), version.notes["n_buckets"]
+            wanted = {f"bucket={bucket % n_buckets}" for bucket in buckets}
+            present = Location(version.spark, path).names()
+            folders += [f"{path}/{name}" for name in present if name in wanted]
+        return folders
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("long")), F.lit(n_buckets))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from factorloom.sources.store import Store, Version
+from factorloom.sources.table_set import TableSet
 
 log = logging.getLogger(__name__)
 
@@ -25,17 +25,13 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
-def write_metrics(version: Version, metrics: Mapping[str, float | None]) -> None:
-    """Log `metrics` and add them to a version as a table of `metric` and `value`."""
-    log.info("%s: %s", version.label, dict(metrics))
-    rows = [{"metric": name, "value": value} for name, value in metrics.items()]
-    version.write(METRICS, small_frame(version.store.spark, rows, "metric string, value double"))
+def write_metrics(tables: TableSet, metrics: Mapping[str, float | None], run: str) -> None:
+    """Log `metrics` and add them as a table of `run`, `metric` and `value`."""
+    log.info("%s: %s", run, dict(metrics))
+    rows = [{"run": run, "metric": name, "value": value} for name, value in metrics.items()]
+    schema = "run string, metric string, value double"
+    tables.write(METRICS, small_frame(tables.spark, rows, schema))
 
 
-def read_metrics(version: Version) -> dict[str, float | None]:
-    return dict(version.read(METRICS).collect())
-
-
-def metrics_history(store: Store) -> DataFrame:
-    """The `metric` and `value` rows of all runs or batches, each with its `version`."""
-    return store.read(METRICS, with_version=True)
+def read_metrics(tables: TableSet) -> dict[str, float | None]:
+    return dict(tables.read(METRICS).select("metric", "value").collect())

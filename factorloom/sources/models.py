@@ -10,25 +10,24 @@ from factorloom.concurrency import map_concurrently
 from factorloom.model import FactorModel, Factors
 from factorloom.settings import FitSettings
 from factorloom.sources.store import Store, Version
+from factorloom.sources.table_set import TableSet
 
 
 def write_model(
-    version: Version, model: FactorModel, settings: FitSettings | None = None
+    tables: TableSet, model: FactorModel, settings: FitSettings | None = None
 ) -> FactorModel:
-    """Add both factor tables, the rank and the settings to a version; return them as read back."""
-    tables = {"user_factors": model.users, "item_factors": model.items}
-    map_concurrently(
-        version.store.spark, lambda name: version.write(name, tables[name].frame), tables
-    )
-    version.notes["rank"] = model.rank
-    version.notes["sizes"] = {name: factors.size for name, factors in tables.items()}
-    version.notes["settings"] = asdict(settings) if settings else None
-    return read_model(version)
+    """Add both factor tables, the rank and the settings to `tables`; return them as read back."""
+    sides = {"user_factors": model.users, "item_factors": model.items}
+    map_concurrently(tables.spark, lambda name: tables.write(name, sides[name].frame), sides)
+    tables.notes["rank"] = model.rank
+    tables.notes["sizes"] = {name: factors.size for name, factors in sides.items()}
+    tables.notes["settings"] = asdict(settings) if settings else None
+    return read_model(tables)
 
 
-def read_model(version: Version) -> FactorModel:
+def read_model(tables: TableSet) -> FactorModel:
     users, items = (
-        Factors(version.read(name), version.notes["rank"], version.notes["sizes"][name])
+        Factors(tables.read(name), tables.notes["rank"], tables.notes["sizes"][name])
         for name in ("user_factors", "item_factors")
     )
     return FactorModel(users, items)
@@ -62,7 +61,7 @@ class ModelStore:
 
     def promote(self, chosen: Version) -> None:
         """Make a staged or earlier version the current one."""
-        if not chosen.has("user_factors"):
+        if "user_factors" not in chosen.tables:
             raise ValueError(f"Version {chosen.number} holds no model")
         with self.store.publish("promotion") as version:
             version.notes["current"] = chosen.name

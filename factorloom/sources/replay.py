@@ -3,33 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.sources.filesystem import Location
 from factorloom.workspace import scratch_path
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """The state of a replay: `stream` holds all rows that arrived up to and including `until`."""
+class Replay:
+    """A `stream` to which the rows of a table are released in the order of an integer `arrival`.
 
-    stream: DataFrame
-    until: int
-
-
-def deliveries(recorded: DataFrame, arrival: Column, count: int) -> Iterator[Delivery]:
-    """Release the rows to one stream in `count` equal spans of the integer `arrival`.
-
-    Each span is released when the caller asks for it, so the caller decides what the streaming job
-    does in between, such as stopping and starting again.
+    The caller decides what happens between two releases, such as stopping and starting a job.
     """
-    spark = recorded.sparkSession
-    inbox = scratch_path(spark, "inbox")
-    first, last = (end or 0 for end in recorded.agg(F.min(arrival), F.max(arrival)).first())
-    since = first
-    for until in sorted({first + (last - first) * part // count for part in range(1, count + 1)}):
-        recorded.where(arrival.between(since, until)).write.mode("append").parquet(inbox)
-        yield Delivery(spark.readStream.schema(recorded.schema).parquet(inbox), until)
-        since = until + 1
+
+    def __init__(self, recorded: DataFrame, arrival: Column) -> None:
+        spark = recorded.sparkSession
+        self._recorded = self._waiting = recorded
+        self._arrival = arrival
+        self._inbox = scratch_path(spark, "inbox")
+        Location(spark, self._inbox).make_folder()
+        self.stream = spark.readStream.schema(recorded.schema).parquet(self._inbox)
+
+    def release(self, until: int) -> None:
+        """Add the rows that arrived after the last release, up to and including `until`."""
+        self._waiting.where(self._arrival <= until).write.mode("append").parquet(self._inbox)
+        self._waiting = self._recorded.where(self._arrival > until)
+
+    def span_ends(self, count: int) -> list[int]:
+        """Where each of `count` equal spans of arrival ends."""
+        ends = self._recorded.agg(F.min(self._arrival), F.max(self._arrival)).first()
+        first, last = (end or 0 for end in ends)
+        return sorted({first + (last - first) * part // count for part in range(1, count + 1)})
+
+    def intervals(self, length: int) -> Iterator[range]:
+        """Every interval between two multiples of `length` in which something arrived, in order."""
+        later = self._recorded
+        while (first := later.agg(F.min(self._arrival)).first()[0]) is not None:
+            start = first - first % length
+            yield range(start, start + length)
+            later = self._recorded.where(self._arrival >= start + length)

@@ -6,10 +6,14 @@ import json
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.model import FactorModel
+from factorloom.model import SIDES, FactorModel, Factors
+from factorloom.operators.ordering import number_rows
 from factorloom.sources.filesystem import Location
+from factorloom.sources.result_folder import replace_result
+
+_LOWEST_ID = -(2**31)
 
 
 @dataclass(frozen=True)
@@ -37,34 +41,60 @@ def read_spark_model(spark: SparkSession, folder: str) -> FactorModel:
     for form in SAVED_FORMS.values():
         if Location(spark, f"{folder}/{form.folders[0]}").exists():
             users, items = (
-                spark.read.parquet(f"{folder}/{part}").selectExpr("bigint(id) AS id", "features")
-                for part in form.folders
+                spark.read.parquet(f"{folder}/{part}")
+                .withColumnRenamed("id", "model_id")
+                .join(read_stand_ins(spark, folder, side), "model_id", "left")
+                .selectExpr("coalesce(id, model_id) AS id", "features")
+                for side, part in zip(SIDES, form.folders)
             )
             return FactorModel.of(users, items)
     raise FileNotFoundError(f"{folder} holds no model saved by Spark")
 
 
+def read_stand_ins(spark: SparkSession, folder: str, side: str) -> DataFrame:
+    """The `model_id` that an export gave to each `id` of more than 32 bits."""
+    path = f"{folder}/{side}StandIns"
+    paths = [path] if Location(spark, path).exists() else []
+    return spark.read.schema("id long, model_id int").parquet(*paths)
+
+
 def write_spark_model(model: FactorModel, folder: str, library: str = "ml") -> None:
-    """Save a model in a new folder, for `ALSModel.load` or `MatrixFactorizationModel.load`.
+    """Save a model for `ALSModel.load` or `MatrixFactorizationModel.load`, in place of an export.
 
-    The metadata is written last, so an unfinished export cannot be loaded.
+    Both take 32-bit ids. A wider id gets a number that no other id of its side has, and the tables
+    `userStandIns` and `itemStandIns` in the folder list these.
     """
     spark, form = model.users.frame.sparkSession, SAVED_FORMS[library]
-    if Location(spark, folder).names():
-        raise FileExistsError(f"{folder} is not empty")
-    if too_wide := model.stacked().where("try_cast(id AS int) IS NULL").first():
-        raise ValueError(f"Spark's models take 32-bit ids, unlike {too_wide.side} {too_wide.id}")
-    for factors, part in zip((model.users, model.items), form.folders):
-        features = f"CAST(features AS array<{form.number_type}>)"
-        factors.frame.selectExpr("int(id) AS id", features).write.parquet(f"{folder}/{part}")
+    with replace_result(spark, folder) as export:
+        for side, factors, part in zip(SIDES, (model.users, model.items), form.folders):
+            _stand_ins(factors).write.parquet(f"{export.folder}/{side}StandIns")
+            vectors = factors.frame.join(read_stand_ins(spark, export.folder, side), "id", "left")
+            vectors.selectExpr(
+                "int(coalesce(model_id, id)) AS id", f"CAST(features AS array<{form.number_type}>)"
+            ).write.parquet(f"{export.folder}/{part}")
+        export.entry("metadata/part-00000").create(_metadata(spark, form, model.rank))
+
+
+def _stand_ins(factors: Factors) -> DataFrame:
+    """The n-th wide id gets the n-th free number, of which the lowest `size` have enough."""
+    ids = factors.frame.select("id")
+    lowest = ids.sparkSession.range(_LOWEST_ID, _LOWEST_ID + factors.size)
+    wide = number_rows(ids.where("try_cast(id AS int) IS NULL"), ["id"], "turn")
+    if wide.isEmpty():
+        return wide.selectExpr("id", "int(NULL) AS model_id")
+    free = number_rows(lowest.join(ids, "id", "left_anti"), ["id"], "turn")
+    return wide.join(free.selectExpr("int(id) AS model_id", "turn"), "turn").drop("turn")
+
+
+def _metadata(spark: SparkSession, form: SavedForm, rank: int) -> str:
     metadata = {
         "class": form.model_class,
         "version": "1.0",
-        "rank": model.rank,
+        "rank": rank,
         "uid": "factorloom",
         "timestamp": time.time_ns() // 1_000_000,
         "sparkVersion": spark.version,
         "paramMap": {"userCol": "user_id", "itemCol": "item_id"},
         "defaultParamMap": {"coldStartStrategy": "nan"},
     }
-    Location(spark, f"{folder}/metadata/part-00000").create(json.dumps(metadata))
+    return json.dumps(metadata)

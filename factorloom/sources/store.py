@@ -1,108 +1,57 @@
-"""Outputs that appear whole or not at all.
+"""Outputs that grow by versions, each of which appears whole or not at all.
 
-Every write goes to a new folder of plain Parquet or text tables, and becomes visible when an empty
-marker file names it:
+Every write goes to a new folder of plain Parquet tables, and becomes visible when an empty marker
+file names it:
 
     <root>/version=0000000002.batch-1.9f3c21aa/table=ratings/part-*.parquet
     <root>/_published/0000000002.batch-1.9f3c21aa
 
-Reading the latest version replaces an output; reading all live ones appends to it. Nothing is
-overwritten, so a failed job leaves readers with what they had, and a repeated batch is recognized
-by its label. A store has one writer at a time.
+Nothing is overwritten, so a failed job leaves readers with what they had, and a repeated batch is
+recognized by its label. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
+import math
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
-from typing import Any
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.sources.filesystem import Location
+from factorloom.sources.table_set import TableSet
 
-_AFRESH = "-afresh"
+# So many versions of about equal size are merged into one.
+FAN_IN = 8
 
 
-class Version:
-    """The tables of one write, and a few `notes` about them."""
+class Version(TableSet):
+    """The tables of one write. A merged version stands for all from number `first` up to itself."""
 
-    def __init__(self, store: Store, name: str, manifest: dict[str, Any] | None = None) -> None:
-        number, self.label, _ = name.split(".")
+    def __init__(self, store: Store, name: str, is_new: bool = False) -> None:
+        super().__init__(store.spark, f"{store.root}/version={name}", is_new)
+        number, self.label, suffix = name.split(".")
         self.number = int(number)
+        self.first = int(suffix.partition("-from-")[2] or number)
         self.name = name
-        self.starts_afresh = name.endswith(_AFRESH)
         self.store = store
-        self.folder = f"{store.root}/version={name}"
-        self._manifest = manifest
 
     @property
-    def manifest(self) -> dict[str, Any]:
-        if self._manifest is None:
-            self._manifest = json.loads(self.manifest_file().read())
-        return self._manifest
+    def tier(self) -> int:
+        return int(math.log(self.number - self.first + 1, FAN_IN))
 
-    @property
-    def notes(self) -> dict[str, Any]:
-        return self.manifest["notes"]
-
-    def manifest_file(self) -> Location:
-        return Location(self.store.spark, f"{self.folder}/_manifest.json")
-
-    def path(self, table: str) -> str:
-        return f"{self.folder}/table={table}"
-
-    def has(self, table: str) -> bool:
-        return table in self.manifest["tables"]
 
-    def schema(self, table: str) -> StructType:
-        return StructType.fromJson(self.manifest["tables"][table])
+Merge = Callable[[Version, Sequence[Version]], None]
 
-    def read(self, table: str) -> DataFrame:
-        return self.store.read(table, [self])
 
-    def count_rows(self, *tables: str) -> dict[str, int]:
-        """The number of rows of each table, from the footers of their files."""
-        labelled = (self.read(table).select(F.lit(table).alias("table")) for table in tables)
-        counted = reduce(DataFrame.union, labelled).groupBy("table").count().collect()
-        return dict.fromkeys(tables, 0) | dict(counted)
-
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write a table and return it as read back."""
-        rows.write.parquet(self.path(table))
-        self.manifest["tables"][table] = rows.schema.jsonValue()
-        return self.read(table)
-
-    def write_routed(
-        self,
-        rows: DataFrame,
-        route: Column,
-        tables: Mapping[str, Sequence[str]],
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        """Write each row to the table that `route` names, in a single pass over `rows`.
-
-        `tables` gives the columns of each table. With `partition_by`, rows are regrouped first so
-        that each value gets few files, and a very frequent value gets several writers.
-        """
-        columns = []
-        for name in rows.columns:
-            holders = [table for table, names in tables.items() if name in names]
-            if holders:
-                columns.append(F.when(F.col("table").isin(holders), F.col(name)).alias(name))
-        routed = rows.withColumn("table", route).select("table", *columns)
-        if partition_by:
-            routed = routed.hint("rebalance", "table", *partition_by)
-        routed.write.mode("append").partitionBy("table", *partition_by).parquet(self.folder)
-        for table, names in tables.items():
-            Location(self.store.spark, self.path(table)).make_folder()
-            self.manifest["tables"][table] = rows.select(*names).schema.jsonValue()
+def concatenate(merged: Version, parts: Sequence[Version]) -> None:
+    """Give a version all rows of the `parts`, and the notes of the last."""
+    for table in parts[-1].tables:
+        merged.write(table, merged.store.read(table, parts).hint("rebalance"))
+    merged.notes.update(parts[-1].notes)
 
 
 class Store:
@@ -112,51 +61,82 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._own: list[Version] = []
+        self._own_merged: list[Version] = []
 
     def versions(self) -> list[Version]:
-        """The published versions, oldest first."""
-        return [Version(self, name) for name in self._marker("").names()]
-
-    def live_versions(self) -> list[Version]:
-        """The versions from the last one on that started afresh."""
-        versions = self.versions()
-        starts = [at for at, version in enumerate(versions) if version.starts_afresh]
-        return versions[max(starts, default=0) :]
+        """The published versions that no merged one stands for, oldest first."""
+        live: list[Version] = []
+        for version in reversed(self._marked()):
+            if not live or version.number < live[-1].first:
+                live.append(version)
+        return live[::-1]
 
     def find(self, label: str) -> Version | None:
         """The latest version with this label, if any."""
         return next((one for one in reversed(self.versions()) if one.label == label), None)
 
     def latest(self) -> Version:
-        return self._require(self.versions())[-1]
+        return self.require_versions()[-1]
+
+    def require_versions(self) -> list[Version]:
+        if not (versions := self.versions()):
+            raise FileNotFoundError(f"Nothing has been published in {self.root}")
+        return versions
 
     def read(
-        self, table: str, versions: Sequence[Version] | None = None, *, with_version: bool = False
+        self,
+        table: str,
+        versions: Sequence[Version] | None = None,
+        *,
+        with_version: bool = False,
+        folders: Sequence[str] | None = None,
     ) -> DataFrame:
-        """A table across `versions`, by default the live ones. `with_version` adds their names."""
-        versions = self._require(self.live_versions() if versions is None else versions)
+        """A table across `versions`, by default all, or only some of its `folders` in them.
+
+        `with_version` adds the name of each row's version.
+        """
+        versions = versions or self.require_versions()
         schema = versions[-1].schema(table)
         if with_version:
             schema = schema.add("version", "string")
+        folders = [one.path(table) for one in versions] if folders is None else folders
         reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*(one.path(table) for one in versions)).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names)
 
     @contextmanager
-    def publish(self, label: str, afresh: bool = False) -> Iterator[Version]:
+    def publish(self, label: str, first: int | None = None) -> Iterator[Version]:
         """Start a version, and publish it if the `with` block ends without an error.
 
-        With `afresh`, it takes the place of all earlier versions instead of adding to them.
+        With `first`, it takes the place of the versions from that number on.
         """
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"A label takes letters, digits, '_' and '-' only: {label!r}")
-        number = max((one.number for one in self.versions()), default=0) + 1
-        name = f"{number:010d}.{label}.{uuid.uuid4().hex[:8]}{_AFRESH if afresh else ''}"
-        version = Version(self, name, {"tables": {}, "notes": {}})
+        number = max((one.number for one in self._marked()), default=0) + 1
+        suffix = uuid.uuid4().hex[:8] + ("" if first is None else f"-from-{first}")
+        version = Version(self, f"{number:010d}.{label}.{suffix}", is_new=True)
         yield version
-        version.manifest_file().create(json.dumps(version.manifest))
-        self._marker(name).create()
+        version.save_manifest()
+        self._marker(version.name).create()
         self._own.append(version)
 
+    @contextmanager
+    def append(self, label: str, merge: Merge = concatenate) -> Iterator[Version]:
+        """Like `publish`, for a store that is added to batch after batch and is read as a whole.
+
+        Earlier versions are first merged in tiers. So their number, and how often any row is
+        written again, grow only with the logarithm of the number of batches. A merge forgets
+        labels, but the last batch, the only one that can be repeated, is never merged.
+        """
+        while len(parts := self._youngest_tier()) >= FAN_IN:
+            with self.publish("merged", parts[0].first) as merged:
+                merge(merged, parts)
+            self._withdraw_parts(merged)
+        with self.publish(label) as version:
+            yield version
+        # Readers may still be at a version that has just been merged, so it stays for some batches.
+        while len(self._own_merged) > FAN_IN:
+            Location(self.spark, self._own_merged.pop(0).folder).remove()
+
     def retire_own(self, keep: int) -> None:
         """Remove all but the last `keep` of the versions that this very object published.
 
@@ -168,10 +148,25 @@ class Store:
             self._marker(version.name).remove()
             Location(self.spark, version.folder).remove()
 
-    def _marker(self, name: str) -> Location:
-        return Location(self.spark, f"{self.root}/_published/{name}")
+    def _youngest_tier(self) -> list[Version]:
+        versions = self.versions()
+        return list(takewhile(lambda one: one.tier <= versions[-1].tier, reversed(versions)))[::-1]
+
+    def _withdraw_parts(self, merged: Version) -> None:
+        """Shorten the list of markers. Those of other runs go to `_merged`; their data stays."""
+        own = {version.name: version for version in self._own}
+        for part in self._marked():
+            if not merged.first <= part.number < merged.number:
+                continue
+            if part.name in own:
+                self._marker(part.name).remove()
+                self._own_merged.append(own.pop(part.name))
+            else:
+                self._marker(part.name).move_to(self._marker(part.name, "_merged"))
+        self._own = list(own.values())
+
+    def _marked(self) -> list[Version]:
+        return [Version(self, name) for name in self._marker("").names()]
 
-    def _require(self, versions: Sequence[Version]) -> Sequence[Version]:
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been published in {self.root}")
-        return versions
+    def _marker(self, name: str, folder: str = "_published") -> Location:
+        return Location(self.spark, f"{self.root}/{folder}/{name}")

@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.operators.joins import lookup
+
+_ROW_BYTES = 48
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of a file, or of the files in and below a folder as it stands now."""
     return _named_lines(spark.read.text(folder, recursiveFileLookup=True))
 
 
-def file_stamps(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The path of each file in or below a folder, with a text that changes when the file does.
-
-    No file is opened. It is the listing that Spark itself holds in order to scan the folder.
-    """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    stamps = files.selectExpr("path", "concat_ws('@', length, unix_millis(modificationTime))")
-    return dict(stamps.collect())
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name`, `n_bytes` and `modified_at` of each file in or below a folder, unopened."""
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name", "length AS n_bytes", "modificationTime AS modified_at"
+    )
 
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """All lines of exactly these files, even if their names look like patterns."""
-    return _named_lines(spark.read.text([re.sub(r"([\\*?{}\[\]])", r"\\\1", one) for one in paths]))
+def read_files(folder: str, files: DataFrame) -> DataFrame:
+    """All lines of some of a folder's listed files. Files older than all of them are not opened."""
+    oldest, name_bytes = files.selectExpr(
+        "unix_micros(min(modified_at))", f"sum(octet_length(file_name) + {_ROW_BYTES})"
+    ).first()
+    text = files.sparkSession.read.text(folder, recursiveFileLookup=True)
+    since = F.timestamp_micros(F.lit(oldest).cast("long"))
+    is_recent = F.col("_metadata.file_modification_time") >= since
+    lines, names = _named_lines(text.where(is_recent)), files.select("file_name")
+    return lookup(lines, names, ["file_name"], "left_semi", table_bytes=name_bytes or 0)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:

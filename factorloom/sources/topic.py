@@ -11,10 +11,20 @@ from factorloom.sources.tables import SCHEMAS
 OFFSET_BITS = 52
 
 
-def kafka_messages(spark: SparkSession, brokers: str, topic: str, **options: str) -> DataFrame:
+def kafka_messages(
+    spark: SparkSession,
+    brokers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    most_per_batch: int | None = None,
+    **options: str,
+) -> DataFrame:
     """Subscribe to a Kafka topic. Spark's Kafka connector must be on the class path."""
-    chosen = {"kafka.bootstrap.servers": brokers, "subscribe": topic, **options}
-    return from_kafka_records(spark.readStream.format("kafka").options(**chosen).load())
+    options |= {"kafka.bootstrap.servers": brokers, "subscribe": topic}
+    options["startingOffsets"] = starting_offsets
+    if most_per_batch is not None:
+        options["maxOffsetsPerTrigger"] = str(most_per_batch)
+    return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.settings import BATCH_SECONDS
-from factorloom.sources.replay import deliveries
+from factorloom.sources.replay import Replay
 
 REPLAY_DELIVERIES = 2
 # How many versions of a replaced table a running stream keeps, for readers that are still at one.
 KEPT_VERSIONS = 10
-# A table that every batch reads whole is rewritten once it is scattered over so many versions.
-MOST_LIVE_VERSIONS = 64
 
 _POLL_SECONDS = 0.05
 
@@ -26,22 +24,14 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output.rstrip("/")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming query whose new or changed rows make up each batch."""
-        return stream
-
     @abstractmethod
     def process(self, batch: DataFrame, label: str) -> None:
         """Handle one batch. After a failure Spark repeats it, with the same rows and label."""
 
     def start(self, stream: DataFrame, every: float | None = BATCH_SECONDS) -> StreamingQuery:
         """Run a batch `every` so many seconds, or with None until the stream has been caught up."""
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
-            .option("checkpointLocation", f"{self.output}/_checkpoint")
-        )
+        writer = stream.writeStream.option("checkpointLocation", f"{self.output}/_checkpoint")
+        writer = writer.foreachBatch(lambda batch, number: self.process(batch, f"batch-{number}"))
         if every is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{every} seconds").start()
@@ -65,8 +55,10 @@ class StreamJob(ABC):
 
     def replay(self, recorded: DataFrame, arrival: Column, count: int = REPLAY_DELIVERIES) -> None:
         """Feed a recorded table to the job in `count` deliveries, stopping after each."""
-        for delivery in deliveries(recorded, arrival, count):
-            self.catch_up(delivery.stream)
+        replay = Replay(recorded, arrival)
+        for until in replay.span_ends(count):
+            replay.release(until)
+            self.catch_up(replay.stream)
 
 
 def _last_report(running: StreamingQuery) -> str | None:

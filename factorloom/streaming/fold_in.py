@@ -18,8 +18,8 @@ from factorloom.streaming.base import StreamJob
 class FoldInStream(StreamJob):
     """After each batch of typed ratings, solve its users again against the fixed item vectors.
 
-    Only each pair's latest rating counts. Stored ratings are narrowed to the batch's users before
-    any shuffle, and only those users' vectors are written. They are valid for this model's items
+    Only each pair's latest rating counts. Of the stored ratings, only the buckets of the batch's
+    users are read, and only their vectors are written. They are valid for this model's items
     only, so another model needs another `output`.
     """
 
@@ -45,5 +45,5 @@ class FoldInStream(StreamJob):
             lambda: KeySet(arrivals, "user_id"),
             lambda: self.ratings.upsert(arrivals, label),
         )
-        their_ratings = self.ratings.read(restrict=touched.keep)
+        their_ratings = self.ratings.read(only=touched)
         self.vectors.upsert(solve_side(their_ratings, USER, self.items, self.settings), label)

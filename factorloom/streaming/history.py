@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from factorloom.jobs.loading import QUARANTINE, RATINGS, unless_rejected
+from factorloom.operators.joins import lookup
+from factorloom.operators.parsing import BEHAVIOR_LOG, RATING_COLUMNS, parse_lines
+from factorloom.sources.store import Store, Version
+from factorloom.sources.text import list_files, read_files
+from factorloom.workspace import checkpoint
 
-from factorloom.jobs.loading import QUARANTINE, RATINGS, write_parsed_lines
-from factorloom.operators.parsing import BEHAVIOR_LOG
-from factorloom.sources.store import Store
-from factorloom.sources.text import file_stamps, read_files
-from factorloom.streaming.base import MOST_LIVE_VERSIONS
+_FILES = "files"
+_FILE_ID_BYTES = 32
+_TABLES = {
+    RATINGS: [*RATING_COLUMNS, "file_id"],
+    QUARANTINE: ["file_name", "line", "reason", "file_id"],
+}
 
 
 class HistoryMirror:
     """The folder's lines as the tables `ratings` and `quarantine`, as of the last `refresh`.
 
-    Normally a refresh parses only the new files. It starts afresh if a file has changed or gone,
-    or if the mirror has become scattered over many additions.
+    A refresh parses only the files that are new or have changed. Each reading of a file has its own
+    `file_id`, and a table of the current ones hides the rows of all others until a merge drops
+    them.
     """
 
     def __init__(self, spark: SparkSession, root: str, folder: str) -> None:
@@ -26,22 +38,53 @@ class HistoryMirror:
         """Take in the folder as it stands, once per label."""
         if self.store.find(label):
             return
-        spark, live = self.store.spark, self.store.live_versions()
-        files = file_stamps(spark, self.folder)
-        known = {path: stamp for one in live for path, stamp in one.notes["files"].items()}
-        if live and files == known:
+        files, n_before = self._compare_listing()
+        n_files, n_unchanged = files.selectExpr("count(*)", "count(file_id)").first()
+        if n_files == n_unchanged == n_before:
             return
-        extends = known.items() <= files.items() and len(live) <= MOST_LIVE_VERSIONS
-        if extends:
-            files = {path: stamp for path, stamp in files.items() if path not in known}
-        with self.store.publish(label, afresh=not extends) as version:
-            write_parsed_lines(version, read_files(spark, list(files)), BEHAVIOR_LOG)
-            version.notes.update(files=files, rows=version.count_rows(RATINGS, QUARANTINE))
-        if not extends:
-            self.store.retire_own(keep=1)
+
+        with self.store.append(label, self._merge) as version:
+            file_id = F.xxhash64("file_name", F.lit(version.number))
+            changed = files.where(F.isnull("file_id")).drop(*_TABLES).withColumn("file_id", file_id)
+            lines = read_files(self.folder, changed).withColumn("file_id", file_id)
+            parsed = parse_lines(lines, BEHAVIOR_LOG)
+            version.write_routed(parsed, unless_rejected(RATINGS), _TABLES)
+            counted = changed.join(_rows_per_file(version), "file_id", "left")
+            current = version.write(_FILES, files.dropna(subset="file_id").unionByName(counted))
+            totals = current.agg(*(F.sum(table).alias(table) for table in _TABLES)).first()
+            version.notes.update(n_files=n_files, rows=totals.asDict())
 
     def read(self, table: str = RATINGS) -> DataFrame:
-        return self.store.read(table)
+        return self._current_rows(table, self.store.require_versions()).drop("file_id")
 
     def count(self, table: str = RATINGS) -> int:
-        return sum(version.notes["rows"][table] for version in self.store.live_versions())
+        return self.store.latest().notes["rows"][table] or 0
+
+    def _compare_listing(self) -> tuple[DataFrame, int | None]:
+        """The files, those that are unchanged with their id and rows, and how many there were."""
+        listing, versions = list_files(self.store.spark, self.folder), self.store.versions()
+        if not versions:
+            unread = dict.fromkeys(["file_id", *_TABLES], F.lit(None).cast("long"))
+            return listing.withColumns(unread), None
+        compared = listing.join(versions[-1].read(_FILES), listing.columns, "left")
+        return checkpoint(compared), versions[-1].notes["n_files"]
+
+    def _current_rows(self, table: str, versions: Sequence[Version]) -> DataFrame:
+        rows, ids = self.store.read(table, versions), versions[-1].read(_FILES).select("file_id")
+        id_bytes = versions[-1].notes["n_files"] * _FILE_ID_BYTES
+        current = lookup(rows, ids, ["file_id"], "left_semi", table_bytes=id_bytes)
+        return current.select(*rows.columns)
+
+    def _merge(self, merged: Version, parts: Sequence[Version]) -> None:
+        for table in _TABLES:
+            merged.write(table, self._current_rows(table, parts).hint("rebalance"))
+        merged.write(_FILES, parts[-1].read(_FILES))
+        merged.notes.update(parts[-1].notes)
+
+
+def _rows_per_file(version: Version) -> DataFrame:
+    accepted, rejected = (
+        version.read(table).select("file_id", F.lit(table).alias("table")) for table in _TABLES
+    )
+    counts = (F.count_if(F.col("table") == table).alias(table) for table in _TABLES)
+    return accepted.union(rejected).groupBy("file_id").agg(*counts)

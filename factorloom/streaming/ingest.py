@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,24 +34,14 @@ class MessageLog:
             RATINGS: ["msg_offset", "received_at", *RATING_COLUMNS],
             QUARANTINE: [*messages.columns, "reason"],
         }
-        with self.store.publish(label) as version:
+        with self.store.append(label) as version:
             fresh = first_deliveries(messages, "msg_offset", version, list(tables))
             version.write_routed(parse_messages(fresh), unless_rejected(RATINGS), tables)
         return version
 
-    def compact(self, most_versions: int) -> None:
-        """Rewrite the log as one version if it has more, for a job that reads all of it often."""
-        live = self.store.live_versions()
-        if len(live) > most_versions:
-            with self.store.publish("compaction", afresh=True) as version:
-                for table in (RATINGS, QUARANTINE):
-                    version.write(table, self.store.read(table, live))
-                version.notes.update(live[-1].notes)
-            self.store.retire_own(keep=1)
-
-    def read(self) -> DataFrame:
+    def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """Both tables as one; `reason` is null for an accepted message."""
-        ratings, quarantine = self.store.read(RATINGS), self.store.read(QUARANTINE)
+        ratings, quarantine = (self.store.read(table, versions) for table in (RATINGS, QUARANTINE))
         return ratings.unionByName(quarantine, allowMissingColumns=True)
 
 

@@ -1,15 +1,14 @@
 """Running totals per day or hour.
 
-Senders' clocks can be wrong by any amount, and no rating is too late to count, so the totals by
-`ts` use no watermark. Their tables stay small all the same, since only plausible times are counted.
-The topic's own clock is reliable, and totals by `received_at` use Spark's watermarked state.
+Senders' clocks can be wrong and partitions can lag by any amount, and nothing is too late to count,
+so the totals use no watermark. Their tables stay small all the same, since only plausible times are
+counted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from factorloom.functions.clock import (
     HOUR,
@@ -19,18 +18,13 @@ from factorloom.functions.clock import (
     is_plausible,
 )
 from factorloom.jobs.loading import RATINGS
-from factorloom.model import FactorModel
 from factorloom.operators.evaluation import squared_error
-from factorloom.operators.logs import parse_messages
 from factorloom.operators.scoring import predict
 from factorloom.operators.validation import usable
-from factorloom.settings import BATCH_SECONDS, SHUFFLE_WIDTH, shuffle_width
-from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.models import ModelStore
 from factorloom.sources.store import Store
 from factorloom.streaming.base import KEPT_VERSIONS, StreamJob
 from factorloom.streaming.ingest import MessageLog
-from factorloom.streaming.redelivery import thin_out_copies
-from factorloom.workspace import checkpoint
 
 LATE_AFTER_SECONDS = HOUR
 
@@ -38,16 +32,16 @@ LATE_AFTER_SECONDS = HOUR
 class Totals:
     """A stored table of sums per key, to which each batch is added once."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, *keys: str) -> None:
         self.store = Store(spark, root)
-        self.key = key
+        self.keys = keys
 
     def add(self, sums: DataFrame, label: str) -> None:
         if self.store.find(label):
             return
         if self.store.versions():
-            totals = [F.sum(name).alias(name) for name in sums.columns if name != self.key]
-            sums = sums.unionByName(self.read()).groupBy(self.key).agg(*totals)
+            totals = [F.sum(name).alias(name) for name in sums.columns if name not in self.keys]
+            sums = sums.unionByName(self.read()).groupBy(*self.keys).agg(*totals)
         with self.store.publish(label) as version:
             version.write("totals", sums)
         self.store.retire_own(KEPT_VERSIONS)
@@ -82,17 +76,17 @@ class DailyCounts(StreamJob):
 
 
 class ErrorMonitor(StreamJob):
-    """Track a model's error and cold starts per hour, to show when a refit is due."""
+    """Track the current model's error and cold starts per hour, to show when a refit is due."""
 
-    def __init__(self, spark: SparkSession, output: str, model: FactorModel) -> None:
+    def __init__(self, spark: SparkSession, output: str, models: ModelStore) -> None:
         super().__init__(spark, output)
-        self.model = model
+        self.models = models
         self.sums = Totals(spark, f"{self.output}/errors", "hour_start")
 
     def process(self, batch: DataFrame, label: str) -> None:
         ts = F.col("ts")
         per_hour = (
-            predict(usable(batch).where(is_plausible(ts)), self.model)
+            predict(usable(batch).where(is_plausible(ts)), self.models.load())
             .groupBy(interval_start(ts, HOUR).alias("hour_start"))
             .agg(
                 F.count("prediction").alias("n_scored"),
@@ -110,37 +104,21 @@ class ErrorMonitor(StreamJob):
 class TopicHealth(StreamJob):
     """Count messages per hour of arrival and `status`, to notice a sender that starts to misbehave.
 
-    The topic must be read in order of arrival, give or take `disorder`. Any message older than that
-    is taken to be delivered again, so the state holds only the offsets of that span.
+    Each message counts once, however late it is read and however often it is delivered.
     """
 
-    def __init__(self, spark: SparkSession, output: str, disorder: str = "1 hour") -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.disorder = disorder
-        self.table = KeyedTable(spark, f"{self.output}/health", ["hour_start", "status"])
-
-    def start(self, stream: DataFrame, every: float | None = BATCH_SECONDS) -> StreamingQuery:
-        """Keep at most one partition of state per core, as each writes files in every batch."""
-        spark, width = stream.sparkSession, shuffle_width(stream.sparkSession)
-        spark.conf.set(SHUFFLE_WIDTH, min(width, spark.sparkContext.defaultParallelism))
-        try:
-            return super().start(stream, every)
-        finally:
-            spark.conf.set(SHUFFLE_WIDTH, width)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            parse_messages(thin_out_copies(stream))
-            .selectExpr("msg_offset", "received_at", "coalesce(reason, 'ok') AS status")
-            .withWatermark("received_at", self.disorder)
-            .dropDuplicatesWithinWatermark(["msg_offset"])
-            .groupBy(F.window("received_at", "1 hour"), "status")
-            .count()
-            .selectExpr("unix_seconds(window.start) AS hour_start", "status", "count AS n_messages")
-        )
+        self.log = MessageLog(spark, f"{self.output}/messages")
+        self.counts = Totals(spark, f"{self.output}/health", "hour_start", "status")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        # Spark saves its state while a batch is computed, so even a repeated one must be.
-        changed = checkpoint(batch)
-        if not changed.isEmpty() or not self.table.store.versions():
-            self.table.upsert(changed, label)
+        per_hour = (
+            self.log.read([self.log.append(batch, label)])
+            .groupBy(
+                interval_start(F.unix_seconds("received_at"), HOUR).alias("hour_start"),
+                F.coalesce("reason", F.lit("ok")).alias("status"),
+            )
+            .agg(F.count("*").alias("n_messages"))
+        )
+        self.counts.add(per_hour, label)

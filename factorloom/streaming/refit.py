@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +11,17 @@ from factorloom.concurrency import run_concurrently
 from factorloom.jobs.loading import QUARANTINE, RATINGS
 from factorloom.model import Factors
 from factorloom.operators.duplicates import resolve_duplicates
+from factorloom.operators.evaluation import squared_error
 from factorloom.operators.parsing import RATING_COLUMNS
 from factorloom.operators.recommending import items_for_users
+from factorloom.operators.scoring import predict
 from factorloom.operators.training import fit, refit
 from factorloom.settings import LIST_LENGTH, FitSettings
 from factorloom.sources.metrics import write_metrics
 from factorloom.sources.models import ModelStore
+from factorloom.sources.spark_models import write_spark_model
 from factorloom.sources.store import Store
-from factorloom.streaming.base import KEPT_VERSIONS, MOST_LIVE_VERSIONS, StreamJob
+from factorloom.streaming.base import KEPT_VERSIONS, StreamJob
 from factorloom.streaming.history import HistoryMirror
 from factorloom.streaming.ingest import MessageLog
 
@@ -35,6 +37,7 @@ class RefitStream(StreamJob):
     With `remember_messages`, all messages so far are trained on. Without it, only the current
     batch is, and earlier ones count once the log shipper has put them into the folder.
     With `warm_iterations`, every fit but the first runs only so many, from the last model's users.
+    With `export_folder`, each model also replaces the one there that Spark ML can load.
     """
 
     def __init__(
@@ -47,16 +50,16 @@ class RefitStream(StreamJob):
         top_n: int = LIST_LENGTH,
         duplicates: str = "keep",
         remember_messages: bool = True,
-        keep_all_lists: bool = False,
         warm_iterations: int | None = None,
+        export_folder: str | None = None,
     ) -> None:
         super().__init__(spark, output)
         self.settings = settings
         self.top_n = top_n
         self.duplicates = duplicates
         self.remember_messages = remember_messages
-        self.keep_all_lists = keep_all_lists
         self.warm_iterations = warm_iterations
+        self.export_folder = export_folder
         self.log = MessageLog(spark, f"{self.output}/messages")
         self.history = HistoryMirror(spark, f"{self.output}/history", history_folder)
         self.counts = Store(spark, f"{self.output}/counts")
@@ -66,7 +69,7 @@ class RefitStream(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         n_accepted, _ = run_concurrently(
             self.spark,
-            lambda: self._take_in_messages(batch, label),
+            lambda: self.log.append(batch, label).read(RATINGS).count(),
             lambda: self._take_in_history(label),
         )
         run_concurrently(
@@ -80,15 +83,23 @@ class RefitStream(StreamJob):
         from_history = self.history.read().withColumn("origin", F.lit("history"))
         return from_history.unionByName(self._topic_rows().withColumn("origin", F.lit("topic")))
 
+    def training_report(self) -> DataFrame:
+        """Each user's training rows from both origins, their sum, and the current model's MSE."""
+        return (
+            predict(self.training_rows(), self.models.load(), "drop")
+            .groupBy("user_id")
+            .agg(
+                F.count_if(F.col("origin") == "history").alias("n_history"),
+                F.count_if(F.col("origin") == "topic").alias("n_stream"),
+                F.sum("rating").alias("rating_sum"),
+                F.avg(squared_error()).alias("mse"),
+            )
+        )
+
     def _topic_rows(self) -> DataFrame:
         messages = self.log.store if self.remember_messages else self.log.store.latest()
         return messages.read(RATINGS).select(*RATING_COLUMNS)
 
-    def _take_in_messages(self, batch: DataFrame, label: str) -> int:
-        if self.remember_messages and not self.log.store.find(label):
-            self.log.compact(MOST_LIVE_VERSIONS)
-        return self.log.append(batch, label).read(RATINGS).count()
-
     def _take_in_history(self, label: str) -> None:
         """A batch that runs again keeps the history which its finished steps have used."""
         if not (self.counts.find(label) or self.models.store.find(label)):
@@ -104,18 +115,20 @@ class RefitStream(StreamJob):
             "n_history": n_history,
             "n_train": n_history + self._topic_rows().count(),
         }
-        with self.counts.publish(label) as version:
-            write_metrics(version, counts)
+        with self.counts.append(label) as version:
+            write_metrics(version, counts, label)
 
     def _refit(self, label: str) -> None:
         if not self.models.store.find(label):
             self._publish_model(label)
             self.models.store.retire_own(KEPT_VERSIONS)
         if not self.lists.find(label):
+            model = self.models.load()
+            if self.export_folder is not None:
+                write_spark_model(model, self.export_folder)
             with self.lists.publish(label) as version:
-                version.write(RECOMMENDATIONS, items_for_users(self.models.load(), self.top_n))
-            if not self.keep_all_lists:
-                self.lists.retire_own(KEPT_VERSIONS)
+                version.write(RECOMMENDATIONS, items_for_users(model, self.top_n))
+            self.lists.retire_own(KEPT_VERSIONS)
 
     def _publish_model(self, label: str) -> None:
         training = resolve_duplicates(self.training_rows().drop("origin"), self.duplicates)
@@ -133,24 +146,3 @@ class RefitStream(StreamJob):
             return None
         last, rank = self.models.load(), self.settings.rank
         return last.users if last.rank == rank <= min(last.users.size, last.items.size) else None
-
-
-class RestartDrill(RefitStream):
-    """A refitting stream that dies at the worst moment, to rehearse a recovery.
-
-    It fails after a batch has been published but before Spark has recorded it, so the next run on
-    the same output is given that batch again.
-    """
-
-    _MESSAGE = "Stopped for a restart drill"
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        super().process(batch, label)
-        raise InterruptedError(self._MESSAGE)
-
-    def catch_up(self, stream: DataFrame) -> None:
-        try:
-            super().catch_up(stream)
-        except StreamingQueryException as failure:
-            if self._MESSAGE not in str(failure):
-                raise

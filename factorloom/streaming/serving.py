@@ -2,44 +2,76 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from factorloom.model import FactorModel
-from factorloom.operators.requests import answer_as_of
+from factorloom.model import PAIR, FactorModel
+from factorloom.operators.joins import KeySet
+from factorloom.operators.requests import answer_as_of, answer_user_requests
 from factorloom.operators.validation import usable
+from factorloom.sources.keyed_table import KeyedTable
+from factorloom.sources.models import ModelStore, read_model
 from factorloom.sources.store import Store
 from factorloom.streaming.base import StreamJob
 from factorloom.streaming.redelivery import first_deliveries
 
 
+class RatedItems(StreamJob):
+    """Keep, by user, when each item was first rated, so that serving never scans all ratings."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        super().__init__(spark, output)
+        self.table = KeyedTable(spark, f"{self.output}/pairs", PAIR, newest=["earliness"])
+
+    def process(self, batch: DataFrame, label: str) -> None:
+        timed = usable(batch).where(F.isnotnull("ts"))
+        self.table.upsert(timed.select(*PAIR, F.bitwise_not("ts").alias("earliness")), label)
+
+    def of_users(self, requests: DataFrame) -> DataFrame:
+        """`user_id`, `item_id` and the earliest `ts` of all that the requests' users have rated."""
+        rows = self.table.read(only=KeySet(requests, "user_id"))
+        return rows.select(*PAIR, F.bitwise_not("earliness").alias("ts"))
+
+
 class RequestServer(StreamJob):
-    """Append one answer per request, leaving out what its user had rated by then.
+    """Append one answer per request, from the model that is current when its batch begins.
 
-    `read_ratings` is called for every batch, so that ratings count as soon as they are stored.
+    Other jobs may publish to `models` at any time. A published model never changes, so no answer
+    mixes two; `model_label` and `model_number` tell which it was. With `rated`, an answer leaves
+    out what its user had rated by the time of the request. Scores are rounded to `decimals` if
+    given.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         output: str,
-        model: FactorModel,
-        read_ratings: Callable[[], DataFrame],
+        models: ModelStore,
+        rated: RatedItems | None = None,
+        decimals: int | None = None,
     ) -> None:
         super().__init__(spark, output)
-        self.model = model
-        self.read_ratings = read_ratings
+        self.models = models
+        self.rated = rated
+        self.decimals = decimals
         self.store = Store(spark, f"{self.output}/answers")
 
     def process(self, batch: DataFrame, label: str) -> None:
         if self.store.find(label):
             return
         requests = batch.select("request_id", "requested_at", "user_id", "top_n")
-        with self.store.publish(label) as version:
+        current = self.models.current()
+        origin = {"model_label": F.lit(current.label), "model_number": F.lit(current.number)}
+        with self.store.append(label) as version:
             fresh = first_deliveries(requests, "request_id", version, ["requests"])
             taken = version.write("requests", fresh)
-            version.write("answers", answer_as_of(taken, usable(self.read_ratings()), self.model))
+            version.write("answers", self._answer(taken, read_model(current)).withColumns(origin))
 
     def read(self) -> DataFrame:
         return self.store.read("answers")
+
+    def _answer(self, requests: DataFrame, model: FactorModel) -> DataFrame:
+        if self.rated is not None and self.rated.table.store.versions():
+            return answer_as_of(requests, self.rated.of_users(requests), model, self.decimals)
+        answers = answer_user_requests(requests, model, self.decimals)
+        return answers.where(F.col("status") == "ok").drop("status")

@@ -4,37 +4,42 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml.recommendation import ALS
+from pyspark.sql.streaming import DataStreamReader
 
 from factorloom.cli import main
 from factorloom.plans.recommendation_sql import TOP_UNSEEN_ITEMS
 from factorloom.settings import FitSettings
 from factorloom.sources.models import ModelStore
-from factorloom.sources.store import Store
 from factorloom.sources.tables import Tables
 from factorloom.sources.text import append_lines
 from tests.support import assert_same_rows, run_sql
 
 QUICK = "--rank 2 --iterations 1"
+# Each command, and where it leaves a table.
 COMMANDS = {
-    "holdout {files} {out} --train-percent 70 --cold-start nan " + QUICK: ("", "predictions"),
-    "fit-export {files} {out} --user 1 --single-file " + QUICK: ("", "recommendations"),
-    "nightly {ratings} {out} --implicit --duplicates sum " + QUICK: ("results", "recommendations"),
-    "tune {ratings} {out} --ranks 1 2 --penalties 0.1 --iterations 1": ("trials", "trials"),
-    "recommend {model} {out}": ("", "recommendations"),
-    "recommend {model} {out} --side item --top-n 2": ("", "recommendations"),
-    "recommend {model} {out} --side item --id 100": ("", "recommendations"),
-    "load-history {history} {out}": ("history", "ratings"),
-    "query {tables} {out} --name factor_summary": ("", "factor_summary"),
-    "stream-refit {topic} {out} --history {history} --once " + QUICK: ("lists", "recommendations"),
-    "stream-ingest {topic} {out} --stop-after 5": ("messages", "quarantine"),
-    "stream-counts {topic} {out} --once": ("counts", "totals"),
-    "stream-health {topic} {out} --once": ("health", "changes"),
-    "stream-latest {topic} {out} --once": ("ratings", "changes"),
-    "stream-monitor {ratings} {out} --model {model} --once": ("errors", "totals"),
-    "stream-fold-in {ratings} {out} --model {model} --once": ("user_factors", "changes"),
+    "holdout {files} {out} --train-percent 70 --cold-start nan " + QUICK: "v*/table=predictions",
+    "fit-export {files} {out} --user 1 --single-file " + QUICK: "table=recommendations",
+    "nightly {ratings} {out} --implicit --duplicates sum " + QUICK: "results/table=recommendations",
+    "tune {ratings} {out} --ranks 1 2 --penalties 0.1 --iterations 1": "trials/v*/table=trials",
+    "recommend {model} {out}": "table=recommendations",
+    "recommend {model} {out} --side item --top-n 2": "table=recommendations",
+    "recommend {model} {out} --side item --id 100": "table=recommendations",
+    "export-scores {ratings} {out} --model {model}": "table=item_factors",
+    "prune {ratings} {out} --least-partners 3": "table=ratings",
+    "load-history {history} {out}": "history/v*/table=ratings",
+    "query {tables} {out} --name factor_summary": "table=factor_summary",
+    "stream-refit {topic} {out} --history {history} --export {out}/ml --once " + QUICK: "ml/userF*",
+    "stream-ingest {topic} {out} --stop-after 5": "messages/v*/table=quarantine",
+    "stream-counts {topic} {out} --once": "counts/v*/table=totals",
+    "stream-health {topic} {out} --once": "health/v*/table=totals",
+    "stream-latest {topic} {out} --once": "ratings/v*/table=changes",
+    "stream-monitor {ratings} {out} --model {model} --once": "errors/v*/table=totals",
+    "stream-fold-in {ratings} {out} --model {model} --once": "user_factors/*batch*/table=changes",
     "stream-serve {requests} {out} --model {model} --ratings {ratings} --once": (
-        "answers",
-        "answers",
+        "answers/v*/table=answers"
+    ),
+    "stream-uptake {topic} {out} --model {model} --requests {requests} --once": (
+        "outcomes/v*/table=changes"
     ),
 }
 
@@ -62,15 +67,14 @@ def run(spark, inputs, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command.split()[0])
 def test_command_publishes_its_output(spark, run, tmp_path, command):
-    folder, table = COMMANDS[command]
     assert run(command) == 0
-    assert not Store(spark, f"{tmp_path}/{folder}").latest().read(table).isEmpty()
+    assert not spark.read.parquet(f"{tmp_path}/{COMMANDS[command]}").isEmpty()
     assert not spark.streams.active
 
 
 def test_recommend_can_leave_out_rated_items(spark, run, inputs, tmp_path):
     assert run("recommend {model} {out} --without {ratings}") == 0
-    listed = Store(spark, str(tmp_path)).latest().read("recommendations")
+    listed = spark.read.parquet(f"{tmp_path}/table=recommendations")
     assert_same_rows(listed, run_sql(inputs["tables"], TOP_UNSEEN_ITEMS))
 
 
@@ -85,6 +89,23 @@ def test_an_imported_model_can_be_challenged_by_a_refit(spark, run, tmp_path):
     assert FitSettings(**candidate.notes["settings"]) == FitSettings(2, 1, 0.1, seed=3)
 
 
+def test_kafka_options_reach_the_reader(run, monkeypatch):
+    def subscribe(_, **options):
+        asked.update(options)
+        raise ValueError("There is no broker")
+
+    asked = {}
+    monkeypatch.setattr(DataStreamReader, "load", subscribe)
+    run("stream-ingest ratings {out} --brokers broker.example:9092 --max-offsets-per-trigger 500")
+    assert asked == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "subscribe": "ratings",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+    }
+
+
 def test_replay_export_prints_its_folder(spark, run, capsys):
     assert run("export-replay {files} {out}") == 0
     assert spark.read.csv(capsys.readouterr().out.strip()).columns == ["_c0", "_c1", "_c2", "_c3"]

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import hashlib
+from datetime import UTC, datetime
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.functions.clock import DAY
 from factorloom.operators.selection import compare_readings
 from factorloom.plans import streams, training
 from factorloom.plans.ingest_sql import PARSE_LENIENT_LINES, PARSE_STRICT_LINES
 from factorloom.plans.preparation_sql import DEDUPE_LATEST
 from factorloom.plans.shared_sql import PARSED_HISTORY, PARSED_MESSAGES
 from factorloom.settings import FitSettings
+from factorloom.sources.tables import SCHEMAS
 from tests import brute_force as brute
-from tests.support import assert_close, assert_same_rows, frame, run_sql
+from tests.support import assert_close, assert_same_rows, frame, on_sample_tables, run_sql
 
 
 def assert_counts(result, ratings, column="n_rows"):
@@ -65,6 +68,7 @@ def pair_hash(ratings):
     return np.array([int(hashlib.md5(text).hexdigest()[:8], 16) for text in texts])
 
 
+@on_sample_tables
 def test_fit_with_wide_ids(spark, data_dir):
     result, ratings = training.fit_factors(spark, data_dir), brute.usable_ratings(data_dir)
     assert result.schema.simpleString() == (
@@ -75,6 +79,7 @@ def test_fit_with_wide_ids(spark, data_dir):
     assert_well_fitted(result, ratings, 0.01)
 
 
+@on_sample_tables
 def test_nightly_run_fits_the_latest_ratings_and_lists_unrated_items(spark, data_dir):
     result = training.batch_recommend_job(spark, data_dir).toPandas()
     latest = run_sql(data_dir, DEDUPE_LATEST).to_pandas()
@@ -83,6 +88,7 @@ def test_nightly_run_fits_the_latest_ratings_and_lists_unrated_items(spark, data
     assert_lists(result, seen=latest)
 
 
+@on_sample_tables
 def test_implicit_fit(spark, data_dir):
     result = training.fit_implicit_recommend(spark, data_dir).toPandas()
     pairs = brute.positive_pairs(brute.accepted_ratings(data_dir, PARSED_HISTORY))
@@ -125,6 +131,7 @@ def test_only_the_implicit_reading_finds_tastes_that_show_in_visits_alone(spark)
     assert precision["implicit"] > 0.6 > 0.3 > max(precision["explicit"], precision["popular"])
 
 
+@on_sample_tables
 def test_holdout_job(spark, data_dir):
     result = training.holdout_rmse_job(spark, data_dir)
     lines = run_sql(data_dir, PARSE_STRICT_LINES).drop_columns("line_id")
@@ -137,6 +144,7 @@ def test_holdout_job(spark, data_dir):
     assert rmse(train) ** 2 * len(train) < brute.item_mean_error(train)
 
 
+@on_sample_tables
 def test_fit_and_export_job(spark, data_dir):
     result = training.fit_score_export_job(spark, data_dir)
     lines = run_sql(data_dir, PARSE_LENIENT_LINES).drop_columns("line_id")
@@ -147,6 +155,7 @@ def test_fit_and_export_job(spark, data_dir):
     assert rows.mse.sum() < brute.item_mean_error(rows)
 
 
+@on_sample_tables
 def test_cross_validation_predicts_each_fold_from_the_others(spark, data_dir):
     result = training.cross_validate(spark, data_dir)
     ratings = brute.usable_ratings(data_dir).drop(columns="batch_id")
@@ -174,6 +183,7 @@ def test_tuning_finds_that_the_stronger_penalty_predicts_better(spark, sample_di
     assert best.train_rmse < best.test_rmse < best.baseline_rmse
 
 
+@on_sample_tables
 def test_backtest_trains_on_earlier_loads_only(spark, data_dir):
     trials = training.backtest_by_batch(spark, data_dir).orderBy("batch_id").collect()
     ratings = brute.usable_ratings(data_dir)
@@ -187,6 +197,7 @@ def test_backtest_trains_on_earlier_loads_only(spark, data_dir):
         assert len(train) < 10_000 or trial.train_rmse < trial.test_rmse < trial.baseline_rmse
 
 
+@on_sample_tables
 def test_promotion_serves_the_better_model(spark, data_dir):
     [decision] = training.refit_and_promote(spark, data_dir).collect()
     ratings = brute.usable_ratings(data_dir)
@@ -202,6 +213,7 @@ def test_promotion_serves_the_better_model(spark, data_dir):
     assert len(ratings) < 10_000 or decision.refit_rmse < compared.rating.std()
 
 
+@on_sample_tables
 def test_two_seeds_give_two_good_models_with_partly_different_lists(spark, data_dir):
     result = training.refit_stability(spark, data_dir).toPandas()
     ratings = brute.usable_ratings(data_dir)
@@ -215,6 +227,7 @@ def test_two_seeds_give_two_good_models_with_partly_different_lists(spark, data_
     assert result[result.side == "item"].n_common.isna().all()
 
 
+@on_sample_tables
 def test_refitting_stream_ends_with_a_model_of_everything(spark, data_dir):
     result = streams.stream_refit_job(spark, data_dir).toPandas()
     sources = [brute.accepted_ratings(data_dir, one) for one in (PARSED_HISTORY, PARSED_MESSAGES)]
@@ -226,26 +239,38 @@ def test_refitting_stream_ends_with_a_model_of_everything(spark, data_dir):
     assert_lists(result)
 
 
-def test_restarted_stream_loses_and_repeats_nothing(spark, data_dir):
-    result = streams.stream_refit_restart(spark, data_dir)
-    history = brute.accepted_ratings(data_dir, PARSED_HISTORY).assign(n_history=1, n_stream=0)
-    topic = brute.accepted_ratings(data_dir, PARSED_MESSAGES).assign(n_history=0, n_stream=1)
-    ratings = pd.concat([history, topic], ignore_index=True)
-    expected = ratings.groupby("user_id", as_index=False)[["n_history", "n_stream", "rating"]].sum()
-    assert_same_rows(result.drop("mse"), expected.rename(columns={"rating": "rating_sum"}))
-    total_error = result.selectExpr("sum(mse * (n_history + n_stream))").first()[0]
-    assert total_error < brute.item_mean_error(ratings)
-
-
-def test_batch_lists_cover_the_history_of_the_moment_and_that_batch_only(spark, sample_dir):
-    lists = streams.stream_refit_batch_lists(spark, sample_dir, batches=3).toPandas()
-    ends = sorted(lists.batch_end.unique())
-    assert len(ends) == 3 and all(end % 6 == 0 for end in ends)
-    for start, end in zip([0, *ends], ends):
-        shipped = f"(FROM {PARSED_HISTORY} WHERE epoch(shipped_at) < {end})"
-        in_batch = f"floor(epoch(received_at)) BETWEEN {start} AND {end - 1}"
-        sent = f"(FROM {PARSED_MESSAGES} WHERE {in_batch})"
-        trained = pd.concat([brute.accepted_ratings(sample_dir, one) for one in (shipped, sent)])
-        logged = lists[lists.batch_end == end]
-        assert logged.user_id.value_counts().to_dict() == dict.fromkeys(trained.user_id, 10)
+def assert_every_interval_is_listed(lists, data_dir, seconds):
+    accepted = f"{PARSED_MESSAGES} WHERE reason IS NULL"
+    end = f"(epoch_us(received_at) // {seconds * 10**6} + 1) * {seconds}"
+    ends = run_sql(data_dir, f"SELECT DISTINCT {end} FROM {accepted} ORDER BY 1")[0].to_pylist()
+    assert sorted(lists.batch_end.unique()) == ends
+    for one in ends:
+        shipped = f"(FROM {PARSED_HISTORY} WHERE epoch(shipped_at) < {one})"
+        sent = f"(FROM {PARSED_MESSAGES} WHERE {end} = {one})"
+        trained = pd.concat([brute.accepted_ratings(data_dir, rows) for rows in (shipped, sent)])
+        logged, length = lists[lists.batch_end == one], min(10, trained.item_id.nunique())
+        assert logged.user_id.value_counts().to_dict() == dict.fromkeys(trained.user_id, length)
         assert logged.item_id.isin(trained.item_id).all()
+
+
+def test_each_day_is_listed_from_the_history_by_then_and_its_own_messages(spark, sample_dir):
+    lists = streams.stream_refit_daily_lists(spark, sample_dir).toPandas()
+    assert lists.batch_end.nunique() == 7
+    assert_every_interval_is_listed(lists, sample_dir, DAY)
+
+
+def test_every_six_seconds_with_a_rating_get_their_own_lists(spark, tmp_path):
+    def at(seconds):
+        return datetime.fromtimestamp(6000 + seconds, UTC)
+
+    # The second and fourth messages are made up to be rejected.
+    sent = [(1, "1,1,1"), (2, "none"), (5.999, "2,1,1"), (7, "none"), (12, "3,2,1"), (40, "4,3,1")]
+    tables = {
+        "topic_messages": [(number, at(when), text) for number, (when, text) in enumerate(sent)],
+        "history_lines": [(0, "a", at(6), "8,8,1"), (1, "a", at(30), "9,9,1")],
+    }
+    for name, rows in tables.items():
+        frame(spark, rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    lists = streams.stream_refit_daily_lists(spark, str(tmp_path), seconds=6).toPandas()
+    assert sorted(lists.batch_end.unique()) == [6006, 6018, 6042]
+    assert lists.groupby("batch_end").user_id.agg(set).tolist() == [{1, 2}, {3, 8}, {4, 8, 9}]

@@ -10,20 +10,24 @@ import pytest
 from factorloom.jobs.dictionaries import StoredDictionary, encode_ratings
 from factorloom.jobs.fit_export import run_fit_export
 from factorloom.jobs.holdout import run_holdout
-from factorloom.jobs.loading import BadLineError, export_for_replay
+from factorloom.jobs.loading import BadLineError, export_for_replay, prune_ratings
 from factorloom.jobs.nightly import run_nightly
 from factorloom.jobs.promotion import run_promotion, run_tuning
-from factorloom.jobs.reporting import export_predictions, record_errors
+from factorloom.jobs.reporting import export_predictions, export_scores_and_vectors, record_errors
 from factorloom.jobs.upserts import current_ratings, fold_in_load, user_vectors
-from factorloom.model import FactorModel
+from factorloom.model import PAIR, FactorModel
 from factorloom.operators.id_index import IdDictionary
+from factorloom.operators.pruning import dense_core
+from factorloom.operators.scoring import predict
 from factorloom.operators.selection import backtest, compare_settings, out_of_fold_predictions
+from factorloom.plans.preparation import prune_thin_ratings
 from factorloom.settings import FitSettings
-from factorloom.sources.metrics import metrics_history, read_metrics
-from factorloom.sources.models import ModelStore
-from factorloom.sources.store import Store
+from factorloom.sources.metrics import read_metrics
+from factorloom.sources.models import ModelStore, read_model
+from factorloom.sources.store import FAN_IN, Store
 from factorloom.sources.tables import SCHEMAS
-from tests.support import factors, frame, rows_of
+from tests import brute_force as brute
+from tests.support import factors, frame, on_sample_tables, rows_of
 
 QUICK = FitSettings(rank=2, iterations=2)
 GRID = [(user, item, (1 + user) * (1 + item) / 8) for user in range(5) for item in range(8)]
@@ -73,15 +77,53 @@ def test_a_bad_line_can_stop_a_job_before_it_publishes(spark, rating_files, tmp_
 
 
 def test_an_export_replaces_that_of_an_earlier_run(spark, rating_files, tmp_path):
+    def read(table):
+        return rows_of(spark.read.parquet(f"{output}/table={table}"))
+
     output = str(tmp_path / "out")
     run_fit_export(spark, rating_files, output, QUICK)
+    earlier_files = set(tmp_path.glob("out/**/part-*"))
     run_fit_export(spark, f"{rating_files}/a.txt", output, QUICK, user_id=3, top_n=2)
-    result = Store(spark, output).latest()
-    assert [row[:3] for row in rows_of(result.read("predictions"))] == GRID
-    assert [(n, len(x)) for _, n, x in rows_of(result.read("user_factors"))] == [(8, 2)] * 5
-    assert [row[:3] for row in rows_of(result.read("recommendations"))] == [(3, 1, 7), (3, 2, 6)]
-    sizes = metrics_history(result.store).where("metric = 'n_rows'").orderBy("version").collect()
-    assert [row.value for row in sizes] == [80, 40]
+    assert [row[:3] for row in read("predictions")] == GRID
+    assert [(n, len(x)) for _, n, x in read("user_factors")] == [(8, 2)] * 5
+    assert [row[:3] for row in read("recommendations")] == [(3, 1, 7), (3, 2, 6)]
+    assert [value for _, metric, value in read("metrics") if metric == "n_rows"] == [40]
+    assert earlier_files and earlier_files.isdisjoint(tmp_path.glob("out/**/part-*"))
+
+
+def test_a_plain_read_of_the_predictions_shows_only_the_last_run(spark, tmp_path):
+    for ratings in (grid_in_loads(spark), grid_in_loads(spark).where("user_id = 0")):
+        export_predictions(ratings, grid_model(spark), f"{tmp_path}/out")
+    assert [row[:3] for row in rows_of(spark.read.parquet(f"{tmp_path}/out"))] == GRID[:8]
+
+
+def test_exported_vectors_are_those_of_the_scored_rows(spark, tmp_path):
+    ratings = ratings_table(spark, [(1, 2, 3.0, 0, 1), (1, 2, 3.0, 0, 1), (2, 99, 1.0, 0, 1)])
+    result = export_scores_and_vectors(ratings, grid_model(spark), f"{tmp_path}/out")
+    assert rows_of(read_model(result).stacked()) == [("item", 2, [0.375]), ("user", 1, [2.0])]
+    assert result.read("predictions").count() == 2
+
+
+def test_pruning_follows_a_chain_of_removals_to_its_end(spark, layout, tmp_path):
+    chain = [(100 + at + step, at + 7, 1.0) for at in range(3) for step in (0, 1)]
+    rows = [(*row, 0, 1) for row in [*GRID, *GRID[:3], *chain * 3, (103, 0, math.nan)]]
+    kept = prune_ratings(ratings_table(spark, rows), f"{tmp_path}/out", 2).read("ratings")
+    assert [row[:3] for row in rows_of(kept)] == sorted(GRID + GRID[:3])
+    assert dense_core(kept, 2).count() == 43 and dense_core(kept, 6).isEmpty()
+
+
+@on_sample_tables
+def test_pruning_keeps_the_largest_dense_set(spark, data_dir):
+    kept, n_before = brute.usable_ratings(data_dir), None
+    while len(kept) != n_before:
+        n_before = len(kept)
+        for key, partner in (PAIR, PAIR[::-1]):
+            kept = kept[kept.groupby(key)[partner].transform("nunique") >= 10]
+    assert rows_of(prune_thin_ratings(spark, data_dir)) == [
+        (key.removesuffix("_id"), *row)
+        for key, partner in (PAIR[::-1], PAIR)
+        for row in kept.groupby(key)[partner].agg(["nunique", "size"]).itertuples()
+    ]
 
 
 @pytest.mark.parametrize(("single_file", "n_files"), [(False, 4), (True, 1)])
@@ -100,8 +142,8 @@ def test_error_measures_add_up_to_a_table(spark, tmp_path):
 
 def test_replay_files_are_plain_text_and_hold_only_the_last_export(spark, tmp_path):
     for line in ("1::2::3::4", "5::6::7.0::8"):
-        folder = export_for_replay(frame(spark, [(line,)], "line string"), str(tmp_path))
-    assert "".join(part.read_text() for part in Path(folder).glob("part-*")) == "5,6,7.0,8\n"
+        export_for_replay(frame(spark, [(line,)], "line string"), f"{tmp_path}/out")
+    assert "".join(part.read_text() for part in tmp_path.glob("out/**/part-*")) == "5,6,7.0,8\n"
 
 
 @pytest.mark.parametrize(
@@ -109,13 +151,16 @@ def test_replay_files_are_plain_text_and_hold_only_the_last_export(spark, tmp_pa
 )
 def test_nightly_run(spark, tmp_path, duplicates, trained):
     rows = [(2**40, 1, 5.0, 1, 2), (2**40, 1, 1.0, 2, 1), (7, 2, 3.0, 1, 1), (7, None, 3.0, 1, 1)]
+    run_nightly(grid_in_loads(spark), str(tmp_path), FitSettings(1, 1))
     run = run_nightly(ratings_table(spark, rows), str(tmp_path), QUICK, duplicates=duplicates)
-    assert rows_of(run.result.read("training")) == [(7, 2, 3.0), *((2**40, 1, r) for r in trained)]
+    fitted = predict(ratings_table(spark, rows[:1]), run.model).first().prediction
+    assert fitted == pytest.approx(sum(trained) / len(trained), rel=0.05)
     assert rows_of(run.result.read("quarantine")) == [(7, None, 3.0, 1, 1, "no_item")]
-    lists = [row[:3] for row in rows_of(run.result.read("recommendations"))]
+    served = spark.read.parquet(f"{tmp_path}/results/table=recommendations")
+    lists = [row[:3] for row in rows_of(served)]
     assert lists == [(7, 1, 1), (2**40, 1, 2)]
-    counts = {"model_version": 1, "n_rows": 4, "n_quarantined": 1, "n_train": 1 + len(trained)}
-    assert counts.items() < read_metrics(run.result).items()
+    counts = {"model_version": 2, "n_rows": 4, "n_quarantined": 1, "n_train": 1 + len(trained)}
+    assert counts.items() < read_metrics(Store(spark, f"{tmp_path}/metrics").latest()).items()
     assert ModelStore(spark, f"{tmp_path}/model").settings() == QUICK
 
 
@@ -199,11 +244,10 @@ def test_folding_in_a_load_again_changes_nothing(spark, tmp_path):
     assert [vector[0] for *_, vector in states[0][1]] == pytest.approx([1, 2, 3, 4, 5], rel=0.05)
 
 
-def test_saved_vectors_do_not_come_back_after_their_version_has_been_retired(spark, tmp_path):
+def test_saved_vectors_do_not_come_back_after_their_version_has_been_merged(spark, tmp_path):
     saved = grid_model(spark).users
     vectors = user_vectors(saved, str(tmp_path))
-    vectors.compact_every = 1
-    for label in ("one", "two"):
+    for label in map(str, range(FAN_IN)):
         vectors.upsert(frame(spark, [(0, 1, [7.0])], vectors.read().schema.toDDL()), label)
     assert not vectors.has("saved-model")
     assert rows_of(user_vectors(saved, str(tmp_path)).read())[:2] == [(0, 1, [7.0]), (1, 0, [2.0])]

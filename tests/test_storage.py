@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,15 +14,18 @@ from pyspark.mllib.recommendation import MatrixFactorizationModel
 from pyspark.sql import functions as F
 
 from factorloom.model import FactorModel
+from factorloom.operators.joins import KeySet
 from factorloom.operators.recommending import items_for_users
 from factorloom.operators.scoring import predict
-from factorloom.settings import FitSettings
+from factorloom.settings import TASK_ROWS, FitSettings
+from factorloom.sources.filesystem import Location
 from factorloom.sources.keyed_table import KeyedTable
 from factorloom.sources.models import ModelStore
-from factorloom.sources.spark_models import read_spark_model, write_spark_model
+from factorloom.sources.result_folder import replace_result
+from factorloom.sources.spark_models import read_spark_model, read_stand_ins, write_spark_model
 from factorloom.sources.store import Store
 from factorloom.workspace import CHECKPOINT_DIR, checkpoint, scratch_path, shared_folder
-from tests.support import factors, frame, rows_of
+from tests.support import factors, frame, rows_of, session_options
 
 RATINGS = [(user, item, 1.0 + user * item % 5) for user in range(6) for item in range(8)]
 
@@ -78,8 +82,9 @@ def test_retiring_spares_everything_from_other_runs(spark, tmp_path):
 
 
 @pytest.mark.parametrize("newest", [(), ("ts",)])
-def test_upserts_survive_repeats_and_compaction(spark, tmp_path, newest):
-    table = KeyedTable(spark, str(tmp_path), ["key"], newest, compact_every=2)
+def test_upserts_survive_repeats_and_merges(spark, tmp_path, monkeypatch, newest):
+    monkeypatch.setattr("factorloom.sources.store.FAN_IN", 2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], newest)
     expected = {}
     for step, ts in enumerate([5, 3, 9, 9, 1, 2, 4]):
         rows = [(0, ts, step), (step + 1, ts, step)]
@@ -89,7 +94,76 @@ def test_upserts_survive_repeats_and_compaction(spark, tmp_path, newest):
             if not newest or row[1] >= expected.get(row[0], row)[1]:
                 expected[row[0]] = row
         assert rows_of(table.read()) == sorted(expected.values())
-    assert len(table.store.versions()) == 4
+    assert [version.label for version in table.store.versions()] == ["merged", "merged", "step-6"]
+
+
+def test_one_key_is_read_from_one_bucket_of_each_version(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    with session_options(spark, {TASK_ROWS: "800"}):
+        table.upsert(spark.range(1000).withColumn("step", F.lit(1)), "large")
+        table.upsert(spark.range(10).withColumn("step", F.lit(2)), "small")
+    rows = table.read(only=KeySet(spark.range(7, 8), "id"))
+    assert rows_of(rows) == [(7, 2)]
+    assert (len(rows.inputFiles()), len(table.read().inputFiles())) == (2, 17)
+    assert table.read(only=KeySet(spark.range(0), "id")).isEmpty()
+
+
+@pytest.mark.parametrize("restarts", [False, True])
+def test_many_appends_leave_few_versions_and_rewrite_each_row_rarely(spark, tmp_path, restarts):
+    def merge(merged, parts):
+        merged.notes["batches"] = [batch for part in parts for batch in part.notes["batches"]]
+        rewritten.update(merged.notes["batches"])
+
+    store, rewritten = Store(spark, str(tmp_path)), Counter()
+    for batch in range(100):
+        store = Store(spark, str(tmp_path)) if restarts else store
+        with store.append(f"batch-{batch}", merge) as version:
+            version.notes["batches"] = [batch]
+        assert store.find(f"batch-{batch}") and len(list(tmp_path.glob("_published/0*"))) <= 15
+    assert [batch for one in store.versions() for batch in one.notes["batches"]] == [*range(100)]
+    assert max(rewritten.values()) == 2
+    n_folders = len(list(tmp_path.glob("version=*")))
+    assert n_folders == store.latest().number if restarts else n_folders < 25
+
+
+def replace_numbers(spark, folder, table, values):
+    with replace_result(spark, str(folder)) as result:
+        result.write(table, frame(spark, [(value,) for value in values], "n int"))
+        result.write("inverses", result.read(table).selectExpr("1 / n AS inverse"))
+
+
+def test_a_result_is_replaced_whole_or_not_at_all_and_nothing_is_lost(spark, tmp_path):
+    folder = tmp_path / "out"
+    replace_numbers(spark, folder, "old", [1])
+    (folder / "notes.txt").write_text("not ours")
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        replace_numbers(spark, folder, "old", [0])
+    assert rows_of(spark.read.parquet(f"{folder}/table=old")) == [(1,)]
+
+    replace_numbers(spark, folder, "new", [2])
+    names = {path.name for path in folder.glob("[a-z]*")}
+    assert names == {"notes.txt", "table=new", "table=inverses"}
+    assert rows_of(spark.read.parquet(f"{folder}/table=inverses")) == [(0.5,)]
+    assert rows_of(spark.read.parquet(f"{folder}.runs/*/replaced/table=old")) == [(1,)]
+
+
+def test_a_move_that_fails_is_undone(spark, tmp_path, monkeypatch):
+    def move(source, target, works=Location.move_to):
+        if source.absolute().endswith("new/table=numbers"):
+            raise OSError("refused")
+        works(source, target)
+
+    replace_numbers(spark, tmp_path / "out", "numbers", [1])
+    monkeypatch.setattr(Location, "move_to", move)
+    with pytest.raises(OSError, match="refused"):
+        replace_numbers(spark, tmp_path / "out", "numbers", [2])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/table=inverses")) == [(1.0,)]
+
+
+def test_a_result_never_displaces_what_no_run_wrote(spark, tmp_path):
+    (tmp_path / "out" / "table=numbers").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="table=numbers"):
+        replace_numbers(spark, tmp_path / "out", "numbers", [1])
 
 
 def test_a_new_model_replaces_the_old_one_whole(spark, tmp_path):
@@ -161,13 +235,16 @@ def test_both_of_sparks_classes_load_an_exported_model(spark, tmp_path):
     assert older.recommendProducts(2, 10) == [(2, 9, 4.25)]
 
 
-def test_an_export_refuses_wide_ids_and_occupied_folders(spark, tmp_path):
-    wide = FactorModel(factors(spark, {1: [1]}), factors(spark, {2**31: [1]}))
-    with pytest.raises(ValueError, match=f"item {2**31}"):
-        write_spark_model(wide, str(tmp_path))
-    (tmp_path / "notes.txt").write_text("not ours")
-    with pytest.raises(FileExistsError):
-        write_spark_model(model_of(spark, 1.0), str(tmp_path))
+def test_an_export_replaces_an_earlier_one_and_gives_wide_ids_free_numbers(spark, tmp_path):
+    items = {2**31: [1.0], -(2**40): [2.0], -(2**31): [3.0], 5: [0.0]}
+    model, folder = FactorModel(factors(spark, {1: [1]}), factors(spark, items)), f"{tmp_path}/out"
+    write_spark_model(model_of(spark, 7.0, 7.0), folder)
+    write_spark_model(model, folder)
+    stand_ins = dict(read_stand_ins(spark, folder, "item").collect())
+    assert stand_ins == {-(2**40): 1 - 2**31, 2**31: 2 - 2**31}
+    loaded = dict(ALSModel.load(folder).itemFactors.collect())
+    assert loaded == {stand_ins.get(key, key): vector for key, vector in items.items()}
+    assert rows_of(read_spark_model(spark, folder).stacked()) == rows_of(model.stacked())
 
 
 def test_scratch_work_goes_to_the_folder_that_the_session_names(spark):

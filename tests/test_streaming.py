@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -9,12 +10,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from factorloom.model import FactorModel
 from factorloom.operators.parsing import RATING_COLUMNS
 from factorloom.operators.profiling import one_row_per_dim
 from factorloom.plans import streams, streams_sql
-from factorloom.settings import SHUFFLE_WIDTH, FitSettings
+from factorloom.plans.shared_sql import USABLE
+from factorloom.settings import FitSettings
 from factorloom.sources.metrics import read_metrics
+from factorloom.sources.models import ModelStore
 from factorloom.sources.tables import SCHEMAS, Tables
 from factorloom.sources.text import stream_lines
 from factorloom.sources.topic import archived_messages, from_kafka_records
@@ -22,10 +27,11 @@ from factorloom.streaming.fold_in import FoldInStream
 from factorloom.streaming.history import HistoryMirror
 from factorloom.streaming.ingest import HistoryLoader, LatestRatings, MessageIngest, MessageLog
 from factorloom.streaming.monitoring import DailyCounts, ErrorMonitor, TopicHealth
-from factorloom.streaming.refit import RefitStream, RestartDrill
-from factorloom.streaming.serving import RequestServer
+from factorloom.streaming.refit import RefitStream
+from factorloom.streaming.serving import RatedItems, RequestServer
+from factorloom.streaming.uptake import ListUptake, requests_and_messages
 from tests import brute_force as brute
-from tests.support import assert_close, assert_same_rows, frame, rows_of, run_sql, session_options
+from tests.support import assert_close, assert_same_rows, factors, frame, rows_of, run_sql
 
 QUICK = FitSettings(rank=2, iterations=1)
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
@@ -36,6 +42,13 @@ def tables(spark, odd_dir):
     return Tables(spark, odd_dir)
 
 
+@pytest.fixture
+def models(spark, tables, tmp_path):
+    store = ModelStore(spark, f"{tmp_path}/model")
+    store.publish(tables.saved_model())
+    return store
+
+
 @pytest.fixture
 def run_in_disorder(spark, odd_dir, tmp_path):
     """Deliver a table's shuffled rows in three parts, to a new job each time."""
@@ -91,7 +104,7 @@ def test_daily_counts(run_in_disorder, odd_dir):
     assert_same_rows(result, run_sql(odd_dir, streams_sql.STREAM_DAILY_COUNTS))
 
 
-def test_topic_health_counts_a_message_once_however_late_it_comes_again(spark, send, tmp_path):
+def test_topic_health_counts_a_message_once_however_late_it_comes(spark, send, tmp_path):
     class DiesAfterItsBatch(TopicHealth):
         def process(self, batch, label):
             super().process(batch, label)
@@ -102,18 +115,15 @@ def test_topic_health_counts_a_message_once_however_late_it_comes_again(spark, s
         DiesAfterItsBatch(spark, f"{tmp_path}/out").catch_up(send({1: "1,1,1", 2: "no rating"}))
     job = TopicHealth(spark, f"{tmp_path}/out")
     job.catch_up(send({3: "1,1,1"}, evening))
-    send({1: "1,1,1"})
+    send({1: "1,1,1", 2**52: "1,1,1"})
     job.catch_up(send({3: "1,1,1", 4: "1,1,1"}, evening))
     first, last = int(NOON.timestamp()), int(evening.timestamp())
-    assert rows_of(job.table.read()) == [(first, "arity", 1), (first, "ok", 1), (last, "ok", 2)]
+    assert rows_of(job.counts.read()) == [(first, "arity", 1), (first, "ok", 2), (last, "ok", 2)]
 
 
-def test_topic_health_sizes_its_state_by_cores_and_leaves_the_session_alone(spark, send, tmp_path):
-    with session_options(spark, {SHUFFLE_WIDTH: "5000"}):
-        TopicHealth(spark, f"{tmp_path}/out").catch_up(send({1: "1,1,1"}))
-        assert spark.conf.get(SHUFFLE_WIDTH) == "5000"
-    partitions = list(tmp_path.glob("out/_checkpoint/state/0/[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
+def test_topic_health(run_in_disorder, odd_dir):
+    result = run_in_disorder("topic_messages", TopicHealth).counts.read()
+    assert_same_rows(result, run_sql(odd_dir, streams_sql.STREAM_TOPIC_HEALTH))
 
 
 def test_latest_ratings(run_in_disorder, odd_dir):
@@ -121,27 +131,70 @@ def test_latest_ratings(run_in_disorder, odd_dir):
     assert_same_rows(result, run_sql(odd_dir, streams_sql.STREAM_LATEST_RATINGS))
 
 
-def test_error_monitor(run_in_disorder, odd_dir, tables):
-    result = run_in_disorder("ratings", ErrorMonitor, tables.saved_model()).read()
+def test_error_monitor(run_in_disorder, odd_dir, models):
+    result = run_in_disorder("ratings", ErrorMonitor, models).read()
     assert_same_rows(result, run_sql(odd_dir, streams_sql.STREAM_ERROR_MONITOR))
 
 
-def test_requests_are_answered_once(run_in_disorder, odd_dir, tables):
-    model = tables.saved_model()
-    job = run_in_disorder("user_requests", RequestServer, model, lambda: tables.read("ratings"))
-    assert_same_rows(job.read(), run_sql(odd_dir, streams_sql.STREAM_SERVE_REQUESTS))
+def test_requests_are_answered_once(spark, run_in_disorder, odd_dir, tables, models, tmp_path):
+    rated = RatedItems(spark, f"{tmp_path}/rated")
+    rated.replay(tables.read("ratings"), -F.col("batch_id"))
+    answers = run_in_disorder("user_requests", RequestServer, models, rated).read()
+    expected = run_sql(odd_dir, streams_sql.STREAM_SERVE_REQUESTS)
+    assert_same_rows(answers.drop("model_label", "model_number"), expected)
 
 
-def test_a_running_server_sees_ratings_that_were_stored_after_its_start(spark, tables, tmp_path):
-    rated = []
-    job = RequestServer(
-        spark, str(tmp_path), tables.saved_model(), lambda: frame(spark, rated, SCHEMAS["ratings"])
-    )
+def test_a_running_server_sees_ratings_that_were_stored_after_its_start(spark, models, tmp_path):
+    rated, items = RatedItems(spark, f"{tmp_path}/rated"), []
+    job = RequestServer(spark, f"{tmp_path}/out", models, rated)
+    for number in (1, 2):
+        job.process(frame(spark, [(number, NOON, 5, 1, [])], SCHEMAS["user_requests"]), str(number))
+        items.append(rows_of(job.read())[-1][2])
+        rated.process(frame(spark, [(5, items[-1], 4.0, 1, 1)], SCHEMAS["ratings"]), str(number))
+    assert items[0] != items[1]
+
+
+def test_a_model_published_in_mid_stream_serves_and_is_judged_from_then_on(spark, tmp_path):
+    models = ModelStore(spark, f"{tmp_path}/model")
+    server = RequestServer(spark, f"{tmp_path}/served", models)
+    monitor = ErrorMonitor(spark, f"{tmp_path}/judged", models)
     for number in (1, 2):
-        request = frame(spark, [(number, NOON, 5, 1, [])], SCHEMAS["user_requests"])
-        job.process(request, f"batch-{number}")
-        rated.append((5, rows_of(job.read())[-1][2], 4.0, 1, 1))
-    assert rated[0] != rated[1]
+        model = FactorModel(factors(spark, {5: [1]}), factors(spark, {number: [number]}))
+        ModelStore(spark, f"{tmp_path}/model").publish(model, label=f"night-{number}")
+        request, rating = (number, NOON, 5, 1, []), (5, 2, 2.0, 3600 * number, 1)
+        server.process(frame(spark, [request], SCHEMAS["user_requests"]), str(number))
+        monitor.process(frame(spark, [rating], SCHEMAS["ratings"]), str(number))
+    assert rows_of(server.read()) == [(1, 1, 1, 1.0, "night-1", 1), (2, 1, 2, 2.0, "night-2", 2)]
+    assert rows_of(monitor.read()) == [(3600, 0, 1, None), (7200, 1, 0, 0.0)]
+
+
+def test_each_request_is_answered_by_the_model_of_its_day(spark, sample_dir):
+    def stored(vectors):
+        return {key: x.astype(np.float32).astype(float) for key, x in vectors.items()}
+
+    answers = streams.stream_serve_newest_model(spark, sample_dir).toPandas()
+    ratings = run_sql(sample_dir, f"FROM {USABLE}").to_pandas()
+    saved = brute.saved_vectors(sample_dir, "user")
+    days = "SELECT DISTINCT request_id, user_id, requested_at::DATE AS day FROM user_requests"
+    for day, requests in run_sql(sample_dir, days).to_pandas().groupby("day"):
+        earlier = ratings[ratings.ts < (day - date(1970, 1, 1)).total_seconds()]
+        items = stored(brute.solve(earlier, "item", saved))
+        users = stored(brute.solve(earlier, "user", items))
+        asking = {key: users[user] for key, user, _ in requests.to_numpy() if user in users}
+        expected = brute.top_lists(asking, items, decimals=6).sort_values(["id", "list_rank"])
+        found = answers[answers.model_day == day].drop(columns="model_day")
+        found = found.sort_values(["request_id", "list_rank"])
+        np.testing.assert_allclose(found, expected, rtol=0, atol=2e-6)
+
+
+def test_uptake_is_the_same_in_any_order_of_arrival(spark, tables, odd_dir, tmp_path):
+    both = requests_and_messages(tables.read("user_requests"), tables.read("topic_messages"))
+    for number, part in enumerate(both.randomSplit([1.0, 1.0, 1.0], seed=0)):
+        job = ListUptake(spark, str(tmp_path), tables.saved_model(), window_seconds=30)
+        for _ in range(2):
+            job.process(part, f"batch-{number}")
+    expected = run_sql(odd_dir, streams_sql.STREAM_LIST_UPTAKE.replace("24 HOUR", "30 SECOND"))
+    assert_same_rows(job.outcomes.read(), expected)
 
 
 def test_fold_in(spark, run_in_disorder, odd_dir, tables):
@@ -172,23 +225,29 @@ def test_each_history_file_is_loaded_once(spark, history, tmp_path):
     assert (Path(file_name).name, line) == ("first.log", "not a rating")
 
 
-def test_the_mirror_parses_only_new_files_unless_an_old_one_changed(spark, history, tmp_path):
+def test_the_mirror_parses_only_new_and_changed_files(spark, history, tmp_path, monkeypatch):
     def refreshed(label):
+        """The label of the last version, the users that it parsed, and all users."""
         mirror = HistoryMirror(spark, str(tmp_path / "out"), str(history))
         mirror.refresh(label)
-        assert mirror.count() == mirror.read().count()
-        return mirror.store.latest().label, mirror.store.latest().read("ratings").count(), mirror
-
-    assert refreshed("start")[:2] == refreshed("unchanged")[:2] == ("start", 2)
+        for table in ("ratings", "quarantine"):
+            assert mirror.count(table) == mirror.read(table).count()
+        last = mirror.store.latest()
+        parsed, current = rows_of(last.read("ratings")), rows_of(mirror.read())
+        return last.label, [row[0] for row in parsed], [row[0] for row in current]
+
+    monkeypatch.setattr("factorloom.sources.store.FAN_IN", 2)
+    assert refreshed("start") == refreshed("unchanged") == ("start", [1, 1], [1, 1])
     (history / "odd [1] {a,b}* 50%.log").write_text("2,1,5\n")
-    (history / "empty.log").touch()
-    assert refreshed("added")[:2] == ("added", 1) and refreshed("added")[2].count() == 3
-    (history / "empty.log").write_text("3,1,5\n")
-    assert refreshed("filled")[2].count() == 4
-    (history / "first.log").write_text("4,1,5\n")
-    label, n_parsed, mirror = refreshed("rewritten")
-    assert (label, n_parsed, mirror.count("quarantine")) == ("rewritten", 3, 0)
-    assert [row[0] for row in rows_of(mirror.read())] == [2, 3, 4]
+    os.utime(history / "odd [1] {a,b}* 50%.log", (0, 0))
+    (history / "growing.log").touch()
+    assert refreshed("added") == refreshed("added") == ("added", [2], [1, 1, 2])
+    (history / "growing.log").write_text("3,1,5\n")
+    assert refreshed("filled") == ("filled", [3], [1, 1, 2, 3])
+    (history / "growing.log").write_text("3,1,5\n4,1,5\n")
+    assert refreshed("grown") == ("grown", [3, 4], [1, 1, 2, 3, 4])
+    (history / "first.log").unlink()
+    assert refreshed("cleaned") == ("cleaned", [], [2, 3, 4])
 
 
 def test_refit_starts_before_the_shipper_has_delivered_anything(spark, send, tmp_path):
@@ -232,14 +291,14 @@ def test_a_model_with_fewer_users_than_dimensions_is_no_warm_start(spark, send,
     assert job.models.settings().iterations == 2
 
 
-def test_a_long_refit_stream_compacts_its_log_and_still_knows_old_messages(
+def test_a_long_refit_stream_merges_its_log_and_still_knows_old_messages(
     spark, send, history, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr("factorloom.streaming.refit.MOST_LIVE_VERSIONS", 1)
+    monkeypatch.setattr("factorloom.sources.store.FAN_IN", 2)
     job = RefitStream(spark, str(tmp_path / "out"), str(history), QUICK)
     for messages in ({1: "2,1,5,9"}, {2: "no rating"}, {1: "2,1,5,9", 2: "no rating", 3: "3,1,5"}):
         job.catch_up(send(messages))
-    assert [version.label for version in job.log.store.versions()] == ["compaction", "batch-2"]
+    assert [version.label for version in job.log.store.versions()] == ["merged", "batch-2"]
     assert [row[0] for row in rows_of(job.log.read())] == [1, 2, 3]
     assert job.models.load().users.frame.count() == 3
 
@@ -251,13 +310,16 @@ def test_a_batch_that_runs_again_adds_no_rows_and_no_model(spark, send, history,
         def process(self, batch, label):
             seen.append(label)
             super().process(batch, label)
+            if len(seen) == 1:
+                raise InterruptedError("killed")
 
     stream = send({1: "2,1,5,9"})
-    RestartDrill(spark, output, str(history), QUICK).catch_up(stream)
+    with pytest.raises(Exception, match="killed"):
+        Watched(spark, output, str(history), QUICK).catch_up(stream)
     job = Watched(spark, output, str(history), QUICK)
     published = job.models.current().name
     job.catch_up(stream)
-    assert seen == ["batch-0"]
+    assert seen == ["batch-0"] * 2
     assert [version.name for version in job.models.store.versions()] == [published]
     assert job.training_rows().count() == 3
 
@@ -290,6 +352,14 @@ def test_a_running_stream_takes_messages_as_they_come(spark, send, tmp_path):
     assert [row[0] for row in rows_of(job.log.read())] == [1, 2]
 
 
+def test_a_stream_runs_every_six_seconds_unless_told_otherwise(spark, send, tmp_path):
+    running = MessageIngest(spark, str(tmp_path / "out")).start(send({}))
+    try:
+        assert running._jsq.streamingQuery().trigger().intervalMs() == 6000
+    finally:
+        running.stop()
+
+
 def test_a_timed_stop_lets_the_batch_under_way_finish(spark, send, tmp_path):
     class Slow(MessageIngest):
         def process(self, batch, label):
