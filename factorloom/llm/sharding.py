@@ -10,11 +10,11 @@ from factorloom.llm.prefix_sums import with_prefix_sums
 from factorloom.operators.joins import lookup
 from factorloom.workspace import checkpoint
 
-_SHARD_ROW_BYTES = 32
+_ROW_BYTES = 96
 
 
 def assign_shards(documents: DataFrame, n_shards: int) -> DataFrame:
-    """Give each of (doc_id, text) its `size`, `text_crc32`, `shard` and gapless `slot` in the shard.
+    """Give each of (doc_id, text) its `size`, `text_crc32`, `shard` and gapless `slot` there.
 
     The documents are lined up by id, except that copies of a text follow its first document. The
     line is cut at equal distances in bytes, so every shard is within one largest document of the
@@ -42,7 +42,7 @@ def assign_shards(documents: DataFrame, n_shards: int) -> DataFrame:
     cut = placed.withColumn("shard", F.expr(f"INT({middle} * {n_shards} DIV {2 * max(total, 1)})"))
     starts = cut.groupBy("shard").agg(F.min("position").alias("start"))
     slot = (F.col("position") - F.col("start")).alias("slot")
-    return lookup(cut, starts, ["shard"], table_bytes=n_shards * _SHARD_ROW_BYTES).select(
+    return lookup(cut, starts, ["shard"], table_bytes=n_shards * _ROW_BYTES).select(
         "doc_id", "size", "text_crc32", "shard", slot
     )
 
@@ -71,19 +71,23 @@ def _in_units(sized: DataFrame) -> DataFrame:
     A unit's last row carries all its weight, which gives all of its rows the same offset.
     """
     same_text = ["digest", "text_crc32", "size"]
-    groups = sized.groupBy(*same_text).agg(
-        F.min("doc_id").alias("first_id"),
-        F.max("doc_id").alias("last_id"),
-        F.sum("size").alias("group_size"),
+    copied = checkpoint(
+        sized.groupBy(*same_text)
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.max("doc_id").alias("last_id"),
+            F.sum("size").alias("group_size"),
+        )
+        .where(F.col("first_id") < F.col("last_id"))
     )
-    is_divided = F.col("group_size") > (sized.agg(F.max("size")).first()[0] or 0)
-    unit_size = F.when(is_divided, F.col("size")).otherwise(F.col("group_size"))
-    ends_unit = is_divided | (F.col("doc_id") == F.col("last_id"))
-    return lookup(sized, groups, same_text).select(
+    stays_whole = F.col("group_size") <= (sized.agg(F.max("size")).first()[0] or 0)
+    unit_size = F.when(stays_whole, F.col("group_size")).otherwise(F.col("size"))
+    unit_goes_on = stays_whole & (F.col("doc_id") < F.col("last_id"))
+    return lookup(sized, copied, same_text, "left", table_bytes=copied.count() * _ROW_BYTES).select(
         "doc_id",
         "size",
         "text_crc32",
-        "first_id",
+        F.coalesce("first_id", "doc_id").alias("first_id"),
         unit_size.alias("unit_size"),
-        F.when(ends_unit, unit_size).otherwise(0).alias("weight"),
+        F.when(unit_goes_on, 0).otherwise(unit_size).alias("weight"),
     )
