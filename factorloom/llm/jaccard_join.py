@@ -7,11 +7,8 @@ transpose. Most of that product is never computed:
 2. Columns are ordered by their frequency in the corpus. Two rows that are similar enough must meet
    in the rarest few columns of both, their prefixes, whose lengths follow from their sizes. A row
    whose prefix is all its own is discarded.
-3. The other rows are cut into blocks of bounded size, like rows side by side. A row enters the tile
-   of its block and another only if their prefixes meet and their sizes allow a link.
-4. Each tile multiplies its two blocks, and keeps the overlaps that reach the bound for their sizes.
-
-Every pair belongs to exactly one tile, and a large group of near copies spreads over many tiles.
+3. The other rows are multiplied block by block, and only where their prefixes meet. Each tile keeps
+   the overlaps that reach the bound for their two sizes.
 """
 
 from __future__ import annotations
@@ -21,23 +18,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.components import connected_components
+from factorloom.llm.blocked_product import BlockedProduct
 from factorloom.llm.corpus import identified_texts
-from factorloom.llm.kernels.overlaps import link_tile
-from factorloom.llm.kernels.shingles import (
-    CLASS_SHIFT,
-    MOST_BUCKETS,
-    ShingleExchange,
-    cut_prefixes,
-    take_census,
-)
-from factorloom.llm.prefix_sums import with_prefix_sums
+from factorloom.llm.kernels.shingles import MOST_BUCKETS, ShingleExchange, cut_prefixes, take_census
 from factorloom.operators.joins import lookup
-from factorloom.settings import compute_partitions, task_rows
+from factorloom.settings import task_rows
 from factorloom.workspace import checkpoint
 
 _MOST_HOT_TAGS = 2**18
-_ROUTE_BYTES = 80
 _CENSUS = (
     "doc_id long, n_shingles long, digest array<long>, frequent array<struct<tag:int,count:long>>"
 )
@@ -45,7 +33,11 @@ _PACKET = "bucket int, doc_ids array<long>, lengths array<int>"
 
 
 def jaccard_join(
-    documents: DataFrame, width: int = 5, percent: int = 80, block_rows: int = 1024
+    documents: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    count_links: bool = True,
+    block_rows: int = 1024,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for each of (doc_id, text).
 
@@ -54,6 +46,10 @@ def jaccard_join(
     at least `percent` percent of their union, so a tie links. `component_id` is the lowest id that
     links lead to, and `n_links` counts a document's direct partners, its copies among them.
 
+    Counting takes time for every link between different sets, which in a group of near copies is
+    the square of its size. Without `count_links` that column is left out, and the same components
+    are found without comparing most documents that are known to be connected.
+
     A text that is null or has no word has an empty set and no link. An id must name one text:
     repeated rows count once, and rows without an id are left out. Shingles are compared by 64-bit
     hashes. `block_rows` bounds the blocks of the product and never changes the result.
@@ -70,26 +66,18 @@ def jaccard_join(
     )
 
     prefixes = _prefixes(texts, sets, _plan_exchange(census, width), percent)
-    routes = _routes(_in_blocks(prefixes, block_rows), percent)
-    linked = _multiply_tiles(texts, routes, width, percent)
+    product = BlockedProduct(texts, prefixes, width, percent, block_rows)
+    linked = product.count_links() if count_links else product.find_components()
 
-    components = connected_components(linked.select("doc_id", "lowest")).toDF("doc_id", "lowest")
-    degrees = linked.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
     classes = (
-        sets.join(components, "doc_id", "left")
-        .join(degrees, "doc_id", "left")
-        .select(
-            "digest",
-            F.coalesce("lowest", "doc_id").alias("component_id"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
-        )
-    )
-    return lookup(members, classes, ["digest"], "left", skewed_like=census).select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        sets.join(linked, "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+        .drop("doc_id", "n_shingles")
     )
+    columns = ["doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id"]
+    if count_links:
+        columns.append("coalesce(n_links, 0) + coalesce(n_copies - 1, 0) AS n_links")
+    return lookup(members, classes, ["digest"], "left", skewed_like=census).selectExpr(*columns)
 
 
 def _plan_exchange(census: DataFrame, width: int) -> ShingleExchange:
@@ -127,47 +115,3 @@ def _prefixes(
             "doc_id long, n_shingles long, n_copies long, prefix array<long>",
         )
     )
-
-
-def _in_blocks(prefixes: DataFrame, block_rows: int) -> DataFrame:
-    """Add a `block`. Sets are lined up by the most frequent column of their prefix."""
-    top_class = F.shiftleft(F.shiftright(F.element_at("prefix", -1), CLASS_SHIFT), CLASS_SHIFT)
-    anchor = F.array_min(F.filter("prefix", lambda column: column >= top_class))
-    # Long documents take the room of several, which bounds a block's entries as well as its rows.
-    room = F.expr("(n_shingles + 1023) DIV 1024")
-    rows = prefixes.withColumns({"anchor": anchor, "room": room})
-    placed, _ = with_prefix_sums(rows, ["anchor", "n_shingles", "doc_id"], "room")
-    return placed.select(*prefixes.columns, F.expr(f"offset DIV {block_rows}").alias("block"))
-
-
-def _routes(blocked: DataFrame, percent: int) -> DataFrame:
-    """For each set, the blocks (`others`) that hold a set it could be linked with."""
-    entries = blocked.withColumn("column", F.explode("prefix")).drop("prefix")
-    holders = entries.groupBy("column", F.col("block").alias("other")).agg(
-        F.min("n_shingles").alias("smallest"),
-        F.max("n_shingles").alias("largest"),
-        F.count("*").alias("n_holders"),
-    )
-    return checkpoint(
-        lookup(entries, holders, ["column"])
-        .where("other != block OR n_holders > 1")
-        .where(100 * F.col("largest") >= percent * F.col("n_shingles"))
-        .where(100 * F.col("n_shingles") >= percent * F.col("smallest"))
-        .groupBy("doc_id", "n_copies", "block")
-        .agg(F.collect_set("other").alias("others"))
-    )
-
-
-def _multiply_tiles(texts: DataFrame, routes: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, lowest, n_links) for each set in each tile in which it has a link."""
-    route_bytes = routes.agg(F.sum(_ROUTE_BYTES + 8 * F.size("others"))).first()[0] or 0
-    return checkpoint(
-        lookup(texts, routes, ["doc_id"], table_bytes=route_bytes)
-        .select("doc_id", "text", "n_copies", "block", F.explode("others").alias("other"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(compute_partitions(texts.sparkSession), "low", "high")
-        .groupBy("low", "high")
-        .applyInArrow(
-            lambda rows: link_tile(width, percent, rows), "doc_id long, lowest long, n_links long"
-        )
-    )

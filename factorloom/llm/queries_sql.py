@@ -49,10 +49,7 @@ WITH RECURSIVE split AS (
     UNION
     SELECT reached.doc_id, partner FROM reached JOIN links ON links.doc_id = other
 )
-SELECT
-    doc_id,
-    n_shingles,
-    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
-FROM sizes
+SELECT doc_id, n_shingles, min(other) AS component_id
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY ALL
 """

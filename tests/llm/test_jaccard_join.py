@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from factorloom.llm import blocked_product
 from factorloom.llm.components import connected_components
 from factorloom.llm.jaccard_join import jaccard_join
 from factorloom.llm.kernels.overlaps import Incidence, overlap_counts
@@ -82,6 +83,28 @@ def test_small_blocks_hot_shingles_and_lost_executors_change_nothing(spark, text
         assert rows_of(joined) == compare_all_pairs(texts)
 
 
+@pytest.mark.parametrize("block_rows", [2, 9])
+def test_components_are_the_same_without_counting_links(spark, texts, block_rows):
+    draw, words = random.Random(1), prose(4, 60).split()
+    # Drafts of one text that are so far apart that most links join distant blocks.
+    drafts = [" ".join(word if draw.random() > 0.03 else "x" for word in words) for _ in range(150)]
+    joined = jaccard_join(documents_of(spark, texts + drafts), 5, 80, False, block_rows)
+    assert rows_of(joined) == [row[:3] for row in compare_all_pairs(texts + drafts)]
+
+
+def test_each_of_many_near_copies_enters_only_a_few_tiles(spark, monkeypatch):
+    def watched(*arguments, routes_of=blocked_product._routes):
+        routes = routes_of(*arguments)
+        n_tiles.extend(len(row.others) for row in routes.collect())
+        return routes
+
+    n_tiles, text = [], prose(5, 100)
+    monkeypatch.setattr(blocked_product, "_routes", watched)
+    documents = documents_of(spark, [f"{text} {at}" for at in range(1000)])
+    joined = jaccard_join(documents, count_links=False, block_rows=20)
+    assert {row.component_id for row in joined.collect()} == {0} and sum(n_tiles) <= 3 * 1000
+
+
 def test_repeated_rows_count_once_and_rows_without_an_id_not_at_all(spark, texts):
     documents = documents_of(spark, texts).select("doc_id", "text")
     nameless = documents.selectExpr("NULL", "text")
