@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -64,6 +65,11 @@ class PieceTable:
         places = self._keys.find(hashes)
         return places >= 0, self._ids[places]
 
+    def probe_one(self, spelling: bytes) -> int | None:
+        """The piece that is spelled so, else `NO_PIECE` if one starts so, else None."""
+        [is_prefix], [piece] = self.probe(np.array([reduce(_extended_one, spelling, 0)], np.uint64))
+        return int(piece) if is_prefix else None
+
     def gains(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """What each piece adds to the score of a path whose last piece is `previous`.
 

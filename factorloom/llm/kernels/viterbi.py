@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from array import array
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +15,8 @@ from factorloom.llm.kernels.runs import changes
 from factorloom.llm.kernels.words import surrounded, to_binary, utf8
 
 _WORDS_AT_ONCE = 2**13
+# A step over arrays costs as much as many plain ones, too much for a few very long words to share.
+_LONG_WORD_BYTES, _FEWEST_LONG_WORDS = 1024, 32
 
 
 class PieceCodec:
@@ -53,7 +58,10 @@ class PieceCodec:
         encoded = [pa.array([], pa.list_(pa.int32()))]
         for alike in np.split(order, firsts)[1:]:
             columns = data[offsets[alike] + np.arange(lengths[alike[0]])[:, None]]
-            encoded.append(_trace_back(*self._best_paths(columns)))
+            if len(columns) > _LONG_WORD_BYTES and len(alike) < _FEWEST_LONG_WORDS:
+                encoded += [self._best_long_path(word.tobytes()) for word in columns.T]
+            else:
+                encoded.append(_trace_back(*self._best_paths(columns)))
         return pa.concat_arrays(encoded).take(np.argsort(order))
 
     def _best_paths(self, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +103,33 @@ class PieceCodec:
             owners, starts, hashes = owners[alive], starts[alive], hashes[alive]
         return last_pieces, backpointers
 
+    def _best_long_path(self, word: bytes) -> pa.ListArray:
+        """The same search for one word, such as a gene sequence, remembering each lookup."""
+        table = self._table
+        probe = cache(table.probe_one)
+        gain = cache(lambda *pair: table.gains(*np.array(pair)[:, None]).item())
+        scores, last_pieces, backpointers = array("d", [0]), array("i", [NO_PIECE]), array("i", [0])
+        starts: list[int] = []
+        for end, value in enumerate(word, start=1):
+            found = {start: probe(word[start:end]) for start in (*starts, end - 1)}
+            starts = [start for start, piece in found.items() if piece is not None]
+            options = (
+                (scores[start] + gain(last_pieces[start], found[start]), start, found[start])
+                for start in starts
+                if found[start] != NO_PIECE
+            )
+            best = max(options, default=(FORBIDDEN,))
+            if best[0] == FORBIDDEN:
+                best = scores[-1] + table.byte_score, end - 1, table.byte_ids[value]
+            for column, entry in zip((scores, backpointers, last_pieces), best):
+                column.append(entry)
+
+        path, end = [], len(word)
+        while end:
+            path.append(last_pieces[end])
+            end = backpointers[end]
+        return pa.array([path[::-1]], pa.list_(pa.int32()))
+
 
 def _trace_back(last_pieces: np.ndarray, backpointers: np.ndarray) -> pa.ListArray:
     on_path = np.zeros(last_pieces.shape, dtype=bool)

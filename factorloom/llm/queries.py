@@ -68,12 +68,13 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids, and whether decoding them restores its text."""
-    return encode(read_table(spark, folder, "documents"), load_codec(spark, default_tokenizer()))
+    return encode(read_table(spark, folder, "documents"), load_codec(default_tokenizer()))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, linked by sharing 80% of their 5-word shingles."""
-    return jaccard_join(read_table(spark, folder, "documents"), width=5, percent=80)
+    documents = read_table(spark, folder, "documents")
+    return jaccard_join(documents, width=5, percent=80, count_links=False)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

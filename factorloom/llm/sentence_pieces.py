@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -25,14 +25,13 @@ _SPACE_MARK = "▁"
 _SLICE_BYTES = 2**23
 
 
-def load_codec(spark: SparkSession, path: str) -> PieceCodec:
-    """Read the vocabulary of a SentencePiece model with byte fallback, from wherever Spark can.
+def load_codec(path: str) -> PieceCodec:
+    """Read the vocabulary of a SentencePiece model with byte fallback. Executors need no copy.
 
     Scores that are all whole numbers are merge ranks. Texts get the usual leading space, but are
     not normalized, so that they can be restored.
     """
-    content = spark.read.format("binaryFile").load(path).first()["content"]
-    model = SentencePieceProcessor(model_proto=bytes(content))
+    model = SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
     byte_ids = [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
     if not all(map(model.is_byte, byte_ids)):

@@ -23,8 +23,8 @@ UNIGRAMS = {" ": -2.1, "a": -1.3, "b": -1.7, " a": -3.9, "ab": -2.2, "ba": -2.9,
 
 
 @pytest.fixture(scope="module")
-def codec(spark):
-    return load_codec(spark, default_tokenizer())
+def codec():
+    return load_codec(default_tokenizer())
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,12 @@ def test_a_merge_model_gives_the_ids_of_the_library(codec, library):
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_very_long_words_get_the_ids_of_the_library(codec, library):
+    genes = "".join(random.Random(0).choices("ACGT", k=50_000))
+    texts = [genes, "a" * 50_001, " " * 5000, "的" * 2000, "🙂" * 2000]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_odd_rows(spark, codec, library):
     texts = [None, "", " ", "same", "same", prose(1, 300_000), "x" * 3000]
     documents = documents_of(spark, texts)
