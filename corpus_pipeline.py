@@ -34,7 +34,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the document with the lowest id in each group of exact and near copies."""
-    copies = jaccard_join(docs, width=5, percent=80).where(F.col("component_id") != F.col("doc_id"))
+    groups = jaccard_join(docs, width=5, percent=80, count_links=False)
+    copies = groups.where(F.col("component_id") != F.col("doc_id"))
     return without_documents(one_row_per_id(docs), copies)
 
 
@@ -45,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every text into token ids, and check that they decode to it again."""
-    return encode(docs, load_codec(spark, default_tokenizer()))
+    return encode(docs, load_codec(default_tokenizer()))
 
 
 STAGES = [
