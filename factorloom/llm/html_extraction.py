@@ -21,13 +21,14 @@ from factorloom.llm.kernels.page_layouts import lay_out_pages
 from factorloom.workspace import checkpoint
 
 
-def practice_pages(spark: SparkSession, n_pages: int = 2000) -> DataFrame:
+def practice_pages(spark: SparkSession, n_pages: int = 8000, seed: int = 0) -> DataFrame:
     """(html, text) of generated pages in many layouts, to fit on alone or with labelled pages."""
-    return spark.range(n_pages).toDF("seed").mapInArrow(lay_out_pages, "html string, text string")
+    seeds = spark.range(seed * 2**32, seed * 2**32 + n_pages).toDF("seed")
+    return seeds.mapInArrow(lay_out_pages, "html string, text string")
 
 
 def fit_extractor(
-    labelled: DataFrame, sample_nodes: int = 200_000, n_trees: int = 60, seed: int = 0
+    labelled: DataFrame, sample_nodes: int = 130_000, n_trees: int = 80, seed: int = 0
 ) -> BoostedTrees:
     """Learn from pages (html, text), where `text` holds the page's main blocks, one per line.
 

@@ -28,7 +28,7 @@ class BoostedTrees:
 
         random = np.random.default_rng(seed)
         edges = np.array([_bin_edges(values) for values in features])
-        bins = np.array([*map(np.searchsorted, edges, features)], dtype=np.uint8)
+        bins = np.array([own.astype(np.uint8) for own in map(np.searchsorted, edges, features)])
         margins = np.zeros(len(labels))
         for tree in range(n_trees):
             chances = sigmoid(margins)

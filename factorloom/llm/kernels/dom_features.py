@@ -13,6 +13,7 @@ from factorloom.llm.kernels.runs import changes
 
 _ARTICLE, _CONTENT = terms.CUE_BITS["article"], terms.CUE_BITS["content"]
 _FEWEST_STORY_CHARS = 250
+_RECORD_BLOCKS = 4
 
 
 def node_features(forest: Forest) -> np.ndarray:
@@ -38,14 +39,18 @@ class _Measures:
         self.depth = forest.above(np.ones(len(forest.nodes)))
         self.root = forest.roots[forest.pages]
         self.is_furniture = forest.cues & terms.FURNITURE > 0
+        self.families = np.where(forest.parents == forest.nodes, -1 - forest.nodes, forest.parents)
         _, twins, n_twins = np.unique(
-            forest.parents * (forest.sorts.max() + 2) + forest.sorts,
+            self.families * (forest.sorts.max() + 2) + forest.sorts,
             return_inverse=True,
             return_counts=True,
         )
         self.n_twins = n_twins[twins]
-        # A box of several blocks among others of its sort, such as a comment or a teaser.
-        self.is_record = (self.n_twins > 1) & (self.n_blocks > 1) & (self.n_titles == 0)
+        self.twin_chars = np.bincount(twins, self.chars * (1 - self.link_share))[twins]
+        self.twin_headings = np.bincount(twins, forest.below(forest.kinds == terms.HEADING))[twins]
+        # One of several small boxes of one sort, such as a comment or a teaser.
+        is_small = (self.n_blocks > 1) & (self.n_blocks <= _RECORD_BLOCKS) & (self.n_titles == 0)
+        self.is_record = is_small & (self.n_twins > 1) & (forest.kinds != terms.SECTION)
 
         self.prose = self._prose()
         self.core = forest.best_of_page(self.prose)
@@ -63,6 +68,8 @@ class _Measures:
             yield self.n_blocks[nodes]
             yield self.n_titles[nodes]
             yield self.n_twins[nodes]
+            yield self.twin_chars[nodes] / np.maximum(self.twin_chars[self.root], 1)
+            yield self.twin_headings[nodes]
             yield forest.kinds[nodes]
             yield (forest.ends[nodes] - nodes) / self.n_blocks[nodes]
         yield self.prose / np.maximum(self.prose[self.core], 1e-30)
@@ -80,7 +87,7 @@ class _Measures:
         for nodes in (self.branch, self.core):
             yield prose_before[nodes] - prose_before[self.root]
         yield forest.above(self.is_furniture & self.on_trunk)
-        for kind in (terms.TITLE, terms.HEADING, terms.PARAGRAPH, terms.QUOTE):
+        for kind in (terms.TITLE, terms.HEADING, terms.CAPTION, terms.PARAGRAPH, terms.QUOTE):
             yield forest.above(forest.kinds == kind)
 
     def siblings(self) -> Iterator[np.ndarray]:
@@ -90,7 +97,7 @@ class _Measures:
         yield self.chars * n_siblings / self.chars[forest.parents]
         yield forest.above(self.is_record & ~self.on_trunk)
 
-        families = np.where(forest.parents == forest.nodes, -1 - forest.nodes, forest.parents)
+        families = self.families
         order = np.argsort(families, kind="stable")
         places = np.argsort(order)
         yield positions_in_runs(changes(families[order]))[places]
@@ -149,5 +156,10 @@ class _Measures:
         unlinked = (forest.chars - forest.link_chars) * weights
         prose = np.bincount(holders, unlinked, len(forest.nodes))
         wider = forest.parents[forest.nearest(self.n_blocks[forest.parents] > self.n_blocks)]
-        beside_title = (self.n_titles[wider] > 0) & (self.chars[wider] < self.chars[self.root])
-        return prose * np.where((self.n_titles > 0) | beside_title, 3, 1)
+        is_part = self.chars[wider] < self.chars[self.root]
+        has_title, has_heading = (
+            (counts > 0) | (counts[wider] > 0) & is_part
+            for counts in (self.n_titles, forest.below(forest.kinds == terms.HEADING))
+        )
+        is_list = forest.kinds == terms.LIST
+        return prose * np.where(has_title, 3, 1 + has_heading) * np.where(is_list, 0.3, 1)

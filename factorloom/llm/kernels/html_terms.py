@@ -28,11 +28,12 @@ ENDS = {
 }
 
 # The kinds of node that the model tells apart. Any other element is a box.
-TEXT, BOX, PARAGRAPH, TITLE, HEADING, LIST, ITEM, TABLE, CELL, QUOTE, SECTION = range(11)
+TEXT, BOX, PARAGRAPH, TITLE, HEADING, CAPTION, LIST, ITEM, TABLE, CELL, QUOTE, SECTION = range(12)
 _KIND_TAGS = {
     PARAGRAPH: "p",
     TITLE: "h1",
-    HEADING: "h2 h3 h4 h5 h6",
+    HEADING: "h2",
+    CAPTION: "h3 h4 h5 h6",
     LIST: "dl ol ul",
     ITEM: "dd dt li",
     TABLE: "table tbody tfoot thead tr",

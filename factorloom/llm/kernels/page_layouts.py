@@ -23,7 +23,7 @@ _OWN_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
-_PARAGRAPH_TAGS = (["p"], [], ["div"], ["p", "div", "div"])
+_PARAGRAPH_TAGS = (["p"], [], ["div"], ['div class="block"'], ["p", "div", "div"])
 
 
 def lay_out_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +42,7 @@ class _Layout:
         self._random = random.Random(seed)
         self._named = self._random.choice((0, 0.6, 1, 1, 1))
         self._by_tag = self._random.choice((0, 0.5, 1))
-        self._paragraph_tags = self._random.choices(_PARAGRAPH_TAGS, (12, 2, 2, 1))[0]
+        self._paragraph_tags = self._random.choices(_PARAGRAPH_TAGS, (12, 2, 1, 2, 1))[0]
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
@@ -64,7 +64,7 @@ class _Layout:
     def _article(self) -> str:
         title = ""
         if self._chance(0.9):
-            [title_tag] = self._random.choices(("h1", "h2", "div"), (12, 2, 1))
+            [title_tag] = self._random.choices(("h1", "h2", 'div class="title"'), (10, 2, 1))
             title = _tag(title_tag, self._main(1, 14))
             if self._chance(0.2):
                 title += _tag(self._random.choice(("p", "div")), self._main(3, 40))
@@ -129,6 +129,9 @@ class _Layout:
 
     def _after_article(self) -> str:
         extras = self._some(0.15, self._share, self._sidebar, self._advert, self._form)
+        if self._chance(0.15):
+            tag = self._random.choice(("section", "div"))
+            extras += _tag(tag, self._heading() + self._teasers())
         return extras + self._some(0.45, self._comments)
 
     def _masthead(self) -> str:
@@ -158,20 +161,22 @@ class _Layout:
         return self._part("footer", self._some(0.4, self._menu) + self._blurb(60))
 
     def _sidebar(self) -> str:
-        def teaser() -> str:
-            return _tag("h3", self._links(1, 10)) + _tag("p", self._words(8, 50))
-
         def widget() -> str:
             fillings = (
                 lambda: self._links(self._size(2, 8), 10),
                 lambda: _each("p", [self._words(10, 100) for _ in range(self._size(1, 3))]),
-                lambda: self._records("article", [teaser() for _ in range(self._size(1, 5))]),
+                self._teasers,
             )
             return self._heading() + self._random.choices(fillings, (2, 1, 1))[0]()
 
         widgets = [widget() for _ in range(self._size(1, 3))]
         return self._part("sidebar", _each(self._random.choice(("", "div")), widgets))
 
+    def _teasers(self) -> str:
+        tag = self._random.choice(("h2", "h3"))
+        teasers = (_tag(tag, self._links(1, 10)) for _ in range(self._size(1, 6)))
+        return self._records("article", [one + _tag("p", self._words(8, 50)) for one in teasers])
+
     def _comments(self) -> str:
         author_tag = self._random.choice(("b", "div", "p", "h4", 'a href="/"', None))
         said_in = self._random.choice(("p", "p", "div", ""))
@@ -234,7 +239,8 @@ class _Layout:
 
     def _opening(self, cue: str, may_use_tag: bool = True) -> str:
         if not self._chance(self._named):
-            return self._random.choice(("div", f'div class="{self._word()}"'))
+            tag = "section" if self._chance(self._by_tag / 3) else "div"
+            return self._random.choice((tag, f'{tag} class="{self._word()}"'))
         if may_use_tag and cue in _OWN_TAGS and self._chance(self._by_tag):
             return _OWN_TAGS[cue]
         name = self._random.choice(CUE_WORDS[cue].split())

@@ -48,6 +48,14 @@ PAGES = {
         </div><div class=x6><p>{BLURB}</p></div>""",
     "sections": f"""<nav><ul>{LINKS}</ul></nav><main><h1>{TITLE}</h1><section><p>{FIRST}</section>
         <section><h2>{SECOND}</h2><blockquote>{THIRD}</blockquote></section></main>""",
+    "teasers": f"""<nav><ul>{LINKS}</ul></nav><main><article><h1>{TITLE}</h1>{BODY}</article>
+        <section>{f'<article><h2><a href=/>Next</a></h2><p>{BLURB}</p></article>' * 4}</section>""",
+    "long-aside": f"""<aside>{f'<p>{REMARK}</p>' * 8}</aside>
+        <div class=story><h1>{TITLE}</h1>{BODY}</div>""",
+    "all-in-a-form": f"""<form><nav><ul>{LINKS}</ul></nav><div id=main><h1>{TITLE}</h1>{BODY}</div>
+        <div class=footer>{BLURB}</div></form>""",
+    "roles": f"""<div role=banner>{BLURB}</div><div role=main><h1>{TITLE}</h1>{BODY}</div>
+        <div role=complementary><p>{REMARK}</p></div><div role=contentinfo>{BLURB}</div>""",
     "bare": f"<h1>{TITLE}</h1><p>{FIRST}<ul><li>{SECOND}</ul><p>{THIRD}",
 }
 BLOCKS = {
@@ -107,7 +115,7 @@ def test_the_article_is_found_in_layouts_written_by_hand(spark, trees):
 
 
 def test_held_out_layouts(spark, trees):
-    held_out = practice_pages(spark, 2500).subtract(practice_pages(spark))
+    held_out = practice_pages(spark, 500, seed=1)
     pairs = held_out.select("text", main_text_of("html", trees)).collect()
     assert np.mean([wanted == found for wanted, found in pairs]) > 0.8
     wanted, found = ({line for text in side for line in text.split("\n")} for side in zip(*pairs))
