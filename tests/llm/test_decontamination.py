@@ -71,8 +71,8 @@ def test_verbatim_and_edited_copies_are_found_and_nothing_else(spark, layout):
 
 def test_an_item_is_found_however_often_it_has_leaked(spark):
     documents = documents_of(spark, [within_prose(edited(ITEM, 9), seed) for seed in range(60)])
-    found = find_contamination(documents, benchmark_of(spark, [(1, ITEM)]), MatchSettings(rare_hits=2))
-    assert found.count() == 60
+    benchmark = benchmark_of(spark, [(1, ITEM)])
+    assert find_contamination(documents, benchmark, MatchSettings(rare_hits=2)).count() == 60
 
 
 def test_instructions_that_many_items_share_are_no_seeds(spark):
