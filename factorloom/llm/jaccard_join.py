@@ -29,7 +29,7 @@ _MOST_HOT_TAGS = 2**18
 _CENSUS = (
     "doc_id long, n_shingles long, digest array<long>, frequent array<struct<tag:int,count:long>>"
 )
-_PACKET = "bucket int, doc_ids array<long>, lengths array<int>"
+_PACKET = "bucket int, steps array<long>"
 
 
 def jaccard_join(

@@ -1,6 +1,6 @@
 """Texts as sets of hashed word shingles, and the exchange in which they learn which are shared.
 
-For counting, a shingle is known by its bucket and the low 32 bits of its hash, its tag. Two
+For counting, a shingle is known by its bucket and the low 31 bits of its hash, its tag. Two
 shingles that are confused this way only look more frequent than they are, which loses no link.
 """
 
@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from factorloom.kernels.arrays import (
     from_matrix,
     in_tiles,
+    list_lengths,
     list_values,
     offsets_of,
     positions_in_runs,
@@ -58,7 +59,7 @@ def take_census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for batch in in_slices(batches):
         shingles, offsets = shingle_sets(batch["text"], width)
         digests = [run_totals(mix(shingles + salt), offsets) for salt in (np.uint64(0), GOLDEN)]
-        tags, counts = np.unique(shingles.astype(np.int32), return_counts=True)
+        tags, counts = np.unique(_tags(shingles), return_counts=True)
         frequent = counts >= _LOCALLY_FREQUENT
         listed = pa.StructArray.from_arrays([tags[frequent], counts[frequent]], ["tag", "count"])
         yield pa.record_batch(
@@ -103,30 +104,35 @@ class ShingleExchange:
         places[hot >= 0] = self._hot_classes[hot[hot >= 0]] << CLASS_SHIFT
 
         shared = np.flatnonzero(((counts > 1) | (hot >= 0))[index])
-        columns = (places | distinct.view(np.uint32))[index[shared]]
+        columns = (places | distinct)[index[shared]]
         return pa.table(self._pack(self.home_of(doc_ids[shared]), doc_ids[shared], columns))
 
     def _entries(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         shingles, offsets = shingle_sets(batch["text"], self._width)
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))
-        tags = shingles.astype(np.int32)
+        tags = _tags(shingles)
         is_hot = self._hot.find(_spread(tags)) >= 0
         buckets = ((shingles >> 32) * np.uint64(self._n_buckets) >> 32).astype(np.int32)
         buckets[is_hot] = self.home_of(doc_ids[is_hot])
         return pa.record_batch({"bucket": buckets, "doc_id": doc_ids, "tag": tags})
 
     def _pack(self, buckets: np.ndarray, doc_ids: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        """One row per bucket: its `values`, and the `lengths` of the runs of each of `doc_ids`."""
+        """One row per bucket, with its `values` and the `steps` from one id to the next.
+
+        Values are never negative, so the first of each document is marked by inverting it.
+        """
         order = np.argsort(buckets.astype(np.min_scalar_type(self._n_buckets)), kind="stable")
-        buckets, doc_ids = buckets[order], doc_ids[order]
-        packets, runs = np.flatnonzero(changes(buckets)), np.flatnonzero(changes(buckets, doc_ids))
-        n_runs = np.diff(np.searchsorted(runs, packets), append=len(runs))
+        buckets, doc_ids, values = buckets[order], doc_ids[order], values[order]
+        runs = np.flatnonzero(changes(buckets, doc_ids))
+        values[runs] = ~values[runs]
+        openers = np.flatnonzero(changes(buckets[runs]))
+        steps = np.diff(doc_ids[runs], prepend=0)
+        steps[openers] = doc_ids[runs[openers]]
         return pa.record_batch(
             {
-                "bucket": buckets[packets].astype(np.int32),
-                "doc_ids": to_lists(n_runs, doc_ids[runs]),
-                "lengths": to_lists(n_runs, np.diff(runs, append=len(order)).astype(np.int32)),
-                "values": to_lists(np.diff(packets, append=len(order)), values[order]),
+                "bucket": buckets[runs[openers]].astype(np.int32),
+                "steps": to_lists(np.diff(openers, append=len(runs)), steps),
+                "values": to_lists(np.diff(runs[openers], append=len(values)), values),
             }
         )
 
@@ -152,8 +158,14 @@ def cut_prefixes(percent: int, sets: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    doc_ids = np.repeat(list_values(packets["doc_ids"]), list_values(packets["lengths"]))
-    return doc_ids, list_values(packets["values"])
+    values, n_runs = list_values(packets["values"]), list_lengths(packets["steps"])
+    sums = offsets_of(list_values(packets["steps"]))
+    doc_ids = sums[1:] - np.repeat(sums[offsets_of(n_runs)[:-1]], n_runs)
+    return doc_ids[np.cumsum(values < 0) - 1], np.maximum(values, ~values)
+
+
+def _tags(shingles: np.ndarray) -> np.ndarray:
+    return shingles.astype(np.int32) & (2**31 - 1)
 
 
 def _spread(numbers: np.ndarray) -> np.ndarray:

@@ -112,6 +112,14 @@ def test_repeated_rows_count_once_and_rows_without_an_id_not_at_all(spark, texts
     assert rows_of(jaccard_join(odd)) == compare_all_pairs(texts)
 
 
+def test_ids_may_be_any_64_bit_numbers(spark):
+    ids = [2**63 - 1, -(2**63), 5, -(2**62)]
+    rows = [(doc_id, f"{prose(at % 2, 50)} {at}") for at, doc_id in enumerate(ids)]
+    joined = jaccard_join(frame(spark, rows, "doc_id long, text string").coalesce(1))
+    components = dict(joined.select("doc_id", "component_id").collect())
+    assert [components[doc_id] for doc_id in ids] == [5, -(2**63)] * 2
+
+
 def test_very_long_texts_are_compared_whole(spark):
     long = prose(1, 100_000)
     texts = [long, edited(long, 100), long[: len(long) // 2] + prose(2, 50_000)]
