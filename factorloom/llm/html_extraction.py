@@ -28,7 +28,7 @@ def practice_pages(spark: SparkSession, n_pages: int = 8000, seed: int = 0) -> D
 
 
 def fit_extractor(
-    labelled: DataFrame, sample_nodes: int = 130_000, n_trees: int = 80, seed: int = 0
+    labelled: DataFrame, sample_nodes: int = 130_000, n_trees: int = 150, seed: int = 0
 ) -> BoostedTrees:
     """Learn from pages (html, text), where `text` holds the page's main blocks, one per line.
 
@@ -43,9 +43,9 @@ def fit_extractor(
     if not (n_nodes := nodes.count()):
         raise ValueError("There are no pages to learn from")
     drawn = nodes.where(F.col("draw") / 2**52 < sample_nodes / n_nodes)
-    sample = drawn.limit(sample_nodes).toArrow().sort_by("draw")
+    sample = drawn.orderBy("draw").limit(sample_nodes).toArrow()
     features = np.ascontiguousarray(list_values(sample["features"]).reshape(len(sample), -1).T)
-    return BoostedTrees(features, sample["label"].to_numpy(), n_trees, depth=6, seed=seed)
+    return BoostedTrees(features, sample["label"].to_numpy(), n_trees, depth=5, seed=seed)
 
 
 def main_text_of(html: Column | str, trees: BoostedTrees) -> Column:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from factorloom.llm.kernels.learning import sigmoid
 
 _BINS = 32
 _RATE = 0.3
-_RIDGE = 1.0
-_ROWS_PER_TREE = 10_000
+_RIDGE = 10.0
+_FEATURE_SHARE = 0.3
+_LONGEST_STEP = 2.0
+_ROWS_PER_TREE = 20_000
 
 
 class BoostedTrees:
@@ -38,7 +42,10 @@ class BoostedTrees:
             odds = np.minimum(1, _ROWS_PER_TREE * sizes / sizes.sum())
             drawn = np.flatnonzero(random.random(len(labels)) < odds)
             errors, curvatures = errors[drawn] / odds[drawn], curvatures[drawn] / odds[drawn]
-            self._grow(tree, edges, bins.take(drawn, axis=1), errors, curvatures)
+            # Each tree sees only some features, so that no decision hangs on a single one.
+            offered = random.permutation(len(bins))[: math.ceil(_FEATURE_SHARE * len(bins))]
+            self._grow(tree, edges[offered], bins.take(drawn, axis=1)[offered], errors, curvatures)
+            self._tested[tree] = offered[self._tested[tree]]
             margins += self._answers(tree, features)
 
     def margins(self, features: np.ndarray) -> np.ndarray:
@@ -79,7 +86,7 @@ class BoostedTrees:
             self._thresholds[tree, width : 2 * width] = edges[tested, cuts]
             places = 2 * places + (bins[tested[places], examples] > cuts[places])
         pull, weight = (np.bincount(places, one, 2**self._depth) for one in (errors, curvatures))
-        self._leaves[tree] = _RATE * pull / (weight + _RIDGE)
+        self._leaves[tree] = _RATE * (pull / (weight + _RIDGE)).clip(-_LONGEST_STEP, _LONGEST_STEP)
 
 
 def _bin_edges(values: np.ndarray) -> np.ndarray:

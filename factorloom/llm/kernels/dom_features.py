@@ -96,6 +96,9 @@ class _Measures:
         yield n_siblings
         yield self.chars * n_siblings / self.chars[forest.parents]
         yield forest.above(self.is_record & ~self.on_trunk)
+        # The core's own paragraphs are the sort of its children that holds most of its text.
+        in_core = (self.fork == self.core) & ~self.on_trunk & (self.n_blocks[self.branch] == 1)
+        yield in_core * self.twin_chars[self.branch] / self.chars[self.core]
 
         families = self.families
         order = np.argsort(families, kind="stable")

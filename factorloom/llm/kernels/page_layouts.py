@@ -54,7 +54,9 @@ class _Layout:
         columns = [column, *(self._sidebar() for _ in range(self._random.choice((0, 0, 1, 1, 2))))]
         self._random.shuffle(columns)
         below = self._some(0.85, self._footer) + self._some(0.15, self._notice, self._form)
-        if self._chance(0.1):
+        if self._chance(0.04):
+            body = column
+        elif self._chance(0.1):
             rows = ([above], columns, [below])
             body = _tag("table", "".join(_tag("tr", _each("td", cells)) for cells in rows))
         else:
@@ -64,7 +66,7 @@ class _Layout:
     def _article(self) -> str:
         title = ""
         if self._chance(0.9):
-            [title_tag] = self._random.choices(("h1", "h2", 'div class="title"'), (10, 2, 1))
+            [title_tag] = self._random.choices(("h1", "h2", 'div class="title"'), (8, 2, 1))
             title = _tag(title_tag, self._main(1, 14))
             if self._chance(0.2):
                 title += _tag(self._random.choice(("p", "div")), self._main(3, 40))
@@ -79,8 +81,8 @@ class _Layout:
             body = self._flow(30, longest)
         if self._chance(0.4):
             body = self._part(self._random.choice(("article", "content")), body, may_use_tag=False)
-        appendages = (self._share, self._footer, self._comments, self._form)
-        body += self._some(0.12 * self._named, *appendages)
+        if self._chance(0.35 * self._named):
+            body += self._one_named(self._share, self._footer, self._comments, self._form)
         if self._chance(0.1):
             return title + self._part("article", body)
         cue = self._random.choices(("article", "content"), (4, 1))[0]
@@ -88,15 +90,16 @@ class _Layout:
 
     def _sections(self, title: str, longest: int) -> tuple[str, str]:
         """A body in several boxes of one sort, the first of which may take in the title."""
+        headed = self._random.choice((0, 0.7, 1))
         sections = [
-            self._some(0.7, lambda: _tag("h2", self._main(1, 8)))
+            self._some(headed, lambda: _tag("h2", self._main(1, 8)))
             + (self._other_content() if number and self._chance(0.2) else self._flow(6, longest))
             for number in range(self._random.randint(2, 5))
         ]
-        if self._chance(0.3):
+        if self._chance(0.4):
             title, sections[0] = "", title + sections[0]
-        opening = self._random.choice(("section", self._opening("article", may_use_tag=False)))
-        boxes = (_tag(opening, one) + self._some(0.2, self._advert) for one in sections)
+        opening = "section" if self._chance(0.4) else self._opening("article", may_use_tag=False)
+        boxes = (_tag(opening, one) + self._some(0.2, self._insert) for one in sections)
         return title, "".join(boxes)
 
     def _flow(self, most_blocks: int, longest: int) -> str:
@@ -107,11 +110,23 @@ class _Layout:
             if self._chance(variety):
                 blocks.append(self._other_content())
             if self._chance(variety / 2):
-                inserts = (self._advert, self._advert, self._sidebar, self._share, self._form)
-                blocks.append(self._random.choice((*inserts, self._notice))())
+                blocks.append(self._insert())
             blocks.append(self._paragraph(self._main(self._random.choice((1, 10)), longest)))
         return "".join(blocks)
 
+    def _insert(self) -> str:
+        """Furniture within the article. Without names or links it would be like any other text."""
+        if self._chance(self._named):
+            others = (self._sidebar, self._share, self._form, self._notice)
+            return self._one_named(self._advert, self._advert, *others)
+        return _tag(f'div class="{self._word()}"', self._links(self._size(1, 5), 10))
+
+    def _one_named(self, *makers: Callable[[], str]) -> str:
+        usual, self._named = self._named, 1
+        part = self._random.choice(makers)()
+        self._named = usual
+        return part
+
     def _other_content(self) -> str:
         def lines(tag: str, most_words: int, n_lines: int) -> str:
             return _each(tag, [self._main(1, most_words) for _ in range(n_lines)])
@@ -137,7 +152,7 @@ class _Layout:
     def _masthead(self) -> str:
         name = self._random.choice((self._links(1, 3), self._words(1, 3)))
         slogan = self._some(0.4, lambda: _tag("p", self._words(3, 20)), self._menu)
-        return self._part("header", _tag(self._random.choice(("div", "div", "h1")), name) + slogan)
+        return self._part("header", _tag(self._random.choice(("div", "h1")), name) + slogan)
 
     def _menu(self) -> str:
         return self._part("menu", self._links(self._size(2, 12), 2))

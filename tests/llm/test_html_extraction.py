@@ -115,7 +115,7 @@ def test_the_article_is_found_in_layouts_written_by_hand(spark, trees):
 
 
 def test_held_out_layouts(spark, trees):
-    held_out = practice_pages(spark, 500, seed=1)
+    held_out = practice_pages(spark, 4000, seed=1)
     pairs = held_out.select("text", main_text_of("html", trees)).collect()
     assert np.mean([wanted == found for wanted, found in pairs]) > 0.8
     wanted, found = ({line for text in side for line in text.split("\n")} for side in zip(*pairs))
