@@ -28,7 +28,7 @@ def practice_pages(spark: SparkSession, n_pages: int = 8000, seed: int = 0) -> D
 
 
 def fit_extractor(
-    labelled: DataFrame, sample_nodes: int = 130_000, n_trees: int = 150, seed: int = 0
+    labelled: DataFrame, sample_nodes: int = 120_000, n_trees: int = 200, seed: int = 0
 ) -> BoostedTrees:
     """Learn from pages (html, text), where `text` holds the page's main blocks, one per line.
 

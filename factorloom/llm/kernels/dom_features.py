@@ -61,7 +61,9 @@ class _Measures:
     def density(self) -> Iterator[np.ndarray]:
         forest = self.forest
         box = forest.nearest(self.n_blocks > 1)
-        for nodes in (forest.nodes, box, box[forest.parents[box]], self.branch):
+        leaves = np.flatnonzero(forest.ends == forest.nodes + 1)
+        first_block = leaves[np.searchsorted(leaves, forest.nodes)]
+        for nodes in (forest.nodes, box, box[forest.parents[box]], self.branch, self.core):
             yield self.chars[nodes] / self.chars[self.root]
             yield self.chars[nodes] / self.n_blocks[nodes]
             yield self.link_share[nodes]
@@ -71,6 +73,8 @@ class _Measures:
             yield self.twin_chars[nodes] / np.maximum(self.twin_chars[self.root], 1)
             yield self.twin_headings[nodes]
             yield forest.kinds[nodes]
+            yield forest.kinds[forest.parents[first_block[nodes]]]
+            yield forest.chars[first_block[nodes]]
             yield (forest.ends[nodes] - nodes) / self.n_blocks[nodes]
         yield self.prose / np.maximum(self.prose[self.core], 1e-30)
 
@@ -78,6 +82,9 @@ class _Measures:
         forest = self.forest
         for bit in terms.CUE_BITS.values():
             yield forest.above((forest.cues & bit > 0) & ~self.on_trunk)
+        # On a page that names its furniture, the lack of a name means more.
+        page_cues = np.bitwise_or.reduceat(forest.cues * ~self.on_trunk, forest.roots)
+        yield np.bitwise_count(page_cues & terms.FURNITURE)[forest.pages]
         besides_header = forest.cues & terms.FURNITURE & ~terms.CUE_BITS["header"] > 0
         in_furniture = forest.above(besides_header & ~self.on_trunk)
         yield in_furniture
@@ -164,5 +171,5 @@ class _Measures:
             (counts > 0) | (counts[wider] > 0) & is_part
             for counts in (self.n_titles, forest.below(forest.kinds == terms.HEADING))
         )
-        is_list = forest.kinds == terms.LIST
-        return prose * np.where(has_title, 3, 1 + has_heading) * np.where(is_list, 0.3, 1)
+        by_title = np.select([self.n_titles > 0, has_title, has_heading], [12, 4, 2], default=1)
+        return prose * by_title * np.where(forest.kinds == terms.LIST, 0.3, 1)
