@@ -2,8 +2,9 @@
 
 A call's place is a pair (turn, step), at first its own turn and 0. A call that does not come after
 one it needs moves to that call's turn and the next step, and may move others in turn. Only moved
-calls take part in the next pass, so the number of passes follows the longest chain of calls that
-were logged out of order. No conversation is ever gathered in one task.
+calls take part in the next pass. Each also follows the call that started its move directly, so a
+chain that was logged out of order takes passes by the logarithm of its length. No conversation is
+ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -23,11 +24,15 @@ def order_calls(calls: DataFrame) -> DataFrame:
     A need that would close a cycle is ignored, and at least one call of each cycle is marked.
     """
     calls = checkpoint(calls.withColumn("place", F.struct("turn", F.lit(0).alias("step"))))
-    needs = calls.select(*CALL, F.col("place").alias("logged"), F.explode("needs").alias("needed"))
+    needs = calls.selectExpr(*CALL, "turn", "explode(needs) AS needed", "array(call_id) AS via")
     placed = calls.select(*CALL, "place", F.array("call_id").alias("path"))
     moves = _settle(_pushes(needs, placed))
     while not (fresh := moves.where("is_fresh")).isEmpty():
-        moves = _settle(moves.withColumn("is_fresh", F.lit(False)).union(_pushes(needs, fresh)))
+        shortcuts = fresh.selectExpr(
+            *CALL, "place.turn", "path[0] AS needed", "slice(path, 2, size(path)) AS via"
+        )
+        pushes = _pushes(needs, fresh).union(_pushes(shortcuts, moves))
+        moves = _settle(moves.withColumn("is_fresh", F.lit(False)).union(pushes))
 
     unmet = needs.join(calls.select(*CALL).toDF(*_NEEDED), _NEEDED, "left_anti")
     findings = (
@@ -45,17 +50,20 @@ def order_calls(calls: DataFrame) -> DataFrame:
 
 
 def _pushes(needs: DataFrame, placed: DataFrame) -> DataFrame:
-    """Where the `placed` calls push those that need them. `path` lists who pushed whom."""
+    """Where the `placed` calls push those that need them `via` some calls, themselves last.
+
+    `path` lists who pushed whom.
+    """
     pushers = placed.select("conv_id", F.col("call_id").alias("needed"), "place", "path")
-    in_cycle = F.array_contains("path", F.col("call_id"))
-    behind = F.struct("place.turn", (F.col("place.step") + 1).alias("step"))
+    in_cycle = F.arrays_overlap("path", "via")
+    behind = F.struct("place.turn", (F.col("place.step") + F.size("via")).alias("step"))
     return (
         needs.join(pushers, _NEEDED)
-        .where(F.col("place") >= F.col("logged"))
+        .where((F.col("place.turn") >= F.col("turn")) & ~(in_cycle & (F.size("via") > 1)))
         .select(
             *CALL,
             F.when(~in_cycle, behind).alias("place"),
-            F.array_append("path", F.col("call_id")).alias("path"),
+            F.concat("path", "via").alias("path"),
             (~in_cycle).alias("is_fresh"),
             in_cycle.alias("in_cycle"),
         )

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from factorloom.llm.call_order import CALL, order_calls
 from factorloom.llm.json_schema import Schema, first_violation
+from factorloom.operators.joins import lookup
+from factorloom.operators.ordering import number_rows
 from factorloom.workspace import checkpoint
 
 CALL_ROLE, RESULT_ROLE = "tool_call", "tool"
 
 _LAST_TURN = 2**63 - 1
+_KEY_BYTES = 96
 
 
 def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -61,22 +64,29 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     )
 
 
-def format_chats(messages: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """(conv_id, part, n_messages, n_calls, n_problems, chat) from linked messages.
+def format_chats(
+    messages: DataFrame, turns_per_part: int = 256, most_messages: int = 4096
+) -> DataFrame:
+    """(conv_id, part, piece, n_messages, n_calls, n_problems, chat) from linked messages.
 
     `chat` is the JSON array of the messages in order, in which repeated rows count once. A long
-    conversation goes on in a further `part` every `turns_per_part` turns, which bounds every row
-    and task. A call and its result are always in the same part. Messages without a turn make up a
-    part of their own, whose number is null.
+    conversation goes on in a further `part` every `turns_per_part` turns, never between a call and
+    its result. Messages without a turn make up a part whose number is null. Where so many messages
+    share their turns that a part has over `most_messages`, it goes on in a further `piece`.
     """
-    entry = F.struct("order", "message", "role", F.isnotnull("problem").alias("has_problem"))
-    part = F.expr(f"nullif(order.turn, {_LAST_TURN}) DIV {turns_per_part}")
+    entries = messages.selectExpr(
+        "conv_id",
+        f"nullif(order.turn, {_LAST_TURN}) DIV {turns_per_part} AS part",
+        "struct(order, message, role, problem IS NOT NULL AS has_problem) AS entry",
+    )
     return (
-        messages.groupBy("conv_id", part.alias("part"))
-        .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+        _in_pieces(entries, most_messages)
+        .groupBy("conv_id", "part", "piece")
+        .agg(F.sort_array(F.collect_set("entry")).alias("entries"))
         .select(
             "conv_id",
             "part",
+            "piece",
             F.size("entries").alias("n_messages"),
             F.size(F.filter("entries.role", lambda role: role == CALL_ROLE)).alias("n_calls"),
             F.size(F.array_remove("entries.has_problem", False)).alias("n_problems"),
@@ -85,6 +95,25 @@ def format_chats(messages: DataFrame, turns_per_part: int = 256) -> DataFrame:
     )
 
 
+def _in_pieces(entries: DataFrame, most: int) -> DataFrame:
+    """Add `piece`. Only the entries of crowded parts are sorted for this, by many tasks."""
+    keyed = entries.withColumn("key", F.struct("conv_id", "part"))
+    crowded = checkpoint(keyed.groupBy("key").count().where(F.col("count") > most).select("key"))
+    if not (key_bytes := crowded.count() * _KEY_BYTES):
+        return entries.selectExpr("*", "0L AS piece")
+    roomy, packed = (
+        lookup(keyed, crowded, ["key"], how, table_bytes=key_bytes)
+        for how in ("left_anti", "left_semi")
+    )
+    numbered = number_rows(packed.distinct(), ["key", "entry"], "position")
+    starts = numbered.groupBy("key").agg(F.min("position").alias("start"))
+    return (
+        lookup(numbered, starts, ["key"], table_bytes=key_bytes)
+        .selectExpr(*entries.columns, f"(position - start) DIV {most} AS piece")
+        .union(roomy.selectExpr(*entries.columns, "0L"))
+    )
+
+
 def _parsed(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """The fields of calls and results, and what is wrong with a call's tool or arguments."""
 

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.llm import call_order
 from factorloom.llm.corpus import SCHEMAS
 from factorloom.llm.json_schema import first_violation
 from factorloom.llm.tool_calls import format_chats, link_tool_calls
@@ -93,7 +94,7 @@ def test_equal_calls_are_written_alike_however_they_were_spelled(spark):
         {"role": "tool", "id": "a", "content": {"z": [1], "n": None}},
     ]
     chat = json.dumps(expected, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    assert chats_of(spark, rows) == [(conv_id, 0, 3, 1, 0, chat) for conv_id in (0, 1)]
+    assert chats_of(spark, rows) == [(conv_id, 0, 0, 3, 1, 0, chat) for conv_id in (0, 1)]
 
 
 def test_every_call_follows_the_results_it_needs_and_precedes_its_own(spark, layout):
@@ -129,7 +130,23 @@ def test_faults_are_named_and_nothing_is_dropped(spark):
 def test_a_long_conversation_is_cut_into_parts_but_never_inside_a_link(spark):
     messages = [*(("user", str(at)) for at in range(99)), call("a"), ("user", "late"), result("a")]
     first, second = chats_of(spark, conversation(messages), turns_per_part=100)
-    assert (first[:5], second[:5]) == ((1, 0, 101, 1, 0), (1, 1, 1, 0, 0))
+    assert (first[:6], second[:6]) == ((1, 0, 0, 101, 1, 0), (1, 1, 0, 1, 0, 0))
+
+
+def test_very_many_messages_of_one_turn_go_on_in_further_pieces(spark, layout):
+    texts = [f"{at:03}" for at in range(250)]
+    rows = [(1, None, "user", text) for text in texts * 2] + [(2, 0, "user", "alone")]
+    pieces = chats_of(spark, rows, most_messages=100)
+    assert [row[2:4] for row in pieces] == [(0, 100), (1, 100), (2, 50), (0, 1)]
+    assert [one["content"] for *_, chat in pieces for one in json.loads(chat)] == [*texts, "alone"]
+
+
+def test_a_long_chain_that_was_logged_backwards_takes_few_passes(spark, monkeypatch):
+    passes, settle = [], call_order._settle
+    monkeypatch.setattr(call_order, "_settle", lambda moves: passes.append(1) or settle(moves))
+    chain = [call("0"), *(call(str(at), str(at - 1)) for at in range(1, 200))]
+    [(*_, chat)] = chats_of(spark, conversation(chain[::-1]))
+    assert [int(one["id"]) for one in json.loads(chat)] == list(range(200)) and len(passes) <= 10
 
 
 def test_odd_rows(spark):
