@@ -29,9 +29,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, seed: int = 0)
     over the languages, give 24 snippets of at most 256 characters each from anywhere in their text.
     It depends on `doc_id` and `seed` alone. Without any such row the model knows no language.
     """
-    usable = labelled.select("doc_id", "text", "lang").where(
-        F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
-    )
+    usable = labelled.select("doc_id", "text", "lang").where(F.isnotnull("lang"))
     sizes = usable.groupBy("lang").count().limit(MOST_LANGUAGES + 1).toArrow()
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"`lang` has more than {MOST_LANGUAGES} different values")
@@ -40,7 +38,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 1000, seed: int = 0)
     snippets = (
         usable.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
         .withColumn("turn", draw * F.col("count"))
-        .where(F.col("turn") < per_language)
+        .where((F.col("turn") < per_language) & F.col("text").rlike(r"\p{L}"))
         .select("turn", "lang", _snippets(seed).alias("snippets"))
         .orderBy("turn", "lang", "snippets")
         .limit(per_language * len(sizes))
