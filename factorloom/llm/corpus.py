@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.operators.joins import lookup
+from factorloom.settings import broadcast_bytes
 from factorloom.workspace import checkpoint
 
 SCHEMAS = {
@@ -31,18 +31,25 @@ def identified_texts(documents: DataFrame) -> DataFrame:
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is not in `unwanted`. Few enough ids are broadcast."""
-    ids = checkpoint(unwanted.select("doc_id"))
-    kept = lookup(documents, ids, ["doc_id"], "left_anti", table_bytes=ids.count() * _ID_BYTES)
-    return kept.select(documents["*"])
+    """The rows whose `doc_id` is not in `unwanted`."""
+    ids = _stored_ids(unwanted)
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """Keep one of the rows that share a `doc_id`. Only such rows are shuffled for this."""
     counts = documents.where(F.isnotnull("doc_id")).groupBy("doc_id").count()
-    repeated = checkpoint(counts.where(F.col("count") > 1).select("doc_id"))
-    if not (n_repeated := repeated.count()):
+    ids = _stored_ids(counts.where(F.col("count") > 1))
+    if ids.isEmpty():
         return documents
-    id_bytes = n_repeated * _ID_BYTES
-    repeats = lookup(documents, repeated, ["doc_id"], "left_semi", table_bytes=id_bytes)
-    return without_documents(documents, repeated).unionByName(repeats.dropDuplicates(["doc_id"]))
+    single, repeated = (
+        documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(repeated.dropDuplicates(["doc_id"]))
+
+
+def _stored_ids(rows: DataFrame) -> DataFrame:
+    """The `doc_id`s, marked for broadcast if they are counted to be few enough."""
+    ids = checkpoint(rows.select(F.col("doc_id").alias("doc_id")))
+    return F.broadcast(ids) if ids.count() * _ID_BYTES <= broadcast_bytes(ids.sparkSession) else ids

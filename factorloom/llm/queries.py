@@ -31,7 +31,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's quality score and verdict. A fifth of the labels is held out of the fit."""
+    """Every document's quality score and label. A fifth of the labels is held out of the fit."""
     documents, held_out = read_table(spark, folder, "documents"), _fold(5) == 0
     labels = read_table(spark, folder, "labels").where(~held_out)
     model = fit_quality(documents, labels, quality_metadata())
