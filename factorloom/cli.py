@@ -210,17 +210,12 @@ def stream_fold_in(spark: SparkSession, args: Namespace) -> None:
 
 def stream_serve(spark: SparkSession, args: Namespace) -> None:
     """Answer a growing table of user requests, always from the model that was published last."""
-    rated, indexing = None, None
+    rated = None
     if args.ratings is not None:
-        rated = RatedItems(spark, f"{args.output}/rated")
-        rated.catch_up(_growing_table(spark, "ratings", args.ratings))
-        indexing = rated.start(_growing_table(spark, "ratings", args.ratings), args.every)
-    try:
-        job = RequestServer(spark, args.output, ModelStore(spark, args.model), rated)
-        _follow(job, _growing_table(spark, "user_requests", args.input), args)
-    finally:
-        if indexing is not None:
-            indexing.stop()
+        ratings = _growing_table(spark, "ratings", args.ratings)
+        rated = RatedItems(spark, f"{args.output}/rated", ratings)
+    job = RequestServer(spark, args.output, ModelStore(spark, args.model), rated)
+    _follow(job, _growing_table(spark, "user_requests", args.input), args)
 
 
 def stream_uptake(spark: SparkSession, args: Namespace) -> None:

@@ -14,8 +14,8 @@ from factorloom.workspace import checkpoint
 def dense_core(ratings: DataFrame, least_partners: int) -> DataFrame:
     """The rows among the largest set of ids of which each has `least_partners` distinct partners.
 
-    Ids with too few are removed round by round, until none is left to remove. The pairs are stored
-    once. A round shuffles only what the ids that it removes take from their partners' counts.
+    Ids with too few are removed pass by pass, until none is left to remove. The pairs are stored
+    once. A pass shuffles only what the ids that it removes take from their partners' counts.
     """
     pairs = checkpoint(ratings.select(*PAIR).distinct())
     counts = by_side(pairs).groupBy("side", "id").agg(F.count("*").alias("n_partners"))

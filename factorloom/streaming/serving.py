@@ -17,18 +17,26 @@ from factorloom.streaming.redelivery import first_deliveries
 
 
 class RatedItems(StreamJob):
-    """Keep, by user, when each item was first rated, so that serving never scans all ratings."""
+    """Keep, by user, when each item was first rated, so that serving never scans all ratings.
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    Given the stream of `ratings`, it catches up with them before each lookup.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, ratings: DataFrame | None = None) -> None:
         super().__init__(spark, output)
+        self.ratings = ratings
         self.table = KeyedTable(spark, f"{self.output}/pairs", PAIR, newest=["earliness"])
 
     def process(self, batch: DataFrame, label: str) -> None:
         timed = usable(batch).where(F.isnotnull("ts"))
         self.table.upsert(timed.select(*PAIR, F.bitwise_not("ts").alias("earliness")), label)
 
-    def of_users(self, requests: DataFrame) -> DataFrame:
-        """`user_id`, `item_id` and the earliest `ts` of all that the requests' users have rated."""
+    def of_users(self, requests: DataFrame) -> DataFrame | None:
+        """The pairs of the requests' users with their earliest `ts`; None before any batch."""
+        if self.ratings is not None:
+            self.catch_up(self.ratings)
+        if not self.table.store.versions():
+            return None
         rows = self.table.read(only=KeySet(requests, "user_id"))
         return rows.select(*PAIR, F.bitwise_not("earliness").alias("ts"))
 
@@ -71,7 +79,7 @@ class RequestServer(StreamJob):
         return self.store.read("answers")
 
     def _answer(self, requests: DataFrame, model: FactorModel) -> DataFrame:
-        if self.rated is not None and self.rated.table.store.versions():
-            return answer_as_of(requests, self.rated.of_users(requests), model, self.decimals)
+        if self.rated is not None and (ratings := self.rated.of_users(requests)) is not None:
+            return answer_as_of(requests, ratings, model, self.decimals)
         answers = answer_user_requests(requests, model, self.decimals)
         return answers.where(F.col("status") == "ok").drop("status")
