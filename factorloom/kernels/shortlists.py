@@ -67,7 +67,7 @@ class Divider(NamedTuple):
         centers = list_values(division["centers"]).reshape(-1, self.rank)
         floors = list_values(division["floors"]).reshape(len(SHARES), -1)[cut]
         first_district = division["cell"][0].as_py() * self.n_parts
-        visits = []
+        visits = [as_visits(np.empty((0, len(centers)), dtype=bool))]
         for step in rows.to_batches(_ROWS_PER_STEP):
             vectors = to_matrix(step["features"], self.rank)
             is_query = step["is_query"].to_numpy(zero_copy_only=False)
