@@ -1,7 +1,8 @@
 """The two halves of one pass over all users, which solves first them and then the items.
 
 Between the halves, Spark shuffles the shares of the items' systems. In an implicit fit all systems
-have a common term, the sum of x * x^T over all users, whose shares travel with a null `id`.
+have a common term, the sum of x * x^T over all users, whose shares have a null `id` and go
+to every bucket.
 """
 
 from __future__ import annotations
@@ -19,7 +20,12 @@ from factorloom.kernels.least_squares import CellBatch, add_up, as_systems, gram
 Items = tuple[np.ndarray, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
 
+PACKETS = "bucket int, systems binary"
+
 _MOST_COMBINED_BYTES = 32 * 2**20
+_SCRAMBLER = 0x2545F4914F6CDD1D
+_NUMBERS = pa.list_(pa.float64())
+_SYSTEMS = pa.schema({"id": pa.int64(), "n_rows": pa.int64(), "gram": _NUMBERS, "rhs": _NUMBERS})
 
 
 class Sweep(NamedTuple):
@@ -62,3 +68,23 @@ class Sweep(NamedTuple):
             if items is not None:
                 former = items[1][np.searchsorted(items[0], systems["id"].to_numpy())]
             yield solve_systems(systems, self.rank, self.penalty, common, judged=former)
+
+
+def pack(shares: Batches, n_buckets: int) -> Batches:
+    """One row per bucket, which Spark moves as plain bytes instead of number by number."""
+    for batch in shares:
+        if batch["id"].null_count:
+            buckets, parts = range(n_buckets), [batch] * n_buckets
+        else:
+            homes = (batch["id"].to_numpy() * _SCRAMBLER >> 32) % n_buckets
+            order = np.argsort(homes, kind="stable")
+            buckets, firsts = np.unique(homes[order], return_index=True)
+            parts = map(batch.take, np.split(order, firsts)[1:])
+        packed = pa.array([part.serialize().to_pybytes() for part in parts], pa.binary())
+        yield pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "systems": packed})
+
+
+def unpack(packets: Batches) -> Batches:
+    for batch in packets:
+        buffers = (packet.as_buffer() for packet in batch["systems"])
+        yield pa.concat_batches([pa.ipc.read_record_batch(one, _SYSTEMS) for one in buffers])

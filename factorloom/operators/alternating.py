@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from factorloom.functions.hashing import random_vector
 from factorloom.functions.vectors import divided, squared_length
 from factorloom.kernels.arrays import to_matrix
-from factorloom.kernels.least_squares import SOLUTIONS, SYSTEMS, CellBatch
-from factorloom.kernels.sweep import Items, Sweep
+from factorloom.kernels.least_squares import SOLUTIONS, CellBatch
+from factorloom.kernels.sweep import PACKETS, Items, Sweep, pack, unpack
 from factorloom.model import FactorModel, Factors
 from factorloom.operators.least_squares import PART, Layout, solve
 from factorloom.settings import FitSettings
@@ -117,7 +117,7 @@ class UsersInPlace:
         self._spark = by_user.sparkSession
         settings = run.settings
         self._sweep = Sweep(settings.rank, settings.penalty, settings.implicit, run.parts)
-        worthwhile = min(partitions // 2, n_items // _FEWEST_ITEMS_PER_BUCKET)
+        worthwhile = min(partitions - 1, n_items // _FEWEST_ITEMS_PER_BUCKET)
         self._buckets = 1 + max(worthwhile, n_items // _MOST_ITEMS_PER_BUCKET)
 
     def first_items(self) -> pa.Table:
@@ -143,17 +143,17 @@ class UsersInPlace:
     def _solve_items(self, users: DataFrame, items: Items | None) -> pa.Table:
         """One pass. The solved items are fetched, to be broadcast in the next one."""
         sweep, fixed = self._sweep, self._spark.sparkContext.broadcast(items)
+        n_buckets = self._buckets
 
-        def solve_bucket(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return sweep.solve_items(shares, fixed.value)
+        def share(lists: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return pack(sweep.item_shares(lists, fixed.value), n_buckets)
+
+        def solve_bucket(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return sweep.solve_items(unpack(packets), fixed.value)
 
-        # The term that all systems have in common has no id, and goes to every bucket.
-        own_bucket = f"array(pmod(hash(id), {self._buckets}))"
-        bucket = f"explode(if(id IS NULL, sequence(0, {self._buckets - 1}), {own_bucket}))"
         solved = (
-            users.mapInArrow(lambda lists: sweep.item_shares(lists, fixed.value), SYSTEMS)
-            .selectExpr("*", f"{bucket} AS bucket")
-            .repartitionById(self._buckets, "bucket")
+            users.mapInArrow(share, PACKETS)
+            .repartitionById(n_buckets, "bucket")
             .mapInArrow(solve_bucket, SOLUTIONS)
             .toArrow()
         )

@@ -65,7 +65,7 @@ class HistoryMirror:
         listing, versions = list_files(self.store.spark, self.folder), self.store.versions()
         if not versions:
             unread = dict.fromkeys(["file_id", *_TABLES], F.lit(None).cast("long"))
-            return listing.withColumns(unread), None
+            return checkpoint(listing.withColumns(unread)), None
         compared = listing.join(versions[-1].read(_FILES), listing.columns, "left")
         return checkpoint(compared), versions[-1].notes["n_files"]
 
