@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,14 +22,22 @@ _NEVER = 2**63 - 1
 
 
 def answer_user_requests(
-    requests: DataFrame, model: FactorModel, decimals: int | None = None
+    requests: DataFrame,
+    model: FactorModel,
+    decimals: int | None = None,
+    n_requests: float = math.inf,
 ) -> DataFrame:
-    """Each request's `top_n` best items, or one row of rank 0 whose `status` says why not."""
+    """Each request's `top_n` best items, or one row of rank 0 whose `status` says why not.
+
+    If known, `n_requests` keeps a small batch from being spread over many tasks.
+    """
     checked = _checked(requests, model.users, USER)
     asking = checked.where("status = 'ok'").selectExpr(
         "request_id AS id", "user_vector AS features", "top_n"
     )
-    lists = best_matches(asking, model.items, F.col("top_n"), decimals=decimals)
+    lists = best_matches(
+        asking, model.items, F.col("top_n"), decimals=decimals, n_queries=n_requests
+    )
     return _with_refusals(lists.toDF("request_id", "list_rank", "item_id", "score"), checked)
 
 

@@ -81,5 +81,5 @@ class RequestServer(StreamJob):
     def _answer(self, requests: DataFrame, model: FactorModel) -> DataFrame:
         if self.rated is not None and (ratings := self.rated.of_users(requests)) is not None:
             return answer_as_of(requests, ratings, model, self.decimals)
-        answers = answer_user_requests(requests, model, self.decimals)
+        answers = answer_user_requests(requests, model, self.decimals, requests.count())
         return answers.where(F.col("status") == "ok").drop("status")

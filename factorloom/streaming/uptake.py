@@ -63,10 +63,10 @@ class ListUptake(StreamJob):
         self.outcomes.upsert(checkpoint(outcomes), label)
 
     def _serve(self, batch: DataFrame, label: str) -> DataFrame:
-        requests = batch.select("request_id", "user_id", "time").dropna().distinct()
+        requests = checkpoint(batch.select("request_id", "user_id", "time").dropna().distinct())
         known = with_vector(requests, self.model.users, USER, "inner")
         asking = known.selectExpr("request_id AS id", "user_vector AS features")
-        ranked = best_matches(asking, self.model.items, LIST_LENGTH)
+        ranked = best_matches(asking, self.model.items, LIST_LENGTH, n_queries=requests.count())
         arrays = as_arrays(ranked.toDF("request_id", "list_rank", "item_id", "score"), "request_id")
         lists = checkpoint(
             known.join(arrays, "request_id", "left").select(
