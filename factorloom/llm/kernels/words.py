@@ -26,6 +26,8 @@ def in_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that working memory follows `n_bytes` plus the longest text."""
     for batch in filter(len, batches):
+        # Workers outlive their tasks, and would otherwise hold on to the room of earlier batches.
+        pa.default_memory_pool().release_unused()
         starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         cuts = np.flatnonzero(changes(starts // n_bytes)).tolist()
         for start, end in zip(cuts, [*cuts[1:], len(batch)], strict=True):

@@ -22,7 +22,7 @@ from factorloom.llm.kernels.words import in_slices
 
 _SPACE_MARK = "▁"
 # Large slices repeat more of their words, each of which is searched once per slice.
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**21
 
 
 def load_codec(path: str) -> PieceCodec:
