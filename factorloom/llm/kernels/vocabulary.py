@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from factorloom.kernels.arrays import in_tiles
-from factorloom.llm.kernels.runs import SortedKeys
+from factorloom.kernels.arrays import in_tiles, to_lists
+from factorloom.llm.kernels.runs import SortedKeys, run_totals
 from factorloom.llm.kernels.words import Words, in_slices, mix
 
 N_SYMBOLS = 4096
@@ -35,37 +36,42 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
+class EncodedTexts(NamedTuple):
+    """Each word's symbol and the logarithm of its share of it, and each text's unlisted words."""
+
+    symbols: np.ndarray
+    log_shares: np.ndarray
+    offsets: np.ndarray
+    unlisted: pa.ListArray
+
+
 class Vocabulary:
-    """Built from (word, count) of the listed words, and (ending, count, n_distinct) of all words.
+    """Built from (word, count) of the listed words, and (ending, count) of all words.
 
-    A word's probability is its symbol's times its share of the symbol's count. The words that are
-    not listed divide what is left evenly, among themselves and one word that was never seen.
+    A word's probability is its symbol's times its share of the symbol's count. Each ending has room
+    for one word that was never seen, and any word that is not listed gets that word's share.
     """
 
     def __init__(self, listed: pa.Table, endings: pa.Table) -> None:
         listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
         words, counts = listed["word"].to_numpy(), listed["count"].to_numpy()
         ending_of, own_symbols = words % N_ENDINGS, N_ENDINGS + np.arange(len(words))
-
-        def by_ending(column: str) -> np.ndarray:
-            return np.bincount(endings["ending"].to_numpy(), endings[column].to_numpy(), N_ENDINGS)
-
-        unlisted_counts = 1 + by_ending("count") - np.bincount(ending_of, counts, N_ENDINGS)
-        n_unlisted = 1 + by_ending("n_distinct") - np.bincount(ending_of, minlength=N_ENDINGS)
+        in_all = np.bincount(endings["ending"].to_numpy(), endings["count"].to_numpy(), N_ENDINGS)
 
         symbols = np.where(own_symbols < N_SYMBOLS, own_symbols, ending_of)
         totals = np.bincount(symbols, counts, N_SYMBOLS).astype(np.float64)
-        totals[:N_ENDINGS] += unlisted_counts
+        totals[:N_ENDINGS] += 1 + in_all - np.bincount(ending_of, counts, N_ENDINGS)
         self.symbol_counts = totals
         self._keys = SortedKeys(words.view(np.uint64))
         # One entry for each ending, followed by one for each listed word.
         self._symbols = np.concatenate((np.arange(N_ENDINGS), symbols))
-        shares = np.concatenate((unlisted_counts / n_unlisted, counts)) / totals[self._symbols]
+        shares = np.concatenate((np.ones(N_ENDINGS), counts)) / totals[self._symbols]
         self._log_shares = np.log(shares)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's symbol, the logarithm of its share of that symbol, and the texts' offsets."""
+    def encode(self, texts: pa.Array) -> EncodedTexts:
         keys, offsets = word_keys(texts)
-        places = self._keys.find(keys)
-        entries = np.where(places >= 0, N_ENDINGS + places, keys.view(np.int64) & (N_ENDINGS - 1))
-        return self._symbols[entries], self._log_shares[entries], offsets
+        places, words = self._keys.find(keys), keys.view(np.int64)
+        is_unlisted = places < 0
+        entries = np.where(is_unlisted, words & (N_ENDINGS - 1), N_ENDINGS + places)
+        unlisted = to_lists(run_totals(is_unlisted, offsets, dtype=np.int64), words[is_unlisted])
+        return EncodedTexts(self._symbols[entries], self._log_shares[entries], offsets, unlisted)

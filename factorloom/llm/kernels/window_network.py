@@ -99,19 +99,24 @@ class MaskedModel:
         self.vocabulary = vocabulary
         self.weights = weights
 
-    def score(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's log-likelihood as if each of its `unlisted` words had been counted once."""
         network = WindowNetwork(self.weights)
-        symbols, terms, offsets = self.vocabulary.encode(batch["text"])
-        line, places = _lined_up(symbols, offsets)
-        for start in range(0, len(places), _MOST_WINDOWS):
-            some = slice(start, start + _MOST_WINDOWS)
-            contexts = line[places[some, None] + _NEIGHBORS]
-            terms[some] += network.log_probabilities(contexts, symbols[some])
-        n_tokens, totals = np.diff(offsets), run_totals(terms, offsets)
-        perplexities = pa.array(np.exp(-totals / np.maximum(n_tokens, 1)), mask=n_tokens == 0)
-        return pa.record_batch(
-            {"n_tokens": n_tokens, "log_likelihood": totals, "perplexity": perplexities}
-        )
+        for batch in in_slices(batches):
+            symbols, terms, offsets, unlisted = self.vocabulary.encode(batch["text"])
+            line, places = _lined_up(symbols, offsets)
+            for start in range(0, len(places), _MOST_WINDOWS):
+                some = slice(start, start + _MOST_WINDOWS)
+                contexts = line[places[some, None] + _NEIGHBORS]
+                terms[some] += network.log_probabilities(contexts, symbols[some])
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": np.diff(offsets),
+                    "log_likelihood": run_totals(terms, offsets),
+                    "unlisted": unlisted,
+                }
+            )
 
     def train_copy(self, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Descend once over every word of a partition, and give out the new weights in chunks."""
@@ -120,7 +125,7 @@ class MaskedModel:
         optimizer = AdaGrad(network.weights, rate=0.1, damping=1)
         n_tokens = 0
         for batch in in_slices(batches):
-            symbols, _, offsets = self.vocabulary.encode(batch["text"])
+            symbols, _, offsets, _ = self.vocabulary.encode(batch["text"])
             line, places = _lined_up(symbols, offsets)
             random.shuffle(places)
             while len(places):

@@ -7,13 +7,13 @@ trains a copy on its own partition, and Spark averages the copies by their numbe
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.columns import per_text
 from factorloom.llm.kernels.vocabulary import N_ENDINGS, Vocabulary, count_words
 from factorloom.llm.kernels.window_network import (
     MaskedModel,
@@ -21,54 +21,86 @@ from factorloom.llm.kernels.window_network import (
     add_chunks,
     mean_weights,
 )
+from factorloom.operators.joins import lookup
 from factorloom.workspace import checkpoint
 
 _CHUNKS = "chunk long, n_tokens long, weighted array<double>"
+_SCORES = "doc_id long, n_tokens long, log_likelihood double, unlisted array<long>"
+_COUNT_BYTES = 64
+
+
+@dataclass(frozen=True)
+class CorpusModel:
+    """The `masked` model travels with the tasks. The words that it does not list stay in a table.
+
+    `rare_counts` has (word, count) of all of them that were seen more than once.
+    """
+
+    masked: MaskedModel
+    rare_counts: DataFrame
 
 
 def fit_masked_model(
     documents: DataFrame, epochs: int = 1, listed_words: int = 2**18, seed: int = 0
-) -> MaskedModel:
+) -> CorpusModel:
     """Count and then train on every word of every `text`. Repeated rows count each time.
 
-    At most `listed_words` of the most frequent words keep their own counts in the model, and the
-    others their mean count. Copies are averaged after each epoch, so the weights depend a little on
-    how the texts are partitioned. Without any word, the model finds all words equally likely.
+    Every word keeps its own count. At most `listed_words` of the most frequent ones are copied to
+    the tasks, and the others are looked up by a join. Copies of the network are averaged after each
+    epoch, so the weights depend a little on how the texts are partitioned. Without any word, the
+    model finds all words equally likely.
     """
     texts = documents.select("text")
-    vocabulary = _count_vocabulary(texts, listed_words)
+    vocabulary, rare_counts = _count_vocabulary(texts, listed_words)
     model = MaskedModel(vocabulary, WindowNetwork.untrained(vocabulary.symbol_counts, seed).weights)
     for epoch in range(epochs):
         copies = texts.mapInArrow(partial(model.train_copy, seed + epoch), _CHUNKS)
         summed = copies.repartition("chunk").mapInArrow(add_chunks, _CHUNKS).toArrow()
         if len(summed):
             model = MaskedModel(vocabulary, mean_weights(summed))
-    return model
+    return CorpusModel(model, rare_counts)
 
 
-def pseudo_likelihood_of(text: Column | str, model: MaskedModel) -> Column:
-    """A struct of `n_tokens`, their summed `log_likelihood`, and the `perplexity` per token.
+def score_documents(documents: DataFrame, model: CorpusModel) -> DataFrame:
+    """(doc_id, n_tokens, log_likelihood, perplexity) for every row of (doc_id, text).
 
-    Tokens are the lower-cased words between white space. A text that is null or has no word has 0
-    tokens, log-likelihood 0 and a null perplexity. Equal texts score the same up to rounding.
+    Tokens are the lower-cased words between white space, and one that the model never saw counts as
+    seen once. A text that is null or has no word has 0 tokens, log-likelihood 0 and a null
+    perplexity. Rows that are repeated or have no id are scored like any other, and equal texts
+    score the same up to rounding.
     """
-    fields = "n_tokens long, log_likelihood double, perplexity double"
-    return per_text(model.score, fields, text=text)
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    scored = texts.mapInArrow(model.masked.score, _SCORES)
+    scored = checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
+    mentions = scored.select("row", F.explode("unlisted").alias("word"))
+    count_bytes = model.rare_counts.count() * _COUNT_BYTES
+    gains = (
+        lookup(mentions, model.rare_counts, ["word"], table_bytes=count_bytes)
+        .groupBy("row")
+        .agg(F.sum(F.log("count")).alias("gain"))
+    )
+    total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    return scored.join(gains, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        total.alias("log_likelihood"),
+        F.exp(F.try_divide(-total, "n_tokens")).alias("perplexity"),
+    )
 
 
-def _count_vocabulary(texts: DataFrame, listed_words: int) -> Vocabulary:
+def _count_vocabulary(texts: DataFrame, listed_words: int) -> tuple[Vocabulary, DataFrame]:
     counts = checkpoint(
         texts.mapInArrow(count_words, "word long, count long")
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
-    endings = counts.groupBy(F.pmod("word", F.lit(N_ENDINGS)).alias("ending")).agg(
-        F.sum("count").alias("count"), F.count("*").alias("n_distinct")
-    )
+    ending = F.pmod("word", F.lit(N_ENDINGS)).alias("ending")
+    endings = counts.groupBy(ending).agg(F.sum("count").alias("count"))
     # The cut comes from the counts of counts. Sorting the words instead would have every partition
     # send a whole vocabulary's worth of them.
     spectrum = counts.groupBy("count").agg(F.count("*").alias("n_words"))
     spectrum = spectrum.orderBy(F.desc("count")).limit(listed_words + 1).toArrow()
     too_many = np.cumsum(spectrum["n_words"].to_numpy()) > listed_words
     cut = int(spectrum["count"].to_numpy()[too_many].max(initial=0))
-    return Vocabulary(counts.where(F.col("count") > cut).toArrow(), endings.toArrow())
+    vocabulary = Vocabulary(counts.where(F.col("count") > cut).toArrow(), endings.toArrow())
+    return vocabulary, counts.where(F.col("count").between(2, cut))

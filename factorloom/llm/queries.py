@@ -13,7 +13,7 @@ from factorloom.llm.html_extraction import fit_extractor, main_text_of, practice
 from factorloom.llm.inner_product_search import top_inner_products
 from factorloom.llm.jaccard_join import jaccard_join
 from factorloom.llm.language_id import fit_languages, language_of
-from factorloom.llm.pseudo_likelihood import fit_masked_model, pseudo_likelihood_of
+from factorloom.llm.pseudo_likelihood import fit_masked_model, score_documents
 from factorloom.llm.quality import fit_quality, quality_of
 from factorloom.llm.sentence_pieces import encode, load_codec
 from factorloom.llm.sharding import assign_shards
@@ -44,8 +44,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pseudo-log-likelihood and perplexity under a model of the whole corpus."""
     documents = read_table(spark, folder, "documents")
-    scores = pseudo_likelihood_of("text", fit_masked_model(documents))
-    return documents.withColumn("scores", scores).select("doc_id", "scores.*")
+    return score_documents(documents, fit_masked_model(documents))
 
 
 def embedding_neighbors(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,10 +10,10 @@ import pytest
 
 from factorloom.llm.kernels.vocabulary import N_SYMBOLS
 from factorloom.llm.kernels.window_network import WindowNetwork
-from factorloom.llm.pseudo_likelihood import fit_masked_model, pseudo_likelihood_of
+from factorloom.llm.pseudo_likelihood import fit_masked_model, score_documents
 from factorloom.llm.queries import document_likelihoods
 from tests.llm.texts import WORDLESS, documents_of, run_corpus_sql
-from tests.support import rows_of
+from tests.support import lose_executors, rows_of
 
 
 def counting(seed, n_words):
@@ -22,8 +22,8 @@ def counting(seed, n_words):
 
 
 def scores(spark, model, texts):
-    found = documents_of(spark, texts).select("doc_id", pseudo_likelihood_of("text", model))
-    return [row[1] for row in rows_of(found)]
+    found = score_documents(documents_of(spark, texts), model)
+    return found.orderBy("doc_id").drop("doc_id").collect()
 
 
 @pytest.fixture(scope="module")
@@ -59,10 +59,11 @@ def test_the_gradient_matches_finite_differences(network):
 
 def test_a_score_is_the_sum_over_each_masked_word_in_turn(spark, model):
     text = "w3 w4 W5 unseen w7"
-    symbols, shares, _ = model.vocabulary.encode(pa.array([text]))
+    symbols, shares, *_ = model.masked.vocabulary.encode(pa.array([text]))
+    network = WindowNetwork(model.masked.weights)
     padded = np.pad(symbols, 2, constant_values=N_SYMBOLS)
     terms = [
-        WindowNetwork(model.weights).log_probabilities(np.delete(window, 2)[None], window[2:3])[0]
+        network.log_probabilities(np.delete(window, 2)[None], window[2:3])[0]
         for window in np.lib.stride_tricks.sliding_window_view(padded, 5)
     ]
     total = sum(terms) + shares.sum()
@@ -79,10 +80,10 @@ def test_words_in_their_usual_order_are_far_more_likely(spark, model):
 
 @pytest.mark.parametrize("side", [slice(0, 2), slice(2, 4)], ids=["left", "right"])
 def test_both_sides_inform_a_prediction(model, side):
-    symbols = model.vocabulary.encode(pa.array(["w1 w2 w4 w5 w3 w30"]))[0]
+    symbols = model.masked.vocabulary.encode(pa.array(["w1 w2 w4 w5 w3 w30"]))[0]
     contexts = np.tile(symbols[:4], (2, 1))
     contexts[1, side] = symbols[5]
-    losses = -WindowNetwork(model.weights).log_probabilities(contexts, symbols[[4, 4]])
+    losses = -WindowNetwork(model.masked.weights).log_probabilities(contexts, symbols[[4, 4]])
     assert losses[1] > 5 * losses[0] > 0
 
 
@@ -105,6 +106,25 @@ def test_words_beyond_the_list_are_less_likely_than_those_on_it(spark):
     assert rare.perplexity / common.perplexity == pytest.approx(50, rel=0.01)
 
 
+def test_every_word_keeps_its_own_count_however_short_the_list(spark, layout):
+    counts = {f"word{at}": 1 + at for at in range(40)}
+    texts = [f"{word} " * count for word, count in counts.items()]
+    model = fit_masked_model(documents_of(spark, texts), epochs=0, listed_words=5)
+    unseen, *seen = scores(spark, model, ["unseen", *texts])
+    odds = [unseen.perplexity / one.perplexity for one in seen]
+    assert odds == pytest.approx(list(counts.values()), rel=0.01)
+
+
+def test_repeated_and_nameless_rows_score_alike_when_executors_are_lost(spark):
+    documents = documents_of(spark, ["a a a b b c c d"])
+    model = fit_masked_model(documents, epochs=0, listed_words=1)
+    nameless = documents.withColumn("doc_id", documents.doc_id + None)
+    found = score_documents(documents.union(documents).union(nameless), model)
+    lose_executors(spark)
+    [(_, *alone)] = rows_of(score_documents(documents, model))
+    assert rows_of(found) == [pytest.approx((doc_id, *alone)) for doc_id in (None, 0, 0)]
+
+
 def test_the_query_scores_every_word_and_beats_word_frequencies(spark, sample_dir):
     [(n_tokens, by_frequency)] = run_corpus_sql(
         sample_dir,
