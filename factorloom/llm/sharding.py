@@ -11,6 +11,7 @@ from factorloom.operators.joins import lookup
 from factorloom.workspace import checkpoint
 
 _ROW_BYTES = 96
+_DOCUMENT = ["doc_id", "size", "text_crc32"]
 
 
 def assign_shards(documents: DataFrame, n_shards: int) -> DataFrame:
@@ -21,29 +22,20 @@ def assign_shards(documents: DataFrame, n_shards: int) -> DataFrame:
     mean. Copies stay in one shard unless together they outweigh that document.
 
     The size is the text's UTF-8 bytes plus one separator. A null text is an empty one. Repeated
-    rows count once, and rows without an id are left out. With few documents, shards can be empty.
-    Only ids, sizes and digests are shuffled.
+    rows count once, different texts under one id each get a place, and rows without an id are left
+    out. With few documents, shards can be empty. Only ids, sizes and digests are shuffled.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be at least 1, got {n_shards}")
-    content = F.coalesce("text", F.lit("")).cast("binary")
-    sized = checkpoint(
-        identified_texts(documents)
-        .select(
-            "doc_id",
-            (F.octet_length(content).cast("long") + 1).alias("size"),
-            F.crc32(content).alias("text_crc32"),
-            F.xxhash64(content).alias("digest"),
-        )
-        .distinct()
-    )
-    placed, total = with_prefix_sums(_in_units(sized), ["first_id", "doc_id"], "weight")
+    sized = checkpoint(_measured(documents).drop("text").distinct())
+    line = ["first_id", "size", "text_crc32", "doc_id"]
+    placed, total = with_prefix_sums(_in_units(sized), line, "weight")
     middle = "(2 * CAST(offset AS DECIMAL(20)) + unit_size)"
     cut = placed.withColumn("shard", F.expr(f"INT({middle} * {n_shards} DIV {2 * max(total, 1)})"))
     starts = cut.groupBy("shard").agg(F.min("position").alias("start"))
     slot = (F.col("position") - F.col("start")).alias("slot")
     return lookup(cut, starts, ["shard"], table_bytes=n_shards * _ROW_BYTES).select(
-        "doc_id", "size", "text_crc32", "shard", slot
+        *_DOCUMENT, "shard", slot
     )
 
 
@@ -53,11 +45,12 @@ def write_shards(documents: DataFrame, n_shards: int, folder: str) -> None:
     A large shard is written by many tasks. Its files, in the order of their names, hold its rows in
     the order of their slots.
     """
-    slots = assign_shards(documents, n_shards).select("doc_id", "shard", "slot")
     (
-        identified_texts(documents)
-        .dropDuplicates(["doc_id"])
-        .join(slots, "doc_id")
+        _measured(documents)
+        .groupBy(*_DOCUMENT)
+        .agg(F.max("text").alias("text"))
+        .join(assign_shards(documents, n_shards), _DOCUMENT)
+        .select("doc_id", "text", "shard", "slot")
         .repartitionByRange("shard", "slot")
         .sortWithinPartitions("shard", "slot")
         .write.partitionBy("shard")
@@ -65,6 +58,17 @@ def write_shards(documents: DataFrame, n_shards: int, folder: str) -> None:
     )
 
 
+def _measured(documents: DataFrame) -> DataFrame:
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return identified_texts(documents).withColumns(
+        {
+            "size": F.octet_length(content).cast("long") + 1,
+            "text_crc32": F.crc32(content),
+            "digest": F.xxhash64(content),
+        }
+    )
+
+
 def _in_units(sized: DataFrame) -> DataFrame:
     """Mark the stretches that no cut divides: a light group of copies, or else one document.
 
@@ -84,9 +88,7 @@ def _in_units(sized: DataFrame) -> DataFrame:
     unit_size = F.when(stays_whole, F.col("group_size")).otherwise(F.col("size"))
     unit_goes_on = stays_whole & (F.col("doc_id") < F.col("last_id"))
     return lookup(sized, copied, same_text, "left", table_bytes=copied.count() * _ROW_BYTES).select(
-        "doc_id",
-        "size",
-        "text_crc32",
+        *_DOCUMENT,
         F.coalesce("first_id", "doc_id").alias("first_id"),
         unit_size.alias("unit_size"),
         F.when(unit_goes_on, 0).otherwise(unit_size).alias("weight"),

@@ -11,7 +11,7 @@ from factorloom.llm.prefix_sums import with_prefix_sums
 from factorloom.llm.queries import document_shards
 from factorloom.llm.sharding import assign_shards, write_shards
 from tests.llm.texts import documents_of, prose
-from tests.support import lose_executors, rows_of
+from tests.support import frame, lose_executors, rows_of
 
 DISTINCT = [f"{at} {prose(at, at * 7 % 50, 'ru')}" for at in range(300)]
 
@@ -65,6 +65,14 @@ def test_written_shards_hold_the_texts_in_order(spark, layout, tmp_path):
     assert [text for one in files for text in pq.read_table(one)["text"].to_pylist()] == DISTINCT
 
 
+def test_different_texts_under_one_id_are_all_placed_and_written(spark, tmp_path):
+    rows = sorted((doc_id, text) for doc_id in (1, 2) for text in DISTINCT[:40])
+    documents = frame(spark, rows * 2, "doc_id long, text string")
+    assert_balanced_and_gapless(assign_shards(documents, 3).toPandas(), 3)
+    write_shards(documents, 3, f"{tmp_path}/shards")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/shards").select("doc_id", "text")) == rows
+
+
 def test_the_query_fills_eight_shards(spark, sample_dir):
     rows = document_shards(spark, sample_dir).toPandas()
     assert_balanced_and_gapless(rows, 8)
