@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.settings import broadcast_bytes
@@ -30,14 +30,20 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
 
 
-def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is not in `unwanted`."""
+def without_documents(
+    documents: DataFrame, unwanted: DataFrame, key: Column | None = None
+) -> DataFrame:
+    """The rows whose `key`, by default their `doc_id`, is not a `doc_id` of `unwanted`."""
     ids = _stored_ids(unwanted)
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+    key = documents["doc_id"] if key is None else key
+    return documents.join(ids, key == ids["doc_id"], "left_anti")
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Keep one of the rows that share a `doc_id`. Only such rows are shuffled for this."""
+    """Of the rows that share a `doc_id`, keep one whose `text` sorts last.
+
+    Only such rows are shuffled for this, and each task sends one of them per id.
+    """
     counts = documents.where(F.isnotnull("doc_id")).groupBy("doc_id").count()
     ids = _stored_ids(counts.where(F.col("count") > 1))
     if ids.isEmpty():
@@ -46,7 +52,8 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
         documents.join(ids, documents["doc_id"] == ids["doc_id"], how)
         for how in ("left_anti", "left_semi")
     )
-    return single.union(repeated.dropDuplicates(["doc_id"]))
+    last = repeated.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
+    return single.union(checkpoint(last.select("row.*")))
 
 
 def _stored_ids(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm.blocked_product import BlockedProduct
-from factorloom.llm.corpus import identified_texts
+from factorloom.llm.corpus import identified_texts, one_row_per_id
 from factorloom.llm.kernels.shingles import MOST_BUCKETS, ShingleExchange, cut_prefixes, take_census
 from factorloom.operators.joins import lookup
 from factorloom.settings import task_rows
@@ -50,15 +50,15 @@ def jaccard_join(
     the square of its size. Without `count_links` that column is left out, and the same components
     are found without comparing most documents that are known to be connected.
 
-    A text that is null or has no word has an empty set and no link. An id must name one text:
-    repeated rows count once, and rows without an id are left out. Shingles are compared by 64-bit
-    hashes. `block_rows` bounds the blocks of the product and never changes the result.
+    A text that is null or has no word has an empty set and no link. Rows that share an id count
+    once, with the text that sorts last, and rows without an id are left out. Shingles are compared
+    by 64-bit hashes. `block_rows` bounds the blocks of the product and never changes the result.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError(f"Need width >= 1 and 0 < percent <= 100, got {width} and {percent}")
-    texts = identified_texts(documents)
+    texts = one_row_per_id(identified_texts(documents))
     census = checkpoint(texts.mapInArrow(partial(take_census, width), _CENSUS))
-    members = census.drop("frequent").distinct()
+    members = census.drop("frequent")
     sets = checkpoint(
         members.where("n_shingles > 0")
         .groupBy("digest", "n_shingles")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from factorloom.llm.corpus import one_row_per_id, without_documents
 from tests.support import frame, rows_of
 
-ROWS = [("a", 1, 0), ("a", 1, 0), ("b", 2, 0), ("c", None, 0), ("d", None, 0)]
-COLUMNS = "`odd.name` string, doc_id long, count int"
+ROWS = [("a", 1, 0, ""), ("a", 1, 0, ""), ("b", 2, 0, ""), ("c", None, 0, ""), ("d", None, 0, "")]
+COLUMNS = "`odd.name` string, doc_id long, count int, text string"
 
 
 def test_unwanted_ids_go_and_rows_without_an_id_stay(spark, layout):
@@ -16,3 +16,8 @@ def test_unwanted_ids_go_and_rows_without_an_id_stay(spark, layout):
 
 def test_repeated_ids_keep_one_row(spark, layout):
     assert rows_of(one_row_per_id(frame(spark, ROWS, COLUMNS))) == ROWS[1:]
+
+
+def test_the_last_text_of_an_id_is_kept_with_its_own_row(spark, layout):
+    rows = [("a", 1, 0, None), ("b", 1, 1, "z"), ("c", 1, 2, "y"), *[("d", 2, 3, None)] * 2]
+    assert rows_of(one_row_per_id(frame(spark, rows, COLUMNS))) == [rows[1], rows[3]]

@@ -112,6 +112,13 @@ def test_repeated_rows_count_once_and_rows_without_an_id_not_at_all(spark, texts
     assert rows_of(jaccard_join(odd)) == compare_all_pairs(texts)
 
 
+def test_an_id_with_several_texts_is_linked_by_the_last_of_them(spark):
+    first, last = sorted([prose(1, 50), prose(2, 30)])
+    rows = [(0, first), (1, None), (1, last), (1, first), (2, f"{last} more")]
+    joined = jaccard_join(frame(spark, rows, "doc_id long, text string"))
+    assert rows_of(joined) == compare_all_pairs([first, last, f"{last} more"])
+
+
 def test_ids_may_be_any_64_bit_numbers(spark):
     ids = [2**63 - 1, -(2**63), 5, -(2**62)]
     rows = [(doc_id, f"{prose(at % 2, 50)} {at}") for at, doc_id in enumerate(ids)]
