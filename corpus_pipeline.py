@@ -33,15 +33,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the document with the lowest id in each group of exact and near copies."""
+    """Keep one row of the document with the lowest id in each group of exact and near copies.
+
+    Rows without an id belong to no group, and stay.
+    """
     groups = jaccard_join(docs, width=5, percent=80, count_links=False)
     copies = groups.where(F.col("component_id") != F.col("doc_id"))
     return without_documents(one_row_per_id(docs), copies)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a verbatim or edited copy of an item of the `benchmark`."""
-    return without_documents(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop documents that hold a verbatim or edited copy of an item of the `benchmark`.
+
+    Rows without an id are searched as well, under a hash of their text.
+    """
+    key = F.coalesce(docs["doc_id"], F.xxhash64(docs["text"]))
+    texts = docs.select(key.alias("doc_id"), "text")
+    copies = find_contamination(texts, read_table(spark, sf_dir, "benchmark"))
+    return without_documents(docs, copies, key)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
