@@ -59,6 +59,13 @@ def test_the_whole_run_encodes_exactly_the_clean_documents(spark, corpus_dir):
     assert rows_of(encoded) == [(at, True) for at in range(len(CLEAN))]
 
 
+def test_a_missing_id_lets_no_test_item_through(spark, corpus_dir):
+    texts = [CLEAN[0][0], None, *UNWANTED["decontamination"]]
+    docs = frame(spark, [(None, text) for text in texts], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, corpus_dir)
+    assert rows_of(kept) == [(None, None), (None, CLEAN[0][0])]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, documents=[], labels=[], benchmark=[])
     assert corpus_pipeline.run(spark, folder).isEmpty()
