@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
 from factorloom.model import vector_bytes
 from factorloom.settings import broadcast_bytes, shuffle_width, task_rows
@@ -51,10 +51,16 @@ class HotKeys:
     def salted(self, rows: DataFrame) -> DataFrame:
         """Add a salt that divides each hot key.
 
-        It comes from the row's partition: identical rows are divided too, and a retried task gives
-        every row the same salt again.
+        It comes from the row's partition, which divides identical rows, and from its integers and
+        strings, which divide a key that lies in one partition. Floats and lists can depend on the
+        order in which they were gathered. They are left out so that a retry gives the same salts.
         """
-        return self._with_salt(rows, F.pmod(F.spark_partition_id(), "_ways"))
+        exact = [
+            one.name for one in rows.schema if isinstance(one.dataType, IntegralType | StringType)
+        ]
+        draw = F.hash(F.lit(0), *exact).cast("long") + F.spark_partition_id()
+        salt = F.when(F.col("_ways") > 1, F.pmod(draw, "_ways").cast("int")).otherwise(0)
+        return self._with_salt(rows, salt)
 
     def join(
         self, salted_rows: DataFrame, table: DataFrame, how: str, table_bytes: int | None

@@ -52,6 +52,15 @@ def test_hot_and_missing_keys_are_spread_over_tasks(spark, skewed):
     assert largest_share(HotKeys(skewed, ["key"]).clustered(skewed)) < 0.12
 
 
+def test_a_hot_key_is_divided_even_if_it_lies_in_one_partition(spark, skewed):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("id", "if(id < 10000, 0, id) AS key")
+    table = spark.range(20_000).toDF("key")
+    joined = lookup(rows, table, ["key"])
+    assert largest_share(joined) < 0.12
+    assert rows_of(joined) == rows_of(rows.join(table, "key"))
+    assert largest_share(HotKeys(rows, ["key"]).clustered(rows)) < 0.12
+
+
 def test_numbering_spreads_equal_rows_and_delivers_them_in_order(skewed):
     numbered = number_rows(skewed.dropna(), [F.desc("key")], "row_no", start=1)
     keys, numbers = zip(*numbered.collect())
