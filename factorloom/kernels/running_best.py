@@ -42,7 +42,8 @@ def running_best(
             held, n_merged = [best], len(best)
             lasts = best.filter(best["list_rank"].to_numpy() == best["top_n"].to_numpy())
             floors[np.searchsorted(query_ids, lasts["id"].to_numpy())] = lasts["score"].to_numpy()
-    yield from held
+    if held:
+        yield _merged(held)
 
 
 def _skips_per_query(tile: pa.RecordBatch, query_ids: np.ndarray) -> pa.ListArray:

@@ -12,10 +12,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.operators.joins import lookup
+from factorloom.settings import task_rows
 from factorloom.workspace import checkpoint
 
 # `monotonically_increasing_id` keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = 2**33 - 1
+_KEY_BYTES = 64
 
 
 def number_rows(
@@ -30,6 +33,35 @@ def number_rows(
     return ranged.withColumn(name, range_start + F.col(name)).drop("_range")
 
 
+def rank_within(
+    rows: DataFrame, key: str, order: Sequence[str | Column], name: str, most_rows: int
+) -> DataFrame:
+    """Number the rows of each `key`, a number that is never null, from 1.
+
+    `most_rows` bounds the rows of one key. If that is more than a task should take, the keys are
+    counted, and the crowded ones are numbered in sorted ranges.
+    """
+    limit = task_rows(rows.sparkSession)
+    in_one_task = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    if most_rows <= limit:
+        return rows.withColumn(name, in_one_task)
+    rows = checkpoint(rows)
+    crowded = checkpoint(rows.groupBy(key).count().where(F.col("count") > limit).select(key))
+    if not (key_bytes := crowded.count() * _KEY_BYTES):
+        return rows.withColumn(name, in_one_task)
+
+    roomy, packed = (
+        lookup(rows, crowded, [key], how, table_bytes=key_bytes).select(*rows.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    numbered = number_rows(packed, [key, *order], name, start=1)
+    earlier = numbered.groupBy(key).agg((F.min(name) - 1).alias("_earlier"))
+    in_ranges = lookup(numbered, earlier, [key], table_bytes=key_bytes).withColumn(
+        name, (F.col(name) - F.col("_earlier")).cast("int")
+    )
+    return roomy.withColumn(name, in_one_task).unionByName(in_ranges.drop("_earlier"))
+
+
 def running_totals(
     rows: DataFrame, key: str, totals: dict[str, Callable[[str], Column]]
 ) -> DataFrame:

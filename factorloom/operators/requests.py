@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from factorloom.kernels.unseen import ANSWERS, first_unseen
 from factorloom.model import ITEM, PAIR, USER, FactorModel, Factors, vector_bytes
 from factorloom.operators.joins import lookup
+from factorloom.operators.ordering import rank_within
 from factorloom.operators.recommending import items_for_users, users_for_items
 from factorloom.operators.scoring import predict, with_vector
 from factorloom.operators.search import best_matches
@@ -103,7 +104,7 @@ def answer_as_of(
     )
     rankings = _rank_once_per_user(spans, sightings, model, decimals)
     counted = lookup(asks.distinct(), spans, ["user_id"], table_bytes=span_bytes, skewed_like=asks)
-    return _walk(counted, spans, rankings)
+    return _walk(counted, spans, rankings, model.items.size)
 
 
 def _rank_once_per_user(
@@ -123,7 +124,7 @@ def _rank_once_per_user(
     )
 
 
-def _walk(asks: DataFrame, spans: DataFrame, rankings: DataFrame) -> DataFrame:
+def _walk(asks: DataFrame, spans: DataFrame, rankings: DataFrame, n_items: int) -> DataFrame:
     """Meet slices of a user's requests with pages of their ranking, both of bounded size."""
     spark, keys = asks.sparkSession, ["user_id", "slice"]
     slices = (
@@ -144,11 +145,9 @@ def _walk(asks: DataFrame, spans: DataFrame, rankings: DataFrame) -> DataFrame:
         for batch in batches:
             yield from first_unseen(batch)
 
-    best_first = Window.partitionBy("request_id").orderBy(F.desc("score"), "item_id")
+    answers = slices.join(pages, keys).mapInArrow(answer, ANSWERS)
     return (
-        slices.join(pages, keys)
-        .mapInArrow(answer, ANSWERS)
-        .withColumn("list_rank", F.row_number().over(best_first))
+        rank_within(answers, "request_id", [F.desc("score"), "item_id"], "list_rank", n_items)
         .where("list_rank <= top_n")
         .select("request_id", "list_rank", "item_id", "score")
     )

@@ -22,6 +22,7 @@ from factorloom.kernels.cells import VISITS, as_visits, match_district
 from factorloom.kernels.top_n import MATCHES
 from factorloom.model import Factors, vector_bytes
 from factorloom.operators.joins import lookup
+from factorloom.operators.ordering import rank_within
 from factorloom.settings import compute_partitions, task_rows, tile_rows
 from factorloom.workspace import checkpoint
 
@@ -80,10 +81,13 @@ def match_in_cells(
     and `match_id`, with the `district` in which they could meet.
     """
     spark = queries.sparkSession
+    listed = F.size("visits") * F.least("top_n", F.lit(tile_rows(spark)))
+    most_per_shard = queries.agg(F.max(listed)).first()[0] or 0
     queries = queries.select("id", "features", "top_n", "skip", "floor", F.inline("visits"))
     candidates = candidates.select("id", "features", F.inline("visits"))
     tiling = checkpoint(_tiling(queries, candidates))
-    tiling_bytes = vector_bytes(tiling.count(), 2)
+    n_districts, most_shards = tiling.selectExpr("count(*)", "coalesce(max(shards), 0)").first()
+    tiling_bytes = vector_bytes(n_districts, 2)
     tiled = partial(lookup, table=tiling, keys=["district"], table_bytes=tiling_bytes)
     queries = tiled(queries).withColumn("slice", one_of("slices"))
     queries = queries.withColumn("shard", each_of("shards"))
@@ -103,13 +107,13 @@ def match_in_cells(
         # Both sides may stem from one table, and Spark tells their columns apart only once renamed.
         for side in (queries.toDF(*queries.columns), candidates.toDF(*candidates.columns))
     )
-    return merge_lists(asking.cogroup(offered).applyInArrow(match_tile, MATCHES))
+    matches = asking.cogroup(offered).applyInArrow(match_tile, MATCHES)
+    return merge_lists(matches, most_shards * most_per_shard)
 
 
-def merge_lists(matches: DataFrame) -> DataFrame:
-    """Each query's best matches, from lists that were made of different candidates."""
-    best_first = Window.partitionBy("id").orderBy(F.desc("score"), "match_id")
-    ranked = matches.withColumn("list_rank", F.row_number().over(best_first))
+def merge_lists(matches: DataFrame, most_matches: int) -> DataFrame:
+    """Each query's best matches, from lists of different candidates with `most_matches` in all."""
+    ranked = rank_within(matches, "id", [F.desc("score"), "match_id"], "list_rank", most_matches)
     return ranked.where(F.col("list_rank") <= F.col("top_n"))
 
 

@@ -137,7 +137,9 @@ def _broadcast_queries(
             yield from running_best(batches, asking.value[0], per_tile, decimals)
 
     n_tasks = partitions_for(spark, candidates.size, fewest_rows=per_tile // 4)
-    return merge_lists(offered.coalesce(n_tasks).mapInArrow(match, MATCHES))
+    longest = int(table["top_n"].to_numpy().max(initial=0))
+    matches = offered.coalesce(n_tasks).mapInArrow(match, MATCHES)
+    return merge_lists(matches, min(n_tasks * longest, candidates.size))
 
 
 def _search_cells(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom.operators.joins import HotKeys, lookup
-from factorloom.operators.ordering import number_rows, running_totals
+from factorloom.operators.ordering import number_rows, rank_within, running_totals
 from factorloom.plans import all_queries
 from factorloom.settings import TASK_ROWS
 from tests.support import TINY_LIMITS, factors, lose_executors, rows_of, session_options
@@ -76,6 +76,17 @@ def test_row_numbers_stay_the_same_when_executors_are_lost(spark, skewed):
     assert numbered.collect() == before
 
 
+def test_ranks_within_a_crowded_key_are_found_by_many_tasks(spark, skewed):
+    rows = spark.range(30_000, numPartitions=24).selectExpr(
+        "id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 = 1 THEN -2 ELSE id % 1000 END AS key"
+    )
+    order = [F.desc(F.col("id") % 11), "id"]
+    in_one_task, spread = (rank_within(rows, "key", order, "rank", most) for most in (0, 30_000))
+    assert spread.dtypes == in_one_task.dtypes and rows_of(spread) == rows_of(in_one_task)
+    assert largest_share(in_one_task.where("rank > 0")) > 1 / 3
+    assert largest_share(spread.where("rank > 0")) < 0.12
+
+
 def test_running_totals_carry_across_ranges(skewed):
     counts = skewed.dropna().groupBy("key").count()
     total, expected = 0, []
