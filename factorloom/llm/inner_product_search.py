@@ -2,8 +2,9 @@
 
 The candidates are cut into blocks, longest first. The very longest give each query a floor for its
 scores, and by Cauchy-Schwarz the query then visits only blocks that are long enough to reach it.
-Within a block, partial sums along its singular vectors, plus a bound on the rest, rule out most
-candidates before their products are completed (Teflioudi et al., 2015; Li et al., 2017).
+Queries of like reach share a tile, and a block is copied only to the tiles that visit it. Within a
+block, partial sums along its singular vectors, plus a bound on the rest, rule out most candidates
+before their products are completed (Teflioudi et al., 2015; Li et al., 2017).
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from factorloom.llm.kernels.pruned_products import first_floors, search_block
+from factorloom.operators.joins import lookup
 from factorloom.operators.ordering import number_rows
 from factorloom.settings import compute_partitions
+from factorloom.workspace import checkpoint
 
 _FLOOR_CANDIDATES = 2048
 _BLOCK_NUMBERS = 2**20
 _MOST_TILE_QUERIES = 4096
+_DEMAND_BYTES = 64
 
 
 def top_inner_products(
@@ -56,18 +60,12 @@ def top_inner_products(
 
     width = max(width, query_width, 1)
     block_rows = block_rows or max(1, _BLOCK_NUMBERS // width)
-    n_tiles = math.ceil(n_queries / min(block_rows, _MOST_TILE_QUERIES))
     ordered = number_rows(_one_per_id(candidates, width), [F.desc("norm"), "id"], "position")
-    offered = ordered.withColumn("block", F.expr(f"position DIV {block_rows}")).withColumn(
-        "tile", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_tiles - 1)))
-    )
-    asked = (
-        _with_floors(_one_per_id(queries, width), ordered, k + skip_own, block_rows)
-        .withColumn("tile", F.pmod(F.xxhash64("id"), F.lit(n_tiles)))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
-    )
+    floored = _with_floors(_one_per_id(queries, width), ordered, k + skip_own, block_rows)
+    asked = _in_tiles(floored, min(block_rows, _MOST_TILE_QUERIES))
+    offered = _copies_for(asked, ordered.withColumn("block", F.expr(f"position DIV {block_rows}")))
     asked, offered = (
-        side.repartition(compute_partitions(side.sparkSession), "tile", "block")
+        side.drop("position").repartition(compute_partitions(side.sparkSession), "tile", "block")
         for side in (asked, offered)
     )
     tiles = asked.groupBy("tile", "block").cogroup(offered.groupBy("tile", "block"))
@@ -110,6 +108,21 @@ def _with_floors(queries: DataFrame, ordered: DataFrame, k: int, block_rows: int
     )
 
 
+def _in_tiles(queries: DataFrame, tile_rows: int) -> DataFrame:
+    """One row per query and `block` within its reach. Each `tile` reaches as far as the next."""
+    farthest_first = number_rows(checkpoint(queries), [F.desc("reach"), "id"], "position")
+    return farthest_first.withColumn("tile", F.expr(f"position DIV {tile_rows}")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("reach") - 1))
+    )
+
+
+def _copies_for(asked: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per candidate and `tile` that visits its block."""
+    demand = checkpoint(asked.groupBy("block").agg(F.max("tile").alias("last_tile")))
+    visited = lookup(candidates, demand, ["block"], table_bytes=demand.count() * _DEMAND_BYTES)
+    return visited.selectExpr(*candidates.columns, "explode(sequence(0, last_tile)) AS tile")
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.select(

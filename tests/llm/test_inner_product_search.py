@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from factorloom.llm import inner_product_search
 from factorloom.llm.corpus import SCHEMAS
 from factorloom.llm.inner_product_search import top_inner_products
 from factorloom.llm.kernels import pruned_products
@@ -88,6 +89,18 @@ def test_the_bounds_spare_most_products(monkeypatch):
     assert sum(n_completed) < 0.03 * 50 * 20_000
 
 
+def test_short_blocks_go_only_to_the_tile_that_reaches_them(spark, monkeypatch):
+    candidates = [(at, [1000 - at, 1]) for at in range(400)]
+    queries = [(-at, [at, 0]) for at in range(1, 100)] + [(-100, [-1, 0])]
+    copy, copies = inner_product_search._copies_for, []
+    monkeypatch.setattr(
+        inner_product_search, "_copies_for", lambda *sides: copies.append(copy(*sides)) or copies[0]
+    )
+    found = top_inner_products(table(spark, queries), table(spark, candidates), 3, block_rows=20)
+    assert rows_of(found) == score_every_pair(queries, candidates, 3)
+    assert rows_of(copies[0].groupBy("tile").count()) == list(enumerate([400, 20, 20, 20, 20]))
+
+
 def test_the_query_rounds_down_and_skips_broken_vectors(spark, tmp_path):
     rows = [(0, [0.5, -0.01]), (1, [0.999, 1.0]), (2, [math.nan, 1.0]), (20, [math.inf, 0.0])]
     frame(spark, rows, SCHEMAS["embeddings"]).write.parquet(f"{tmp_path}/embeddings.parquet")
