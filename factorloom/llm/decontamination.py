@@ -37,9 +37,10 @@ class MatchSettings:
     chance, and matches nothing.
 
     A seed has `seed_words` words. It is not rare if over `rare_items` items hold it while its item
-    has more distinctive ones, as with shared instructions. Nor is it if the corpus holds it over
-    `rare_hits` times and it is in the most frequent quarter of its item's seeds. So an item keeps
-    most of its seeds however often it has leaked.
+    has more distinctive ones, as with shared instructions.
+
+    `rare_hits` only steers the work, never the result. A seed that the corpus holds more often is
+    looked up just for the documents that another seed points to, wherever that loses no candidate.
     """
 
     least_similarity: float = 0.5
@@ -73,8 +74,8 @@ def find_contamination(
     seeds = checkpoint(_distinctive_seeds(items, settings, benchmark_bytes))
     search = partial(find_seeds, settings.seed_words, _bloom_filter(seeds, n_item_words))
     hits = checkpoint(texts.mapInArrow(search, "doc_id long, seed long, at long"))
-    rare = _rare_seeds(seeds, hits, settings, benchmark_bytes)
-    candidates = checkpoint(_candidates(hits, rare, items, benchmark_bytes))
+    item_hits = _item_hits(hits, seeds, settings, benchmark_bytes)
+    candidates = checkpoint(_candidates(item_hits, items, benchmark_bytes))
 
     candidate_bytes = candidates.agg(F.sum("n_bytes")).first()[0] or 0
     passages = lookup(texts, candidates.drop("n_bytes"), ["doc_id"], table_bytes=candidate_bytes)
@@ -104,19 +105,22 @@ def _distinct_items(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
 
 
 def _distinctive_seeds(items: DataFrame, settings: MatchSettings, n_bytes: int) -> DataFrame:
-    """(seed, item, place, n_words, n_seeds), without the seeds that many items share."""
+    """(seed, item, place, n_words, fewest_hits), without the seeds that many items share."""
     seeds = items.select(
         "item", F.size("words").alias("n_words"), F.posexplode("seeds").alias("place", "seed")
     )
     once_per_item = items.select(F.explode(F.array_distinct("seeds")).alias("seed"))
     spread = once_per_item.groupBy("seed").count()
     of_item = Window.partitionBy("item")
+    # Chance alone gives a long item more hits, but an excerpt of it must still get through.
+    in_excerpt = max(1, settings.excerpt_words - settings.seed_words + 1)
+    fewest_hits = F.expr(f"least(greatest(2, n_seeds DIV 16), 6, n_seeds, {in_excerpt})")
     return (
         lookup(seeds, spread, ["seed"], table_bytes=n_bytes)
         .withColumn("fewest", F.min("count").over(of_item))
         .where(F.col("count") <= F.greatest("fewest", F.lit(settings.rare_items)))
         .withColumn("n_seeds", F.size(F.collect_set("seed").over(of_item)))
-        .drop("count", "fewest")
+        .select(*seeds.columns, fewest_hits.alias("fewest_hits"))
     )
 
 
@@ -136,31 +140,35 @@ def _bloom_filter(seeds: DataFrame, most_seeds: int) -> np.ndarray:
     return bits.view(np.uint8)
 
 
-def _rare_seeds(
-    seeds: DataFrame, hits: DataFrame, settings: MatchSettings, n_bytes: int
+def _item_hits(
+    hits: DataFrame, seeds: DataFrame, settings: MatchSettings, n_bytes: int
 ) -> DataFrame:
-    """The seeds that are rare in the whole corpus, or at least among those of their item."""
+    """The hits joined to their seeds, complete for each document and item that can be a candidate.
+
+    A candidate hits `fewest_hits` places of its item. So one place fewer, those with the most
+    frequent seeds, can wait until any other has paired the item with a document.
+    """
     counts = hits.groupBy("seed").count().join(seeds.select("seed").distinct(), "seed")
-    standing = F.percent_rank().over(Window.partitionBy("item").orderBy("count"))
-    return (
-        lookup(seeds, counts, ["seed"], "left", table_bytes=n_bytes)
-        .withColumn("standing", standing)
-        .where(F.isnotnull("count"))
-        .where((F.col("count") <= settings.rare_hits) | (F.col("standing") <= 0.75))
-        .select(*seeds.columns)
-    )
+    standing = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "place"))
+    waits = (F.col("count") > settings.rare_hits) & (standing < F.col("fewest_hits"))
+    held = lookup(seeds, counts, ["seed"], table_bytes=n_bytes)
+    held = checkpoint(held.select(*seeds.columns, waits.alias("waits")))
+    rare, frequent = held.where(~F.col("waits")), held.where("waits")
 
+    first = lookup(hits, rare, ["seed"], table_bytes=n_bytes)
+    pairs = first.select("doc_id", "item").distinct()
+    wanted = lookup(pairs, frequent, ["item"], table_bytes=n_bytes)
+    waiting = lookup(hits, frequent.select("seed"), ["seed"], "left_semi", table_bytes=n_bytes)
+    return first.unionByName(wanted.join(waiting.hint("merge"), ["doc_id", "seed"]))
 
-def _candidates(hits: DataFrame, seeds: DataFrame, items: DataFrame, n_bytes: int) -> DataFrame:
+
+def _candidates(item_hits: DataFrame, items: DataFrame, n_bytes: int) -> DataFrame:
     """For each document, the items that several seeds point to, and where copies would start."""
     band = F.floor((F.col("at") - F.col("place")) / F.col("n_words"))
-    # Chance alone gives a long item more hits, but an excerpt of it must still get through.
-    fewest_seeds = F.expr("least(greatest(2, n_seeds DIV 16), 6, n_seeds)")
     pairs = (
-        lookup(hits, seeds, ["seed"], table_bytes=n_bytes)
-        .groupBy("doc_id", "item", "n_seeds")
-        .agg(F.collect_set(band).alias("bands"), F.size(F.collect_set("seed")).alias("n_hit"))
-        .where(F.col("n_hit") >= fewest_seeds)
+        item_hits.groupBy("doc_id", "item", "fewest_hits")
+        .agg(F.collect_set(band).alias("bands"), F.size(F.collect_set("place")).alias("n_hit"))
+        .where(F.col("n_hit") >= F.col("fewest_hits"))
     )
     return (
         lookup(pairs, items.drop("seeds"), ["item"], table_bytes=n_bytes)

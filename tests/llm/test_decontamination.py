@@ -75,6 +75,29 @@ def test_an_item_is_found_however_often_it_has_leaked(spark):
     assert find_contamination(documents, benchmark, MatchSettings(rare_hits=2)).count() == 60
 
 
+def test_an_excerpt_is_found_however_often_it_has_leaked(spark):
+    item, n_copies = prose(6, 59), MatchSettings().rare_hits + 1
+    excerpt = " ".join(item.split()[20:33])
+    documents = documents_of(spark, [f"page {at} {excerpt}" for at in range(n_copies)])
+    found = rows_of(find_contamination(documents, benchmark_of(spark, [(1, item)])))
+    assert found == [(doc_id, 1, 26, 13 / 59, 2, 15) for doc_id in range(n_copies)]
+
+
+def test_a_frequent_seed_counts_towards_a_copy(spark, layout):
+    # Made up for the test: the edited copy has just two seeds, and one is a frequent phrase.
+    documents = documents_of(spark, ["a b c x e f g", *["a b c"] * 5])
+    benchmark = benchmark_of(spark, [(1, "a b c d e f g")])
+    found = rows_of(find_contamination(documents, benchmark, MatchSettings(rare_hits=2)))
+    assert found == [(0, 1, 11, 11 / 14, 0, 7)]
+
+
+def test_an_excerpt_that_repeats_one_seed_is_found(spark):
+    excerpt = " ".join(["0"] * 13)
+    benchmark = benchmark_of(spark, [(1, f"{ITEM} {excerpt}")])
+    found = rows_of(find_contamination(documents_of(spark, [excerpt]), benchmark))
+    assert found == [(0, 1, 26, 13 / 53, 0, 13)]
+
+
 def test_instructions_that_many_items_share_are_no_seeds(spark):
     instructions = prose(3, 15, "de")
     items = [(at, f"{instructions} {prose(10 + at, 20)}") for at in range(30)]
