@@ -1,6 +1,6 @@
 """Find copies of test items in training documents, also where they were edited or reworded.
 
-Rare word n-grams, the seeds, join passages of documents to items. Smith-Waterman alignment then
+Word n-grams, the seeds, join passages of documents to items. Smith-Waterman alignment then
 scores each such passage against its item: 2 for an equal word, -1 for a changed, added or lost one.
 The corpus is split into words once, and after that only seed hits and candidates are worked on.
 """
@@ -24,21 +24,24 @@ _MOST_FILTER_BITS = 2**27
 _FILTER_BITS_PER_SEED = 128
 _ROW_BYTES = 64
 _ALIGNED = (
-    "doc_id long, item_id long, score long, similarity double, start_word long, end_word long"
+    "doc_id long, item_id long, score long, similarity double, start_word long, end_word long, "
+    "beyond_instructions boolean"
 )
 
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """What counts as a copy, and which n-grams are rare enough to look for one.
+    """What counts as a copy, and how to look for one.
 
     A passage is a copy if its score reaches `least_similarity` of a verbatim copy's, or that of
     `excerpt_words` verbatim words. An item of under `fewest_words` words is too easily met by
     chance, and matches nothing.
 
-    A seed has `seed_words` words. It is not rare if over `rare_items` items hold it while its item
-    has more distinctive ones, as with shared instructions.
+    An excerpt of mere instructions is no copy. Those are runs of `excerpt_words` words that over
+    `rare_items` items share, unless what is shared so widely reaches `least_similarity` by itself.
+    They still count towards the similarity.
 
+    A seed has `seed_words` words, and counts however many items or documents hold it.
     `rare_hits` only steers the work, never the result. A seed that the corpus holds more often is
     looked up just for the documents that another seed points to, wherever that loses no candidate.
     """
@@ -71,7 +74,7 @@ def find_contamination(
     n_item_words = items.agg(F.sum(F.size("words"))).first()[0] or 0
     benchmark_bytes = n_item_words * _ROW_BYTES
 
-    seeds = checkpoint(_distinctive_seeds(items, settings, benchmark_bytes))
+    seeds = checkpoint(_seeds(items, settings, benchmark_bytes))
     search = partial(find_seeds, settings.seed_words, _bloom_filter(seeds, n_item_words))
     hits = checkpoint(texts.mapInArrow(search, "doc_id long, seed long, at long"))
     item_hits = _item_hits(hits, seeds, settings, benchmark_bytes)
@@ -80,12 +83,10 @@ def find_contamination(
     candidate_bytes = candidates.agg(F.sum("n_bytes")).first()[0] or 0
     passages = lookup(texts, candidates.drop("n_bytes"), ["doc_id"], table_bytes=candidate_bytes)
     copy = F.struct("score", "similarity", "start_word", "end_word")
+    is_excerpt = (F.col("score") >= MATCH * settings.excerpt_words) & F.col("beyond_instructions")
     return (
         passages.mapInArrow(align_candidates, _ALIGNED)
-        .where(
-            (F.col("similarity") >= settings.least_similarity)
-            | (F.col("score") >= MATCH * settings.excerpt_words)
-        )
+        .where((F.col("similarity") >= settings.least_similarity) | is_excerpt)
         .groupBy("doc_id", "item_id")
         .agg(F.min_by(copy, F.struct(-F.col("score"), "start_word", "end_word")).alias("copy"))
         .select("doc_id", "item_id", "copy.*")
@@ -104,24 +105,59 @@ def _distinct_items(benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
     )
 
 
-def _distinctive_seeds(items: DataFrame, settings: MatchSettings, n_bytes: int) -> DataFrame:
-    """(seed, item, place, n_words, fewest_hits), without the seeds that many items share."""
+def _seeds(items: DataFrame, settings: MatchSettings, n_bytes: int) -> DataFrame:
+    """(seed, item, place, n_words, fewest_hits, is_instruction) for all seeds of all items."""
     seeds = items.select(
         "item", F.size("words").alias("n_words"), F.posexplode("seeds").alias("place", "seed")
     )
     once_per_item = items.select(F.explode(F.array_distinct("seeds")).alias("seed"))
     spread = once_per_item.groupBy("seed").count()
     of_item = Window.partitionBy("item")
+    is_distinctive = F.col("count") <= F.greatest("fewest", F.lit(settings.rare_items))
     # Chance alone gives a long item more hits, but an excerpt of it must still get through.
     in_excerpt = max(1, settings.excerpt_words - settings.seed_words + 1)
     fewest_hits = F.expr(f"least(greatest(2, n_seeds DIV 16), 6, n_seeds, {in_excerpt})")
-    return (
+    seeds = (
         lookup(seeds, spread, ["seed"], table_bytes=n_bytes)
         .withColumn("fewest", F.min("count").over(of_item))
-        .where(F.col("count") <= F.greatest("fewest", F.lit(settings.rare_items)))
-        .withColumn("n_seeds", F.size(F.collect_set("seed").over(of_item)))
+        .withColumn("distinctive", F.when(is_distinctive, F.col("seed")))
+        .withColumn("n_seeds", F.size(F.collect_set("distinctive").over(of_item)))
         .select(*seeds.columns, fewest_hits.alias("fewest_hits"))
     )
+    places = F.explode(F.sequence("start", F.col("start") + in_excerpt - 1)).alias("place")
+    marks = (
+        _instructions(items, settings, n_bytes)
+        .select("item", places, F.lit(True).alias("is_instruction"))
+        .distinct()
+    )
+    marked = lookup(seeds, marks, ["item", "place"], "left", table_bytes=n_bytes)
+    return marked.fillna({"is_instruction": False})
+
+
+def _instructions(items: DataFrame, settings: MatchSettings, n_bytes: int) -> DataFrame:
+    """(item, start) of the excerpts that many items share, and that are too little of this one."""
+    width = settings.excerpt_words
+    hashes = F.transform("words", lambda _, at: F.xxhash64(F.slice("words", at + 1, width)))
+    excerpts = items.select(
+        "item", F.size("words").alias("n_words"), F.posexplode(hashes).alias("start", "excerpt")
+    ).where(F.col("start") + width <= F.col("n_words"))
+    shared = (
+        excerpts.groupBy("excerpt")
+        .agg(F.count_distinct("item").alias("n_items"))
+        .where(F.col("n_items") > settings.rare_items)
+    )
+    # Instructions before a shared passage are shared more widely than it, and are weighed alone.
+    as_widely = Window.partitionBy("item").orderBy(F.desc("n_items"))
+    places = F.collect_list(F.sequence("start", F.col("start") + width - 1))
+    covered = F.array_distinct(F.flatten(F.collect_list("places").over(as_widely)))
+    return (
+        lookup(excerpts, shared, ["excerpt"], table_bytes=n_bytes)
+        .groupBy("item", "n_words", "n_items")
+        .agg(F.collect_list("start").alias("starts"), F.flatten(places).alias("places"))
+        .withColumn("share", F.size(covered) / F.col("n_words"))
+        .where(F.col("share") < settings.least_similarity)
+        .select("item", F.explode("starts").alias("start"))
+    )
 
 
 def _bloom_filter(seeds: DataFrame, most_seeds: int) -> np.ndarray:
@@ -165,16 +201,22 @@ def _item_hits(
 def _candidates(item_hits: DataFrame, items: DataFrame, n_bytes: int) -> DataFrame:
     """For each document, the items that several seeds point to, and where copies would start."""
     band = F.floor((F.col("at") - F.col("place")) / F.col("n_words"))
+    other_places = F.collect_set(F.when(~F.col("is_instruction"), F.col("place")))
     pairs = (
         item_hits.groupBy("doc_id", "item", "fewest_hits")
-        .agg(F.collect_set(band).alias("bands"), F.size(F.collect_set("place")).alias("n_hit"))
+        .agg(
+            F.collect_set(band).alias("bands"),
+            F.size(F.collect_set("place")).alias("n_hit"),
+            (F.size(other_places) >= F.col("fewest_hits")).alias("beyond_instructions"),
+        )
         .where(F.col("n_hit") >= F.col("fewest_hits"))
     )
+    candidate = F.struct("item_id", "words", "bands", "beyond_instructions")
     return (
         lookup(pairs, items.drop("seeds"), ["item"], table_bytes=n_bytes)
         .groupBy("doc_id")
         .agg(
-            F.collect_list(F.struct("item_id", "words", "bands")).alias("candidates"),
+            F.collect_list(candidate).alias("candidates"),
             F.sum(2 * _ROW_BYTES + 9 * (F.size("words") + F.size("bands"))).alias("n_bytes"),
         )
     )

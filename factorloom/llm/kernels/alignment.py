@@ -96,6 +96,7 @@ def align_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 "similarity": found[0] / (MATCH * lengths),
                 "start_word": starts + found[1],
                 "end_word": starts + found[2],
+                "beyond_instructions": candidates.field("beyond_instructions").take(owners),
             }
         )
 

@@ -106,6 +106,44 @@ def test_instructions_that_many_items_share_are_no_seeds(spark):
     assert [row[:2] for row in found] == [(1, 4)]
 
 
+def test_a_passage_is_found_however_many_items_share_it(spark, layout):
+    passage, n_items = prose(7, 100), MatchSettings().rare_items + 1
+    items = [(at, f"{passage} {prose(10 + at, 10, 'de')}") for at in range(n_items)]
+    documents = documents_of(spark, [passage, " ".join(passage.split()[40:53])])
+    found = rows_of(find_contamination(documents, benchmark_of(spark, items)))
+    assert found == [
+        (doc_id, item_id, 2 * n_words, n_words / 110, 0, n_words)
+        for doc_id, n_words in enumerate([100, 13])
+        for item_id in range(n_items)
+    ]
+
+
+def test_instructions_before_a_shared_passage_are_no_copy(spark):
+    instructions, passages = prose(3, 15, "de"), [prose(7, 40), prose(7, 40, "ru")]
+    items = [(at, f"{instructions} {passages[at // 9]} {at}") for at in range(18)]
+    documents = documents_of(spark, [instructions, passages[0]])
+    found = rows_of(find_contamination(documents, benchmark_of(spark, items)))
+    assert [row[:2] for row in found] == [(1, item_id) for item_id in range(9)]
+
+
+def test_a_template_is_found_with_another_word_filled_in(spark):
+    before, after = prose(8, 10), prose(9, 9)
+    items = [(at, f"{before} {at} {after}") for at in range(9)]
+    documents = documents_of(spark, [f"{before} 99 {after}"])
+    found = rows_of(find_contamination(documents, benchmark_of(spark, items)))
+    assert found == [(0, item_id, 37, 37 / 40, 0, 20) for item_id in range(9)]
+
+
+def test_a_copy_is_found_if_only_its_instructions_are_verbatim(spark):
+    instructions = prose(3, 15, "de")
+    items = [(at, f"{instructions} {at} {prose(10 + at, 20)}") for at in range(30)]
+    # Corrupted for the test, so that no three words in a row are left after the instructions.
+    copy = f"{instructions} 99 {edited(prose(14, 20), 3)}"
+    found = rows_of(find_contamination(documents_of(spark, [copy]), benchmark_of(spark, items)))
+    score = best_local_score(items[4][1].split(), copy.split())
+    assert [row[:3] for row in found] == [(0, 4, score)]
+
+
 def test_copies_at_both_ends_of_a_very_long_text_and_in_a_script_without_spaces(spark):
     unspaced = prose(4, 12, "zh").replace(" ", "")
     documents = documents_of(spark, [f"{ITEM} {prose(5, 300_000, 'fi')} {ITEM} 我{unspaced}"])
