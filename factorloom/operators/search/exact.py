@@ -138,7 +138,8 @@ def _broadcast_queries(
 
     n_tasks = partitions_for(spark, candidates.size, fewest_rows=per_tile // 4)
     longest = int(table["top_n"].to_numpy().max(initial=0))
-    matches = offered.coalesce(n_tasks).mapInArrow(match, MATCHES)
+    # Without a shuffle here, these few tasks would run the whole join and hold all its sorted rows.
+    matches = offered.repartition(n_tasks, "id").mapInArrow(match, MATCHES)
     return merge_lists(matches, min(n_tasks * longest, candidates.size))
 
 

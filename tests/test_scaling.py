@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from factorloom.operators.joins import HotKeys, lookup
 from factorloom.operators.ordering import number_rows, rank_within, running_totals
+from factorloom.operators.search import best_matches
 from factorloom.plans import all_queries
-from factorloom.settings import TASK_ROWS
+from factorloom.settings import BROADCAST_BYTES, TASK_ROWS
 from tests.support import TINY_LIMITS, factors, lose_executors, rows_of, session_options
 
 QUERIES = all_queries()
@@ -130,3 +131,15 @@ def test_scoring_broadcasts_only_within_the_limit_and_stays_in_the_jvm(plan_of,
 def test_ranking_joins_nothing_to_everything(plan_of, layout, name):
     plan = plan_of(name)
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "SinglePartition"))
+
+
+def test_exclusions_are_not_joined_by_the_few_tasks_that_score(spark, capsys):
+    candidates = factors(spark, {key: [key] for key in range(300)})
+    queries = factors(spark, {0: [1.0], 1: [-1.0]}).frame
+    excluded = spark.range(300).selectExpr("1 - id % 2 AS id", "id AS match_id")
+    with session_options(spark, {BROADCAST_BYTES: "1000"}):
+        lists = best_matches(queries, candidates, 2, excluded=excluded)
+    lists.explain()
+    scoring_stage = capsys.readouterr().out.partition("MapInArrow")[2].partition("Exchange")[0]
+    assert scoring_stage and "Join" not in scoring_stage and "Sort" not in scoring_stage
+    assert rows_of(lists) == [(0, 1, 298, 298), (0, 2, 296, 296), (1, 1, 1, -1), (1, 2, 3, -3)]
