@@ -137,10 +137,18 @@ def solve(layout: Layout, fixed: Factors, settings: FitSettings) -> DataFrame:
 
 
 def solve_side(
-    ratings: DataFrame, side: str, fixed: Factors, settings: FitSettings = FitSettings()
+    ratings: DataFrame,
+    side: str,
+    fixed: Factors,
+    settings: FitSettings = FitSettings(),
+    *,
+    unique_pairs: bool = False,
 ) -> DataFrame:
-    """`id`, `n_rows` and `features` for every id of `side` that has a partner in `fixed`."""
-    layout = _lay_out_once(ratings, side, fixed, settings)
+    """`id`, `n_rows` and `features` for every id of `side` that has a partner in `fixed`.
+
+    If no pair can occur twice, `unique_pairs` saves the work of merging them.
+    """
+    layout = _lay_out_once(ratings, side, fixed, settings, unique_pairs)
     return solve(layout, fixed, settings).select("id", "n_rows", "features")
 
 
@@ -177,14 +185,16 @@ def _solver(fixed: Factors, settings: FitSettings) -> Finish:
     return partial(solve_systems, rank=fixed.rank, penalty=settings.penalty, shared_gram=shared)
 
 
-def _lay_out_once(ratings: DataFrame, side: str, fixed: Factors, settings: FitSettings) -> Layout:
+def _lay_out_once(
+    ratings: DataFrame, side: str, fixed: Factors, settings: FitSettings, unique_pairs: bool = False
+) -> Layout:
     """Arrange ratings for a single solve, which passes over partners without a vector."""
     ratings = ratings.select(*PAIR, "rating")
     if fixed.fits_broadcast:
         known = with_vector(ratings, fixed, PARTNER[side], "left_semi")
-        return BroadcastPartners(seen_from(rating_cells(known, settings), side))
+        return BroadcastPartners(seen_from(rating_cells(known, settings, unique_pairs), side))
     # Explicit ratings add up in the systems anyway, so merging repeats is not worth a shuffle.
-    cells = seen_from(rating_cells(ratings, settings, unique_pairs=not settings.implicit), side)
+    cells = seen_from(rating_cells(ratings, settings, unique_pairs or not settings.implicit), side)
     raw = seen_from(ratings, side)
     join = partial(lookup, cells, keys=["partner"], table_bytes=fixed.n_bytes, skewed_like=raw)
     return ShuffledPartners(cells, join, raw)

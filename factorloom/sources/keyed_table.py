@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factorloom.operators.duplicates import greatest_per_key
 from factorloom.operators.joins import KeySet
-from factorloom.settings import task_rows
+from factorloom.settings import partitions_for, task_rows
 from factorloom.sources.filesystem import Location
 from factorloom.sources.store import Store, Version
 
@@ -56,7 +56,7 @@ class KeyedTable:
             return self._current(self.store.read(CHANGES, versions, with_version=True))
         folders = self._folders_of(only, versions)
         rows = self.store.read(CHANGES, versions, with_version=True, folders=folders)
-        return self._current(only.keep(rows).select(*rows.columns))
+        return self._current(only.keep(rows).select(*rows.columns), rows.count())
 
     def read_outcomes(self, untouched: str = "untouched") -> DataFrame:
         """The current rows, with the `outcome` of the last upsert for each key.
@@ -66,7 +66,7 @@ class KeyedTable:
         versions = self.store.require_versions()
         is_last = F.col("version") == versions[-1].name
         current = greatest_per_key(
-            self.store.read(CHANGES, versions, with_version=True),
+            self._by_key(self.store.read(CHANGES, versions, with_version=True)),
             self.keys,
             [*self.newest, "version"],
             F.bool_or(is_last).alias("offered"),
@@ -80,12 +80,22 @@ class KeyedTable:
         )
         return current.withColumn("outcome", outcome).drop("version", "offered", "stored")
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, self.keys, [*self.newest, "version"]).drop("version")
+    def _current(self, rows: DataFrame, most_rows: int | None = None) -> DataFrame:
+        by_key = self._by_key(rows, most_rows)
+        return greatest_per_key(by_key, self.keys, [*self.newest, "version"]).drop("version")
+
+    def _by_key(self, rows: DataFrame, most_rows: int | None = None) -> DataFrame:
+        """Stored rows in tasks of bounded size, since picking the current ones sorts them.
+
+        A version holds each key once, so no key is hot.
+        """
+        n_rows = rows.count() if most_rows is None else most_rows
+        return rows.repartition(partitions_for(rows.sparkSession, n_rows), *self.keys)
 
     def _merge(self, merged: Version, parts: Sequence[Version]) -> None:
         rows = self.store.read(CHANGES, parts, with_version=True)
-        self._write(merged, self._current(rows), rows.count())
+        n_rows = rows.count()
+        self._write(merged, self._current(rows, n_rows), n_rows)
 
     def _write(self, version: Version, rows: DataFrame, most_rows: int) -> None:
         """The number of buckets is a power of two, so a key's finest bucket tells its others."""

@@ -13,6 +13,7 @@ from factorloom.operators.least_squares import solve_side
 from factorloom.operators.validation import usable
 from factorloom.settings import FitSettings
 from factorloom.streaming.base import StreamJob
+from factorloom.workspace import checkpoint
 
 
 class FoldInStream(StreamJob):
@@ -46,4 +47,6 @@ class FoldInStream(StreamJob):
             lambda: self.ratings.upsert(arrivals, label),
         )
         their_ratings = self.ratings.read(only=touched)
-        self.vectors.upsert(solve_side(their_ratings, USER, self.items, self.settings), label)
+        solved = solve_side(their_ratings, USER, self.items, self.settings, unique_pairs=True)
+        # An upsert counts its rows before it writes them, which would solve every user twice.
+        self.vectors.upsert(checkpoint(solved), label)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.operators.joins import HotKeys, lookup
+from factorloom.operators.joins import HotKeys, KeySet, lookup
 from factorloom.operators.ordering import number_rows, rank_within, running_totals
 from factorloom.operators.search import best_matches
 from factorloom.plans import all_queries
 from factorloom.settings import BROADCAST_BYTES, TASK_ROWS
+from factorloom.sources.keyed_table import KeyedTable
 from tests.support import TINY_LIMITS, factors, lose_executors, rows_of, session_options
 
 QUERIES = all_queries()
@@ -143,3 +144,16 @@ def test_exclusions_are_not_joined_by_the_few_tasks_that_score(spark, capsys):
     scoring_stage = capsys.readouterr().out.partition("MapInArrow")[2].partition("Exchange")[0]
     assert scoring_stage and "Join" not in scoring_stage and "Sort" not in scoring_stage
     assert rows_of(lists) == [(0, 1, 298, 298), (0, 2, 296, 296), (1, 1, 1, -1), (1, 2, 3, -3)]
+
+
+def test_current_rows_are_picked_by_tasks_of_bounded_size(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["user_id", "item_id"], newest=["ts"])
+    pairs = spark.range(6000).selectExpr("id % 3 AS user_id", "id AS item_id")
+    with session_options(spark, {TASK_ROWS: "500", "spark.sql.shuffle.partitions": "2"}):
+        for ts in (2, 1):
+            table.upsert(pairs.withColumn("ts", F.lit(ts)), f"at-{ts}")
+        some = KeySet(pairs.where("user_id = 0"), "user_id")
+        reads = (table.read(), 6000), (table.read(some), 2000), (table.read_outcomes(), 6000)
+        for current, n_rows in reads:
+            assert rows_of(current.groupBy("ts").count()) == [(2, n_rows)]
+            assert largest_share(current) * n_rows <= 500
