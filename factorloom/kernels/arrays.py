@@ -15,7 +15,7 @@ class Groups:
     """The positions of an array, grouped by value. `keys` are the distinct values, ascending."""
 
     def __init__(self, values: np.ndarray, ascending: bool = False) -> None:
-        self._order = np.arange(len(values)) if ascending else np.argsort(values)
+        self._order = np.arange(len(values)) if ascending else _sorting_order(values)
         ordered = values[self._order]
         starts_group = np.ones(len(values), dtype=bool)
         starts_group[1:] = ordered[1:] != ordered[:-1]
@@ -42,6 +42,16 @@ class Groups:
             members = np.flatnonzero(self._sizes == size)
             yield members, self._order[self._starts[members, None] + np.arange(size)]
 
+    def by_similar_size(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like `by_size` in far fewer steps: rows are padded with -1, by less than a quarter."""
+        steps = 2 ** np.maximum(np.frexp(self._sizes)[1] - 3, 0)
+        widths = -(-self._sizes // steps) * steps
+        for width in np.unique(widths):
+            members, ahead = np.flatnonzero(widths == width), np.arange(width)
+            positions = self._order.take(self._starts[members, None] + ahead, mode="clip")
+            positions[ahead >= self._sizes[members, None]] = -1
+            yield members, positions
+
 
 def in_tiles(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
     """Join consecutive batches until they have `n_rows`."""
@@ -69,6 +79,21 @@ def to_lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def to_packed(lengths: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Like `to_lists`, as bytes, which Spark moves at once instead of number by number."""
+    buffers = None, pa.py_buffer(offsets_of(lengths) * values.itemsize), pa.py_buffer(values)
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
+def from_packed(packed: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths and the values that `to_packed` was given."""
+    packed = packed.cast(pa.large_binary())
+    _, offsets, values = packed.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[packed.offset :][: len(packed) + 1]
+    offsets = offsets // np.dtype(dtype).itemsize
+    return np.diff(offsets), np.frombuffer(values, dtype, offsets[-1])[offsets[0] :]
+
+
 def list_lengths(lists: ArrowColumn) -> np.ndarray:
     """The length of each list; a null list counts as empty."""
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
@@ -107,3 +132,12 @@ def directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors at unit length, and their lengths. Zero vectors stay as they are."""
     lengths = np.sqrt(row_dots(vectors, vectors))
     return vectors / np.where(lengths > 0, lengths, 1.0)[:, None], lengths
+
+
+def _sorting_order(values: np.ndarray) -> np.ndarray:
+    """Up to 65,536 distinct values are replaced by their ranks, which sort in linear time."""
+    coded = pc.dictionary_encode(pa.array(values))
+    if len(coded.dictionary) > 2**16:
+        return np.argsort(values)
+    ranks = np.argsort(np.argsort(coded.dictionary.to_numpy())).astype(np.uint16)
+    return np.argsort(ranks.take(coded.indices.to_numpy()), kind="stable")

@@ -11,38 +11,114 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from factorloom.kernels.arrays import (
     Groups,
     from_matrix,
-    list_lengths,
-    list_values,
+    from_packed,
     row_dots,
     to_matrix,
+    to_packed,
 )
 
 SYSTEMS = "id long, n_rows long, gram array<double>, rhs array<double>"
-SOLUTIONS = "id long, n_rows long, features array<double>, explained double, penalties double"
+VECTORS = "id long, n_rows long, features array<double>"
+SOLUTIONS = f"{VECTORS}, explained double, penalties double"
+
+_CELL_KEY = ("id", "partner", "part")
+_CELL_TYPES = {
+    "partner": np.int64,
+    "n_rows": np.int64,
+    "weight": np.float64,
+    "target": np.float64,
+    "part": np.int64,
+}
+
+
+def pack_cells(cells: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn cells in ascending order of `id` into one row per id, with the other columns packed.
+
+    An id's cells of the same partner and part are added up.
+    """
+
+    def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        whole = pa.concat_batches(batches)
+        columns = {name: whole[name].to_numpy() for name in whole.column_names}
+        keys = np.array([columns[name] for name in _CELL_KEY if name in columns])
+        order = np.lexsort(keys[::-1])
+        firsts = np.flatnonzero(np.append(True, np.diff(keys[:, order]).any(axis=0)))
+        ids, lengths = np.unique(columns.pop("id")[order[firsts]], return_counts=True)
+        for name, values in columns.items():
+            values = values[order].astype(_CELL_TYPES[name], copy=False)
+            merged = values[firsts] if name in _CELL_KEY else np.add.reduceat(values, firsts)
+            columns[name] = to_packed(lengths, merged)
+        return pa.record_batch({"id": ids, **columns})
+
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, cells):
+        ids = batch["id"].to_numpy()
+        # The cells of the last id may go on in the next batch.
+        if n_finished := int(np.searchsorted(ids, ids[-1])):
+            yield packed([*waiting, batch.slice(0, n_finished)])
+            waiting = []
+        waiting.append(batch.slice(n_finished))
+    if waiting:
+        yield packed(waiting)
 
 
 class CellBatch:
-    """The cells of some ids, given as lists of `partner`, `n_rows`, `weight` and `target` per id.
+    """The cells of some ids, given as packed `partner`, `n_rows`, `weight` and `target` per id.
 
-    With `parts`, only the cells whose `part` is among them count.
+    With `parts`, only the cells whose `part` is among them count, and with `partners` only those
+    whose partner is.
     """
 
-    def __init__(self, lists: pa.RecordBatch, parts: Sequence[int] | None = None) -> None:
-        kept = slice(None) if parts is None else np.isin(list_values(lists["part"]), parts)
+    def __init__(
+        self,
+        lists: pa.RecordBatch,
+        parts: Sequence[int] | None = None,
+        partners: np.ndarray | None = None,
+    ) -> None:
+        def values(name: str) -> np.ndarray:
+            return from_packed(lists[name], _CELL_TYPES[name])[1]
+
+        lengths, partner = from_packed(lists["partner"], _CELL_TYPES["partner"])
+        tests = [] if parts is None else [np.isin(values("part"), parts)]
+        if partners is not None:
+            tests.append(pc.is_in(partner, pa.array(partners)).to_numpy(zero_copy_only=False))
+        kept = np.all(tests, axis=0) if tests else slice(None)
         self.ids = lists["id"].to_numpy()
-        self.rows = np.repeat(np.arange(len(lists)), list_lengths(lists["partner"]))[kept]
-        self.partners = Groups(list_values(lists["partner"])[kept])
-        self.terms = [list_values(lists[name])[kept] for name in ("n_rows", "weight", "target")]
+        self.rows = np.repeat(np.arange(len(lists)), lengths)[kept]
+        self.partners = Groups(partner[kept])
+        # One more cell, which adds nothing to any sum, is there to pad with.
+        self.terms = [np.append(values(name)[kept], 0) for name in ("n_rows", "weight", "target")]
 
     def own_systems(self, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
         """The whole system of each id. All partners must be among the ascending `ids`."""
-        places = self.partners.spread(np.searchsorted(ids, self.partners.keys))
         owners = Groups(self.rows, ascending=True)
-        return self._systems(self.ids[owners.keys], owners, places, vectors)
+        return self._systems(self.ids[owners.keys], owners, *self._partner_vectors(ids, vectors))
+
+    def own_vectors(
+        self, ids: np.ndarray, vectors: np.ndarray, penalty: float, implicit: bool
+    ) -> pa.RecordBatch:
+        """The solutions of `own_systems`, as `id`, `n_rows` and `features`."""
+        owners, rank = Groups(self.rows, ascending=True), vectors.shape[1]
+        shared = vectors.T @ vectors if implicit else None
+        solved = np.empty((len(owners.keys), rank))
+        counts = np.empty(len(owners.keys), dtype=np.int64)
+        stacks = self._stacks(owners, *self._partner_vectors(ids, vectors))
+        for members, n_rows, stacked, weighted, targets in stacks:
+            counts[members], ridge = n_rows, penalty * n_rows
+            if stacked.shape[1] < rank and not implicit:
+                # The solution is a mix of the partners' vectors, so one unknown for each will do.
+                mix = _solve(weighted @ stacked.mT, ridge, targets, symmetric=False)
+                solved[members] = (mix[:, None, :] @ stacked)[:, 0]
+            else:
+                products = weighted.mT @ stacked + shared if implicit else weighted.mT @ stacked
+                solved[members] = _solve(products, ridge, (targets[:, None, :] @ stacked)[:, 0])
+        columns = {"id": self.ids[owners.keys], "n_rows": counts, "features": from_matrix(solved)}
+        return pa.record_batch(columns)
 
     def partner_systems(self, ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
         """This batch's share of each partner's system, given the vectors of its own `ids`."""
@@ -50,23 +126,38 @@ class CellBatch:
         places = np.searchsorted(ids, self.ids, sorter=by_id)[self.rows]
         return self._systems(self.partners.keys, self.partners, places, vectors[by_id])
 
+    def _partner_vectors(self, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each cell's place among this batch's partners, and their vectors."""
+        keys = self.partners.keys
+        return self.partners.spread(np.arange(len(keys))), vectors[np.searchsorted(ids, keys)]
+
     def _systems(
         self, ids: np.ndarray, groups: Groups, places: np.ndarray, vectors: np.ndarray
     ) -> pa.RecordBatch:
-        n_rows, weights, targets = self.terms
         upper_rows, upper_columns = np.triu_indices(vectors.shape[1])
         gram = np.empty((len(ids), len(upper_rows)))
         rhs = np.empty((len(ids), vectors.shape[1]))
         counts = np.empty(len(ids), dtype=np.int64)
-        # Groups of equal size stack into one batched matrix product.
-        for members, cells in groups.by_size():
-            stacked = vectors.take(places[cells], axis=0)
-            products = (stacked * weights[cells][:, :, None]).transpose(0, 2, 1) @ stacked
-            gram[members] = products[:, upper_rows, upper_columns]
-            rhs[members] = (targets[cells][:, None, :] @ stacked)[:, 0]
-            counts[members] = n_rows[cells].sum(axis=1)
+        for members, n_rows, stacked, weighted, targets in self._stacks(groups, places, vectors):
+            gram[members] = (weighted.mT @ stacked)[:, upper_rows, upper_columns]
+            rhs[members] = (targets[:, None, :] @ stacked)[:, 0]
+            counts[members] = n_rows
         return as_systems(ids, counts, gram, rhs)
 
+    def _stacks(
+        self, groups: Groups, places: np.ndarray, vectors: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Groups of similar size, stacked for one batched matrix product.
+
+        Gives the groups, their `n_rows`, and their cells' vectors, weighted vectors and targets.
+        """
+        n_rows, weights, targets = self.terms
+        places, vectors = np.append(places, -1), np.pad(vectors, [(0, 1), (0, 0)])
+        for members, cells in groups.by_similar_size():
+            stacked = vectors.take(places.take(cells), axis=0)
+            weighted = np.einsum("gcd,gc->gcd", stacked, weights.take(cells))
+            yield members, n_rows.take(cells).sum(axis=1), stacked, weighted, targets.take(cells)
+
 
 def add_up(
     shares: Iterable[pa.RecordBatch], rank: int, most_bytes: float = math.inf
@@ -112,14 +203,8 @@ def solve_systems(
     n_rows, gram, rhs = _terms(systems, rank)
     ridge = penalty * n_rows
 
-    penalized = gram + shared_gram
-    penalized[:, entry.diagonal()] += ridge[:, None]
-    matrices = penalized.take(entry, axis=1)
-    try:
-        solved = np.linalg.solve(matrices, rhs[:, :, None])[:, :, 0]
-    except np.linalg.LinAlgError:
-        # Beside enormous vectors the penalty is lost to rounding; take the shortest solution.
-        solved = (np.linalg.pinv(matrices, hermitian=True) @ rhs[:, :, None])[:, :, 0]
+    matrices = (gram + shared_gram).take(entry, axis=1)
+    solved = _solve(matrices, ridge, rhs)
 
     if judged is None:
         judged, image = solved, rhs
@@ -144,6 +229,19 @@ def as_systems(
     return pa.record_batch(columns)
 
 
+def _solve(
+    matrices: np.ndarray, ridge: np.ndarray, rhs: np.ndarray, symmetric: bool = True
+) -> np.ndarray:
+    """Add each `ridge` to the diagonal of its matrix, in place, and solve for `rhs`."""
+    diagonals = np.einsum("gii->gi", matrices)
+    diagonals += ridge[:, None]
+    try:
+        return np.linalg.solve(matrices, rhs[:, :, None])[:, :, 0]
+    except np.linalg.LinAlgError:
+        # Beside enormous vectors the penalty is lost to rounding; take the shortest solution.
+        return (np.linalg.pinv(matrices, hermitian=symmetric) @ rhs[:, :, None])[:, :, 0]
+
+
 def _terms(systems: pa.RecordBatch, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     gram = to_matrix(systems["gram"], rank * (rank + 1) // 2)
     return systems["n_rows"].to_numpy(), gram, to_matrix(systems["rhs"], rank)

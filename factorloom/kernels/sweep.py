@@ -35,8 +35,7 @@ class Sweep(NamedTuple):
     parts: Sequence[int] | None
 
     def solve_users(self, cells: CellBatch, items: Items) -> pa.RecordBatch:
-        shared = gram_of(items[1]) if self.implicit else 0.0
-        return solve_systems(cells.own_systems(*items), self.rank, self.penalty, shared)
+        return cells.own_vectors(*items, self.penalty, self.implicit)
 
     def item_shares(self, lists: Batches, items: Items | None) -> Batches:
         """One task's shares. Without `items` to solve them from, users bring their `features`."""

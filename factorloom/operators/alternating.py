@@ -11,13 +11,14 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.hashing import random_vector
 from factorloom.functions.vectors import divided, squared_length
 from factorloom.kernels.arrays import to_matrix
-from factorloom.kernels.least_squares import SOLUTIONS, CellBatch
+from factorloom.kernels.least_squares import SOLUTIONS, VECTORS, CellBatch
 from factorloom.kernels.sweep import PACKETS, Items, Sweep, pack, unpack
 from factorloom.model import FactorModel, Factors
 from factorloom.operators.least_squares import PART, Layout, solve
@@ -100,6 +101,37 @@ class Run:
         return users.join(self.start.keyed("id"), "id", "left").withColumn("features", features)
 
 
+def item_buckets(partitions: int, n_items: int) -> int:
+    """How many tasks solve the items whose shares come from so many `partitions` of users."""
+    worthwhile = min(partitions - 1, n_items // _FEWEST_ITEMS_PER_BUCKET)
+    return 1 + max(worthwhile, n_items // _MOST_ITEMS_PER_BUCKET)
+
+
+def sweep_items(
+    by_user: DataFrame, sweep: Sweep, n_buckets: int, items: Broadcast | None = None
+) -> DataFrame:
+    """Solve the items from users' cells. Users are solved from `items`, or bring `features`."""
+
+    def share(lists: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return pack(sweep.item_shares(lists, items and items.value), n_buckets)
+
+    def solve_bucket(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return sweep.solve_items(unpack(packets), items and items.value)
+
+    shares = by_user.mapInArrow(share, PACKETS)
+    return shares.repartitionById(n_buckets, "bucket").mapInArrow(solve_bucket, SOLUTIONS)
+
+
+def sweep_users(by_user: DataFrame, sweep: Sweep, items: Items) -> DataFrame:
+    """Solve the users from their cells, passing over those whose item is not among `items`."""
+    fixed = by_user.sparkSession.sparkContext.broadcast(items)
+
+    def solve_users(lists: pa.RecordBatch) -> pa.RecordBatch:
+        return sweep.solve_users(CellBatch(lists, sweep.parts, fixed.value[0]), fixed.value)
+
+    return by_user.mapInArrow(lambda batches: map(solve_users, batches), VECTORS)
+
+
 class UsersInPlace:
     """The steps of a fit for any number of users and a catalog within the broadcast limit.
 
@@ -117,8 +149,7 @@ class UsersInPlace:
         self._spark = by_user.sparkSession
         settings = run.settings
         self._sweep = Sweep(settings.rank, settings.penalty, settings.implicit, run.parts)
-        worthwhile = min(partitions - 1, n_items // _FEWEST_ITEMS_PER_BUCKET)
-        self._buckets = 1 + max(worthwhile, n_items // _MOST_ITEMS_PER_BUCKET)
+        self._buckets = item_buckets(partitions, n_items)
 
     def first_items(self) -> pa.Table:
         return self._solve_items(self.run.with_first_vectors(self._by_user), None)
@@ -128,13 +159,8 @@ class UsersInPlace:
         return solved, [float(solved[term].to_numpy().sum()) for term in _LOSS_TERMS]
 
     def model(self, items: pa.Table) -> FactorModel:
-        sweep, fixed = self._sweep, self._spark.sparkContext.broadcast(self._arrays(items))
-
-        def solve_users(lists: pa.RecordBatch) -> pa.RecordBatch:
-            return sweep.solve_users(CellBatch(lists, sweep.parts), fixed.value)
-
-        solved = self._by_user.mapInArrow(lambda batches: map(solve_users, batches), SOLUTIONS)
-        users = checkpoint(solved.select(*_VECTOR_COLUMNS))
+        sweep = self._sweep
+        users = checkpoint(sweep_users(self._by_user, sweep, self._arrays(items)))
         catalog = self._spark.createDataFrame(items.select(_VECTOR_COLUMNS))
         return FactorModel(
             Factors(users, sweep.rank, self._n_users), Factors(catalog, sweep.rank, len(items))
@@ -142,21 +168,8 @@ class UsersInPlace:
 
     def _solve_items(self, users: DataFrame, items: Items | None) -> pa.Table:
         """One pass. The solved items are fetched, to be broadcast in the next one."""
-        sweep, fixed = self._sweep, self._spark.sparkContext.broadcast(items)
-        n_buckets = self._buckets
-
-        def share(lists: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return pack(sweep.item_shares(lists, fixed.value), n_buckets)
-
-        def solve_bucket(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return sweep.solve_items(unpack(packets), fixed.value)
-
-        solved = (
-            users.mapInArrow(share, PACKETS)
-            .repartitionById(n_buckets, "bucket")
-            .mapInArrow(solve_bucket, SOLUTIONS)
-            .toArrow()
-        )
+        fixed = self._spark.sparkContext.broadcast(items)
+        solved = sweep_items(users, self._sweep, self._buckets, fixed).toArrow()
         fixed.destroy()
         return solved.sort_by("id")
 

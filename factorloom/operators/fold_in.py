@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from factorloom.model import ITEM, USER, FactorModel, Factors
 from factorloom.operators.joins import KeySet
 from factorloom.operators.least_squares import solve_side
 from factorloom.operators.scoring import with_vector
+from factorloom.operators.timeline import EarlierRatings
 from factorloom.settings import FitSettings
 from factorloom.workspace import checkpoint
 
@@ -25,15 +28,17 @@ def fold_in(
 
 
 def refreshed_model(
-    ratings: DataFrame, users: Factors, settings: FitSettings = FitSettings()
+    ratings: DataFrame | EarlierRatings, users: Factors, settings: FitSettings = FitSettings()
 ) -> FactorModel:
     """Solve the items from `users` and then all users from those items, in single precision.
 
-    Unlike in a refit, ratings whose partner has no vector yet are passed over.
+    Unlike in a refit, ratings whose partner has no vector yet are passed over. For a series of
+    models, take the `ratings` from a `RatingTimeline`.
     """
+    solve = partial(solve_side, ratings) if isinstance(ratings, DataFrame) else ratings.solve_side
 
     def solved(side: str, partners: Factors) -> Factors:
-        vectors = checkpoint(solve_side(ratings, side, partners, settings))
+        vectors = checkpoint(solve(side, partners, settings))
         return Factors(vectors, partners.rank, vectors.count()).as_floats()
 
     items = solved(ITEM, users)

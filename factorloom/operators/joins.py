@@ -6,7 +6,7 @@ key spread over several tasks and the table's rows for that key copied to each o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +76,21 @@ class HotKeys:
         """The salted rows, shuffled so that each key is in one task and each hot key in several."""
         return self.salted(rows).repartition(*self.join_keys)
 
+    def map_hot(
+        self,
+        rows: DataFrame,
+        if_hot: Callable[[DataFrame], DataFrame],
+        otherwise: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Treat the rows of hot keys in one way and all others in another, and stack both."""
+        if self._ways is None:
+            return otherwise(rows)
+        marked, ways = rows.withColumn("_key", self._hash(rows)), F.broadcast(self._ways)
+        hot, others = (
+            marked.join(ways, "_key", how).drop("_key") for how in ("left_semi", "left_anti")
+        )
+        return otherwise(others).unionByName(if_hot(hot))
+
     @property
     def join_keys(self) -> list[str]:
         return self.keys if self._ways is None else [*self.keys, SALT]

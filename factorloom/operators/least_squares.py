@@ -19,8 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.vectors import sum_of_outer_products, sum_of_vectors, triangle_positions
-from factorloom.kernels.least_squares import SOLUTIONS, SYSTEMS, CellBatch, gram_of, solve_systems
-from factorloom.model import PAIR, PARTNER, Factors, vector_bytes
+from factorloom.kernels.least_squares import (
+    SOLUTIONS,
+    SYSTEMS,
+    CellBatch,
+    gram_of,
+    pack_cells,
+    solve_systems,
+)
+from factorloom.model import PAIR, PARTNER, USER, Factors, vector_bytes
 from factorloom.operators.duplicates import summed_ratings
 from factorloom.operators.joins import HotKeys, RepeatedLookup, lookup
 from factorloom.operators.scoring import with_vector
@@ -62,23 +69,41 @@ def seen_from(cells: DataFrame, side: str) -> DataFrame:
     return cells.withColumnsRenamed({f"{side}_id": "id", f"{PARTNER[side]}_id": "partner"})
 
 
-def cells_per_id(cells: DataFrame) -> DataFrame:
-    """One row per `id`, with every other column as a list.
+def cells_per_id(cells: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per `id`, with the numbers of every other column packed into bytes.
 
     An id has at most one cell per partner and part. Callers have checked that the partners are
     within the broadcast limit, which therefore bounds the longest row.
     """
-    listed = [name for name in cells.columns if name != "id"]
-    grouped = cells.groupBy("id").agg(F.collect_list(F.struct(*listed)).alias("cells"))
-    return grouped.select("id", *(f"cells.{name}" for name in listed))
+    packed = [name for name in cells.columns if name != "id"]
+    # After a join on the plain id, Spark could skip this shuffle and still divide a skewed id.
+    home = F.xxhash64("id")
+    spread = cells.repartition(home) if partitions is None else cells.repartition(partitions, home)
+    schema = ", ".join(["id long", *(f"{name} binary" for name in packed)])
+    return spread.sortWithinPartitions("id").mapInArrow(pack_cells, schema)
+
+
+def cells_per_user(
+    ratings: DataFrame, settings: FitSettings, partitions: int, unique_pairs: bool = False
+) -> DataFrame:
+    """`cells_per_id` of the users, with one shuffle of the ratings.
+
+    Packing adds up explicit repeats, so only those of hot users have to be merged beforehand.
+    """
+    merged = partial(rating_cells, settings=settings, unique_pairs=unique_pairs)
+    if unique_pairs or settings.implicit:
+        cells = merged(ratings)
+    else:
+        one_each = partial(rating_cells, settings=settings, unique_pairs=True)
+        cells = HotKeys(ratings, ["user_id"]).map_hot(ratings, merged, one_each)
+    return cells_per_id(seen_from(cells, USER), partitions)
 
 
 class BroadcastPartners:
     """Each id's cells in one row, to be met by a broadcast of the partners' vectors."""
 
     def __init__(self, cells: DataFrame) -> None:
-        # Shuffling first spares Spark from building partial lists, which would save it no bytes.
-        self.rows = cells_per_id(cells.repartition("id"))
+        self.rows = cells_per_id(cells)
 
     def map_systems(self, fixed: Factors, finish: Finish, schema: str) -> DataFrame:
         partners = self.rows.sparkSession.sparkContext.broadcast(fixed.arrays())

@@ -22,11 +22,10 @@ from factorloom.operators.alternating import Convergence, Run, SideBySide, Users
 from factorloom.operators.id_index import by_side
 from factorloom.operators.least_squares import (
     PART,
-    cells_per_id,
+    cells_per_user,
     lay_out,
     positive_pairs,
     rating_cells,
-    seen_from,
 )
 from factorloom.settings import FitSettings, broadcast_bytes, partitions_for
 from factorloom.workspace import checkpoint, persisted
@@ -100,8 +99,7 @@ def _fit_users_in_place(
 ) -> list[FactorModel]:
     spark = ratings.sparkSession
     partitions = partitions_for(spark, census.n_rows)
-    cells = seen_from(rating_cells(ratings, runs[0].settings, unique_pairs), USER)
-    with persisted(cells_per_id(cells.repartition(partitions, "id"))) as by_user:
+    with persisted(cells_per_user(ratings, runs[0].settings, partitions, unique_pairs)) as by_user:
         sizes = partitions, census.n_users, census.n_items
         steps = [UsersInPlace(run, by_user, *sizes) for run in runs]
         return map_concurrently(spark, alternate, steps)

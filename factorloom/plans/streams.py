@@ -13,6 +13,7 @@ from factorloom.operators.fold_in import refreshed_model
 from factorloom.operators.parsing import RATING_COLUMNS
 from factorloom.operators.profiling import one_row_per_dim
 from factorloom.operators.recommending import with_top_items
+from factorloom.operators.timeline import RatingTimeline
 from factorloom.plans.inputs import shipped_history
 from factorloom.settings import LIST_LENGTH
 from factorloom.sources.metrics import small_frame
@@ -95,12 +96,15 @@ def stream_serve_newest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = tables.read("user_requests").drop("candidates")
     requests = requests.withColumn("top_n", F.lit(LIST_LENGTH))
     replay = Replay(requests, F.unix_seconds("requested_at"))
+    days = list(replay.intervals(DAY))
+    midnights = range(days[0].start, days[-1].start + 1, DAY) if days else range(0)
+    timeline = RatingTimeline(ratings, users, midnights)
     models = ModelStore(spark, scratch_path(spark, "model"))
     job = RequestServer(spark, scratch_path(spark, "serving"), models, decimals=SERVED_DECIMALS)
     running = job.start(replay.stream, every=0)
     try:
-        for day in replay.intervals(DAY):
-            model = refreshed_model(ratings.where(F.col("ts") < day.start), users)
+        for day in days:
+            model = refreshed_model(timeline.before(day.start), users)
             models.publish(model, label=datetime.fromtimestamp(day.start, UTC).date().isoformat())
             replay.release(day[-1])
             running.processAllAvailable()
