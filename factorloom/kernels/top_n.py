@@ -24,7 +24,8 @@ MATCHES = "id long, top_n long, list_rank int, match_id long, score double"
 
 _SCORES_PER_STEP = 2**21
 _FEWEST_QUERIES_PER_STEP = 16
-_LEADING_CANDIDATES = 8192
+# The longest eighth of the candidates is scored first, within these bounds.
+_FEWEST_LEADING, _MOST_LEADING = 512, 8192
 # Coarse scores are scaled to lie between -1 and 1.
 _BEYOND_ANY_SCORE = 2.0
 
@@ -121,7 +122,8 @@ def _contenders(
         floors = np.maximum(_nth_best_at_least(scores, wanted), coarse_least) - margin
         return scores, floors.clip(-_BEYOND_ANY_SCORE, _BEYOND_ANY_SCORE).astype(np.float32)
 
-    scores, floors = score_leading(_LEADING_CANDIDATES)
+    n_leading = min(max(len(candidates["ids"]) // 8, _FEWEST_LEADING), _MOST_LEADING)
+    scores, floors = score_leading(n_leading)
     # No score exceeds the candidate's length, so shorter candidates than the floor are never read.
     long_enough = np.searchsorted(candidates["negated_lengths"], -float(floors.min()), "right")
     if long_enough > scores.shape[1]:

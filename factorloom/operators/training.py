@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from factorloom.concurrency import map_concurrently
 from factorloom.model import ITEM, PAIR, USER, FactorModel, Factors, vector_bytes
 from factorloom.operators.alternating import Convergence, Run, SideBySide, UsersInPlace, alternate
-from factorloom.operators.id_index import by_side
 from factorloom.operators.least_squares import (
     PART,
     cells_per_user,
@@ -82,15 +81,11 @@ def fit_each(
 @dataclass(frozen=True)
 class Census:
     n_rows: int
-    n_users: int
     n_items: int
 
     @classmethod
     def of(cls, ratings: DataFrame) -> Census:
-        ids = by_side(ratings).groupBy("side", "id").count()
-        measures = ids.selectExpr(
-            "sum(count) div 2", f"count_if(side = '{USER}')", f"count_if(side = '{ITEM}')"
-        )
+        measures = ratings.groupBy("item_id").count().selectExpr("sum(count)", "count(*)")
         return cls(*(value or 0 for value in measures.first()))
 
 
@@ -100,7 +95,7 @@ def _fit_users_in_place(
     spark = ratings.sparkSession
     partitions = partitions_for(spark, census.n_rows)
     with persisted(cells_per_user(ratings, runs[0].settings, partitions, unique_pairs)) as by_user:
-        sizes = partitions, census.n_users, census.n_items
+        sizes = partitions, by_user.count(), census.n_items
         steps = [UsersInPlace(run, by_user, *sizes) for run in runs]
         return map_concurrently(spark, alternate, steps)
 
@@ -110,11 +105,11 @@ def _fit_side_by_side(
 ) -> FactorModel:
     rank = run.settings.rank
     user_ids = checkpoint(ratings.selectExpr("bigint(user_id) AS id").distinct())
-    users = Factors(run.with_first_vectors(user_ids), rank, census.n_users)
+    users = Factors(run.with_first_vectors(user_ids), rank, user_ids.count())
     cells = rating_cells(ratings.where(run.trains()).drop(PART), run.settings, unique_pairs)
     with ExitStack() as cached:
         cached.enter_context(persisted(cells))
-        by_item = lay_out(cells, ITEM, rank, census.n_users)
+        by_item = lay_out(cells, ITEM, rank, users.size)
         by_user = lay_out(cells, USER, rank, census.n_items)
         for layout in (by_item, by_user):
             cached.enter_context(persisted(layout.rows))
